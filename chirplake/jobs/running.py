@@ -1,0 +1,41 @@
+"""Helpers for running Spark actions."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for future in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            future.result()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the actions of a block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+class RowCount:
+    """Counts the rows that pass a point of a job while it runs, which saves a pass of its own."""
+
+    def __init__(self) -> None:
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """`rows`, counted by the next action on them."""
+        return rows.observe(self._observation, F.count("*").alias("rows"))
+
+    @property
+    def value(self) -> int:
+        """The count, once that action has ended."""
+        return self._observation.get.get("rows", 0)
