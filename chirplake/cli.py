@@ -1,0 +1,218 @@
+"""The command line: one sub-command per job. Errors end the process with a traceback and a non-zero status."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from pathlib import Path
+from typing import get_args
+
+from pyspark.sql import SparkSession
+
+from chirplake.jobs import catalog, daily, gold, landing, retention, silver
+from chirplake.jobs.dashboards import dashboards
+from chirplake.operators import messages
+from chirplake.plans.index import named_queries
+from chirplake.session import ObjectStore, build_session
+from chirplake.sources.bronze import BronzeStore, JsonLines, ObjectFiles, PackedObjects
+from chirplake.sources.extracts import read_parquet
+from chirplake.sources.lake import Lake
+from chirplake.sources.topics import KafkaTopic, LogFiles, MessageLog, Outbox
+from chirplake.streaming import layers
+from chirplake.streaming.progress import Progress
+from chirplake.workspace import temporary_workspace
+
+Arguments = argparse.Namespace
+
+BRONZE_LAYOUTS = {"lines": JsonLines, "files": ObjectFiles, "packed": PackedObjects}
+GOLD_SETS = {"core": gold.CORE_TABLES, "full": gold.FULL_TABLES}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the sub-command that `argv` names."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("chirplake").setLevel(logging.INFO)
+    store = ObjectStore(args.s3_endpoint) if args.s3_endpoint else None
+    args.run(build_session(f"chirplake {args.command}", args.master, store, args.format), args)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all sub-commands."""
+    parser = argparse.ArgumentParser(prog="chirplake", description="Bronze, silver and gold layers for social posts.")
+    parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "orc", "delta"], help="table format")
+    parser.add_argument("--s3-endpoint", help="address of the S3-compatible store behind s3a:// paths")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(run: Callable[[SparkSession, Arguments], None], *groups: Callable) -> argparse.ArgumentParser:
+        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        for add_options in groups:
+            add_options(sub)
+        return sub
+
+    sub = command(_publish, _topic_option)
+    sub.add_argument("records", help="Parquet table of nested records")
+    sink = sub.add_mutually_exclusive_group(required=True)
+    sink.add_argument("--kafka", metavar="SERVERS")
+    sink.add_argument("--outbox", metavar="FOLDER")
+
+    sub = command(_land, _lake_options, _log_options, _stream_options)
+    sub.add_argument("--hour-from", default="arrival", choices=get_args(messages.HourFrom))
+    command(_stream, _lake_options, _log_options, _stream_options)
+    command(_backfill, _lake_options, _log_options)
+    sub = command(_resume, _lake_options, _log_options)
+    sub.add_argument("--commits", required=True, help="Parquet table of the positions that reader groups saved")
+    sub.add_argument("--group", required=True)
+
+    sub = command(_run, _lake_options, _bronze_options)
+    sub.add_argument("--mode", default="merge", choices=get_args(silver.LoadMode))
+    sub.add_argument("--tables", default="full", choices=GOLD_SETS, help="which gold tables to rebuild")
+    command(_compact, _lake_options, _bronze_options)
+    command(_repair, _lake_options)
+
+    sub = command(_sql, _lake_options)
+    sub.add_argument("statement", nargs="?", help="by default, count every table and view")
+    sub = command(_expire, _lake_options)
+    sub.add_argument("--today", type=_day, default="today")
+    for layer in catalog.LAYERS:
+        sub.add_argument(f"--{layer}-days", type=int, default=getattr(retention.Retention, layer))
+    sub = command(_export, _lake_options)
+    sub.add_argument("target")
+    sub.add_argument("--secret-file", type=Path, required=True)
+    sub = command(_charts, _lake_options)
+    sub.add_argument("--now", type=datetime.fromisoformat)
+
+    sub = command(_query)
+    sub.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    sub.add_argument("data_dir")
+    sub.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
+    return parser
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish nested records as JSON messages keyed by tweet id."""
+    sink = KafkaTopic(args.kafka, args.topic) if args.kafka else Outbox(args.outbox)
+    sink.publish(messages.encode(read_parquet(spark, args.records)))
+
+
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Stream a message log into bronze."""
+    progress = Progress(args.progress, args.every)
+    layers.land_messages(_log(args).stream(spark), _lake(args), progress, args.hour_from).awaitTermination()
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Stream a message log through bronze and silver into the hourly gold tables."""
+    progress = Progress(args.progress, args.every)
+    hourly = [aggregate for aggregate in gold.FULL_TABLES if "hour" in aggregate.keys]
+    layers.carry_to_gold(_log(args).stream(spark), _lake(args), progress, hourly).awaitTermination()
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Land a whole message log in one batch, by the tweets' own date and hour."""
+    landing.backfill(_log(args).read(spark), _lake(args))
+
+
+def _resume(spark: SparkSession, args: Arguments) -> None:
+    """Land what a reader group has not read yet, and save its new positions."""
+    with temporary_workspace(spark, "resume") as workspace:
+        commits = read_parquet(spark, args.commits)
+        landing.resume_group(_log(args).read(spark), commits, args.group, _lake(args), workspace).show()
+
+
+def _run(spark: SparkSession, args: Arguments) -> None:
+    """Load bronze files into silver and rebuild gold."""
+    print(daily.run_layers(spark, _bronze(args), _lake(args), args.date, args.mode, aggregates=GOLD_SETS[args.tables]))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite small bronze files as large ones."""
+    landing.compact(spark, _bronze(args), _lake(args), args.date, keep_origin=args.layout != "lines")
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Remove repeated tweets from silver."""
+    with temporary_workspace(spark, "repair") as workspace:
+        silver.remove_repeats(spark, _lake(args).silver_tweets, workspace).where("rows_removed > 0").show()
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Set up the SQL namespaces, tables and views, and run a statement."""
+    catalog.set_up(spark, _lake(args))
+    (spark.sql(args.statement) if args.statement else catalog.count_objects(spark, _lake(args))).show(truncate=False)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Drop old partitions from the catalog's tables and list their folders."""
+    periods = retention.Retention(args.bronze_days, args.silver_days, args.gold_days)
+    for name, expired in retention.expire_lake(spark, _lake(args), args.today, periods).items():
+        print(name, expired)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Export silver with pseudonyms in place of user identities."""
+    secret = args.secret_file.read_text().strip()
+    silver.export_pseudonymised(_lake(args).silver_tweets.read(spark), args.target, secret)
+
+
+def _charts(spark: SparkSession, args: Arguments) -> None:
+    """Show the dashboards' charts."""
+    for dashboard, charts in dashboards(spark, _lake(args), args.now).items():
+        for name, chart in charts.items():
+            print(f"{dashboard}: {name}")
+            chart.show(120, truncate=False)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a folder of extracts."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _lake_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--lake", required=True, help="folder that holds the three layers")
+    for layer in catalog.LAYERS:
+        parser.add_argument(f"--{layer}", help=f"location of {layer}, if not below --lake")
+
+
+def _lake(args: Arguments) -> Lake:
+    return Lake(*(getattr(args, layer) or f"{args.lake}/{layer}" for layer in catalog.LAYERS), args.format)
+
+
+def _topic_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--topic", default=KafkaTopic.name)
+
+
+def _log_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS")
+    source.add_argument("--log-files", metavar="PATH", help="a message log archived as Parquet")
+    _topic_option(parser)
+
+
+def _log(args: Arguments) -> MessageLog:
+    return KafkaTopic(args.kafka, args.topic) if args.kafka else LogFiles(args.log_files)
+
+
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--progress", required=True, help="shared folder in which the stream saves its progress")
+    parser.add_argument("--every", help="keep running, with a batch every so often, such as '30 seconds'")
+
+
+def _bronze_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--date", type=_day, help="an ISO date or 'today'; by default all dates")
+    parser.add_argument("--source", help="a bronze store other than the lake's own")
+    parser.add_argument("--layout", default="lines", choices=BRONZE_LAYOUTS, help="how --source holds its documents")
+
+
+def _bronze(args: Arguments) -> BronzeStore:
+    return BRONZE_LAYOUTS[args.layout](args.source) if args.source else _lake(args).landed
+
+
+def _day(text: str) -> date:
+    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)

@@ -12,6 +12,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirplake.jobs import catalog
+from chirplake.sources.lake import Lake
+
 log = logging.getLogger(__name__)
 
 
@@ -56,3 +59,13 @@ def expire(spark: SparkSession, name: str, cutoff: date) -> Expired:
     spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(f'PARTITION ({clause})' for clause in clauses)}")
     log.info("Expired %d rows of %s in %s", rows, name, ", ".join(folders))
     return Expired(rows, folders)
+
+
+def expire_lake(
+    spark: SparkSession, lake: Lake, today: date, retention: Retention = Retention(), prefix: str = ""
+) -> dict[str, Expired]:
+    """Expire the landed documents and all seven tables of a lake, each by its layer's period."""
+    catalog.set_up(spark, lake, prefix)
+    catalog.register_documents(spark, f"{prefix}bronze.documents", lake.landed)
+    names = {f"{prefix}{layer}.{name}": layer for layer, name in [("bronze", "documents"), *catalog.tables(lake)]}
+    return {name: expire(spark, name, retention.cutoff(layer, today)) for name, layer in names.items()}

@@ -110,7 +110,10 @@ def remove_repeats(spark: SparkSession, table: Table, workspace: Workspace) -> D
 
 
 def export_pseudonymised(silver: DataFrame, path: str, secret: str) -> Table:
-    """Write silver for analysts: user ids become keyed pseudonyms; names, profiles and texts stay behind."""
+    """Write silver for analysts to a new folder.
+
+    User ids become keyed pseudonyms; names, profiles, mentions and texts stay behind.
+    """
     rows = silver.select(
         "tweet_id",
         "processed_at",
@@ -122,5 +125,7 @@ def export_pseudonymised(silver: DataFrame, path: str, secret: str) -> Table:
         *(pseudonym(F.col(source), secret).alias(name) for name, source in MASKED_IDS.items()),
     )
     export = Table(path, rows.schema, "processed_at")
-    export.overwrite(rows)
+    if export.exists(silver.sparkSession):
+        raise FileExistsError(path)
+    export.append(rows)
     return export

@@ -104,13 +104,15 @@ class JsonLines:
 
 def _read_folders(spark: SparkSession, root: str, day: date | None, whole_files: bool) -> DataFrame:
     path = root if day is None else f"{root}/date={day.isoformat()}"
-    reader = prepare(spark).read.schema("value string, date date, hour int").option("basePath", root)
-    if not folders.exists(spark, path):
+    if not folders.exists(prepare(spark), path):
         return schemas.no_rows(spark, schemas.DOCUMENT)
-    return reader.text(path, wholetext=whole_files).select(
+    files = spark.read.option("basePath", root).text(path, wholetext=whole_files)
+    if "date" not in files.columns and not files.inputFiles():
+        return schemas.no_rows(spark, schemas.DOCUMENT)
+    return files.select(
         F.substring_index("_metadata.file_path", "/", -3).alias("object_key"),
         F.col("_metadata.file_modification_time").alias("stored_at"),
-        F.col("date").alias("folder_date"),
-        F.col("hour").alias("folder_hour"),
+        F.col("date").cast("date").alias("folder_date"),
+        F.col("hour").cast("int").alias("folder_hour"),
         F.col("value").alias("body"),
     )

@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,13 +58,11 @@ class Table:
         Files written before a column was declared give null for it, so the schema can grow without
         rewriting them and without merging the footers of all files.
         """
-        if not self.exists(prepare(spark)):
-            return schemas.no_rows(spark, self.schema)
-        reader = spark.read.format(self.format)
-        rows = (reader if self.format == "delta" else reader.schema(self.stored_schema)).load(self.path)
-        if dates is not None:
-            rows = rows.where(F.col(self.partition).isin(list(dates)))
-        return rows.selectExpr(*self.schema.names)
+        return self._read(spark, F.lit(True) if dates is None else F.col(self.partition).isin(list(dates)))
+
+    def read_since(self, spark: SparkSession, moment: Column) -> DataFrame:
+        """The partitions from the date of `moment` on."""
+        return self._read(spark, F.col(self.partition) >= F.to_date(moment))
 
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The partitions that `rows` belong to: one value per calendar day, whatever their number."""
@@ -113,6 +111,13 @@ class Table:
         self.replace_dates(kept.unionByName(rows.select(*self.schema.names)), dates)
         return dates
 
+    def _read(self, spark: SparkSession, partitions: Column) -> DataFrame:
+        if not self.exists(prepare(spark)):
+            return schemas.no_rows(spark, self.schema)
+        reader = spark.read.format(self.format)
+        rows = (reader if self.format == "delta" else reader.schema(self.stored_schema)).load(self.path)
+        return rows.where(partitions).selectExpr(*self.schema.names)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         prepare(rows.sparkSession)
         stored = self.to_stored(rows)
