@@ -11,31 +11,32 @@ from pyspark.sql import functions as F
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         for future in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
             future.result()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the actions of a block; lost parts are computed again."""
+    """Compute `rows` once and keep them on the executors during a block; lost parts are computed again."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 
 
 class RowCount:
-    """Counts the rows that pass a point of a job while it runs, which saves a pass of its own."""
+    """Counts the rows that meet a `condition` while an action reads `self.rows`, which saves a pass."""
 
-    def __init__(self) -> None:
+    def __init__(self, rows: DataFrame, condition: str = "true"):
+        self._counted = rows.where(condition)
         self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        """`rows`, counted by the next action on them."""
-        return rows.observe(self._observation, F.count("*").alias("rows"))
+        self.rows = rows.observe(self._observation, F.count_if(F.expr(condition)).alias("rows"))
 
     @property
     def value(self) -> int:
         """The count, once that action has ended."""
-        return self._observation.get.get("rows", 0)
+        observed = self._observation.get
+        # Spark forgets what it observed in a stage whose output turns out to be empty.
+        return observed["rows"] if observed else self._counted.count()

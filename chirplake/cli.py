@@ -9,6 +9,7 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
+from chirplake import schemas
 from chirplake.jobs import catalog, daily, gold, landing, retention, silver
 from chirplake.jobs.dashboards import dashboards
 from chirplake.operators import messages
@@ -19,7 +20,7 @@ from chirplake.sources.extracts import read_parquet
 from chirplake.sources.lake import Lake
 from chirplake.sources.topics import KafkaTopic, LogFiles, MessageLog, Outbox
 from chirplake.streaming import layers
-from chirplake.streaming.progress import Progress
+from chirplake.streaming.progress import Progress, await_all
 from chirplake.workspace import temporary_workspace
 
 Arguments = argparse.Namespace
@@ -60,15 +61,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(_land, _lake_options, _log_options, _stream_options)
     sub.add_argument("--hour-from", default="arrival", choices=get_args(messages.HourFrom))
-    command(_stream, _lake_options, _log_options, _stream_options)
+    sub = command(_stream, _lake_options, _log_options, _stream_options, _tables_option)
+    sub.add_argument("--shared-silver", action="store_true", help="other jobs have added to silver, or still do")
     command(_backfill, _lake_options, _log_options)
     sub = command(_resume, _lake_options, _log_options)
     sub.add_argument("--commits", required=True, help="Parquet table of the positions that reader groups saved")
     sub.add_argument("--group", required=True)
 
-    sub = command(_run, _lake_options, _bronze_options)
+    sub = command(_run, _lake_options, _bronze_options, _tables_option)
     sub.add_argument("--mode", default="merge", choices=get_args(silver.LoadMode))
-    sub.add_argument("--tables", default="full", choices=GOLD_SETS, help="which gold tables to rebuild")
+    sub.add_argument(
+        "--refresh-since",
+        type=datetime.fromisoformat,
+        metavar="TIME",
+        help="start of the last completed run; recompute only the gold periods that changed since",
+    )
     command(_compact, _lake_options, _bronze_options)
     command(_repair, _lake_options)
 
@@ -94,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish nested records as JSON messages keyed by tweet id."""
     sink = KafkaTopic(args.kafka, args.topic) if args.kafka else Outbox(args.outbox)
-    sink.publish(messages.encode(read_parquet(spark, args.records)))
+    sink.publish(messages.encode(read_parquet(spark, args.records, schemas.RECORD)))
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
@@ -104,10 +111,9 @@ def _land(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Stream a message log through bronze and silver into the hourly gold tables."""
-    progress = Progress(args.progress, args.every)
-    hourly = [aggregate for aggregate in gold.FULL_TABLES if "hour" in aggregate.keys]
-    layers.carry_to_gold(_log(args).stream(spark), _lake(args), progress, hourly).awaitTermination()
+    """Stream a message log through bronze and silver into the gold tables."""
+    log, progress = _log(args).stream(spark), Progress(args.progress, args.every)
+    await_all(layers.carry_to_gold(log, _lake(args), progress, GOLD_SETS[args.tables], not args.shared_silver))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -118,13 +124,14 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _resume(spark: SparkSession, args: Arguments) -> None:
     """Land what a reader group has not read yet, and save its new positions."""
     with temporary_workspace(spark, "resume") as workspace:
-        commits = read_parquet(spark, args.commits)
+        commits = read_parquet(spark, args.commits, schemas.COMMIT)
         landing.resume_group(_log(args).read(spark), commits, args.group, _lake(args), workspace).show()
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """Load bronze files into silver and rebuild gold."""
-    print(daily.run_layers(spark, _bronze(args), _lake(args), args.date, args.mode, aggregates=GOLD_SETS[args.tables]))
+    """Load bronze files into silver and bring gold up to date."""
+    run = daily.Run(args.mode, aggregates=GOLD_SETS[args.tables], refresh_since=args.refresh_since)
+    print(daily.run_layers(spark, _bronze(args), _lake(args), args.date, run))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -135,7 +142,7 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Remove repeated tweets from silver."""
     with temporary_workspace(spark, "repair") as workspace:
-        silver.remove_repeats(spark, _lake(args).silver_tweets, workspace).where("rows_removed > 0").show()
+        silver.remove_repeats(spark, _lake(args).silver_tweets, workspace).show()
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -145,10 +152,11 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 
 def _expire(spark: SparkSession, args: Arguments) -> None:
-    """Drop old partitions from the catalog's tables and list their folders."""
+    """Expire old partitions and list their folders, which can then be freed."""
     periods = retention.Retention(args.bronze_days, args.silver_days, args.gold_days)
-    for name, expired in retention.expire_lake(spark, _lake(args), args.today, periods).items():
-        print(name, expired)
+    for expired in retention.expire_lake(spark, _lake(args), args.today, periods).values():
+        for folder in expired.folders:
+            print(folder)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -204,6 +212,10 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running, with a batch every so often, such as '30 seconds'")
 
 
+def _tables_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--tables", default="full", choices=GOLD_SETS, help="which gold tables to keep")
+
+
 def _bronze_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--date", type=_day, help="an ISO date or 'today'; by default all dates")
     parser.add_argument("--source", help="a bronze store other than the lake's own")

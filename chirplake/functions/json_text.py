@@ -1,4 +1,9 @@
-"""Checks and conversions of JSON text, all with built-in expressions."""
+"""Checks and conversions of JSON text, all with built-in expressions.
+
+Spark's parsers stop after the first value and overlook what follows it. So a text is parsed as an element
+of an array, next to a marker made from the text's own hash: the marker is found in its place only if the
+text is precisely one value.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from chirplake.schemas import STRING, struct
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 _SPACE = r"[ \t\r\n]*"
 
 # JSON values that carry nothing: null, false, zero, and the empty string, array and object.
@@ -16,36 +23,85 @@ _NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether `text` is exactly one well-formed JSON object.
+    """Whether `text` is exactly one well-formed JSON object."""
+    listed = F.concat(F.lit("["), text, F.lit(","), _marker_object(text), F.lit("]"))
+    found = F.get(F.from_json(listed, "array<struct<_marker string>>", _STRICT), 1)["_marker"]
+    return text.rlike(rf"\A{_SPACE}\{{") & found.eqNullSafe(_marker(text))
+
+
+def is_json_value(text: Column) -> Column:
+    """Whether `text` is exactly one well-formed JSON value of any type."""
+    listed = F.concat(F.lit("["), text, F.lit(',"'), _marker(text), F.lit('"]'))
+    return F.get(F.from_json(listed, "array<string>", _STRICT), 1).eqNullSafe(_marker(text))
+
+
+def object_members(text: Column, schema: T.StructType) -> Column:
+    """The members of `text` that `schema` names, for `converted`; null unless `is_json_object`.
 
-    Spark's parsers stop after the first value and overlook what follows it. So the text is parsed as
-    the first element of an array whose second element is a marker made from the text's hash: the
-    marker is found in that place only if precisely one value precedes it.
+    One parse both checks and reads a sound text. Its errors do not tell bad syntax from a member of the
+    wrong type, so only the few texts with an error are checked and read separately.
     """
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":"'), marker, F.lit('"}]'))
-    found = F.get(F.from_json(wrapped, "array<struct<_end_of_text string>>", _STRICT), 1)["_end_of_text"]
-    return text.rlike(rf"\A{_SPACE}\{{") & found.eqNullSafe(marker)
+    members = struct(as_text(schema), _marker=STRING)
+    listed = F.concat_ws(",", _marker_object(text), text, _marker_object(text))
+    attempt = F.from_json(
+        F.concat(F.lit('{"values":['), listed, F.lit("]}")), struct(values=T.ArrayType(members), _error=STRING), _STRICT
+    )
 
+    def judge(parsed: Column) -> Column:
+        before, value, after = (F.get(parsed["values"], position) for position in range(3))
+        sound = parsed["_error"].isNull() & (before["_marker"] == _marker(text)) & (after == before)
+        return F.when(sound, value).when(is_json_object(text), F.from_json(text, members))
 
-def is_json_value(text: Column) -> Column:
-    """Whether `text` is exactly one well-formed JSON value of any type; see `is_json_object`."""
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
-    return F.get(F.from_json(wrapped, "array<string>", _STRICT), 1).eqNullSafe(marker)
+    return F.transform(F.array(attempt), judge)[0]
 
 
-def rejection_reason(text: Column) -> Column:
-    """'empty', 'malformed' or 'not_object'; null for a JSON object with at least one member."""
+def rejection_reason(text: Column, is_object: Column) -> Column:
+    """'empty', 'malformed' or 'not_object'; null if `text` `is_object` and has at least one member."""
     return (
         F.when(text.isNull() | (text == "") | text.rlike(_NOTHING), "empty")
-        .when(is_json_object(text), None)
+        .when(is_object, None)
         .when(is_json_value(text), "not_object")
         .otherwise("malformed")
     )
 
 
-def marked_members(text: Column) -> Column:
+def as_text(kind: T.DataType) -> T.DataType:
+    """`kind` with every single value as a string, which the parser fills whatever the JSON type."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(field.name, as_text(field.dataType)) for field in kind])
+    return kind if isinstance(kind, T.ArrayType) else STRING
+
+
+def converted(document: str, members: str, path: str, kind: T.DataType) -> str:
+    """SQL for the member at `path` as `kind`, or null if it does not fit.
+
+    `document` names the column of JSON text and `members` the struct parsed from it `as_text`. Quoted
+    numbers and booleans convert, and so do numbers to text; words are neither numbers nor booleans, and
+    lists and objects are not text.
+    """
+    value = f"{members}.{path}"
+    match kind:
+        case T.StructType():
+            fields = (f"'{f.name}', {converted(document, members, f'{path}.{f.name}', f.dataType)}" for f in kind)
+            return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+        case T.ArrayType():
+            return value
+        case T.StringType():
+            # Only the document can tell a list or object from a string that looks like one.
+            json_type = f"schema_of_variant(variant_get(try_parse_json({document}), '$.{path}'))"
+            bracketed = f"startswith({value}, '[') OR startswith({value}, '{{')"
+            return f"IF({bracketed}, IF({json_type} <> 'STRING', NULL, {value}), {value})"
+        case T.BooleanType():
+            return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        case T.DoubleType():
+            number = f"try_cast({value} AS double)"
+            return f"IF({value} RLIKE '{_NUMBER}' AND abs({number}) < double('Infinity'), {number}, NULL)"
+        case _:
+            whole = f"IF(contains({value}, '.'), regexp_replace({value}, '[.]0+$', ''), {value})"
+            return f"try_cast({whole} AS {kind.simpleString()})"
+
+
+def tagged_members(text: Column) -> Column:
     """The top-level members of a well-formed object as (key, value) pairs, in order, repeats included.
 
     Every string, keys too, gets the prefix 's' first. A value's first character then tells its JSON
@@ -54,13 +110,13 @@ def marked_members(text: Column) -> Column:
     return F.map_entries(F.from_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string, string>"))
 
 
-def marked_name(member: Column) -> Column:
-    """The name of one of the `marked_members`."""
+def tagged_name(member: Column) -> Column:
+    """The name of one of the `tagged_members`."""
     return F.substr(member["key"], F.lit(2))
 
 
-def marked_type(member: Column) -> Column:
-    """The JSON type of one of the `marked_members`."""
+def tagged_type(member: Column) -> Column:
+    """The JSON type of one of the `tagged_members`."""
     first = F.left(member["value"], F.lit(1))
     return (
         F.when(first.isNull(), "null")
@@ -72,38 +128,6 @@ def marked_type(member: Column) -> Column:
     )
 
 
-def lenient(kind: T.DataType) -> T.DataType:
-    """The type to parse a member as, so that a wrong JSON type can be judged afterwards by `converted`."""
-    if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(field.name, lenient(field.dataType)) for field in kind])
-    if isinstance(kind, T.ArrayType):
-        return kind
-    return T.VariantType() if isinstance(kind, T.StringType) else T.StringType()
-
-
-def converted(member: str, kind: T.DataType) -> str:
-    """SQL that turns a member parsed as `lenient(kind)` into `kind`, or into null if it does not fit.
-
-    Quoted numbers and booleans convert, and so do numbers to text; words are neither numbers nor
-    booleans, and lists and objects are not text.
-    """
-    if isinstance(kind, T.StructType):
-        fields = ", ".join(f"'{field.name}', {converted(f'{member}.{field.name}', field.dataType)}" for field in kind)
-        return f"IF({member} IS NULL, NULL, named_struct({fields}))"
-    if isinstance(kind, T.ArrayType):
-        return member
-    if isinstance(kind, T.StringType):
-        text = f"CAST({member} AS string)"
-        return f"IF(left({text}, 1) IN ('[', '{{') AND schema_of_variant({member}) <> 'STRING', NULL, {text})"
-    if isinstance(kind, T.BooleanType):
-        return f"CASE {member} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    if isinstance(kind, T.DoubleType):
-        number = f"try_cast({member} AS double)"
-        return f"IF({member} RLIKE '{_NUMBER}' AND abs({number}) < double('Infinity'), {number}, NULL)"
-    whole = f"IF(contains({member}, '.'), regexp_replace({member}, '[.]0+$', ''), {member})"
-    return f"try_cast({whole} AS {kind.simpleString()})"
-
-
 def json_object(always: Sequence[str], unless_null: Sequence[str]) -> Column:
     """Columns as one JSON object. Nulls are written out, except those of the columns `unless_null`."""
 
@@ -113,3 +137,11 @@ def json_object(always: Sequence[str], unless_null: Sequence[str]) -> Column:
 
     optional = [F.when(F.col(name).isNotNull(), members([name])) for name in unless_null]
     return F.concat(F.lit("{"), F.concat_ws(",", members(always), *optional), F.lit("}"))
+
+
+def _marker(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _marker_object(text: Column) -> Column:
+    return F.concat(F.lit('{"_marker":"'), _marker(text), F.lit('"}'))

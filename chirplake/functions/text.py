@@ -10,8 +10,8 @@ _WORD_OR_EMOJI = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 def words() -> Column:
     """The lower-case words and emoji of the whole text, in any script, without links, mentions and tags."""
-    plain = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), _MARKUP, " ")
-    return F.regexp_extract_all(plain, F.lit(_WORD_OR_EMOJI), 0)
+    lowered = F.lower(F.coalesce("text", F.lit("")))
+    return F.array_remove(F.regexp_extract_all(lowered, F.lit(f"{_MARKUP}|({_WORD_OR_EMOJI})"), 1), "")
 
 
 def tags() -> Column:

@@ -5,16 +5,16 @@ and dropping an entry never touches a file.
 """
 
 import logging
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chirplake.actions import run_together
 from chirplake.functions.measures import with_derived
 from chirplake.jobs import gold
-from chirplake.jobs.running import run_together
 from chirplake.operators import views
 from chirplake.sources import folders
-from chirplake.sources.bronze import JsonLines
 from chirplake.sources.lake import Lake
 from chirplake.sources.tables import Table
 
@@ -81,32 +81,35 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 
 
 def register_table(spark: SparkSession, name: str, table: Table) -> None:
-    """Make `table`, with the partitions that it has now, known to SQL as `name`."""
-    _register(spark, name, table.stored_schema.toDDL(), table.format, table.partition, table.path)
-
-
-def register_documents(spark: SparkSession, name: str, store: JsonLines) -> None:
-    """Make the lines of a bronze store known to SQL as `name`."""
-    _register(spark, name, "value string, date date, hour string", "text", "date, hour", store.root)
-
-
-def insert_columns(rows: DataFrame, name: str) -> None:
-    """Insert `rows` into the catalog table `name` by column name; the columns they lack are null."""
-    columns = ", ".join(rows.columns)
-    rows.sparkSession.sql(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {{rows}}", rows=rows)
-
-
-def _register(spark: SparkSession, name: str, columns: str, file_format: str, partitions: str, path: str) -> None:
+    """Make `table`, with the partitions that it has now and that have not expired, known to SQL as `name`."""
     if spark.catalog.tableExists(name):
         details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        if folders.qualified(spark, details["Location"]) != folders.qualified(spark, path):
-            raise ValueError(f"{name} already points at {details['Location']}, not at {path}.")
+        location = folders.qualified(spark, details.get("Location", "/"))
+        if details["Type"] != "EXTERNAL" or location != folders.qualified(spark, table.path):
+            raise ValueError(f"{name} exists and is not an external table at {table.path}.")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {file_format} "
-        f"PARTITIONED BY ({partitions}) LOCATION {_quoted(path)}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema.toDDL()}) USING {table.format} "
+        f"PARTITIONED BY ({table.partition}) LOCATION {_quoted(table.path)}"
     )
-    if file_format != "delta" and folders.exists(spark, path):
+    if table.format != "delta" and table.exists(spark):
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        _hide_expired(spark, name, table)
+
+
+def insert_columns(rows: DataFrame, table: Table) -> None:
+    """Insert `rows` into `table` through SQL, by column name; the columns that they lack are null."""
+    spark, name, columns = rows.sparkSession, f"insert_{uuid.uuid4().hex}", ", ".join(rows.columns)
+    register_table(spark, name, table)
+    try:
+        spark.sql(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {{rows}}", rows=rows)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _hide_expired(spark: SparkSession, name: str, table: Table) -> None:
+    if expired := table.date_folders.expired_dates(spark):
+        partitions = ", ".join(f"PARTITION ({table.partition} = '{day.isoformat()}')" for day in expired)
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
 
 
 def _quoted(text: str) -> str:

@@ -2,51 +2,62 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chirplake.jobs import gold, silver
 from chirplake.jobs.silver import LoadMode, LoadReport
-from chirplake.operators.decoding import decode_documents
+from chirplake.operators.decoding import decode
 from chirplake.sources.bronze import BronzeStore
 from chirplake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Run:
+    """How a run loads silver, the processing time that it stamps on rows, and the gold tables that it keeps.
+
+    Gold is rebuilt from all of silver. With `refresh_since`, the start of the last run that completed,
+    only the periods that newer rows touch are recomputed, so a run's cost does not grow with history.
+    """
+
+    mode: LoadMode = "merge"
+    time: datetime | None = None
+    aggregates: Sequence[gold.Aggregate] = gold.CORE_TABLES
+    refresh_since: datetime | None = None
+
+    def __post_init__(self) -> None:
+        if self.mode == "replace" and self.refresh_since:
+            raise ValueError("A run that replaces silver must rebuild all of gold.")
+
+
 def run_layers(
-    spark: SparkSession,
-    bronze: BronzeStore,
-    lake: Lake,
-    day: date | None = None,
-    mode: LoadMode = "merge",
-    run_time: datetime | None = None,
-    aggregates: Sequence[gold.Aggregate] = gold.CORE_TABLES,
+    spark: SparkSession, bronze: BronzeStore, lake: Lake, day: date | None = None, run: Run = Run()
 ) -> LoadReport:
-    """Load the bronze files of `day`, or all of them, into silver and rebuild gold.
+    """Load the bronze files of `day`, or all of them, into silver and bring gold up to date.
 
     Corrupt files are read past like other invalid records. Without any file, nothing is written.
     """
-    documents = bronze.read(spark, day)
+    documents = bronze.read(spark, [day] if day else None)
     if documents.isEmpty():
         log.info("No bronze files for %s; nothing written.", day or "any date")
         return LoadReport(rows_read=0, rows_written=0)
-    return run_records(decode_documents(documents), lake, mode, run_time, aggregates)
+    return run_records(decode(documents), lake, run)
 
 
-def run_records(
-    records: DataFrame,
-    lake: Lake,
-    mode: LoadMode = "merge",
-    run_time: datetime | None = None,
-    aggregates: Sequence[gold.Aggregate] = gold.CORE_TABLES,
-) -> LoadReport:
-    """Load decoded records into silver and rebuild gold from the stored table.
+def run_records(records: DataFrame, lake: Lake, run: Run = Run()) -> LoadReport:
+    """Load decoded records into silver and bring gold up to date from the stored table.
 
-    Gold is rebuilt even when no row was added: that is how a restart completes a run that stopped
+    Gold is written even when no row was added: that is how a restart completes a run that stopped
     between the two steps.
     """
-    report = silver.load(records, lake.silver_tweets, mode, run_time)
-    gold.rebuild(lake.silver_tweets.read(records.sparkSession), lake, aggregates)
+    report = silver.load(records, lake.silver_tweets, run.mode, run.time)
+    stored = lake.silver_tweets.read(records.sparkSession)
+    if run.refresh_since:
+        gold.refresh_since(stored, run.refresh_since, lake, run.aggregates)
+    else:
+        gold.rebuild(stored, lake, run.aggregates)
     return report

@@ -1,15 +1,16 @@
-"""The stored gold tables: their declarations, full rebuilds and refreshes of single hours."""
+"""The stored gold tables: their declarations, full rebuilds and refreshes of single periods."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chirplake.functions.times import on_dates
-from chirplake.jobs.running import run_together
+from chirplake.actions import run_together
+from chirplake.functions.times import instant, on_dates
 from chirplake.operators import gold
 from chirplake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from chirplake.sources.lake import Lake
@@ -98,10 +99,10 @@ def rebuild(silver: DataFrame, lake: Lake, aggregates: Sequence[Aggregate] = COR
     run_together(silver.sparkSession, *writes)
 
 
-def refresh_hours(silver: DataFrame, changed: DataFrame, lake: Lake, aggregate: Aggregate) -> None:
-    """Recompute from `silver` those hours of an hourly table in which `changed` rows were created.
+def refresh(silver: DataFrame, changed: DataFrame, lake: Lake, aggregates: Sequence[Aggregate]) -> None:
+    """Recompute from `silver` the hours, or in daily tables the days, in which `changed` rows were created.
 
-    Only the partitions of those hours are rewritten, and their other hours are carried over. Hours are
+    Only the partitions of those periods are rewritten, and their other hours are carried over. Periods are
     replaced rather than added to, so distinct counts stay exact and a repeated refresh changes nothing.
     """
     # One row per clock hour touched, however many rows changed.
@@ -109,8 +110,18 @@ def refresh_hours(silver: DataFrame, changed: DataFrame, lake: Lake, aggregate:
     if not touched:
         return
     dates = {day for _, day in touched}
-    is_touched = F.expr(f"unix_seconds(hour) IN ({', '.join(str(second) for second, _ in touched)})")
-    table = aggregate.table(lake)
-    rebuilt = aggregate.build(silver.where(on_dates("created_at", dates))).where(is_touched)
-    kept = table.read(silver.sparkSession, dates).where(~is_touched)
-    table.replace_dates(kept.unionByName(rebuilt), dates)
+    in_hours = F.expr(f"unix_seconds(hour) IN ({', '.join(str(second) for second, _ in touched)})")
+    tweets = silver.where(on_dates("created_at", dates))
+
+    def refresh_table(aggregate: Aggregate) -> None:
+        table, rows = aggregate.table(lake), aggregate.build(tweets)
+        if table.dated_by == "hour":
+            rows = table.read(silver.sparkSession, dates).where(~in_hours).unionByName(rows.where(in_hours))
+        table.replace_dates(rows, dates)
+
+    run_together(silver.sparkSession, *(partial(refresh_table, aggregate) for aggregate in aggregates))
+
+
+def refresh_since(silver: DataFrame, moment: datetime, lake: Lake, aggregates: Sequence[Aggregate]) -> None:
+    """Bring tables that were current at `moment` up to date with the rows processed since."""
+    refresh(silver, silver.where(F.col("processed_at") >= instant(moment)), lake, aggregates)

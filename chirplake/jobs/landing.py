@@ -1,17 +1,17 @@
 """Batch jobs that fill and tidy the bronze store."""
 
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirplake.actions import run_together
 from chirplake.functions.times import instant
-from chirplake.jobs.running import run_together
-from chirplake.operators import messages as ops
 from chirplake.operators.cleaning import ARRIVAL
 from chirplake.operators.decoding import flag_corrupt
-from chirplake.operators.messages import POSITION, HourFrom
+from chirplake.operators.messages import POSITION, HourFrom, classify, rejected, route
+from chirplake.operators.positions import latest_commits, unread
 from chirplake.sources.bronze import BronzeStore
 from chirplake.sources.lake import Lake
 from chirplake.workspace import Workspace
@@ -26,26 +26,25 @@ def land(classified: DataFrame, lake: Lake, hour_from: HourFrom = "arrival", may
     spark = classified.sparkSession
 
     def land_accepted() -> None:
-        documents = ops.route(ops.accepted(classified), hour_from)
+        documents = route(classified, hour_from)
         if may_repeat and lake.landed.exists(spark):
-            days = [day for (day,) in documents.select("folder_date").distinct().collect()]
-            stored = [lake.landed.read(spark, day).select(*POSITION) for day in days]
-            known = reduce(DataFrame.union, stored, documents.select(*POSITION).limit(0))
-            documents = documents.join(known, POSITION, "left_anti")
+            # One value per calendar day, however many messages there are.
+            dates = [day for (day,) in documents.select("folder_date").distinct().collect()]
+            documents = documents.join(lake.landed.read(spark, dates), POSITION, "left_anti")
         lake.landed.write(documents, origin=F.struct(*ARRIVAL, *POSITION, "record_id"))
 
     def quarantine_rejected() -> None:
-        rows, table = ops.rejected(classified), lake.rejected_messages
-        if may_repeat and table.exists(spark):
-            rows = rows.join(table.read(spark, table.dates_of(rows)), POSITION, "left_anti")
-        table.append(rows)
+        if may_repeat:
+            lake.rejected_messages.append_missing(rejected(classified), POSITION)
+        else:
+            lake.rejected_messages.append(rejected(classified))
 
     run_together(spark, land_accepted, quarantine_rejected)
 
 
 def backfill(messages: DataFrame, lake: Lake) -> None:
     """Land a whole log in one batch, by the tweets' own date and hour."""
-    land(ops.classify(messages), lake, hour_from="event")
+    land(classify(messages), lake, hour_from="event")
 
 
 def resume_group(
@@ -58,12 +57,12 @@ def resume_group(
     """
     spark = messages.sparkSession
     history = commits.unionByName(lake.commits.read(spark)).where(F.col("group_id") == group)
-    positions = ops.latest_commits(history).select("partition_id", "commit_id", "next_offset")
+    positions = latest_commits(history).select("partition_id", "commit_id", "next_offset")
     # The ends are fixed before landing: a live log grows, and what is saved must not pass what landed.
     ends = messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end"))
     ranges = workspace.store(ends.join(positions, "partition_id", "left"))
 
-    land(ops.classify(ops.unread(messages, ranges)), lake)
+    land(classify(unread(messages, ranges)), lake)
 
     advanced = ranges.where("next_offset IS NULL OR end > next_offset")
     lake.commits.append(
@@ -80,9 +79,7 @@ def resume_group(
 
 def quarantine_corrupt(documents: DataFrame, lake: Lake) -> None:
     """Keep the text of documents that are not one JSON object for inspection, each once."""
-    spark, table = documents.sparkSession, lake.corrupt_files
-    corrupt = flag_corrupt(documents).where("corrupt")
-    table.append(corrupt.join(table.read(spark).select("object_key"), "object_key", "left_anti"))
+    lake.corrupt_files.append_missing(flag_corrupt(documents).where("corrupt"), ["object_key"])
 
 
 def compact(
@@ -93,7 +90,7 @@ def compact(
     Lines equal their documents. With `keep_origin` they also record their file's name and time, which
     cleaning needs to tell which copy of a tweet came first. A rerun replaces the folders it wrote.
     """
-    documents = source.read(spark, day)
+    documents = source.read(spark, [day] if day else None)
     sound = flag_corrupt(documents).where("NOT corrupt")
     origin = F.struct(*ARRIVAL) if keep_origin else None
     run_together(

@@ -1,22 +1,25 @@
 """Expiry of old partitions.
 
-Expiry takes partitions out of the catalog's tables, so queries stop seeing them, and reports their
-folders. It deletes no file: freeing the space is left to the storage's lifecycle rules, and until then
-a wrong date or period can be undone by registering the table again.
+Expiry removes partitions from a table by leaving a mark in its folder, which every reader of this library
+and the SQL catalog honour. It deletes no file. The folders are reported for the storage's lifecycle rules
+to free, and until then a wrong date or period is undone by taking the mark away.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from chirplake.jobs import catalog
+from chirplake.jobs import gold
+from chirplake.sources.bronze import JsonLines, ObjectFiles
 from chirplake.sources.lake import Lake
+from chirplake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+Store = Table | JsonLines | ObjectFiles
+
 
 @dataclass(frozen=True)
 class Retention:
@@ -26,6 +29,10 @@ class Retention:
     silver: int = 90
     gold: int = 365
 
+    def __post_init__(self) -> None:
+        if min(self.bronze, self.silver, self.gold) < 0:
+            raise ValueError(f"Periods cannot be negative: {self}.")
+
     def cutoff(self, layer: str, today: date) -> date:
         """The oldest date that `layer` keeps."""
         return today - timedelta(days=getattr(self, layer))
@@ -33,39 +40,32 @@ class Retention:
 
 @dataclass(frozen=True)
 class Expired:
-    """What left a table: the number of rows, and their folders relative to the table's location."""
+    """What left a store: the number of rows, and the folders that can now be freed."""
 
     rows: int
     folders: list[str]
 
 
-def retained(rows: DataFrame, column: str, cutoff: date) -> DataFrame:
-    """The rows that expiry keeps, for readers that go to the files directly. Undated rows stay."""
-    return rows.where(F.col(column).isNull() | (F.col(column) >= cutoff))
-
-
-def expire(spark: SparkSession, name: str, cutoff: date) -> Expired:
-    """Drop the partitions dated before `cutoff` from an external table whose first partition column is a date."""
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; dropping its partitions would delete files.")
-    day = F.regexp_extract("partition", r"^[^=]+=([^/]+)", 1).try_cast("date")
-    folders = [folder for (folder,) in spark.sql(f"SHOW PARTITIONS {name}").where(day < cutoff).collect()]
-    if not folders:
+def expire(spark: SparkSession, store: Store, cutoff: date) -> Expired:
+    """Remove the partitions dated before `cutoff` from `store`. The others are neither read nor rewritten."""
+    dates = [day for day in store.date_folders.dates(spark) if day < cutoff]
+    if not dates:
         return Expired(0, [])
-
-    specs = [dict(part.split("=") for part in folder.split("/")) for folder in folders]
-    rows = spark.table(name).where(F.col(next(iter(specs[0]))) < cutoff).count()
-    clauses = [", ".join(f"{column} = '{value}'" for column, value in spec.items()) for spec in specs]
-    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(f'PARTITION ({clause})' for clause in clauses)}")
-    log.info("Expired %d rows of %s in %s", rows, name, ", ".join(folders))
-    return Expired(rows, folders)
-
-
-def expire_lake(
-    spark: SparkSession, lake: Lake, today: date, retention: Retention = Retention(), prefix: str = ""
-) -> dict[str, Expired]:
-    """Expire the landed documents and all seven tables of a lake, each by its layer's period."""
-    catalog.set_up(spark, lake, prefix)
-    catalog.register_documents(spark, f"{prefix}bronze.documents", lake.landed)
-    names = {f"{prefix}{layer}.{name}": layer for layer, name in [("bronze", "documents"), *catalog.tables(lake)]}
-    return {name: expire(spark, name, retention.cutoff(layer, today)) for name, layer in names.items()}
+    expired = Expired(store.read(spark, dates).count(), [store.date_folders.of(day) for day in dates])
+    store.date_folders.keep_from(spark, cutoff)
+    log.info("Expired %d rows in %s", expired.rows, ", ".join(expired.folders))
+    return expired
+
+
+def expire_lake(spark: SparkSession, lake: Lake, today: date, retention: Retention = Retention()) -> dict[str, Expired]:
+    """Expire the stores of all three layers, each by its layer's period; returns what left each, by path."""
+    stores = {
+        "bronze": [lake.landed, lake.compacted, lake.bronze_tweets, lake.rejected_messages, lake.corrupt_files],
+        "silver": [lake.silver_tweets, lake.rejected_records],
+        "gold": [aggregate.table(lake) for aggregate in (*gold.FULL_TABLES, *gold.CORE_TABLES)],
+    }
+    return {
+        store.date_folders.root: expire(spark, store, retention.cutoff(layer, today))
+        for layer in stores
+        for store in stores[layer]
+    }

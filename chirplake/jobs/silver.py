@@ -8,11 +8,12 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirplake.actions import RowCount
 from chirplake.functions.masking import pseudonym
 from chirplake.functions.measures import COUNTERS, total_engagement, with_derived
 from chirplake.functions.times import instant
-from chirplake.jobs.running import RowCount
 from chirplake.operators import cleaning
+from chirplake.operators.groups import hot_keys, lookup
 from chirplake.sources.tables import Table
 from chirplake.workspace import Workspace
 
@@ -31,7 +32,7 @@ MASKED_IDS = {
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many records a load read and how many rows it wrote."""
+    """How many rows a load wrote, and how many records it read, which counts rereads after a lost executor."""
 
     rows_read: int
     rows_written: int
@@ -45,12 +46,13 @@ def load(records: DataFrame, table: Table, mode: LoadMode = "merge", run_time: d
     """
     if mode not in get_args(LoadMode):
         raise ValueError(f"mode must be one of {get_args(LoadMode)}, not {mode!r}.")
-    read, written = RowCount(), RowCount()
-    rows = cleaning.clean(read.watch(records), instant(run_time))
+    read = RowCount(cleaning.flatten(records))
+    rows = cleaning.clean(read.rows, instant(run_time))
     if mode == "merge":
         rows = rows.join(table.read(records.sparkSession).select("tweet_id").distinct(), "tweet_id", "left_anti")
+    written = RowCount(rows)
     write = table.overwrite if mode == "replace" else table.append
-    write(written.watch(rows))
+    write(written.rows)
     report = LoadReport(read.value, written.value)
     log.info("Loaded %s: %s", table.path, report)
     return report
@@ -67,7 +69,7 @@ def upsert_counters(
     spark = records.sparkSession
     counters = F.struct(*COUNTERS)
     stored = table.read(spark).select("tweet_id", F.col("processing_date").alias("stored_date"), counters.alias("old"))
-    source = cleaning.stamp(cleaning.last_valid_copies(records), instant(run_time))
+    source = cleaning.stamp(cleaning.last_valid_copies(cleaning.flatten(records)), instant(run_time))
     changes = workspace.store(source.join(stored, "tweet_id", "left").where(~counters.eqNullSafe(F.col("old"))))
 
     updates = changes.where("old IS NOT NULL").select(
@@ -84,29 +86,22 @@ def upsert_counters(
 def remove_repeats(spark: SparkSession, table: Table, workspace: Workspace) -> DataFrame:
     """Keep only the earliest processed row of each tweet, rewriting just the partitions that lose rows.
 
-    Rows are matched by tweet_id and processed_at, which identify one row, so the copies of a tweet stay
-    spread over the tasks. Returns rows_before, rows_removed and engagement_removed per processing_date.
+    The repeats are found on narrow columns and matched by tweet_id and processed_at, which identify one
+    row, so the copies of a tweet stay spread over the tasks. Returns rows_removed and engagement_removed
+    for every processing_date that lost rows.
     """
-
-    def per_date(rows: DataFrame, label: str) -> DataFrame:
-        return rows.groupBy("processing_date").agg(
-            F.count("*").alias(f"rows_{label}"), F.sum("total_engagement").alias(f"engagement_{label}")
-        )
-
-    silver = with_derived(table.read(spark))
-    keepers = workspace.store(cleaning.first_processed(silver, "processing_date", "total_engagement"))
-    compared = per_date(silver, "before").join(per_date(keepers, "kept"), "processing_date", "left").fillna(0)
-    report = workspace.store(
-        compared.selectExpr(
-            "processing_date",
-            "rows_before",
-            "rows_before - rows_kept AS rows_removed",
-            "engagement_before - engagement_kept AS engagement_removed",
-        )
+    row = ["tweet_id", "processed_at"]
+    silver = table.read(spark).select(*row, "processing_date", total_engagement())
+    tweets = silver.groupBy("tweet_id").agg(F.min("processed_at").alias("first"), F.count("*").alias("copies"))
+    repeated = workspace.store(tweets.where("copies > 1"))
+    copies = lookup(silver, repeated, "tweet_id", hot_keys(repeated.select("tweet_id", "copies")), "inner")
+    repeats = workspace.store(copies.where("processed_at > first").select(*silver.columns))
+
+    dates = table.dates_of(repeats)
+    table.replace_dates(table.read(spark, dates).join(repeats, row, "left_anti"), dates)
+    return repeats.groupBy("processing_date").agg(
+        F.count("*").alias("rows_removed"), F.zeroifnull(F.sum("total_engagement")).alias("engagement_removed")
     )
-    dates = table.dates_of(report.where("rows_removed > 0"))
-    table.replace_dates(table.read(spark, dates).join(keepers, ["tweet_id", "processed_at"], "left_semi"), dates)
-    return report
 
 
 def export_pseudonymised(silver: DataFrame, path: str, secret: str) -> Table:

@@ -5,24 +5,21 @@ It trains in a single pass of counting and is little disturbed by a few wrong la
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirplake.actions import cached
 from chirplake.functions import text
-from chirplake.models.training import VOCABULARY_SIZE, count_examples
+from chirplake.models.training import count_examples, term_vectorizer
 
 
 def train(tweets: DataFrame, path: str) -> None:
     """Learn from the tweets that have a `topic` and save the model at `path`."""
-    examples = tweets.where(F.col("topic").isNotNull())
-    count_examples(examples)
-    stages = [
-        StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(),
-    ]
-    Pipeline(stages=stages).fit(_with_terms(examples)).save(path)
+    examples = _with_terms(tweets.where(F.col("topic").isNotNull())).select("terms", "topic")
+    with cached(examples):
+        topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc")
+        Pipeline(stages=[topics, term_vectorizer(count_examples(examples)), NaiveBayes()]).fit(examples).save(path)
 
 
 def classify(tweets: DataFrame, path: str) -> DataFrame:

@@ -47,4 +47,5 @@ def segment(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
 def centres(segmented: DataFrame) -> DataFrame:
     """Each segment's size and mean point, in standardised coordinates and in the profiles' own measures."""
     measures = [*COORDINATES, "tweets", "followers_count", "avg_engagement", "avg_sentiment"]
-    return segmented.groupBy("segment").agg(F.count("*").alias("users"), *(F.avg(name).alias(name) for name in measures))
+    means = [F.avg(name).alias(name) for name in measures]
+    return segmented.groupBy("segment").agg(F.count("*").alias("users"), *means)

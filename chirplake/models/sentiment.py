@@ -1,14 +1,14 @@
 """Estimates of a tweet's sentiment from its words: ridge regression on which words occur."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirplake.actions import cached
 from chirplake.functions import text
 from chirplake.functions.measures import sentiment_category
-from chirplake.models.training import VOCABULARY_SIZE, count_examples
+from chirplake.models.training import count_examples, term_vectorizer
 
 # The penalty weighs as much as this many examples, so it fades as the training set grows.
 PENALTY_EXAMPLES = 1.5
@@ -16,17 +16,18 @@ PENALTY_EXAMPLES = 1.5
 
 def train(tweets: DataFrame, path: str) -> None:
     """Learn from the tweets that have a sentiment_score and save the model at `path`."""
-    examples = tweets.where(F.col("sentiment_score").isNotNull())
-    regression = LinearRegression(
-        labelCol="sentiment_score",
-        regParam=PENALTY_EXAMPLES / count_examples(examples),
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=30,
-        tol=1e-4,
-    )
-    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    Pipeline(stages=[terms, regression]).fit(_with_terms(examples)).save(path)
+    examples = _with_terms(tweets.where(F.col("sentiment_score").isNotNull())).select("terms", "sentiment_score")
+    with cached(examples):
+        size = count_examples(examples)
+        regression = LinearRegression(
+            labelCol="sentiment_score",
+            regParam=PENALTY_EXAMPLES / size,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=30,
+            tol=1e-4,
+        )
+        Pipeline(stages=[term_vectorizer(size), regression]).fit(examples).save(path)
 
 
 def score(tweets: DataFrame, path: str) -> DataFrame:

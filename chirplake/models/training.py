@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime
 
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,15 @@ def count_examples(examples: DataFrame) -> int:
     return count
 
 
+def term_vectorizer(examples: int) -> CountVectorizer:
+    """A stage that turns `terms` into `features`: which of the most frequent terms occur.
+
+    Terms too rare to make the vocabulary of so many `examples` are dropped by the tasks that count them.
+    """
+    least = max(1, examples // VOCABULARY_SIZE)
+    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=least, binary=True)
+
+
 def save_report(quality: DataFrame, path: str) -> dict[str, float]:
     """Write one row of quality measures as JSON, log it and return it."""
     quality.write.json(path)

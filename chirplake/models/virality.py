@@ -41,7 +41,7 @@ def train(tweets: DataFrame, path: str) -> None:
     """Learn from rows with `signals` and a known `viral`, and save the model at `path`."""
     examples = tweets.where(F.col("viral").isNotNull())
     regression = LogisticRegression(family="binomial", regParam=1 / count_examples(examples), maxIter=30, tol=1e-5)
-    labelled = examples.select(array_to_vector("signals").alias("features"), F.col("viral").cast("double").alias("label"))
+    labelled = examples.select(array_to_vector("signals"), F.col("viral").cast("double")).toDF("features", "label")
     regression.fit(labelled).save(path)
 
 

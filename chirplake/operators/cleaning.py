@@ -1,15 +1,19 @@
 """From nested records to silver rows: flatten, validate, deduplicate, derive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirplake import schemas
 from chirplake.functions.measures import with_derived
 from chirplake.functions.times import parse_time
-from chirplake.operators.groups import first_per_key, last_per_key, with_group_value
+from chirplake.operators.groups import first_per_key, hot_keys, last_per_key, lookup
+from chirplake.workspace import Workspace
 
-ARRIVAL = ["stored_at", "object_key"]
-REQUIRED = ["tweet_id", "text", "created_at"]
+# The order in which the copies of a tweet arrived.
+ARRIVAL = ("stored_at", "object_key")
+REQUIRED = ("tweet_id", "text", "created_at")
 
 # Flat columns that come from a nested field; all others keep their name.
 NESTED_SOURCES = {
@@ -27,7 +31,7 @@ NESTED_SOURCES = {
 }
 
 
-def flatten(records: DataFrame, *carried: str) -> DataFrame:
+def flatten(records: DataFrame, carried: Sequence[str] = ARRIVAL) -> DataFrame:
     """The flat, typed columns of nested records, followed by the columns `carried`. Drops no row."""
     flat = records.selectExpr(*(f"{NESTED_SOURCES.get(name, name)} AS {name}" for name in schemas.FLAT.names), *carried)
     return flat.withColumn("created_at", parse_time(F.col("created_at")))
@@ -38,14 +42,14 @@ def complete(tweets: DataFrame) -> DataFrame:
     return tweets.where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED))
 
 
-def first_valid_copies(records: DataFrame) -> DataFrame:
-    """Each tweet's earliest stored valid record, flat, with its stored_at and object_key."""
-    return first_per_key(complete(flatten(records, *ARRIVAL)), ["tweet_id"], ARRIVAL)
+def first_valid_copies(tweets: DataFrame) -> DataFrame:
+    """Of flattened records, each tweet's complete one that arrived first."""
+    return first_per_key(complete(tweets), ["tweet_id"], ARRIVAL)
 
 
-def last_valid_copies(records: DataFrame) -> DataFrame:
-    """Each tweet's latest stored valid record, flat, with its stored_at and object_key."""
-    return last_per_key(complete(flatten(records, *ARRIVAL)), ["tweet_id"], ARRIVAL)
+def last_valid_copies(tweets: DataFrame) -> DataFrame:
+    """Of flattened records, each tweet's complete one that arrived last."""
+    return last_per_key(complete(tweets), ["tweet_id"], ARRIVAL)
 
 
 def stamp(tweets: DataFrame, processed_at: Column) -> DataFrame:
@@ -53,9 +57,9 @@ def stamp(tweets: DataFrame, processed_at: Column) -> DataFrame:
     return with_derived(tweets).withColumns({"processed_at": processed_at, "processing_date": F.to_date(processed_at)})
 
 
-def clean(records: DataFrame, processed_at: Column) -> DataFrame:
-    """Silver rows for nested records: one per tweet, from its first valid copy."""
-    return stamp(first_valid_copies(records), processed_at).drop(*ARRIVAL)
+def clean(tweets: DataFrame, processed_at: Column) -> DataFrame:
+    """Silver rows for flattened records: one per tweet, from its first valid copy."""
+    return stamp(first_valid_copies(tweets), processed_at)
 
 
 def first_processed(silver: DataFrame, *columns: str | Column) -> DataFrame:
@@ -69,21 +73,23 @@ def invalid_records(records: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def duplicate_records(records: DataFrame) -> DataFrame:
+def duplicate_records(records: DataFrame, workspace: Workspace) -> DataFrame:
     """The valid records that lose to an earlier copy, whole, with the object_key of the copy kept.
 
-    Copies are compared on three narrow columns. Whole records are then fetched by their unique
-    object_key, so a much-copied tweet never gathers in one task.
+    Copies are compared on three narrow columns, and only tweets that have several take part in the join.
     """
-    valid = records.where(_invalid_reason().isNull()).select("tweet_id", *ARRIVAL)
-    compared = with_group_value(valid, "tweet_id", "kept", F.min, F.struct(*ARRIVAL), spread_by="object_key")
-    losers = compared.select("object_key", F.lit("duplicate").alias("reason"), F.col("kept.object_key").alias("kept_object_key"))
-    return records.join(losers.where("object_key <> kept_object_key"), "object_key")
+    valid = records.where(_invalid_reason().isNull())
+    tweets = valid.groupBy("tweet_id").agg(
+        F.count("*").alias("copies"), F.min(F.struct(*ARRIVAL))["object_key"].alias("kept_object_key")
+    )
+    copied = workspace.store(tweets.where("copies > 1"))
+    copies = lookup(valid, copied.drop("copies"), "tweet_id", hot_keys(copied.select("tweet_id", "copies")), "inner")
+    return copies.where("object_key <> kept_object_key").withColumn("reason", F.lit("duplicate"))
 
 
-def dropped_records(records: DataFrame) -> DataFrame:
+def dropped_records(records: DataFrame, workspace: Workspace) -> DataFrame:
     """Every record that `clean` leaves out, with its reason."""
-    return invalid_records(records).unionByName(duplicate_records(records))
+    return invalid_records(records).unionByName(duplicate_records(records, workspace))
 
 
 def _invalid_reason() -> Column:

@@ -17,22 +17,19 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def decode_members(documents: DataFrame, schema: T.StructType = schemas.TWEET) -> DataFrame:
-    """Add the fields of `schema` from a column `body` of well-formed JSON objects.
+def decode(documents: DataFrame, schema: T.StructType = schemas.TWEET, column: str = "body") -> DataFrame:
+    """Add `corrupt` and the fields of `schema` from the JSON text in `column`; drops no row.
 
-    An absent or unconvertible member gives null and spoils no other field; unknown members are skipped.
+    A text is corrupt, and all its fields are null, unless it is exactly one well-formed object. An absent
+    or unconvertible member gives null and spoils no other field; unknown members are skipped.
     """
-    return _decode(documents, F.col("body"), schema)
-
-
-def decode_documents(documents: DataFrame, schema: T.StructType = schemas.TWEET) -> DataFrame:
-    """`decode_members` for bodies of any content: adds `corrupt`, and null fields where it is true."""
-    checked = flag_corrupt(documents)
-    return _decode(checked, F.when(~F.col("corrupt"), F.col("body")), schema)
+    parsed = with_costly_column(documents, "_members", json_text.object_members(F.col(column), schema))
+    fields = [f"{json_text.converted(column, '_members', f.name, f.dataType)} AS `{f.name}`" for f in schema]
+    return parsed.selectExpr(*documents.columns, "_members IS NULL AS corrupt", *fields)
 
 
 def flag_corrupt(documents: DataFrame) -> DataFrame:
-    """Add `corrupt`: true unless `body` is exactly one well-formed JSON object."""
+    """Add `corrupt` without decoding: true unless `body` is exactly one well-formed JSON object."""
     return with_costly_column(documents, "corrupt", ~json_text.is_json_object(F.col("body")))
 
 
@@ -42,7 +39,7 @@ def member_types(documents: DataFrame) -> DataFrame:
     A name that an object repeats counts once, by its last value.
     """
     members = with_costly_column(
-        flag_corrupt(documents).where(~F.col("corrupt")), "members", json_text.marked_members(F.col("body"))
+        flag_corrupt(documents).where(~F.col("corrupt")), "members", json_text.tagged_members(F.col("body"))
     )
     names = F.col("members.key")
     lasts = F.filter(F.reverse("members"), lambda member, i: F.array_position(F.reverse(names), member["key"]) == i + 1)
@@ -50,7 +47,7 @@ def member_types(documents: DataFrame) -> DataFrame:
     member = F.col("member")
     return (
         members.select("stored_at", F.explode(distinct).alias("member"))
-        .groupBy(json_text.marked_name(member).alias("field"), json_text.marked_type(member).alias("json_type"))
+        .groupBy(json_text.tagged_name(member).alias("field"), json_text.tagged_type(member).alias("json_type"))
         .agg(
             F.count("*").alias("files"),
             F.min("stored_at").alias("first_stored_at"),
@@ -58,9 +55,3 @@ def member_types(documents: DataFrame) -> DataFrame:
         )
         .withColumn("expected", F.col("field").isin(schemas.TWEET.names))
     )
-
-
-def _decode(documents: DataFrame, text: Column, schema: T.StructType) -> DataFrame:
-    parsed = with_costly_column(documents, "_members", F.from_json(text, json_text.lenient(schema)))
-    fields = [f"{json_text.converted(f'_members.{field.name}', field.dataType)} AS `{field.name}`" for field in schema]
-    return parsed.selectExpr(*documents.columns, *fields)

@@ -1,21 +1,22 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Every pass is stored in the workspace, so plans stay short and a lost executor costs part of one pass.
-Joins on a node that many rows point at read stored tables on both sides, which lets adaptive execution
-split the hot node's rows over several tasks.
+Social graphs have nodes that a large share of all edges touch; joins on such nodes go through `lookup`.
 """
 
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirplake.actions import RowCount
+from chirplake.operators import groups
+from chirplake.operators.groups import hot_keys, lookup
 from chirplake.workspace import Workspace
 
-HOPS_PER_PASS = 3
+HOPS_PER_BROADCAST_PASS = 7
 ITERATIONS_PER_PASS = 5
-EDGES_PER_SHARD = 500_000
 _HUB = -1
 
 
@@ -23,27 +24,43 @@ def find_roots(links: DataFrame, workspace: Workspace) -> DataFrame:
     """Follow stored (node, parent) links, one per node, to their end; returns (node, root, depth).
 
     A root is an id without a link of its own. Nodes on or leading into a cycle are left out. By pointer
-    jumping, the distance covered grows fourfold per pass. While any unfinished node has a root, the one
+    jumping, the distance covered at least doubles per pass. While any unfinished node has a root, the one
     nearest to it finishes in the next pass, so a pass that finishes none proves that only cycles remain.
     """
     pending = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done")
+    size = links.count()
     finished: list[DataFrame] = []
     while True:
-        known = reduce(DataFrame.union, finished, pending).toDF("root", "next_root", "next_depth", "next_done")
-        walked = pending
-        for _ in range(HOPS_PER_PASS):
-            walked = walked.join(known, "root", "left").selectExpr(
-                "node",
-                "coalesce(next_root, root) AS root",
-                "depth + coalesce(next_depth, 0) AS depth",
-                "coalesce(next_done, true) AS done",
-            )
-        progress = Observation()
-        walked = workspace.store(walked.observe(progress, F.count("*").alias("all"), F.count_if("done").alias("done")))
+        unfinished = RowCount(_jump(pending, size, reduce(DataFrame.union, finished, pending)), "NOT done")
+        walked = workspace.store(unfinished.rows)
         finished.append(walked.where("done"))
-        pending = walked.where("NOT done")
-        if progress.get["done"] in (0, progress.get["all"]):
+        if unfinished.value in (0, size):
             return reduce(DataFrame.union, finished).select("node", "root", F.col("depth").cast("int"))
+        pending, size = walked.where("NOT done"), unfinished.value
+
+
+def _jump(pending: DataFrame, size: int, pointers: DataFrame) -> DataFrame:
+    """Move each of the `size` pending pointers on to where its target points.
+
+    Most threads are shallow and finish early. Once few are pending, the pointers that they need, at most
+    one each, are broadcast, and many hops are made without a shuffle.
+    """
+
+    def moved(joined: DataFrame) -> DataFrame:
+        return joined.selectExpr(
+            "node",
+            "coalesce(next_root, root) AS root",
+            "depth + coalesce(next_depth, 0) AS depth",
+            "coalesce(next_done, true) AS done",
+        )
+
+    pointers = pointers.toDF("root", "next_root", "next_depth", "next_done")
+    if size > groups.BROADCAST_ROWS:
+        return moved(lookup(pending, pointers, "root", hot_keys(pending.groupBy("root").count())))
+    needed = F.broadcast(pointers.join(F.broadcast(pending.select("root")), "root", "left_semi"))
+    for _ in range(HOPS_PER_BROADCAST_PASS):
+        pending = moved(pending.join(needed, "root", "left"))
+    return pending
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, workspace: Workspace) -> DataFrame:
@@ -53,23 +70,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame, workspace: Workspac
     its neighbourhood with the least hash, and edges are renamed likewise. The graph shrinks by a constant
     factor per pass, so long chains need only logarithmically many.
     """
-    renamings = []
-    edges = workspace.store(_undirected(edges))
+    passes = []
     for seed in count():
-        if edges.isEmpty():
+        ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        remaining = RowCount(ordered.where("source <> target").distinct())
+        edges = workspace.store(remaining.rows)
+        if remaining.value == 0:
             break
-        lower = F.when(F.xxhash64(F.lit(seed), "source") <= F.xxhash64(F.lit(seed), "target"), F.col("source"))
-        offers = edges.select(F.explode(F.array("source", "target")).alias("old"), lower.otherwise(F.col("target")).alias("new"))
-        best = F.min(F.struct(F.xxhash64(F.lit(seed), "new"), "new"))["new"]
-        renamings.append(workspace.store(offers.groupBy("old").agg(best.alias("new"))))
-        edges = workspace.store(_undirected(_renamed(_renamed(edges, "source", renamings[-1]), "target", renamings[-1])))
+        choices = workspace.store(_least_neighbours(edges, seed))
+        renaming, hubs = choices.select("old", "new"), hot_keys(choices.select("old", "degree"))
+        passes.append((renaming, hubs))
+        edges = _renamed(_renamed(edges, "source", renaming, hubs), "target", renaming, hubs)
 
     labelled = nodes.select("node", F.col("node").alias("component"))
-    if not renamings:
+    if not passes:
         return labelled
     # Composing from the last, smallest renaming backwards reads each of them once.
-    composed = reduce(lambda later, earlier: _renamed(earlier, "new", later), reversed(renamings))
-    return workspace.store(_renamed(labelled, "component", composed))
+    composed, _ = passes.pop()
+    for renaming, hubs in reversed(passes):
+        composed = _renamed(renaming, "new", composed, hubs)
+    return workspace.store(_renamed(labelled, "component", composed, hubs=None))
+
+
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node as `old`, the least by hash of itself and its neighbours as `new`, and its degree."""
+    source, target = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS name)" for end in ("source", "target"))
+    offers = edges.selectExpr("explode(array(source, target)) AS old", f"least({source}, {target}) AS offer")
+    return offers.groupBy("old").agg(F.min("offer")["name"].alias("new"), F.count("*").alias("degree"))
+
+
+def _renamed(rows: DataFrame, column: str, renaming: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """`rows` with the values of `column` replaced as the (old, new) pairs of `renaming` say."""
+    joined = lookup(rows, renaming.toDF(column, "_new"), column, hubs)
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
 def page_rank(links: DataFrame, workspace: Workspace, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -77,75 +110,55 @@ def page_rank(links: DataFrame, workspace: Workspace, iterations: int = 20, damp
 
     What every node receives alike, by teleporting and from nodes without outgoing links, is the score
     of one virtual hub with an edge to each node. An iteration is then a single join and aggregation,
-    with no global total to wait for. The edges of a node with very many, the hub above all, are cut
-    into shards, and its score is sent to each shard.
+    with no global total to wait for.
     """
+    one_row = links.sparkSession.range(1, numPartitions=1)
     pairs = workspace.store(links.groupBy("source", "target").agg(F.count("*").alias("links")))
     nodes = workspace.store(_degrees(pairs))
     size, dangling = nodes.agg(F.count("*"), F.count_if(F.col("links_out") == 0)).first()
     if size == 0:
         return nodes.select("node", "links_in", F.lit(0.0).alias("score"))
 
-    hub_shards = size // EDGES_PER_SHARD + 1
-    edges = workspace.store(_weighted_edges(pairs, nodes, size, dangling, hub_shards, damping))
+    # The hub holds what each node will get in the next step: the teleport share, and the damped score
+    # that dangling nodes hold by then. Both are linear in the present scores, which add up to 1.
+    hub_edges = [
+        nodes.select(F.lit(_HUB), "id", F.lit(1.0)),
+        nodes.select("id", F.lit(_HUB), F.lit((1 - damping) / size)),
+        one_row.select(F.lit(_HUB), F.lit(_HUB), F.lit(damping * dangling / size)),
+    ]
+    edges = workspace.store(reduce(DataFrame.union, hub_edges, _link_edges(pairs, nodes, size, damping)))
+    busy = hot_keys(nodes.select("id", "targets").union(one_row.select(F.lit(_HUB), F.lit(size))))
+
     first_share = (1 - damping + damping * dangling / size) / size
-    scores = nodes.select("id", "shards", F.lit(1 / size).alias("score")).union(
-        links.sparkSession.range(1).select(F.lit(_HUB), F.lit(hub_shards), F.lit(first_share))
-    )
+    scores = nodes.select("id", F.lit(1 / size)).union(one_row.select(F.lit(_HUB), F.lit(first_share)))
     for done in range(1, iterations + 1):
-        sent = scores.selectExpr("id AS source", "score", "explode(sequence(0, shards - 1)) AS shard")
-        received = sent.join(edges, ["source", "shard"]).groupBy(F.col("target").alias("id"), "shards")
-        scores = received.agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
+        sent = lookup(edges, scores.toDF("source", "score"), "source", busy, "inner")
+        scores = sent.groupBy("target").agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
         if done % ITERATIONS_PER_PASS == 0:
             scores = workspace.store(scores)
-    return nodes.join(scores, "id").select("node", "links_in", "score")
+    return nodes.join(scores.toDF("id", "score"), "id").select("node", "links_in", "score")
 
 
 def _degrees(pairs: DataFrame) -> DataFrame:
-    """Each node's links in and out, its number of edge shards, and a compact id, fixed once stored."""
+    """Each node's links and distinct neighbours in both directions, and a compact id, fixed once stored."""
     ends = pairs.selectExpr("stack(2, source, 0L, links, target, links, 0L) AS (node, links_in, links_out)")
     degrees = ends.groupBy("node").agg(
         F.sum("links_in").alias("links_in"),
         F.sum("links_out").alias("links_out"),
-        F.expr(f"count_if(links_out > 0) DIV {EDGES_PER_SHARD} + 1").alias("shards"),
+        F.count_if(F.col("links_in") > 0).alias("sources"),
+        F.count_if(F.col("links_out") > 0).alias("targets"),
     )
     return degrees.withColumn("id", F.monotonically_increasing_id())
 
 
-def _weighted_edges(
-    pairs: DataFrame, nodes: DataFrame, size: int, dangling: int, hub_shards: int, damping: float
-) -> DataFrame:
-    """The edges of one PageRank step: source, its shard, target, the target's shards, and weight.
-
-    The hub holds what each node will get in the next step: the teleport share, and the damped score
-    that dangling nodes hold by then. Both are linear in the present scores, which add up to 1.
-    """
-    sources = nodes.selectExpr("node AS source", "id AS source_id", "shards AS source_shards", "links_out")
-    targets = nodes.selectExpr("node AS target", "id AS target_id", "shards", "links_out = 0 AS dead_end")
-    real = pairs.join(sources, "source").join(targets, "target")
-    real = real.withColumn("weight", damping * F.col("links") / F.col("links_out"))
-    hub = (F.lit(_HUB), F.lit(hub_shards))
-    parts = [
-        real.select("source_id", "source_shards", "target_id", "shards", "weight"),
-        real.where("dead_end")
-        .groupBy("source_id", "source_shards")
-        .agg(F.sum("weight").alias("weight"))
-        .select("source_id", "source_shards", *hub, F.col("weight") * damping / size),
-        nodes.select("id", "shards", *hub, F.lit((1 - damping) / size)),
-        nodes.select(*hub, "id", "shards", F.lit(1.0)),
-        pairs.sparkSession.range(1).select(*hub, *hub, F.lit(damping * dangling / size)),
-    ]
-    return reduce(DataFrame.union, parts).selectExpr(
-        "source_id AS source", "pmod(xxhash64(target_id), source_shards) AS shard", "target_id AS target", "shards", "weight"
-    )
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-    return ordered.where("source <> target").distinct()
-
-
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    """`rows` with the values of `column` replaced as the (old, new) pairs of `renaming` say."""
-    joined = rows.join(renaming.select(F.col("old").alias(column), F.col("new").alias("_new")), column, "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+def _link_edges(pairs: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """The links as (source, target, weight) between ids. A link to a dangling node also feeds the hub."""
+    sources = nodes.selectExpr("node AS source", "id AS source_id", "links_out")
+    targets = nodes.selectExpr("node AS target", "id AS target_id", "links_out = 0 AS dangling")
+    named = lookup(pairs, sources, "source", hot_keys(nodes.select("node", "targets")))
+    named = lookup(named, targets, "target", hot_keys(nodes.select("node", "sources")))
+    weight = damping * F.col("links") / F.col("links_out")
+    direct = F.struct(F.col("target_id").alias("target"), weight.alias("weight"))
+    onward = F.struct(F.lit(_HUB).alias("target"), (weight * damping / size).alias("weight"))
+    ends = F.when(F.col("dangling"), F.array(direct, onward)).otherwise(F.array(direct))
+    return named.select(F.col("source_id").alias("source"), F.inline(ends))

@@ -1,47 +1,56 @@
 """Per-key operations that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 1024
+# The most rows of one key that a task of a `lookup` takes, and the most keys that are spread.
+ROWS_PER_SLICE = 100_000
+HOT_KEYS = 10_000
 BROADCAST_ROWS = 200_000
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the least `order`. Every task reduces its own rows before the shuffle."""
-    return _one_per_key(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Each key's row that comes first by `order`.
 
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest `order`. Every task reduces its own rows before the shuffle."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    Spark turns the filter into a limit that every task applies before the shuffle, so a key sends one
+    row per task however many it has.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column, Column], Column]
-) -> DataFrame:
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    chosen = rows.groupBy(*keys).agg(choose(F.expr(f"struct({others})"), F.struct(*order)).alias("_row"))
-    return chosen.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that comes last by `order`; see `first_per_key`."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def with_group_value(
-    rows: DataFrame, key: str, name: str, combine: Callable[[Column], Column], value: Column, spread_by: str
-) -> DataFrame:
-    """Add to every row the sum, minimum or maximum (`combine`) of `value` over the rows of its `key`.
+def hot_keys(sizes: DataFrame) -> DataFrame | None:
+    """The keys that `lookup` should spread, from (key, number of rows) pairs; None if there are none.
 
-    A window would sort a whole group in one task. Here groups are cut into up to `SALTS` slices by
-    the hash of `spread_by`; only the slices' results meet, and rows are joined back slice by slice.
+    Beyond the `HOT_KEYS` largest, a key holds too small a share of the rows to matter.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    slices = salted.groupBy(F.col(key).alias("_key"), F.col("_salt").alias("_slice")).agg(combine(value).alias(name))
-    totals = slices.withColumn(name, combine(F.col(name)).over(Window.partitionBy("_key")))
-    same_slice = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_slice"))
-    return salted.join(totals, same_slice).select(*rows.columns, name)
+    large = sizes.toDF("key", "rows").where(f"key IS NOT NULL AND rows > {ROWS_PER_SLICE}")
+    if large.isEmpty():
+        return None
+    return large.orderBy(F.desc("rows"), "key").limit(HOT_KEYS).select("key", F.ceil(F.col("rows") / ROWS_PER_SLICE))
+
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | None, how: str = "left") -> DataFrame:
+    """Join `rows` to a `table` with one row per `key`, spreading the rows of `hot_keys` over many tasks.
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow `rows` for broadcast if a count shows at most `limit`; otherwise joins shuffle them."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    Those rows are dealt into slices by their hash, and the table's row is repeated for each slice.
+    """
+    if hot is None:
+        return rows.join(table, key, how)
+    hot = F.broadcast(hot.toDF(key, "_slices"))
+    slices = F.coalesce("_slices", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), slices))
+    repeated = table.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"], how).drop("_slice")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow `rows` for broadcast if a count shows at most `BROADCAST_ROWS`; otherwise joins shuffle them."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chirplake.functions.times import instant
 from chirplake.operators.ordering import running
-from chirplake.workspace import Workspace
+from chirplake.workspace import Workspace, temporary_workspace
 
 
 def versions(silver: DataFrame, workspace: Workspace) -> DataFrame:
@@ -15,12 +15,13 @@ def versions(silver: DataFrame, workspace: Workspace) -> DataFrame:
     added = silver.groupBy("processed_at").agg(F.count("*").alias("rows_added"), F.max("created_at").alias("newest"))
     first_seen = silver.groupBy("tweet_id").agg(F.min("processed_at").alias("processed_at"))
     new = first_seen.groupBy("processed_at").agg(F.count("*").alias("new_tweets"))
-    appends = workspace.store(added.join(new, "processed_at", "left").fillna(0, ["new_tweets"]))
+    appends = added.join(new, "processed_at", "left").fillna(0, ["new_tweets"])
     totals = running(
         appends.withColumn("one", F.lit(1)),
         "processed_at",
         sums={"appends": "one", "total_rows": "rows_added", "total_tweets": "new_tweets"},
         maxima={"newest_created_at": "newest"},
+        workspace=workspace,
     )
     return totals.selectExpr(
         "appends - 1 AS version",
@@ -41,8 +42,9 @@ def as_of_time(silver: DataFrame, moment: datetime) -> DataFrame:
 def as_of_version(silver: DataFrame, version: int) -> DataFrame:
     """The full rows that the table held after append number `version`; fails if there is no such append."""
     appends = silver.select("processed_at").distinct().withColumn("one", F.lit(1))
-    numbered = running(appends, "processed_at", sums={"appends": "one"})
-    found = numbered.where(F.col("appends") == version + 1).select(F.col("processed_at").cast("string")).first()
+    with temporary_workspace(silver.sparkSession, "version") as workspace:
+        numbered = running(appends, "processed_at", sums={"appends": "one"}, maxima={}, workspace=workspace)
+        found = numbered.where(F.col("appends") == version + 1).select(F.col("processed_at").cast("string")).first()
     if found is None:
         raise ValueError(f"The table has no version {version}.")
     return as_of_time(silver, datetime.fromisoformat(found[0]))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chirplake.operators import graphs
 from chirplake.operators.cleaning import first_processed
+from chirplake.operators.groups import hot_keys, lookup
 from chirplake.workspace import Workspace
 
 LINKED_USERS = ("original_user_id", "reply_to_user_id", "quoted_user_id")
@@ -18,7 +19,8 @@ def reply_threads(silver: DataFrame, workspace: Workspace) -> DataFrame:
     present = silver.select(F.col("tweet_id").alias("root")).distinct().withColumn("root_present", F.lit(True))
     sizes = rooted.groupBy("root").agg(F.count("*").alias("thread_replies"))
     threads = workspace.store(sizes.join(present, "root", "left").fillna(False, ["root_present"]))
-    return replies.join(rooted.join(threads, "root", "left"), "node", "left").selectExpr(
+    placed = lookup(rooted, threads, "root", hot_keys(threads.select("root", "thread_replies")))
+    return replies.join(placed, "node", "left").selectExpr(
         "node AS tweet_id", "root AS root_id", "depth", "root_present", "thread_replies"
     )
 
@@ -62,4 +64,5 @@ def interaction_groups(silver: DataFrame, workspace: Workspace) -> DataFrame:
     groups = workspace.store(
         members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     )
-    return members.join(groups, "component").selectExpr("node AS user_id", "group_id", "group_size")
+    named = lookup(members, groups, "component", hot_keys(groups.select("component", "group_size")))
+    return named.selectExpr("node AS user_id", "group_id", "group_size")

@@ -1,26 +1,27 @@
-"""Validation, routing and encoding of log messages, and the positions of the log's readers."""
+"""Validation, routing and encoding of log messages."""
 
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chirplake import schemas
 from chirplake.functions import json_text
 from chirplake.functions.times import wall_clock
-from chirplake.operators.decoding import with_costly_column
-from chirplake.operators.groups import broadcast_if_small, last_per_key
+from chirplake.operators.decoding import decode
 
 HourFrom = Literal["arrival", "event"]
 
 POSITION = ["partition_id", "msg_offset"]
+ROUTING_FIELDS = schemas.subset(schemas.TWEET, "tweet_id", "created_at")
 LINK_FIELDS = [name for name in schemas.TWEET.names if name.startswith(("original_", "reply_to_", "quoted_"))]
-OFFSET_BLOCK_BITS = 16
 
 
-def classify(messages: DataFrame) -> DataFrame:
-    """Add `reason`: why a message cannot land, or null if it can."""
-    return with_costly_column(messages, "reason", json_text.rejection_reason(F.col("msg_value")))
+def classify(messages: DataFrame, fields: T.StructType = ROUTING_FIELDS) -> DataFrame:
+    """Add `reason`, why a message cannot land or null if it can, and the `fields` of its tweet."""
+    reason = json_text.rejection_reason(F.col("msg_value"), is_object=~F.col("corrupt"))
+    return decode(messages, fields, "msg_value").withColumn("reason", reason).drop("corrupt")
 
 
 def rejected(classified: DataFrame) -> DataFrame:
@@ -28,34 +29,27 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull())
 
 
-def accepted(classified: DataFrame) -> DataFrame:
-    """The other classified messages, as documents whose object_key sorts like their log position."""
-    key = F.concat_ws("-", *(F.lpad(F.col(name).cast("string"), 19, "0") for name in POSITION))
-    return classified.where(F.col("reason").isNull()).select(
-        *POSITION, key.alias("object_key"), F.col("arrived_at").alias("stored_at"), F.col("msg_value").alias("body")
-    )
-
-
-def route(documents: DataFrame, hour_from: HourFrom = "arrival") -> DataFrame:
-    """Add the bronze folder and a record_id to `accepted` messages.
+def route(classified: DataFrame, hour_from: HourFrom = "arrival") -> DataFrame:
+    """The other classified messages as bronze documents, each with its folder and a record_id.
 
     The date is the tweet's own, as written in its zone, and the hour is that of arrival or, with
-    `hour_from="event"`, the tweet's too. Arrival stands in for an unusable created_at. A record without
-    a tweet_id member is identified by its log position, which is the same on every replay.
+    `hour_from="event"`, the tweet's too. Arrival stands in for an unusable created_at. The object_key
+    sorts like the log position. That position, which is the same on every replay, also identifies a
+    record without a tweet_id member.
     """
-    if hour_from not in ("arrival", "event"):
-        raise ValueError(f"hour_from must be 'arrival' or 'event', not {hour_from!r}.")
-    parsed = with_costly_column(documents, "_head", F.from_json("body", "tweet_id variant, created_at string"))
-    placed_at = F.coalesce(wall_clock(F.col("_head.created_at")), "stored_at")
-    tweet_id = F.expr(json_text.converted("_head.tweet_id", schemas.STRING))
-    return parsed.select(
-        *documents.columns,
-        F.to_date(placed_at).alias("folder_date"),
-        F.hour(placed_at if hour_from == "event" else "stored_at").alias("folder_hour"),
-        F.when(F.col("_head.tweet_id").isNull(), F.concat_ws("-", F.lit("message"), *POSITION))
-        .otherwise(tweet_id)
-        .alias("record_id"),
+    if hour_from not in get_args(HourFrom):
+        raise ValueError(f"hour_from must be one of {get_args(HourFrom)}, not {hour_from!r}.")
+    placed_at = F.coalesce(wall_clock(F.col("created_at")), "arrived_at")
+    has_id = F.array_contains(F.json_object_keys("msg_value"), "tweet_id")
+    routed = classified.where(F.col("reason").isNull()).withColumns(
+        {
+            "object_key": F.concat_ws("-", *(F.lpad(F.col(name).cast("string"), 19, "0") for name in POSITION)),
+            "folder_date": F.to_date(placed_at),
+            "folder_hour": F.hour(placed_at if hour_from == "event" else "arrived_at"),
+            "record_id": F.coalesce("tweet_id", F.when(~has_id, F.concat_ws("-", F.lit("message"), *POSITION))),
+        }
     )
+    return routed.withColumnsRenamed({"arrived_at": "stored_at", "msg_value": "body"}).drop("msg_key", "reason")
 
 
 def encode(records: DataFrame, partitions: int = 3) -> DataFrame:
@@ -72,56 +66,3 @@ def encode(records: DataFrame, partitions: int = 3) -> DataFrame:
         F.array(header).alias("headers"),
         F.pmod(F.hash(F.coalesce(key, "object_key")), F.lit(partitions)).alias("partition"),
     )
-
-
-def latest_commits(commits: DataFrame) -> DataFrame:
-    """Each reader group's last commit per log partition, even if an earlier one was further ahead."""
-    return last_per_key(commits, ["group_id", "partition_id"], ["commit_id"])
-
-
-def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages at or after their partition's next_offset; all of a partition that has none."""
-    known = broadcast_if_small(positions.select("partition_id", "next_offset"))
-    joined = messages.join(known, "partition_id", "left")
-    return joined.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
-
-
-def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Unread messages per reader group and log partition.
-
-    A log has few partitions, so joining its messages on the partition would pile them into a few
-    tasks, once per group. Messages are summed in blocks of offsets instead; single messages are
-    looked at only in the block that holds a group's position.
-    """
-    log = messages.select(*POSITION, "arrived_at", F.shiftright("msg_offset", OFFSET_BLOCK_BITS).alias("block"))
-    blocks = log.groupBy("partition_id", "block").agg(F.count("*").alias("size"), F.min("arrived_at").alias("oldest"))
-    positions = latest_commits(commits).withColumn("at_block", F.shiftright("next_offset", OFFSET_BLOCK_BITS))
-
-    starts = positions.select("partition_id", F.col("at_block").alias("block"), "next_offset").distinct()
-    rest_of_block = (
-        log.join(broadcast_if_small(starts), ["partition_id", "block"])
-        .where("msg_offset >= next_offset")
-        .groupBy("partition_id", "next_offset")
-        .agg(F.count("*").alias("rest"), F.min("arrived_at").alias("oldest_of_rest"))
-    )
-
-    group_ids = commits.agg(F.collect_set("group_id")).scalar()
-    ahead = F.col("next_offset").isNull() | (F.col("block") > F.col("at_block"))
-    later_blocks = (
-        blocks.withColumn("group_ids", group_ids)
-        .withColumn("group_id", F.explode("group_ids"))
-        .join(positions, ["group_id", "partition_id"], "left")
-        .groupBy("group_id", "partition_id", "next_offset", "committed_at")
-        .agg(
-            F.sum(F.when(ahead, F.col("size")).otherwise(0)).alias("later"),
-            F.min(F.when(ahead, F.col("oldest"))).alias("oldest_of_later"),
-        )
-    )
-    return later_blocks.join(rest_of_block, ["partition_id", "next_offset"], "left").select(
-        "group_id",
-        "partition_id",
-        "next_offset",
-        "committed_at",
-        (F.col("later") + F.zeroifnull("rest")).alias("unread"),
-        F.least("oldest_of_later", "oldest_of_rest").alias("oldest_unread_at"),
-    )

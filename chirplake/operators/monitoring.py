@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from chirplake import schemas
 from chirplake.functions.times import parse_time
 from chirplake.operators.cleaning import REQUIRED, first_processed
-from chirplake.operators.decoding import decode_documents
+from chirplake.operators.decoding import decode
 from chirplake.operators.messages import classify
 from chirplake.operators.ordering import exact_quantiles
 from chirplake.workspace import Workspace
@@ -37,7 +37,7 @@ def error_rates(messages: DataFrame) -> DataFrame:
 
 def run_funnel(documents: DataFrame) -> DataFrame:
     """What each date's run makes of its files: corrupt, invalid, duplicate or written."""
-    records = decode_documents(documents, schemas.subset(schemas.TWEET, *REQUIRED))
+    records = decode(documents, schemas.subset(schemas.TWEET, *REQUIRED))
     usable = F.col("text").isNotNull() & parse_time(F.col("created_at")).isNotNull()
     per_tweet = records.groupBy("folder_date", F.when(usable, F.col("tweet_id")).alias("valid_id")).agg(
         F.count("*").alias("files"), F.count_if("corrupt").alias("corrupt")
@@ -64,7 +64,7 @@ def throughput(arrivals: Mapping[str, DataFrame]) -> DataFrame:
 
     Every day on which a layer received anything has all 24 hours, so outages show as zeros.
     """
-    times = [rows.select(F.lit(layer).alias("layer"), F.col(rows.columns[0]).alias("at")) for layer, rows in arrivals.items()]
+    times = [rows.toDF("at").withColumn("layer", F.lit(layer)) for layer, rows in arrivals.items()]
     minutes = reduce(DataFrame.union, times).groupBy("layer", F.date_trunc("minute", "at").alias("minute")).count()
     hours = minutes.groupBy("layer", F.date_trunc("hour", "minute").alias("hour")).agg(
         F.struct(F.sum("count").alias("records"), F.max("count").alias("peak")).alias("load")
@@ -97,7 +97,7 @@ def latency(silver: DataFrame, workspace: Workspace) -> DataFrame:
         F.count_if("earlier_day").alias("from_earlier_days"),
         F.max("micros").alias("max_seconds"),
     )
-    quantiles = exact_quantiles(delays, "processing_date", "micros", LATENCY_PERCENTS, LATENCY_BUCKET_BITS)
+    quantiles = exact_quantiles(delays, "processing_date", "micros", LATENCY_PERCENTS, LATENCY_BUCKET_BITS, workspace)
     seconds = [(F.col(name) / 1e6).alias(name) for name in (*LATENCY_PERCENTS, "max_seconds")]
     return totals.join(quantiles, "processing_date").select("processing_date", "tweets", "from_earlier_days", *seconds)
 
@@ -157,6 +157,6 @@ def missing_values(rows: DataFrame, by: str) -> DataFrame:
 
     profiles = ", ".join(profile(field) for field in rows.schema if field.name != by)
     counted = rows.groupBy(by).agg(F.count("*").alias("total_rows"), F.expr(f"array({profiles})").alias("profiles"))
-    return counted.select(by, "total_rows", F.inline("profiles")).selectExpr(
-        by, "column_name", "total_rows", "null_rows", "empty_rows", "(null_rows + empty_rows) / total_rows AS missing_rate"
-    )
+    rate = "(null_rows + empty_rows) / total_rows AS missing_rate"
+    listed = counted.select(by, "total_rows", F.inline("profiles"))
+    return listed.selectExpr(by, "column_name", "total_rows", "null_rows", "empty_rows", rate)

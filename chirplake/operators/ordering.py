@@ -1,10 +1,13 @@
 """Ranks, exact quantiles and running totals that never sort a large group in one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chirplake.operators.groups import broadcast_if_small
+from chirplake.workspace import Workspace
+
 RANGE_BITS = 8
 
 
@@ -61,7 +64,7 @@ def split_rank_sql(
 
 
 def exact_quantiles(
-    rows: DataFrame, group: str, value: str, percents: Mapping[str, int], bucket_bits: int
+    rows: DataFrame, group: str, value: str, percents: Mapping[str, int], bucket_bits: int, workspace: Workspace
 ) -> DataFrame:
     """Per group, the integer `value` at position ceil(n * percent / 100), one column per percent.
 
@@ -80,9 +83,9 @@ def exact_quantiles(
         .select(group, "bucket", "percent", "position")
     )
     reached = (
-        bucketed.groupBy(group, "bucket", value)
+        bucketed.join(broadcast_if_small(workspace.store(wanted)), [group, "bucket"])
+        .groupBy(group, "percent", "position", value)
         .count()
-        .join(wanted, [group, "bucket"])
         .withColumn("through", F.sum("count").over(Window.partitionBy(group, "percent").orderBy(value)))
         .where("through >= position")
     )
@@ -92,24 +95,29 @@ def exact_quantiles(
 
 
 def running(
-    rows: DataFrame, time: str, sums: Mapping[str, str], maxima: Mapping[str, str] | None = None
+    rows: DataFrame, order: str, sums: Mapping[str, str], maxima: Mapping[str, str], workspace: Workspace
 ) -> DataFrame:
-    """Add running sums and maxima (new column: source column) in the order of the unique timestamp `time`.
+    """Add running sums and maxima (new column: source column) along the unique column `order`.
 
-    Each day runs on its own and then takes in the totals of earlier days, of which there is one row each.
+    Rows are cut into ranges of even size. Each range runs on its own and then takes in the totals of
+    the earlier ranges, of which there is one row per task.
     """
-    measures: list[tuple[str, str, Callable[[str], Column], Callable[[Column, Column], Column]]] = [
-        *((name, source, F.sum, lambda own, earlier: own + F.zeroifnull(earlier)) for name, source in sums.items()),
-        *((name, source, F.max, F.greatest) for name, source in (maxima or {}).items()),
-    ]
-    dated = rows.withColumn("_day", F.to_date(time))
-    days = dated.groupBy("_day").agg(*(total(source).alias(name) for name, source, total, _ in measures))
-    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("_day", *(total(name).over(before).alias(f"_{name}") for name, _, total, _ in measures))
-    within = Window.partitionBy("_day").orderBy(time)
-    return dated.join(carried, "_day").select(
+    ranged = workspace.store(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    totals = {name: F.sum(source) for name, source in sums.items()}
+    totals |= {name: F.max(source) for name, source in maxima.items()}
+
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy("_range").agg(*(total.alias(name) for name, total in totals.items()))
+    carried = per_range.select(
+        "_range",
+        *(F.zeroifnull(F.sum(name).over(before)).alias(name) for name in sums),
+        *(F.max(name).over(before).alias(name) for name in maxima),
+    )
+    within = Window.partitionBy("_range").orderBy(order)
+    return ranged.join(carried, "_range").select(
         *rows.columns,
-        *(merge(total(source).over(within), F.col(f"_{name}")).alias(name) for name, source, total, merge in measures),
+        *((totals[name].over(within) + F.col(name)).alias(name) for name in sums),
+        *(F.greatest(totals[name].over(within), name).alias(name) for name in maxima),
     )
 
 

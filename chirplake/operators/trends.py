@@ -20,7 +20,8 @@ def hourly_uses(tweets: DataFrame, lateness: timedelta | None = None) -> DataFra
 def sliding_top(hourly: DataFrame, k: int = 15) -> DataFrame:
     """The `k` most used hashtags of the 24 hours before every full hour."""
     ends = F.expr(f"sequence(hour + INTERVAL 1 HOUR, hour + INTERVAL {WINDOW_HOURS} HOURS, INTERVAL 1 HOUR)")
-    windows = hourly.withColumn("window_end", F.explode(ends))
+    # A hashtag has one row per hour. Bringing those together first shuffles each once, not once per window.
+    windows = hourly.repartition("hashtag").withColumn("window_end", F.explode(ends))
     totals = windows.groupBy("window_end", "hashtag").agg(F.sum("uses").alias("total_mentions"))
     return top_per_group(totals, "window_end", "total_mentions", "hashtag", k, "rank_in_window")
 

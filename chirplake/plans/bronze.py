@@ -1,7 +1,5 @@
 """Reading, tidying and querying the bronze layer."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_extract(spark, data_dir, "bronze_objects")
     landing.quarantine_corrupt(documents, Lake.under(Workspace(spark, "scan").root))
     carried = ["object_key", "folder_date", "corrupt"]
-    return flatten(decoding.decode_documents(documents), *carried).selectExpr(*carried, *schemas.FLAT.names)
+    return flatten(decoding.decode(documents), carried).selectExpr(*carried, *schemas.FLAT.names)
 
 
 BRONZE_JSON_SCAN_SQL = f"SELECT * EXCLUDE (stored_at) FROM {parts.FLAT_FILES}"
@@ -74,11 +72,9 @@ def bronze_insert_column_subset(spark: SparkSession, data_dir: str) -> DataFrame
     """Insert records into a copy of the bronze table by their post and author columns; returns the table."""
     table = Lake.under(Workspace(spark, "insert").root).bronze_tweets
     table.overwrite(read_extract(spark, data_dir, "bronze_tweets"))
-    name = f"bronze_tweets_{uuid.uuid4().hex}"
-    catalog.register_table(spark, name, table)
     records = flatten(read_extract(spark, data_dir, "raw_tweets"))
-    catalog.insert_columns(records.select(*schemas.POST_AND_AUTHOR.names), name)
-    return spark.table(name)
+    catalog.insert_columns(records.selectExpr(*schemas.POST_AND_AUTHOR.names), table)
+    return table.read(spark)
 
 
 BRONZE_INSERT_COLUMN_SUBSET_SQL = f"""

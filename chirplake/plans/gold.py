@@ -160,7 +160,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, built_at: datet
     silver = read_extract(spark, data_dir, "silver_tweets")
     is_new = F.col("processed_at") >= instant(built_at)
     gold.rebuild(silver.where(~is_new), lake, [aggregate])
-    gold.refresh_hours(silver, silver.where(is_new), lake, aggregate)
+    gold.refresh_since(silver, built_at, lake, [aggregate])
     touched = with_period(silver.where(is_new)).select("hour").distinct().withColumn("refreshed", F.lit(True))
     return aggregate.table(lake).read(spark).join(touched, "hour", "left").fillna(False, ["refreshed"])
 

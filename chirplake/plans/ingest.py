@@ -9,7 +9,7 @@ from chirplake import schemas
 from chirplake.functions.times import instant, parse_time
 from chirplake.jobs import landing
 from chirplake.operators import messages as ops
-from chirplake.operators.decoding import decode_members
+from chirplake.operators.decoding import decode
 from chirplake.operators.messages import POSITION
 from chirplake.plans import sql_parts as parts
 from chirplake.sources.extracts import extract_path, read_extract
@@ -26,7 +26,7 @@ def topic_to_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.under(workspace.root)
     log = LogFiles(extract_path(data_dir, "topic_messages"))
     land_messages(log.stream(spark), lake, Progress(workspace.path("progress"))).awaitTermination()
-    landed = decode_members(lake.landed.read(spark), schemas.subset(schemas.TWEET, "tweet_id", "text"))
+    landed = decode(lake.landed.read(spark), schemas.subset(schemas.TWEET, "tweet_id", "text"))
     return landed.select(*POSITION, "folder_date", "folder_hour", "tweet_id", "text", "record_id")
 
 
@@ -100,7 +100,7 @@ def bronze_backfill_by_event_hour(spark: SparkSession, data_dir: str) -> DataFra
     """Land the whole log in one batch by the tweets' own hour; returns each folder's content, read back."""
     lake = Lake.under(Workspace(spark, "backfill").root)
     landing.backfill(read_extract(spark, data_dir, "topic_messages"), lake)
-    landed = decode_members(lake.landed.read(spark), schemas.subset(schemas.TWEET, "tweet_id", "created_at"))
+    landed = decode(lake.landed.read(spark), ops.ROUTING_FIELDS)
     return landed.groupBy("folder_date", "folder_hour").agg(
         F.count("*").alias("records"),
         F.count_if(parse_time(F.col("created_at")).isNull()).alias("by_arrival"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chirplake.operators import monitoring
-from chirplake.operators.messages import group_lag
+from chirplake.operators.positions import group_lag
 from chirplake.plans import sql_parts as parts
 from chirplake.sources.extracts import read_extract
 from chirplake.workspace import Workspace
@@ -99,7 +99,8 @@ BRONZE_STORAGE_GROWTH_SQL = """
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader group is behind in each log partition."""
-    return group_lag(read_extract(spark, data_dir, "topic_messages"), read_extract(spark, data_dir, "offset_commits"))
+    messages, commits = read_extract(spark, data_dir, "topic_messages"), read_extract(spark, data_dir, "offset_commits")
+    return group_lag(messages, commits, Workspace(spark, "lag"))
 
 
 CONSUMER_GROUP_LAG_SQL = f"""

@@ -1,6 +1,5 @@
 """Jobs that span the layers: scheduled runs, the SQL catalog and retention."""
 
-import uuid
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -8,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirplake import schemas
+from chirplake.actions import run_together
 from chirplake.functions.measures import with_derived
 from chirplake.functions.times import instant
 from chirplake.jobs import catalog, daily, gold, silver
 from chirplake.jobs.retention import Retention, expire
-from chirplake.jobs.running import run_together
 from chirplake.plans import gold as gold_plans
 from chirplake.plans import sql_parts as parts
 from chirplake.plans.defaults import NOW, RUN_TIME, TODAY
@@ -27,7 +26,8 @@ def daily_layers_run(spark: SparkSession, data_dir: str, day: date = TODAY, run_
     """Append one date's bronze files to a copy of silver and rebuild gold; returns the tables' counts, stacked."""
     lake = Lake.under(Workspace(spark, "daily").root)
     lake.silver_tweets.overwrite(with_derived(read_extract(spark, data_dir, "silver_tweets")))
-    daily.run_layers(spark, PackedObjects(extract_path(data_dir, "bronze_objects")), lake, day, "append", run_time)
+    bronze = PackedObjects(extract_path(data_dir, "bronze_objects"))
+    daily.run_layers(spark, bronze, lake, day, daily.Run("append", run_time))
     return gold_plans.stacked_core_tables(spark, lake).select("gold_table", "period", "key_1", "key_2", "tweet_count")
 
 
@@ -43,7 +43,8 @@ DAILY_LAYERS_RUN_SQL = f"""
 def full_history_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Rebuild silver and gold from all bronze files; returns the resulting user table."""
     lake = Lake.under(Workspace(spark, "history").root)
-    daily.run_layers(spark, PackedObjects(extract_path(data_dir, "bronze_objects")), lake, None, "replace", run_time)
+    bronze = PackedObjects(extract_path(data_dir, "bronze_objects"))
+    daily.run_layers(spark, bronze, lake, run=daily.Run("replace", run_time))
     return gold.CORE_USERS.table(lake).read(spark)
 
 
@@ -60,8 +61,8 @@ def daily_run_restart(
     records = read_extract(spark, data_dir, "raw_tweets")
     early = records.where(F.col("stored_at") < instant(first_run))
     silver.load(early, lake.silver_tweets, "merge", first_run)
-    daily.run_records(early, lake, "merge", first_run)
-    daily.run_records(records, lake, "merge", last_run)
+    daily.run_records(early, lake, daily.Run("merge", first_run))
+    daily.run_records(records, lake, daily.Run("merge", last_run))
     return gold.CORE_LANGUAGES.table(lake).read(spark)
 
 
@@ -110,15 +111,14 @@ def layer_retention(
     run_together(spark, *(partial(table.overwrite, rows) for table, rows in layers.values()))
 
     def expire_layer(layer: str, table: Table) -> DataFrame:
-        name, cutoff = f"{layer}_{uuid.uuid4().hex}", retention.cutoff(layer, today)
-        catalog.register_table(spark, name, table)
-        expired = expire(spark, name, cutoff)
-        return spark.table(name).agg(
+        cutoff = retention.cutoff(layer, today)
+        expired = expire(spark, table, cutoff)
+        return table.read(spark).agg(
             F.lit(layer).alias("layer"),
             F.lit(cutoff).alias("cutoff_date"),
             F.lit(expired.rows).cast("long").alias("expired_rows"),
             F.count("*").alias("kept_rows"),
-            F.min(table.partition).alias("oldest_kept"),
+            F.min(F.to_date(table.dated_by)).alias("oldest_kept"),
         )
 
     return reduce(DataFrame.union, [expire_layer(layer, table) for layer, (table, _) in layers.items()])

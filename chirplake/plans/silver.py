@@ -38,8 +38,9 @@ SILVER_CLEAN_SQL = f"""
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw record that cleaning drops; returns them with their reasons."""
-    table = Lake.under(Workspace(spark, "rejects").root).rejected_records
-    table.overwrite(cleaning.dropped_records(read_extract(spark, data_dir, "raw_tweets")))
+    workspace = Workspace(spark, "rejects")
+    table = Lake.under(workspace.root).rejected_records
+    table.overwrite(cleaning.dropped_records(read_extract(spark, data_dir, "raw_tweets"), workspace))
     return table.read(spark).select("object_key", "tweet_id", "created_at", "reason", "kept_object_key")
 
 
@@ -66,7 +67,9 @@ def silver_merge_new(spark: SparkSession, data_dir: str, run_time: datetime = RU
     jobs.load(read_extract(spark, data_dir, "raw_tweets"), table, "merge", run_time)
     rows = table.read(spark).join(broadcast_if_small(earlier), ["tweet_id", "processed_at"], "left")
     inserted = (of_this_run & F.col("earlier").isNull()).alias("inserted")
-    return rows.select("tweet_id", "processed_at", "processing_date", "created_at", "user_id", "total_engagement", inserted)
+    return rows.select(
+        "tweet_id", "processed_at", "processing_date", "created_at", "user_id", "total_engagement", inserted
+    )
 
 
 SILVER_MERGE_NEW_SQL = f"""
@@ -131,11 +134,12 @@ def silver_repair_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated tweets from a copy of silver; returns how much they had inflated each date."""
     workspace = Workspace(spark, "repair")
     table = Lake.under(workspace.root).silver_tweets
-    table.overwrite(with_derived(read_extract(spark, data_dir, "silver_tweets")))
-    report = jobs.remove_repeats(spark, table, workspace)
+    silver = read_extract(spark, data_dir, "silver_tweets")
+    table.overwrite(with_derived(silver))
+    removed = jobs.remove_repeats(spark, table, workspace)
+    before = silver.groupBy("processing_date").agg(F.count("*").alias("rows_before"))
     after = table.read(spark).groupBy("processing_date").agg(F.count("*").alias("rows_after"))
-    compared = report.join(after, "processing_date", "left").fillna(0)
-    return compared.select("processing_date", "rows_before", "rows_after", "rows_removed", "engagement_removed")
+    return before.join(after, "processing_date", "left").join(removed, "processing_date", "left").fillna(0)
 
 
 SILVER_REPAIR_REPEATS_SQL = f"""

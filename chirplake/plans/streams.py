@@ -11,7 +11,7 @@ from chirplake.sources.extracts import extract_path, stream_extract
 from chirplake.sources.lake import Lake
 from chirplake.sources.topics import LogFiles
 from chirplake.streaming import aggregates, arrivals, layers
-from chirplake.streaming.progress import AppendOnlyTable, Progress
+from chirplake.streaming.progress import AppendOnlyTable, Progress, await_all
 from chirplake.workspace import Workspace
 
 
@@ -19,7 +19,7 @@ def topic_to_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the message log through bronze, silver and gold; returns the hourly hashtag table."""
     lake, progress = _fresh(spark)
     messages = LogFiles(extract_path(data_dir, "topic_messages")).stream(spark)
-    layers.carry_to_gold(messages, lake, progress).awaitTermination()
+    await_all(layers.carry_to_gold(messages, lake, progress, [gold.POPULAR_HASHTAGS]))
     return gold.POPULAR_HASHTAGS.table(lake).read(spark).select("hour", "hashtag", "tweet_count", "total_engagement")
 
 
@@ -118,8 +118,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bronze stream per hour and divert rows that come after the grace period; returns both counts."""
     lake, progress = _fresh(spark)
     job = arrivals.LateArrivals(lake)
-    for query in job.start(stream_extract(spark, data_dir, "bronze_tweets"), progress):
-        query.awaitTermination()
+    await_all(job.start(stream_extract(spark, data_dir, "bronze_tweets"), progress))
     return job.report(spark)
 
 

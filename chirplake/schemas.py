@@ -124,3 +124,6 @@ SILVER = struct(
     processed_at=TIMESTAMP,
     processing_date=DATE,
 )
+
+# Content classes that people gave to some of the tweets.
+LABEL = struct(tweet_id=STRING, topic=STRING)

@@ -5,6 +5,7 @@ body), so every job downstream works on any of them. Bodies stay text here; `ope
 applies the tweet schema.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -17,7 +18,9 @@ from chirplake.session import prepare
 from chirplake.sources import folders
 from chirplake.sources.extracts import read_parquet
 
-_ORIGIN_MEMBER = '"_origin":'
+LINE_COLUMNS = "value string, date date, hour string"
+
+_ORIGIN_START = '{"_origin":'
 _ORIGIN_SCHEMA = "object_key string, stored_at timestamp, partition_id long, msg_offset long, record_id string"
 _ORIGIN_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -25,19 +28,8 @@ _ORIGIN_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 class BronzeStore(Protocol):
     """Anything that holds bronze documents."""
 
-    def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
-        """The documents in the folders of `day`, or all of them."""
-
-
-@dataclass(frozen=True)
-class ObjectFiles:
-    """One document per file, which may span lines. Spark does not list files of zero bytes."""
-
-    root: str
-
-    def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
-        """The documents in the folders of `day`, or all of them."""
-        return _read_folders(spark, self.root, day, whole_files=True)
+    def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
+        """All documents, or those in the folders of `dates`."""
 
 
 @dataclass(frozen=True)
@@ -46,34 +38,67 @@ class PackedObjects:
 
     path: str
 
-    def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
-        """The documents in the folders of `day`, or all of them."""
-        objects = read_parquet(spark, self.path)
-        return objects if day is None else objects.where(F.col("folder_date") == day)
+    def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
+        """All documents, or those in the folders of `dates`."""
+        objects = read_parquet(spark, self.path, schemas.DOCUMENT)
+        return objects if dates is None else objects.where(F.col("folder_date").isin(list(dates)))
 
 
 @dataclass(frozen=True)
-class JsonLines:
-    """Large files with one document per line: what landing and compaction write."""
-
+class _TextFolders:
     root: str
-    compression: str = "none"
+
+    @property
+    def date_folders(self) -> folders.DateFolders:
+        """The folders of the store's dates."""
+        return folders.DateFolders(self.root, "date")
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been written."""
         return folders.exists(spark, self.root)
 
-    def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
-        """The documents of `day`, or all, with partition_id, msg_offset and record_id where known.
+    def _read_text(self, spark: SparkSession, dates: Collection[date] | None, whole_files: bool) -> DataFrame:
+        # Naming the wanted folders spares Spark from listing the files of all the others.
+        stored = self.date_folders.dates(prepare(spark))
+        paths = [self.date_folders.of(day) for day in stored if dates is None or day in dates]
+        if not paths:
+            return schemas.no_rows(spark, schemas.DOCUMENT)
+        files = spark.read.schema(LINE_COLUMNS).option("basePath", self.root).text(paths, wholetext=whole_files)
+        return files.selectExpr(
+            "substring_index(_metadata.file_path, '/', -3) AS object_key",
+            "_metadata.file_modification_time AS stored_at",
+            "date AS folder_date",
+            "CAST(hour AS int) AS folder_hour",
+            "value AS body",
+        )
+
+
+@dataclass(frozen=True)
+class ObjectFiles(_TextFolders):
+    """One document per file, which may span lines. Spark does not list files of zero bytes."""
+
+    def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
+        """All documents, or those in the folders of `dates`."""
+        return self._read_text(spark, dates, whole_files=True)
+
+
+@dataclass(frozen=True)
+class JsonLines(_TextFolders):
+    """Large files with one document per line: what landing and compaction write."""
+
+    compression: str = "snappy"
+
+    def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
+        """All documents, or those of `dates`, with partition_id, msg_offset and record_id where known.
 
         A line without an origin is described by the name and time of its file.
         """
         body = F.col("body")
-        tail = F.when(body.contains(_ORIGIN_MEMBER), F.substring_index(body, _ORIGIN_MEMBER, -1))
-        lines = _read_folders(spark, self.root, day, whole_files=False)
-        return lines.withColumn("origin", F.from_json(tail, _ORIGIN_SCHEMA, _ORIGIN_OPTIONS)).select(
-            F.coalesce("origin.object_key", "object_key").alias("object_key"),
-            F.coalesce("origin.stored_at", "stored_at").alias("stored_at"),
+        start = F.when(body.startswith(_ORIGIN_START), F.substr(body, F.lit(len(_ORIGIN_START) + 1)))
+        lines = self._read_text(spark, dates, whole_files=False)
+        return lines.withColumn("origin", F.from_json(start, _ORIGIN_SCHEMA, _ORIGIN_OPTIONS)).selectExpr(
+            "coalesce(origin.object_key, object_key) AS object_key",
+            "coalesce(origin.stored_at, stored_at) AS stored_at",
             "folder_date",
             "folder_hour",
             "body",
@@ -85,34 +110,18 @@ class JsonLines:
     def write(self, documents: DataFrame, origin: Column | None = None, mode: str = "append") -> None:
         """Write each body, a well-formed JSON object, as one line of its folder_date and folder_hour.
 
-        The text is kept as it is, so every member survives. `origin`, a struct, is added as a last
+        The text is kept as it is, so every member survives. `origin`, a struct, is added as a first
         member `_origin`. A folder gets one file, or several of even size if it is large.
         """
-        # Well-formed JSON holds raw line breaks only as white space between tokens.
-        line = F.trim(F.expr(r"replace(replace(replace(body, '\n', ' '), '\r', ' '), '\t', ' ')"))
+        # Well-formed JSON holds raw line breaks and tabs only as white space between tokens.
+        line = F.expr(r"trim(replace(replace(replace(body, '\n', ' '), '\r', ' '), '\t', ' '))")
+        hour = F.lpad(F.col("folder_hour").cast("string"), 2, "0")
+        lines = documents.withColumns({"value": line, "date": F.col("folder_date"), "hour": hour})
         if origin is not None:
-            opened = F.regexp_replace(line, r"\}\z", F.when(line.rlike(r"\A\{ *\}"), "").otherwise(","))
-            line = F.concat(opened, F.lit(_ORIGIN_MEMBER), F.to_json(origin, _ORIGIN_OPTIONS), F.lit("}"))
-        lines = documents.select(
-            line.alias("value"),
-            F.col("folder_date").alias("date"),
-            F.lpad(F.col("folder_hour").cast("string"), 2, "0").alias("hour"),
-        )
-        writer = lines.hint("rebalance", "date", "hour").write.partitionBy("date", "hour").mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").text(self.root, compression=self.compression)
-
-
-def _read_folders(spark: SparkSession, root: str, day: date | None, whole_files: bool) -> DataFrame:
-    path = root if day is None else f"{root}/date={day.isoformat()}"
-    if not folders.exists(prepare(spark), path):
-        return schemas.no_rows(spark, schemas.DOCUMENT)
-    files = spark.read.option("basePath", root).text(path, wholetext=whole_files)
-    if "date" not in files.columns and not files.inputFiles():
-        return schemas.no_rows(spark, schemas.DOCUMENT)
-    return files.select(
-        F.substring_index("_metadata.file_path", "/", -3).alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("stored_at"),
-        F.col("date").cast("date").alias("folder_date"),
-        F.col("hour").cast("int").alias("folder_hour"),
-        F.col("value").alias("body"),
-    )
+            lines = lines.withColumn("members", F.ltrim("value", F.lit("{ ")))
+            comma = F.when(F.col("members") == "}", "").otherwise(",")
+            line = F.concat(F.lit(_ORIGIN_START), F.to_json(origin, _ORIGIN_OPTIONS), comma, "members")
+            lines = lines.withColumn("value", line)
+        writer = lines.select("value", "date", "hour").hint("rebalance", "date", "hour").write.mode(mode)
+        writer = writer.partitionBy("date", "hour").option("partitionOverwriteMode", "dynamic")
+        writer.text(self.root, compression=self.compression)

@@ -1,13 +1,22 @@
 """Parquet extracts: named tables that lie side by side in one folder, each a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chirplake import schemas
 from chirplake.session import prepare
 from chirplake.sources import folders
 
-BYTES_PER_CORE_AND_BATCH = 256 * 2**20
+EXTRACTS = {
+    "topic_messages": schemas.MESSAGE,
+    "offset_commits": schemas.COMMIT,
+    "bronze_objects": schemas.DOCUMENT,
+    "raw_tweets": schemas.RECORD,
+    "bronze_tweets": schemas.BRONZE,
+    "silver_tweets": schemas.SILVER_WITHOUT_DERIVED,
+    "tweet_labels": schemas.LABEL,
+}
+BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 
 
 def extract_path(data_dir: str, name: str) -> str:
@@ -17,28 +26,28 @@ def extract_path(data_dir: str, name: str) -> str:
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One extract as a table."""
-    return read_parquet(spark, extract_path(data_dir, name))
+    return read_parquet(spark, extract_path(data_dir, name), EXTRACTS[name])
 
 
 def stream_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One extract as a stream of its files."""
-    return stream_parquet(spark, extract_path(data_dir, name))
+    return stream_parquet(spark, extract_path(data_dir, name), EXTRACTS[name])
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet file or folder; timestamps without a zone are taken as UTC."""
-    return _zoned(prepare(spark).read.parquet(path))
+    return prepare(spark).read.schema(schema).parquet(path)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file or a growing folder as a stream; without `schema`, the present files tell it.
+    """A Parquet file or a growing folder as a stream.
 
     A micro-batch takes `files_per_batch` files or, by default, a number of bytes in proportion to the
     cluster's cores, so a long backlog is worked off in steps.
     """
-    reader = prepare(spark).readStream.schema(schema or spark.read.parquet(path).schema)
+    reader = prepare(spark).readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -46,9 +55,4 @@ def stream_parquet(
         reader = reader.option("maxBytesPerTrigger", cores * BYTES_PER_CORE_AND_BATCH)
     # The file source accepts a single file only when it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return _zoned(reader.parquet(f"{parent}{slash}{{{name}}}" if folders.is_file(spark, path) else path))
-
-
-def _zoned(rows: DataFrame) -> DataFrame:
-    naive = [field.name for field in rows.schema if isinstance(field.dataType, T.TimestampNTZType)]
-    return rows.withColumns({name: F.col(name).cast("timestamp") for name in naive})
+    return reader.parquet(f"{parent}{slash}{{{name}}}" if folders.is_file(spark, path) else path)

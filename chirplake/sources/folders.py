@@ -1,12 +1,20 @@
 """Look at folders through Hadoop's file systems, so that any path Spark can read works."""
 
+import re
+from dataclasses import dataclass
+from datetime import date
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# Spark's readers pass over names that begin with an underscore.
+EXPIRY_MARKS = "_kept_from"
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,3 +43,49 @@ def any_entry(spark: SparkSession, path: str) -> str | None:
         return None
     entries = filesystem.listStatusIterator(location)
     return entries.next().getPath().toString() if entries.hasNext() else None
+
+
+@dataclass(frozen=True)
+class DateFolders:
+    """The `column=yyyy-MM-dd` folders below `root`, and the mark that says which of them have expired."""
+
+    root: str
+    column: str
+
+    def of(self, day: date) -> str:
+        """The folder of one date."""
+        return f"{self.root}/{self.column}={day.isoformat()}"
+
+    def dates(self, spark: SparkSession) -> list[date]:
+        """The dates that have a folder and have not expired, oldest first."""
+        cutoff = self.kept_from(spark) or date.min
+        return [day for day in _dated_entries(spark, self.root, f"{self.column}=") if day >= cutoff]
+
+    def expired_dates(self, spark: SparkSession) -> list[date]:
+        """The dates that have expired and still have a folder, oldest first."""
+        cutoff = self.kept_from(spark)
+        return [day for day in _dated_entries(spark, self.root, f"{self.column}=") if day < cutoff] if cutoff else []
+
+    def kept_from(self, spark: SparkSession) -> date | None:
+        """The date before which folders have expired, if any have."""
+        return max(_dated_entries(spark, f"{self.root}/{EXPIRY_MARKS}"), default=None)
+
+    def keep_from(self, spark: SparkSession, cutoff: date) -> None:
+        """Mark the folders before `cutoff` as expired."""
+        filesystem, mark = resolve(spark, f"{self.root}/{EXPIRY_MARKS}/{cutoff.isoformat()}")
+        if not filesystem.mkdirs(mark):
+            raise OSError(f"Could not create {mark.toString()}.")
+
+    def is_kept(self, spark: SparkSession) -> Column:
+        """A partition filter that leaves the expired folders out. Undated rows never expire."""
+        cutoff = self.kept_from(spark)
+        return F.lit(True) if cutoff is None else F.col(self.column).isNull() | (F.col(self.column) >= cutoff)
+
+
+def _dated_entries(spark: SparkSession, path: str, prefix: str = "") -> list[date]:
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
+    dated = (name for name in names if re.fullmatch(rf"{re.escape(prefix)}\d{{4}}-\d\d-\d\d", name))
+    return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in dated)

@@ -1,6 +1,6 @@
 """The layout of the stored layers."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -58,13 +58,12 @@ class Lake:
     @property
     def silver_tweets(self) -> Table:
         """Valid, typed, flat tweets."""
-        return Table(f"{self.silver}/tweets", schemas.SILVER, "processing_date", self.format)
+        return Table(f"{self.silver}/tweets", schemas.SILVER, "processing_date", self.format, oldest_first="created_at")
 
     @property
     def silver_tweets_with_origin(self) -> Table:
         """The same table with the two columns by which streams tell which copy of a tweet came first."""
-        schema = struct(schemas.SILVER, stored_at=TIMESTAMP, object_key=STRING)
-        return Table(self.silver_tweets.path, schema, "processing_date", self.format)
+        return replace(self.silver_tweets, schema=struct(schemas.SILVER, stored_at=TIMESTAMP, object_key=STRING))
 
     @property
     def rejected_records(self) -> Table:
@@ -74,4 +73,7 @@ class Lake:
 
     def gold_table(self, name: str, schema: T.StructType, largest_first: str | None = None) -> Table:
         """An aggregate table, partitioned by the date of its first column."""
-        return Table(f"{self.gold}/{name}", schema, schema.names[0], self.format, True, largest_first)
+        path, period = f"{self.gold}/{name}", schema.names[0]
+        return Table(
+            path, schema, period, self.format, clustered=True, oldest_first=period, largest_first=largest_first
+        )

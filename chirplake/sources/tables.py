@@ -1,7 +1,7 @@
 """Stored tables with a declared schema and one partition per date."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -22,14 +22,17 @@ class Table:
     If that column is a timestamp, its date is stored as the extra partition column `period_date`,
     which `read` hides. With `clustered`, writes first bring each date's rows together, in pieces of
     even size however large the date; that suits aggregates, whose rows leave the shuffle scattered
-    over all tasks. Files are then ordered by time and by `largest_first`, descending.
+    over all tasks. Files are sorted by `oldest_first` and then by `largest_first`, descending, so that
+    filters on these columns skip most pages.
     """
 
     path: str
     schema: T.StructType
     dated_by: str
     format: str = "parquet"
+    _: KW_ONLY
     clustered: bool = False
+    oldest_first: str | None = None
     largest_first: str | None = None
 
     @property
@@ -44,21 +47,26 @@ class Table:
             return self.schema
         return schemas.struct(self.schema, **{PERIOD_DATE: schemas.DATE})
 
-    def folder(self, day: date) -> str:
-        """The folder of one partition."""
-        return f"{self.path}/{self.partition}={day.isoformat()}"
+    @property
+    def date_folders(self) -> folders.DateFolders:
+        """The folders of the partitions."""
+        return folders.DateFolders(self.path, self.partition)
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been written."""
         return folders.exists(spark, self.path)
 
     def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some dates; no rows before the first write.
+        """All rows that have not expired, or those of some dates; no rows before the first write.
 
         Files written before a column was declared give null for it, so the schema can grow without
         rewriting them and without merging the footers of all files.
         """
-        return self._read(spark, F.lit(True) if dates is None else F.col(self.partition).isin(list(dates)))
+        if dates is None:
+            return self._read(spark, F.lit(True))
+        if not dates:
+            return schemas.no_rows(spark, self.schema)
+        return self._read(spark, F.expr(self._is_one_of(dates)))
 
     def read_since(self, spark: SparkSession, moment: Column) -> DataFrame:
         """The partitions from the date of `moment` on."""
@@ -69,14 +77,17 @@ class Table:
         days = rows.select(F.to_date(self.dated_by)).dropna().distinct()
         return sorted(day for (day,) in days.collect())
 
-    def to_stored(self, rows: DataFrame) -> DataFrame:
-        """`rows` with exactly the stored columns."""
-        return rows.withColumn(self.partition, F.to_date(self.dated_by)).selectExpr(*self.stored_schema.names)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored ones alone."""
         self._writer(rows).mode("append").option("mergeSchema", "true").save(self.path)
 
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose unique `keys` their partition lacks, so that a repeated call adds nothing."""
+        spark = rows.sparkSession
+        if self.exists(spark):
+            rows = rows.join(self.read(spark, self.dates_of(rows)), list(keys), "left_anti")
+        self.append(rows)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
@@ -87,17 +98,17 @@ class Table:
             return
         writer = self._writer(rows).mode("overwrite")
         if self.format == "delta":
-            listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-            writer.option("replaceWhere", f"{self.partition} IN ({listed})").save(self.path)
+            writer.option("replaceWhere", self._is_one_of(dates)).save(self.path)
             return
         spark = rows.sparkSession
-        earlier = {day: folders.any_entry(spark, self.folder(day)) for day in dates}
+        existing = [self.date_folders.of(day) for day in self.date_folders.dates(spark) if day in dates]
+        earlier = {folder: folders.any_entry(spark, folder) for folder in existing}
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         # A dynamic overwrite skips partitions that receive no rows; their earlier files are still there.
-        for day, entry in earlier.items():
+        for folder, entry in earlier.items():
             if entry and folders.exists(spark, entry):
-                nothing = self.to_stored(rows.limit(0)).drop(self.partition)
-                nothing.write.format(self.format).mode("overwrite").save(self.folder(day))
+                nothing = schemas.no_rows(spark, self.stored_schema).drop(self.partition)
+                nothing.write.format(self.format).mode("overwrite").save(folder)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[date]:
         """Insert `rows`, replacing stored rows of the same date and `keys`; returns the dates touched.
@@ -108,21 +119,28 @@ class Table:
         stored = self.read(rows.sparkSession, dates)
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
         kept = stored.alias("stored").join(rows.alias("new"), same_key, "left_anti")
-        self.replace_dates(kept.unionByName(rows.select(*self.schema.names)), dates)
+        self.replace_dates(kept.unionByName(rows.selectExpr(*self.schema.names)), dates)
         return dates
 
+    def _is_one_of(self, dates: Collection[date]) -> str:
+        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+        return f"{self.partition} IN ({listed})"
+
     def _read(self, spark: SparkSession, partitions: Column) -> DataFrame:
         if not self.exists(prepare(spark)):
             return schemas.no_rows(spark, self.schema)
         reader = spark.read.format(self.format)
         rows = (reader if self.format == "delta" else reader.schema(self.stored_schema)).load(self.path)
-        return rows.where(partitions).selectExpr(*self.schema.names)
+        return rows.where(partitions & self.date_folders.is_kept(spark)).selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         prepare(rows.sparkSession)
-        stored = self.to_stored(rows)
+        stored = rows.withColumn(self.partition, F.to_date(self.dated_by)).selectExpr(*self.stored_schema.names)
         if self.clustered:
-            then = [F.desc(self.largest_first)] if self.largest_first else []
             stored = stored.hint("rebalance", self.partition)
-            stored = stored.sortWithinPartitions(self.partition, self.dated_by, *then)
-        return stored.write.format(self.format).partitionBy(self.partition)
+        order = [F.asc(self.partition)]
+        if self.oldest_first:
+            order.append(F.asc(self.oldest_first))
+        if self.largest_first:
+            order.append(F.desc(self.largest_first))
+        return stored.sortWithinPartitions(*order).write.format(self.format).partitionBy(self.partition)

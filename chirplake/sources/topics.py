@@ -69,7 +69,7 @@ class LogFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the files hold now."""
-        return read_parquet(spark, self.path).select(*schemas.MESSAGE.names)
+        return read_parquet(spark, self.path, schemas.MESSAGE)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The files from the oldest on."""

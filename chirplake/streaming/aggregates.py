@@ -52,13 +52,13 @@ def keep_current(
     """Keep a table that is one aggregation current; `afterwards` learns which dates each batch changed."""
     spark, table = tweets.sparkSession, aggregate.table(lake)
 
-    def write(changed: DataFrame, _: int) -> None:
+    def write(changed: DataFrame, _: bool) -> None:
         with temporary_workspace(spark, "gold-batch") as workspace:
             dates = table.upsert(workspace.store(changed), aggregate.keys)
         if afterwards and dates:
             afterwards(dates)
 
-    return progress.writer(aggregate.build(tweets, lateness)).outputMode("update").foreachBatch(write).start()
+    return progress.for_each_batch(aggregate.build(tweets, lateness), write)
 
 
 def keep_hourly_summary(

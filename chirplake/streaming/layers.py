@@ -4,21 +4,21 @@ Each batch's writes can be repeated without effect, so the replay after a failur
 depends on the order of batches: logs deliver their partitions at different speeds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chirplake import schemas
+from chirplake.actions import cached, run_together
 from chirplake.jobs import gold, landing
-from chirplake.jobs.running import cached, run_together
 from chirplake.operators import cleaning
 from chirplake.operators.cleaning import ARRIVAL
-from chirplake.operators.decoding import decode_members
-from chirplake.operators.messages import HourFrom, accepted, classify
+from chirplake.operators.messages import HourFrom, classify, route
 from chirplake.sources.lake import Lake
 from chirplake.sources.tables import Table
 from chirplake.streaming.progress import Progress
@@ -29,85 +29,124 @@ def land_messages(
     messages: DataFrame, lake: Lake, progress: Progress, hour_from: HourFrom = "arrival"
 ) -> StreamingQuery:
     """Land a stream of messages in bronze and quarantine those that cannot land."""
-    batches = count()
 
-    def write(batch: DataFrame, _: int) -> None:
+    def write(batch: DataFrame, may_repeat: bool) -> None:
         with cached(batch):
-            # Only the first batch after a start can be a replay.
-            landing.land(batch, lake, hour_from, may_repeat=next(batches) == 0)
+            landing.land(batch, lake, hour_from, may_repeat)
 
-    return progress.writer(classify(messages)).foreachBatch(write).start()
+    return progress.for_each_batch(classify(messages), write)
 
 
-def clean_records(records: DataFrame, lake: Lake, progress: Progress) -> StreamingQuery:
-    """Keep each tweet's first valid copy in silver as nested records arrive, and quarantine invalid ones."""
-    spark = records.sparkSession
-
-    def quarantine(batch: DataFrame) -> None:
-        rows, table = cleaning.invalid_records(batch), lake.rejected_records
-        if table.exists(spark):
-            rows = rows.join(table.read(spark, table.dates_of(rows)).select("object_key"), "object_key", "left_anti")
-        table.append(rows)
-
-    def merge(batch: DataFrame) -> None:
-        with temporary_workspace(spark, "silver-batch") as workspace:
-            _SilverChange.of(batch, lake.silver_tweets_with_origin, workspace).apply()
-
-    def write(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            run_together(spark, partial(quarantine, batch), partial(merge, batch))
-
-    return progress.writer(records).foreachBatch(write).start()
+def clean_records(
+    records: DataFrame,
+    lake: Lake,
+    progress: Progress,
+    aggregates: Sequence[gold.Aggregate] = (),
+    sole_writer: bool = True,
+) -> StreamingQuery:
+    """Keep each tweet's first valid copy in silver as nested records arrive, and `aggregates` in step with it.
+
+    Invalid records are quarantined. The stream's state remembers every id, so a batch is not compared with
+    the whole table, however late a copy comes. That is only necessary, and slower, if the stream is not the
+    table's `sole_writer`.
+    """
+    spark, table = records.sparkSession, lake.silver_tweets_with_origin
+    if sole_writer and table.exists(spark) and not progress.exists(spark):
+        raise ValueError(f"{table.path} holds rows that this stream did not write, so it is not the sole writer.")
+
+    def quarantine(batch: DataFrame, may_repeat: bool, workspace: Workspace) -> None:
+        invalid = workspace.store(cleaning.invalid_records(batch.where("seen IS NULL")))
+        if may_repeat:
+            lake.rejected_records.append_missing(invalid, ["object_key"])
+        else:
+            lake.rejected_records.append(invalid)
+
+    def merge(batch: DataFrame, may_repeat: bool, workspace: Workspace) -> None:
+        candidates = workspace.store(_candidates(batch))
+        dates = _rival_dates(candidates, may_repeat) if sole_writer else None
+        change = _SilverChange.of(candidates, table, dates, workspace)
+        # Gold goes first: once silver has changed, a replay could no longer tell which periods are due.
+        if aggregates:
+            gold.refresh(change.result(), change.touched_times(), lake, aggregates)
+        change.apply()
+
+    def write(batch: DataFrame, may_repeat: bool) -> None:
+        with cached(batch), temporary_workspace(spark, "silver-batch") as workspace:
+            run_together(spark, *(partial(step, batch, may_repeat, workspace) for step in (quarantine, merge)))
+
+    records = records.selectExpr(*schemas.RECORD.names)
+    return progress.for_each_batch(records.unionByName(_seen_before(records), allowMissingColumns=True), write)
 
 
 def carry_to_gold(
     messages: DataFrame,
     lake: Lake,
     progress: Progress,
-    aggregates: Sequence[gold.Aggregate] = (gold.POPULAR_HASHTAGS,),
-) -> StreamingQuery:
-    """Land messages, keep each tweet's first valid arrival in silver, and refresh hourly gold tables."""
-    spark = messages.sparkSession
-    batches = count()
-
-    def merge(batch: DataFrame) -> None:
-        with temporary_workspace(spark, "gold-batch") as workspace:
-            change = _SilverChange.of(decode_members(accepted(batch)), lake.silver_tweets_with_origin, workspace)
-            # Gold goes first: once silver has changed, a replay could no longer tell which hours are due.
-            for aggregate in aggregates:
-                gold.refresh_hours(change.result(), change.touched_times(), lake, aggregate)
-            change.apply()
-
-    def write(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            land = partial(landing.land, batch, lake, may_repeat=next(batches) == 0)
-            run_together(spark, land, partial(merge, batch))
+    aggregates: Sequence[gold.Aggregate] = gold.FULL_TABLES,
+    sole_writer: bool = True,
+) -> list[StreamingQuery]:
+    """Land messages, keep each tweet's first valid arrival in silver, and keep gold tables current.
+
+    Landing is a stream of its own, so raw messages are safe even while the later layers lag behind.
+    """
+    records = route(classify(messages, schemas.TWEET))
+    return [
+        clean_records(records, lake, progress.part("silver"), aggregates, sole_writer),
+        land_messages(messages, lake, progress.part("bronze")),
+    ]
+
+
+def _seen_before(records: DataFrame) -> DataFrame:
+    """A stream of the tweets that a batch shares with earlier ones: `seen` holds their earliest and latest arrival.
+
+    Within a stream, the current time is that of the batch, and a replay gets the same.
+    """
+    copies = cleaning.complete(cleaning.flatten(records)).withColumn("batch", F.current_timestamp())
+    tweets = copies.groupBy("tweet_id").agg(
+        F.struct(F.min("stored_at").alias("earliest"), F.max("stored_at").alias("latest")).alias("seen"),
+        (F.min("batch") < F.max("batch")).alias("in_several_batches"),
+    )
+    return tweets.where("in_several_batches").select("tweet_id", "seen")
+
+
+def _candidates(batch: DataFrame) -> DataFrame:
+    """Silver rows, processed when they were stored, for the batch's copies that no known copy precedes."""
+    firsts = cleaning.clean(cleaning.flatten(batch.where("seen IS NULL")), F.col("stored_at"))
+    known = batch.where("seen IS NOT NULL").select("tweet_id", "seen")
+    return firsts.join(known, "tweet_id", "left").where("seen IS NULL OR stored_at = seen.earliest")
+
 
-    return progress.writer(classify(messages)).foreachBatch(write).start()
+def _rival_dates(candidates: DataFrame, may_repeat: bool) -> list[date]:
+    """The partitions that may hold a later copy of a candidate or, in a replay, the candidate itself."""
+    span = F.sequence(F.to_date("seen.earliest"), F.to_date("seen.latest"))
+    dates = F.coalesce(span, F.array("processing_date")) if may_repeat else span
+    return [day for (day,) in candidates.select(F.explode(dates)).distinct().collect()]
 
 
 @dataclass(frozen=True)
 class _SilverChange:
-    """What a batch of records does to silver: rows to add, and stored rows that an earlier copy displaces."""
+    """What a batch does to silver: rows to add, and stored rows that an earlier copy displaces."""
 
     table: Table
     added: DataFrame
     displaced: DataFrame
 
     @classmethod
-    def of(cls, records: DataFrame, table: Table, workspace: Workspace) -> "_SilverChange":
-        """Compare the first valid copies in `records` with the stored ones. A row is processed when stored."""
-        firsts = workspace.store(cleaning.stamp(cleaning.first_valid_copies(records), F.col("stored_at")))
+    def of(
+        cls, candidates: DataFrame, table: Table, dates: Collection[date] | None, workspace: Workspace
+    ) -> "_SilverChange":
+        """Compare `candidates` with the rows stored under `dates`, or with all."""
         arrival = F.struct(*ARRIVAL)
         # Rows that batch jobs loaded carry no arrival, which sorts first, so they always stay.
-        matches = (
-            table.read(workspace.spark)
-            .join(firsts.select("tweet_id", arrival.alias("challenger")), "tweet_id")
+        rivals = (
+            table.read(workspace.spark, dates)
+            .join(candidates.select("tweet_id", arrival.alias("challenger")), "tweet_id")
             .select("tweet_id", "created_at", "processing_date", (F.col("challenger") < arrival).alias("loses"))
         )
         if table.exists(workspace.spark):
-            matches = workspace.store(matches)
-        return cls(table, firsts.join(matches.where("NOT loses"), "tweet_id", "left_anti"), matches.where("loses"))
+            rivals = workspace.store(rivals)
+        added = candidates.drop("seen").join(rivals.where("NOT loses"), "tweet_id", "left_anti")
+        return cls(table, added, rivals.where("loses"))
 
     def touched_times(self) -> DataFrame:
         """The created_at of every row that comes or goes."""

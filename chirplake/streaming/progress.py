@@ -1,17 +1,23 @@
-"""Starting streams, and the sink for those that only append."""
+"""Starting and awaiting streams, and the sink for those that only append."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chirplake.session import defaults
+from chirplake.sources import folders
+
 # State is kept on disk rather than in the executors' heaps, unless the session says otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -30,13 +36,24 @@ class Progress:
         """Progress for one of several streams that run side by side."""
         return replace(self, folder=f"{self.folder}/{name}")
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer of `rows` that saves its progress here."""
-        settings = rows.sparkSession.conf
-        for name, default in STATE_DEFAULTS.items():
-            settings.set(name, settings.get(name, default))
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the stream has been started before."""
+        return folders.exists(spark, self.folder)
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream that saves its progress here."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.option("checkpointLocation", self.folder).trigger(**trigger)
+        with defaults(spark, STATE_DEFAULTS):
+            return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
+
+    def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, bool], None]) -> StreamingQuery:
+        """Start a stream that hands `write` the new or changed `rows` and whether they may be a replay.
+
+        Only the first batch after a start can be one.
+        """
+        batches = count()
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch, next(batches) == 0))
+        return self.start(rows.sparkSession, writer)
 
 
 @dataclass(frozen=True)
@@ -48,8 +65,20 @@ class AppendOnlyTable:
 
     def fill(self, rows: DataFrame, progress: Progress) -> StreamingQuery:
         """Start appending the stream `rows`."""
-        return progress.writer(rows.selectExpr(*self.schema.names)).format("parquet").start(self.path)
+        writer = rows.selectExpr(*self.schema.names).writeStream.format("parquet").option("path", self.path)
+        return progress.start(rows.sparkSession, writer)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all completed batches."""
         return spark.read.schema(self.schema).parquet(self.path)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that belong together. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()

@@ -27,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return f"{configured.rstrip('/')}/chirplake"
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
     return _local_root()
 

@@ -9,19 +9,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chirplake import schemas
+from chirplake.sources.extracts import EXTRACTS
 
 NOON = datetime(2024, 1, 15, 12)
 DAY = NOON.date()
 SILVER = schemas.SILVER_WITHOUT_DERIVED
-EXTRACTS = {
-    "topic_messages": schemas.MESSAGE,
-    "offset_commits": schemas.COMMIT,
-    "bronze_objects": schemas.DOCUMENT,
-    "raw_tweets": schemas.RECORD,
-    "bronze_tweets": schemas.BRONZE,
-    "silver_tweets": SILVER,
-    "tweet_labels": schemas.struct(tweet_id=schemas.STRING, topic=schemas.STRING),
-}
 _COUNTERS = {"retweet_count": 1, "like_count": 2, "reply_count": 3, "quote_count": 4}
 
 
