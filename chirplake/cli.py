@@ -3,14 +3,14 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chirplake import schemas
-from chirplake.jobs import catalog, daily, gold, landing, retention, silver
+from chirplake.jobs import catalog, daily, gold, health, landing, retention, silver
 from chirplake.jobs.dashboards import dashboards
 from chirplake.operators import messages
 from chirplake.plans.index import named_queries
@@ -19,7 +19,7 @@ from chirplake.sources.bronze import BronzeStore, JsonLines, ObjectFiles, Packed
 from chirplake.sources.extracts import read_parquet
 from chirplake.sources.lake import Lake
 from chirplake.sources.topics import KafkaTopic, LogFiles, MessageLog, Outbox
-from chirplake.streaming import layers
+from chirplake.streaming import aggregates, layers
 from chirplake.streaming.progress import Progress, await_all
 from chirplake.workspace import temporary_workspace
 
@@ -63,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--hour-from", default="arrival", choices=get_args(messages.HourFrom))
     sub = command(_stream, _lake_options, _log_options, _stream_options, _tables_option)
     sub.add_argument("--shared-silver", action="store_true", help="other jobs have added to silver, or still do")
+    sub = command(_follow, _lake_options, _stream_options)
+    sub.add_argument("--lateness", type=_hours, metavar="HOURS", help="close a period this long after its end")
     command(_backfill, _lake_options, _log_options)
     sub = command(_resume, _lake_options, _log_options)
     sub.add_argument("--commits", required=True, help="Parquet table of the positions that reader groups saved")
@@ -77,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="start of the last completed run; recompute only the gold periods that changed since",
     )
     command(_compact, _lake_options, _bronze_options)
+    command(_tabulate, _lake_options, _bronze_options)
     command(_repair, _lake_options)
 
     sub = command(_sql, _lake_options)
@@ -90,11 +93,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--secret-file", type=Path, required=True)
     sub = command(_charts, _lake_options)
     sub.add_argument("--now", type=datetime.fromisoformat)
+    sub = command(_health, _lake_options, _output_option)
+    sub.add_argument("report", choices=health.REPORTS)
 
-    sub = command(_query)
+    sub = command(_query, _output_option)
     sub.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     sub.add_argument("data_dir")
-    sub.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
     return parser
 
 
@@ -116,6 +120,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     await_all(layers.carry_to_gold(log, _lake(args), progress, GOLD_SETS[args.tables], not args.shared_silver))
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep gold tables, trends and alerts current from a silver table that is only appended to."""
+    lake, progress = _lake(args), Progress(args.progress, args.every)
+    await_all(aggregates.keep_all(lake.silver_tweets.stream(spark), lake, progress, args.lateness))
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Land a whole message log in one batch, by the tweets' own date and hour."""
     landing.backfill(_log(args).read(spark), _lake(args))
@@ -139,6 +149,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     landing.compact(spark, _bronze(args), _lake(args), args.date, keep_origin=args.layout != "lines")
 
 
+def _tabulate(spark: SparkSession, args: Arguments) -> None:
+    """Fill the flat bronze table from bronze files."""
+    landing.tabulate(spark, _bronze(args), _lake(args), args.date)
+
+
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Remove repeated tweets from silver."""
     with temporary_workspace(spark, "repair") as workspace:
@@ -173,9 +188,22 @@ def _charts(spark: SparkSession, args: Arguments) -> None:
             chart.show(120, truncate=False)
 
 
+def _health(spark: SparkSession, args: Arguments) -> None:
+    """Report on the state of the stored layers."""
+    with temporary_workspace(spark, "health") as workspace:
+        _output(health.REPORTS[args.report](_lake(args), workspace), args)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of extracts."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    _output(named_queries()[args.name](spark, args.data_dir), args)
+
+
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
+
+
+def _output(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -129,14 +129,21 @@ def tagged_type(member: Column) -> Column:
 
 
 def json_object(always: Sequence[str], unless_null: Sequence[str]) -> Column:
-    """Columns as one JSON object. Nulls are written out, except those of the columns `unless_null`."""
+    """Columns as one JSON object. Nulls are written out, except those of the strings and structs `unless_null`."""
+    with_nulls = {"ignoreNullFields": "false"}
 
-    def members(names: Sequence[str]) -> Column:
-        encoded = F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
-        return F.regexp_extract(encoded, r"(?s)\A\{(.*)\}\z", 1)
+    def member(name: str) -> Column:
+        value = F.btrim(F.to_json(F.array(name), with_nulls), F.lit("[]"))
+        return F.when(F.col(name).isNotNull(), F.concat(F.lit(f'"{name}":'), value))
 
-    optional = [F.when(F.col(name).isNotNull(), members([name])) for name in unless_null]
-    return F.concat(F.lit("{"), F.concat_ws(",", members(always), *optional), F.lit("}"))
+    others = F.ltrim(F.to_json(F.struct(*always), with_nulls), F.lit("{"))
+    return F.concat(F.lit("{"), F.concat_ws(",", *map(member, unless_null), others))
+
+
+def one_line(text: Column) -> Column:
+    """Well-formed JSON on a single line. Its raw line breaks can only be white space between tokens."""
+    joined = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.when(text.contains("\n") | text.contains("\r"), joined).otherwise(text)
 
 
 def _marker(text: Column) -> Column:

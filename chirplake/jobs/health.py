@@ -1,0 +1,62 @@
+"""Reports on the state of the stored layers, for whoever runs them."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from chirplake.operators import decoding, history, monitoring
+from chirplake.sources.lake import Lake
+from chirplake.workspace import Workspace
+
+
+def funnel(lake: Lake, workspace: Workspace) -> DataFrame:
+    """How many of each date's landed documents are invalid, duplicates or fit for silver."""
+    return monitoring.run_funnel(lake.landed.read(workspace.spark))
+
+
+def growth(lake: Lake, workspace: Workspace) -> DataFrame:
+    """Documents and uncompressed bytes landed per day."""
+    return monitoring.storage_growth(lake.landed.read(workspace.spark))
+
+
+def drift(lake: Lake, workspace: Workspace) -> DataFrame:
+    """The fields and JSON types that sources have sent."""
+    return decoding.member_types(lake.landed.read(workspace.spark)).where("field <> '_origin'")
+
+
+def throughput(lake: Lake, workspace: Workspace) -> DataFrame:
+    """Rows per hour that were rejected, landed in bronze and reached silver."""
+    spark = workspace.spark
+    return monitoring.throughput(
+        {
+            "rejected": lake.rejected_messages.read(spark).select("arrived_at"),
+            "bronze": lake.landed.read(spark).select("stored_at"),
+            "silver": lake.silver_tweets.read(spark).select("processed_at"),
+        }
+    )
+
+
+def latency(lake: Lake, workspace: Workspace) -> DataFrame:
+    """How long tweets took from their creation to silver."""
+    return monitoring.latency(lake.silver_tweets.read(workspace.spark), workspace)
+
+
+def versions(lake: Lake, workspace: Workspace) -> DataFrame:
+    """The appends that silver consists of."""
+    return history.versions(lake.silver_tweets.read(workspace.spark), workspace)
+
+
+def missing(lake: Lake, workspace: Workspace) -> DataFrame:
+    """Null and empty values in the flat bronze table, per date and column."""
+    return monitoring.missing_values(lake.bronze_tweets.read(workspace.spark), "partition_date")
+
+
+def reconciliation(lake: Lake, workspace: Workspace) -> DataFrame:
+    """Every tweet of the flat bronze table and of silver, and how far it has come."""
+    return monitoring.reconcile(lake.bronze_tweets.read(workspace.spark), lake.silver_tweets.read(workspace.spark))
+
+
+REPORTS: dict[str, Callable[[Lake, Workspace], DataFrame]] = {
+    report.__name__: report
+    for report in (funnel, growth, drift, throughput, latency, versions, missing, reconciliation)
+}

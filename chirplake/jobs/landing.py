@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from chirplake.actions import run_together
 from chirplake.functions.times import instant
-from chirplake.operators.cleaning import ARRIVAL
-from chirplake.operators.decoding import flag_corrupt
+from chirplake.operators.cleaning import ARRIVAL, flatten
+from chirplake.operators.decoding import decode, flag_corrupt
 from chirplake.operators.messages import POSITION, HourFrom, classify, rejected, route
 from chirplake.operators.positions import latest_commits, unread
 from chirplake.sources.bronze import BronzeStore
@@ -98,3 +98,16 @@ def compact(
         partial(lake.compacted.write, sound, origin, mode="overwrite"),
         partial(quarantine_corrupt, documents, lake),
     )
+
+
+def tabulate(spark: SparkSession, source: BronzeStore, lake: Lake, day: date | None = None) -> None:
+    """Turn stored documents, or one day of them, into the flat bronze table that SQL queries.
+
+    Every well-formed object becomes a row, incomplete and repeated tweets too. A rerun replaces its rows.
+    """
+    records = decode(source.read(spark, [day] if day else None)).where("NOT corrupt")
+    rows = flatten(records, carried=["stored_at AS ingested_at", "folder_date AS partition_date"])
+    if day:
+        lake.bronze_tweets.replace_dates(rows, [day])
+    else:
+        lake.bronze_tweets.overwrite(rows)

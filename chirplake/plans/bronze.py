@@ -68,6 +68,19 @@ BRONZE_COMPACTION_SQL = f"""
 """
 
 
+def bronze_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the flat bronze table from the stored files, without validating them, and return it."""
+    lake = Lake.under(Workspace(spark, "flat").root)
+    landing.tabulate(spark, PackedObjects(extract_path(data_dir, "bronze_objects")), lake)
+    return lake.bronze_tweets.read(spark)
+
+
+BRONZE_FLAT_TABLE_SQL = f"""
+    SELECT {parts.FLAT_MEMBERS}, stored_at AS ingested_at, folder_date AS partition_date
+    FROM {parts.FILES} WHERE doc IS NOT NULL
+"""
+
+
 def bronze_insert_column_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert records into a copy of the bronze table by their post and author columns; returns the table."""
     table = Lake.under(Workspace(spark, "insert").root).bronze_tweets

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirplake import schemas
+from chirplake.functions.json_text import one_line
 from chirplake.session import prepare
 from chirplake.sources import folders
 from chirplake.sources.extracts import read_parquet
@@ -113,13 +114,11 @@ class JsonLines(_TextFolders):
         The text is kept as it is, so every member survives. `origin`, a struct, is added as a first
         member `_origin`. A folder gets one file, or several of even size if it is large.
         """
-        # Well-formed JSON holds raw line breaks and tabs only as white space between tokens.
-        line = F.expr(r"trim(replace(replace(replace(body, '\n', ' '), '\r', ' '), '\t', ' '))")
-        hour = F.lpad(F.col("folder_hour").cast("string"), 2, "0")
+        line, hour = one_line(F.col("body")), F.lpad(F.col("folder_hour").cast("string"), 2, "0")
         lines = documents.withColumns({"value": line, "date": F.col("folder_date"), "hour": hour})
         if origin is not None:
-            lines = lines.withColumn("members", F.ltrim("value", F.lit("{ ")))
-            comma = F.when(F.col("members") == "}", "").otherwise(",")
+            lines = lines.withColumn("members", F.ltrim("value", F.lit("{ \t")))
+            comma = F.when(F.col("members").startswith("}"), "").otherwise(",")
             line = F.concat(F.lit(_ORIGIN_START), F.to_json(origin, _ORIGIN_OPTIONS), comma, "members")
             lines = lines.withColumn("value", line)
         writer = lines.select("value", "date", "hour").hint("rebalance", "date", "hour").write.mode(mode)

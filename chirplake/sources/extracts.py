@@ -42,17 +42,15 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file or a growing folder as a stream.
-
-    A micro-batch takes `files_per_batch` files or, by default, a number of bytes in proportion to the
-    cluster's cores, so a long backlog is worked off in steps.
-    """
-    reader = prepare(spark).readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BYTES_PER_CORE_AND_BATCH)
+    """A Parquet file or a growing folder as a stream of batches of limited size."""
+    reader = prepare(spark).readStream.schema(schema).options(**batch_limit(spark, files_per_batch))
     # The file source accepts a single file only when it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}" if folders.is_file(spark, path) else path)
+
+
+def batch_limit(spark: SparkSession, files: int | None = None) -> dict[str, int]:
+    """The reader option by which a stream works off a backlog in steps: of `files`, or of some bytes per core."""
+    if files:
+        return {"maxFilesPerTrigger": files}
+    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH}

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from chirplake import schemas
 from chirplake.session import prepare
 from chirplake.sources import folders
+from chirplake.sources.extracts import batch_limit
 
 PERIOD_DATE = "period_date"
 
@@ -72,6 +73,12 @@ class Table:
         """The partitions from the date of `moment` on."""
         return self._read(spark, F.col(self.partition) >= F.to_date(moment))
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The stored rows and all that are appended, as a stream. A rewritten partition would come again."""
+        reader = prepare(spark).readStream.format(self.format).options(**batch_limit(spark))
+        rows = (reader if self.format == "delta" else reader.schema(self.stored_schema)).load(self.path)
+        return rows.where(self.date_folders.is_kept(spark)).selectExpr(*self.schema.names)
+
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The partitions that `rows` belong to: one value per calendar day, whatever their number."""
         days = rows.select(F.to_date(self.dated_by)).dropna().distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chirplake.functions.times import on_dates
-from chirplake.jobs.gold import HOURLY_SUMMARY, Aggregate
+from chirplake.jobs.gold import FULL_TABLES, HOURLY_SUMMARY, Aggregate
 from chirplake.operators import gold, trends
 from chirplake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from chirplake.sources.lake import Lake
@@ -94,6 +94,19 @@ def keep_spike_alerts(
     return _keep_over_last_day(tweets, lake, progress, lateness, "alerts", spikes, alerts_table(lake))
 
 
+def keep_all(
+    tweets: DataFrame, lake: Lake, progress: Progress, lateness: timedelta | None = None
+) -> list[StreamingQuery]:
+    """Start one stream for each of the five gold tables, one for the trending hashtags and one for the alerts."""
+    keyed = [aggregate for aggregate in FULL_TABLES if aggregate is not HOURLY_SUMMARY]
+    return [
+        *(keep_current(tweets, lake, aggregate, progress.part(aggregate.name), lateness) for aggregate in keyed),
+        keep_hourly_summary(tweets, lake, progress.part(HOURLY_SUMMARY.name), lateness),
+        keep_trending(tweets, lake, progress.part("trending"), lateness=lateness),
+        keep_spike_alerts(tweets, lake, progress.part("alerts"), lateness=lateness),
+    ]
+
+
 def _keep_over_last_day(
     tweets: DataFrame,
     lake: Lake,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chirplake.session import defaults
+from chirplake.session import defaults, is_local
 from chirplake.sources import folders
 
 # State is kept on disk rather than in the executors' heaps, unless the session says otherwise.
@@ -43,7 +43,7 @@ class Progress:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that saves its progress here."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with defaults(spark, STATE_DEFAULTS):
+        with defaults(spark, STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}):
             return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
 
     def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, bool], None]) -> StreamingQuery:
@@ -82,3 +82,9 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. The number is fixed by a stream's first start, so a cluster gets room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(2 * cores, 200)

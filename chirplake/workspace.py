@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chirplake.session import is_local
 from chirplake.sources import folders
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return f"{configured.rstrip('/')}/chirplake"
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
     return _local_root()
 
