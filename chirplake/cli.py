@@ -84,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(_sql, _lake_options)
     sub.add_argument("statement", nargs="?", help="by default, count every table and view")
+    sub.add_argument("--prefix", default="", help="put before the names of the namespaces")
     sub = command(_expire, _lake_options)
     sub.add_argument("--today", type=_day, default="today")
     for layer in catalog.LAYERS:
@@ -162,8 +163,9 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Set up the SQL namespaces, tables and views, and run a statement."""
-    catalog.set_up(spark, _lake(args))
-    (spark.sql(args.statement) if args.statement else catalog.count_objects(spark, _lake(args))).show(truncate=False)
+    catalog.set_up(spark, _lake(args), args.prefix)
+    result = spark.sql(args.statement) if args.statement else catalog.count_objects(spark, _lake(args), args.prefix)
+    result.show(truncate=False)
 
 
 def _expire(spark: SparkSession, args: Arguments) -> None:
@@ -256,3 +258,7 @@ def _bronze(args: Arguments) -> BronzeStore:
 
 def _day(text: str) -> date:
     return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))

@@ -1,10 +1,11 @@
 """Segments of users who behave alike: k-means on activity, following, engagement and sentiment."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirplake.models.training import k_means
+
 # Counts are heavy-tailed, so users are compared by their logarithms.
 COORDINATES = {
     "activity": "log1p(tweets)",
@@ -40,7 +41,7 @@ def segment(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     if moments.activity[0] is None:
         return placed.withColumn("segment", F.lit(0))
     points = placed.withColumn("features", array_to_vector(F.array(*COORDINATES)))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, predictionCol="segment").fit(points)
+    model = k_means(segments, "segment", seed, iterations=40).fit(points)
     return model.transform(points).drop("features")
 
 

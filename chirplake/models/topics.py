@@ -6,14 +6,13 @@ correspondence analysis reduces that description to a few coordinates. A tweet l
 of the sum of its terms, and k-means groups these directions into topics.
 """
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirplake.functions import text
-from chirplake.models.training import VOCABULARY_SIZE
+from chirplake.models.training import VOCABULARY_SIZE, k_means
 from chirplake.operators.ordering import top_per_group
 from chirplake.workspace import Workspace
 
@@ -44,7 +43,7 @@ def discover(tweets: DataFrame, count: int, workspace: Workspace, seed: int = 1)
         .agg(*(F.sum(axis).alias(axis) for axis in axes))
     )
     points = workspace.store(_with_direction(sums.fillna(0.0), axes).drop(*axes))
-    model = KMeans(k=count, seed=seed, tol=1e-2, predictionCol="topic").fit(points.where("length > 0"))
+    model = k_means(count, "topic", seed).fit(points.where("length > 0"))
     assigned = model.transform(points).selectExpr("tweet_id", "day", "IF(length > 0, topic, NULL) AS topic")
 
     typical = model.transform(_with_direction(vocabulary, axes)).withColumn("weight", F.expr("seen * length * length"))

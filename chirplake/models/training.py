@@ -1,8 +1,9 @@
-"""What the models share: a split by time, and a stored report of their quality."""
+"""What the models share: a split by time, common stages, and a stored report of their quality."""
 
 import logging
 from datetime import datetime
 
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def term_vectorizer(examples: int) -> CountVectorizer:
     return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=least, binary=True)
 
 
+def k_means(clusters: int, output: str, seed: int, iterations: int = 20) -> KMeans:
+    """A stage that groups `features` into at most so many `clusters`, numbered in `output`."""
+    # The block solver, which Spark would pick, fails if there are fewer distinct points than clusters.
+    return KMeans(k=clusters, predictionCol=output, seed=seed, maxIter=iterations, tol=1e-2, solver="row")
+
+
 def save_report(quality: DataFrame, path: str) -> dict[str, float]:
     """Write one row of quality measures as JSON, log it and return it."""
     quality.write.json(path)

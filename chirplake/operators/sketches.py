@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chirplake.functions.measures import influence_level, total_engagement
 
-# 2^14 registers: a standard error below 1%, in at most 8 KB. Small sets are kept almost exactly.
+# 2^14 registers of one byte: a standard error below 1%. Small sets are kept almost exactly.
 USER_SKETCH_BITS = 14
 # Quantiles are off by at most one ten-thousandth of their group's rows.
 QUANTILE_ACCURACY = 10_000

@@ -1,6 +1,8 @@
 """Small inputs for the tests. All posts, users and broken messages here are made up."""
 
 import json
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -71,6 +73,16 @@ def write_parquet(path, rows, schema):
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema, timestamp_utc=False)), path)
 
 
+def arrive(folder, schema, *batches):
+    """Add one Parquet file per batch to a folder that a stream reads, each newer than those before it."""
+    for rows in batches:
+        position = len(list(Path(folder).glob("*.parquet")))
+        path = Path(folder) / f"{position:04}.parquet"
+        write_parquet(path, rows, schema)
+        os.utime(path, (time.time() + position,) * 2)
+    return str(folder)
+
+
 def write_extracts(folder, **tables):
     """All seven extracts in `folder`; those not given are empty."""
     for name, schema in EXTRACTS.items():

@@ -6,28 +6,32 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = (
-    "topic_messages",
-    "offset_commits",
-    "bronze_objects",
-    "raw_tweets",
-    "bronze_tweets",
-    "silver_tweets",
-    "tweet_labels",
-)
+from chirplake.sources.extracts import EXTRACTS
+
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
 
 
 def connect(data_dir):
     """An in-process DuckDB connection with the extracts of `data_dir` as views."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in EXTRACTS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
+def sql_rows(data_dir, sql):
+    """The rows that `sql` gives on the extracts of `data_dir`."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def physical_plan(frame):
+    """The text that `explain("formatted")` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def rows(frame):
     """A DataFrame as tuples, with timestamps as naive UTC whatever the machine's zone."""
 
@@ -55,6 +59,11 @@ def assert_same_rows(actual, expected, ordered=False):
         assert len(found) == len(wanted) and all(map(same, found, wanted)), f"{found} != {wanted}"
 
 
+def assert_rows(frame, expected):
+    """The rows of `frame`, in any order, are `expected`: tuples or another DataFrame."""
+    assert_same_rows(rows(frame), expected if isinstance(expected, list) else rows(expected))
+
+
 def assert_matches_sql(frame, data_dir, sql, ordered=False):
     """The same column names, types and rows as `sql` gives on the extracts of `data_dir`."""
     with connect(data_dir) as connection:
@@ -62,3 +71,9 @@ def assert_matches_sql(frame, data_dir, sql, ordered=False):
         types = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
         assert types == list(zip(expected.columns, map(str, expected.types)))
         assert_same_rows(rows(frame), expected.fetchall(), ordered)
+
+
+def assert_gold_is_current(silver, lake, aggregates):
+    """The stored `aggregates` hold what a rebuild from `silver` would give."""
+    for aggregate in aggregates:
+        assert_rows(aggregate.table(lake).read(silver.sparkSession), aggregate.build(silver))

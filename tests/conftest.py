@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from chirplake.operators import groups
 from chirplake.session import build_session
 from chirplake.sources.lake import Lake
+from chirplake.streaming.progress import Progress
 from chirplake.workspace import Workspace
 
 
@@ -16,7 +18,12 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, most of whose time would go into compiling them again.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("tests", "local[*]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -28,11 +35,28 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def supplied(data_root):
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake.under(str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def progress(tmp_path):
+    return Progress(str(tmp_path / "progress"))
+
+
 @pytest.fixture
 def workspace(spark):
     return Workspace(spark, "test")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Lower the size limits, so that a few rows take the paths meant for hot keys and large tables."""
+    monkeypatch.setattr(groups, "ROWS_PER_SLICE", 4)
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 8)

@@ -1,11 +1,13 @@
 """Every named query whose result SQL can state, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chirplake.plans.index import named_queries, stated_sql
 from tests.awkward import awkward_tables
 from tests.builders import write_extracts
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 STATED = {name: query for name, query in named_queries().items() if stated_sql(query)}
 ORDERED = {
@@ -21,16 +23,33 @@ ORDERED = {
     "language_rollup",
     "user_activity_sorted",
 }
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+def check(spark, data_dir, name):
+    result = STATED[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_matches_sql(result, data_dir, stated_sql(STATED[name]), ordered=name in ORDERED)
 
 
 @pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory):
+def data_dir(request, supplied, tmp_path_factory):
     if request.param == "supplied":
-        return str(data_root / "sf0.01")
-    return write_extracts(tmp_path_factory.mktemp("extracts"), **(awkward_tables() if request.param == "awkward" else {}))
+        return supplied
+    tables = awkward_tables() if request.param == "awkward" else {}
+    return write_extracts(tmp_path_factory.mktemp("extracts"), **tables)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir):
+    """The selected queries' checks, running side by side, since one small job leaves most cores idle."""
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(check, spark.newSession(), data_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, stated_sql(query), ordered=name in ORDERED)
+def test_query_matches_its_sql(checks, name):
+    checks[name].result()
