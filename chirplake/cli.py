@@ -3,23 +3,25 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chirplake import schemas
-from chirplake.jobs import catalog, daily, gold, health, landing, retention, silver
+from chirplake.jobs import catalog, daily, gold, landing, learning, reports, retention, silver
 from chirplake.jobs.dashboards import dashboards
 from chirplake.operators import messages
+from chirplake.operators.cleaning import flatten
+from chirplake.operators.decoding import decode
 from chirplake.plans.index import named_queries
 from chirplake.session import ObjectStore, build_session
 from chirplake.sources.bronze import BronzeStore, JsonLines, ObjectFiles, PackedObjects
 from chirplake.sources.extracts import read_parquet
 from chirplake.sources.lake import Lake
 from chirplake.sources.topics import KafkaTopic, LogFiles, MessageLog, Outbox
-from chirplake.streaming import aggregates, layers
+from chirplake.streaming import aggregates, layers, scoring
 from chirplake.streaming.progress import Progress, await_all
 from chirplake.workspace import temporary_workspace
 
@@ -94,8 +96,17 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--secret-file", type=Path, required=True)
     sub = command(_charts, _lake_options)
     sub.add_argument("--now", type=datetime.fromisoformat)
-    sub = command(_health, _lake_options, _output_option)
-    sub.add_argument("report", choices=health.REPORTS)
+    sub = command(_report, _lake_options, _output_option)
+    sub.add_argument("name", choices=reports.REPORTS, metavar="name", help="one of: %(choices)s")
+
+    sub = command(_learn, _lake_options)
+    sub.add_argument("model", choices=["sentiment", "content", "virality", "volume", "segments", "topics"])
+    sub.add_argument("folder", help="a new folder for the model, its predictions and their quality")
+    sub.add_argument("--until", type=_day, default="today", help="the first day to predict rather than learn from")
+    sub.add_argument("--labels", help="for content: Parquet table of tweet_id and topic")
+    sub.add_argument("--days", type=int, default=15, help="for volume: the number of days to learn from")
+    sub = command(_score, _lake_options, _log_options, _stream_options)
+    sub.add_argument("folder", help="the folder that 'learn sentiment' filled")
 
     sub = command(_query, _output_option)
     sub.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
@@ -190,10 +201,37 @@ def _charts(spark: SparkSession, args: Arguments) -> None:
             chart.show(120, truncate=False)
 
 
-def _health(spark: SparkSession, args: Arguments) -> None:
-    """Report on the state of the stored layers."""
-    with temporary_workspace(spark, "health") as workspace:
-        _output(health.REPORTS[args.report](_lake(args), workspace), args)
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Report on the health or the content of the stored layers."""
+    with temporary_workspace(spark, "report") as workspace:
+        _output(reports.report(args.name, _lake(args), workspace), args)
+
+
+def _learn(spark: SparkSession, args: Arguments) -> None:
+    """Learn a model from silver, and save it with its predictions."""
+    tweets, until = _lake(args).silver_tweets.read(spark), datetime.combine(args.until, time.min)
+    match args.model:
+        case "sentiment":
+            learning.learn_sentiment(tweets, args.folder, until)
+        case "content" if not args.labels:
+            raise SystemExit("Content classes are learned from --labels.")
+        case "content":
+            learning.learn_content(tweets, read_parquet(spark, args.labels, schemas.LABEL), args.folder, until)
+        case "virality":
+            learning.learn_virality(tweets, args.folder, until)
+        case "volume":
+            learning.forecast_volume(tweets, args.folder, args.until - timedelta(days=args.days), args.until)
+        case "segments":
+            learning.segment_users(tweets, args.folder)
+        case "topics":
+            learning.discover_topics(tweets, args.folder)
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Score the sentiment of the tweets in a message log as they arrive."""
+    tweets = flatten(decode(_log(args).stream(spark), column="msg_value"), carried=[])
+    progress = Progress(args.progress, args.every)
+    scoring.score_sentiment(tweets, learning.model_path(args.folder), _lake(args), progress).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:

@@ -1,8 +1,7 @@
 """Checks and conversions of JSON text, all with built-in expressions.
 
-Spark's parsers stop after the first value and overlook what follows it. So a text is parsed as an element
-of an array, next to a marker made from the text's own hash: the marker is found in its place only if the
-text is precisely one value.
+Spark's parsers stop after the first value and overlook what follows it. So a marker, made from the text's own
+hash, is added at its end: the parser finds the marker in its place only if the text is precisely one value.
 """
 
 from collections.abc import Sequence
@@ -24,7 +23,7 @@ _NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 def is_json_object(text: Column) -> Column:
     """Whether `text` is exactly one well-formed JSON object."""
-    listed = F.concat(F.lit("["), text, F.lit(","), _marker_object(text), F.lit("]"))
+    listed = F.concat(F.lit("["), text, F.lit(",{"), _marker_member(text), F.lit("}]"))
     found = F.get(F.from_json(listed, "array<struct<_marker string>>", _STRICT), 1)["_marker"]
     return text.rlike(rf"\A{_SPACE}\{{") & found.eqNullSafe(_marker(text))
 
@@ -38,21 +37,18 @@ def is_json_value(text: Column) -> Column:
 def object_members(text: Column, schema: T.StructType) -> Column:
     """The members of `text` that `schema` names, for `converted`; null unless `is_json_object`.
 
-    One parse both checks and reads a sound text. Its errors do not tell bad syntax from a member of the
-    wrong type, so only the few texts with an error are checked and read separately.
+    With the marker as its last member, one parse both checks and reads a sound text. Errors do not tell bad
+    syntax from a member of the wrong type, so the few texts that have one are checked and read separately.
     """
-    members = struct(as_text(schema), _marker=STRING)
-    listed = F.concat_ws(",", _marker_object(text), text, _marker_object(text))
-    attempt = F.from_json(
-        F.concat(F.lit('{"values":['), listed, F.lit("]}")), struct(values=T.ArrayType(members), _error=STRING), _STRICT
-    )
+    members = struct(as_text(schema), _marker=STRING, _error=STRING)
+    unclosed = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    marked = F.when(text.endswith("}"), F.concat(unclosed, F.lit(","), _marker_member(text), F.lit("}")))
 
     def judge(parsed: Column) -> Column:
-        before, value, after = (F.get(parsed["values"], position) for position in range(3))
-        sound = parsed["_error"].isNull() & (before["_marker"] == _marker(text)) & (after == before)
-        return F.when(sound, value).when(is_json_object(text), F.from_json(text, members))
+        sound = parsed["_error"].isNull() & (parsed["_marker"] == _marker(text))
+        return F.when(sound, parsed).when(is_json_object(text), F.from_json(text, members))
 
-    return F.transform(F.array(attempt), judge)[0]
+    return F.transform(F.array(F.from_json(marked, members, _STRICT)), judge)[0]
 
 
 def rejection_reason(text: Column, is_object: Column) -> Column:
@@ -150,5 +146,5 @@ def _marker(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _marker_object(text: Column) -> Column:
-    return F.concat(F.lit('{"_marker":"'), _marker(text), F.lit('"}'))
+def _marker_member(text: Column) -> Column:
+    return F.concat(F.lit('"_marker":"'), _marker(text), F.lit('"'))

@@ -104,7 +104,10 @@ def refresh(silver: DataFrame, changed: DataFrame, lake: Lake, aggregates: Seque
 
     Only the partitions of those periods are rewritten, and their other hours are carried over. Periods are
     replaced rather than added to, so distinct counts stay exact and a repeated refresh changes nothing.
+    Days that have expired from the lake's silver cannot be recomputed, so they keep the rows that they have.
     """
+    if kept_from := lake.silver_tweets.date_folders.kept_from(silver.sparkSession):
+        changed = changed.where(F.col("created_at") >= kept_from)
     # One row per clock hour touched, however many rows changed.
     touched = gold.with_period(changed).select(F.unix_seconds("hour"), F.to_date("hour")).distinct().collect()
     if not touched:

@@ -6,26 +6,29 @@ It trains in a single pass of counting and is little disturbed by a few wrong la
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirplake.actions import cached
 from chirplake.functions import text
 from chirplake.models.training import count_examples, term_vectorizer
 
 
+def terms() -> Column:
+    """The model's input for a flat tweet: its words, its hashtags and its language."""
+    return F.concat(text.words(), text.tags(), text.language_term()).alias("terms")
+
+
 def train(tweets: DataFrame, path: str) -> None:
-    """Learn from the tweets that have a `topic` and save the model at `path`."""
-    examples = _with_terms(tweets.where(F.col("topic").isNotNull())).select("terms", "topic")
-    with cached(examples):
-        topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc")
-        Pipeline(stages=[topics, term_vectorizer(count_examples(examples)), NaiveBayes()]).fit(examples).save(path)
+    """Learn from rows with `terms` and a known `topic`, and save the model at `path`."""
+    examples = tweets.where(F.col("topic").isNotNull())
+    topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc")
+    Pipeline(stages=[topics, term_vectorizer(count_examples(examples)), NaiveBayes()]).fit(examples).save(path)
 
 
 def classify(tweets: DataFrame, path: str) -> DataFrame:
-    """Add predicted_topic, one of the training topics, by the saved model."""
-    topics, terms, bayes = PipelineModel.load(path).stages
-    predicted = bayes.transform(terms.transform(_with_terms(tweets)))
+    """Add predicted_topic, one of the training topics, to rows with `terms`, by the saved model."""
+    topics, vectorizer, bayes = PipelineModel.load(path).stages
+    predicted = bayes.transform(vectorizer.transform(tweets))
     topic = F.get(F.lit(list(topics.labels)), F.col("prediction").cast("int"))
     return predicted.select(*tweets.columns, topic.alias("predicted_topic"))
 
@@ -34,7 +37,3 @@ def quality(classified: DataFrame) -> DataFrame:
     """The share of labelled tweets whose predicted topic is their label."""
     right = (F.col("topic") == F.col("predicted_topic")).cast("double")
     return classified.agg(F.count("topic").alias("tweets"), F.avg(right).alias("accuracy"))
-
-
-def _with_terms(tweets: DataFrame) -> DataFrame:
-    return tweets.withColumn("terms", F.concat(text.words(), text.tags(), text.language_term()))

@@ -1,8 +1,8 @@
 """Estimates of a tweet's sentiment from its words: ridge regression on which words occur."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirplake.actions import cached
@@ -14,25 +14,31 @@ from chirplake.models.training import count_examples, term_vectorizer
 PENALTY_EXAMPLES = 1.5
 
 
+def terms() -> Column:
+    """The model's input for a flat tweet: its words and its language."""
+    return F.concat(text.words(), text.language_term()).alias("terms")
+
+
 def train(tweets: DataFrame, path: str) -> None:
-    """Learn from the tweets that have a sentiment_score and save the model at `path`."""
-    examples = _with_terms(tweets.where(F.col("sentiment_score").isNotNull())).select("terms", "sentiment_score")
-    with cached(examples):
-        size = count_examples(examples)
-        regression = LinearRegression(
-            labelCol="sentiment_score",
-            regParam=PENALTY_EXAMPLES / size,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=30,
-            tol=1e-4,
-        )
-        Pipeline(stages=[term_vectorizer(size), regression]).fit(examples).save(path)
+    """Learn from rows with `terms` and a known sentiment_score, and save the model at `path`."""
+    examples = tweets.where(F.col("sentiment_score").isNotNull()).select("terms", "sentiment_score")
+    size = count_examples(examples)
+    vectorizer = term_vectorizer(size).fit(examples)
+    regression = LinearRegression(
+        labelCol="sentiment_score",
+        regParam=PENALTY_EXAMPLES / size,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=30,
+        tol=1e-4,
+    )
+    with cached(vectorizer.transform(examples).drop("terms")) as vectors:
+        PipelineModel([vectorizer, regression.fit(vectors)]).save(path)
 
 
 def score(tweets: DataFrame, path: str) -> DataFrame:
-    """Add predicted_score, within [-1, 1], and predicted_category by the saved model; streams work too."""
-    predicted = PipelineModel.load(path).transform(_with_terms(tweets))
+    """Add predicted_score, within [-1, 1], and predicted_category to a table or stream with `terms`."""
+    predicted = PipelineModel.load(path).transform(tweets)
     clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "prediction"))
     scored = predicted.select(*tweets.columns, clipped.alias("predicted_score"))
     return scored.withColumn("predicted_category", sentiment_category("predicted_score"))
@@ -47,7 +53,3 @@ def quality(scored: DataFrame, training: DataFrame) -> DataFrame:
         F.sqrt(F.avg((F.col("predicted_score") - actual) ** 2)).alias("rmse"),
         F.sqrt(F.avg((actual - mean) ** 2)).alias("rmse_of_mean"),
     )
-
-
-def _with_terms(tweets: DataFrame) -> DataFrame:
-    return tweets.withColumn("terms", F.concat(text.words(), text.language_term()))

@@ -1,6 +1,5 @@
-"""What the models share: a split by time, common stages, and a stored report of their quality."""
+"""What the models share: a split by time and some stages."""
 
-import logging
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 
 from chirplake.functions.times import instant
 
-log = logging.getLogger(__name__)
-
 # The most frequent terms that a text model keeps. This bounds the model, which every task holds.
 VOCABULARY_SIZE = 2**18
 
@@ -43,11 +40,3 @@ def k_means(clusters: int, output: str, seed: int, iterations: int = 20) -> KMea
     """A stage that groups `features` into at most so many `clusters`, numbered in `output`."""
     # The block solver, which Spark would pick, fails if there are fewer distinct points than clusters.
     return KMeans(k=clusters, predictionCol=output, seed=seed, maxIter=iterations, tol=1e-2, solver="row")
-
-
-def save_report(quality: DataFrame, path: str) -> dict[str, float]:
-    """Write one row of quality measures as JSON, log it and return it."""
-    quality.write.json(path)
-    measures = quality.sparkSession.read.schema(quality.schema).json(path).first().asDict()
-    log.info("Quality in %s: %s", path, measures)
-    return measures

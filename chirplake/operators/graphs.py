@@ -78,7 +78,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, workspace: Workspac
         if remaining.value == 0:
             break
         choices = workspace.store(_least_neighbours(edges, seed))
-        renaming, hubs = choices.select("old", "new"), hot_keys(choices.select("old", "degree"))
+        renaming = choices.select("old", "new")
+        hubs = hot_keys(choices.select("old", "degree")) if remaining.value > groups.ROWS_PER_SLICE else None
         passes.append((renaming, hubs))
         edges = _renamed(_renamed(edges, "source", renaming, hubs), "target", renaming, hubs)
 

@@ -1,98 +1,62 @@
-"""Models trained on older tweets and applied to newer ones. Every tweet counts once, by its first row."""
+"""Models trained on older tweets and applied to newer ones."""
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from chirplake.functions.measures import sentiment_category, total_engagement
-from chirplake.models import content, segments, sentiment, topics, virality, volume
-from chirplake.models.training import save_report, split_at
-from chirplake.operators.cleaning import first_processed
+from chirplake.jobs import learning
+from chirplake.models.training import split_at
 from chirplake.plans.defaults import TRAINING_END
 from chirplake.sources.extracts import read_extract, stream_extract
-from chirplake.streaming.progress import AppendOnlyTable, Progress
+from chirplake.sources.lake import Lake
+from chirplake.streaming import scoring
+from chirplake.streaming.progress import Progress
 from chirplake.workspace import Workspace
 
 
 def sentiment_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Learn sentiment scores from text, save the model and its error, and return the newer tweets' scores."""
-    workspace = Workspace(spark, "sentiment")
-    older, newer = split_at(_tweets(workspace, data_dir, "text", "language", "sentiment_score"), training_end)
-    sentiment.train(older, workspace.path("model"))
-    scored = sentiment.score(newer, workspace.path("model")).select("tweet_id", "sentiment_score", "predicted_score")
-    scored = workspace.store(scored)
-    save_report(sentiment.quality(scored, older), workspace.path("quality"))
-    return scored
+    return learning.learn_sentiment(_silver(spark, data_dir), Workspace(spark, "sentiment").root, training_end)
 
 
 def stream_sentiment_scoring(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Train the sentiment model on silver, then classify newer bronze rows as they stream in."""
     workspace = Workspace(spark, "scoring")
-    older, _ = split_at(_tweets(workspace, data_dir, "text", "language", "sentiment_score"), training_end)
-    sentiment.train(older, workspace.path("model"))
-
-    _, arriving = split_at(stream_extract(spark, data_dir, "bronze_tweets").where("text IS NOT NULL"), training_end)
-    actual = F.when(F.col("sentiment_score").isNotNull(), sentiment_category()).alias("actual_category")
-    scored = sentiment.score(arriving, workspace.path("model"))
-    scored = scored.select("tweet_id", "created_at", actual, "predicted_category")
-    table = AppendOnlyTable(workspace.path("scored"), scored.schema)
-    table.fill(scored, Progress(workspace.path("progress"))).awaitTermination()
-    return table.read(spark)
+    lake, progress = Lake.under(workspace.root), Progress(workspace.path("progress"))
+    learning.train_sentiment(_silver(spark, data_dir), workspace.root, training_end)
+    _, arriving = split_at(stream_extract(spark, data_dir, "bronze_tweets"), training_end)
+    scoring.score_sentiment(arriving, learning.model_path(workspace.root), lake, progress).awaitTermination()
+    return scoring.scored_table(lake).read(spark)
 
 
 def content_classifier(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Learn content classes from hand labels, save the model and its accuracy, and classify the newer tweets."""
-    workspace = Workspace(spark, "content")
-    tweets = _tweets(workspace, data_dir, "text", "hashtags", "language")
-    labelled = tweets.join(read_extract(spark, data_dir, "tweet_labels"), "tweet_id", "left")
-    older, newer = split_at(labelled, training_end)
-    content.train(older, workspace.path("model"))
-    classified = content.classify(newer, workspace.path("model")).select("tweet_id", "topic", "predicted_topic")
-    classified = workspace.store(classified)
-    save_report(content.quality(classified), workspace.path("quality"))
-    return classified
+    labels = read_extract(spark, data_dir, "tweet_labels")
+    return learning.learn_content(_silver(spark, data_dir), labels, Workspace(spark, "content").root, training_end)
 
 
 def viral_prediction(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Learn which tweets go viral, save the model and its quality, and return the newer tweets' chances."""
-    workspace = Workspace(spark, "virality")
-    older, newer = split_at(_tweets(workspace, data_dir, virality.signals(), virality.viral()), training_end)
-    virality.train(older, workspace.path("model"))
-    predicted = virality.predict(newer, workspace.path("model")).select("tweet_id", "viral", "viral_probability")
-    predicted = workspace.store(predicted)
-    save_report(virality.quality(predicted), workspace.path("quality"))
-    return predicted
+    return learning.learn_virality(_silver(spark, data_dir), Workspace(spark, "virality").root, training_end)
 
 
 def hourly_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), day: date = date(2024, 1, 16)
 ) -> DataFrame:
     """Forecast each region's hourly volume on `day` from the days since `first_day`, and save the error."""
-    workspace = Workspace(spark, "forecast")
-    tweets = first_processed(read_extract(spark, data_dir, "silver_tweets"), "created_at", "region")
-    predicted = workspace.store(volume.forecast(tweets, first_day, day))
-    save_report(volume.quality(predicted), workspace.path("quality"))
-    return predicted.drop("flat_tweets")
+    folder = Workspace(spark, "forecast").root
+    return learning.forecast_volume(_silver(spark, data_dir), folder, first_day, day).drop("flat_tweets")
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users into five segments of like behaviour, store the centres, and return each user's segment."""
-    workspace = Workspace(spark, "segments")
-    silver = read_extract(spark, data_dir, "silver_tweets")
-    tweets = first_processed(silver, "user_id", "followers_count", "sentiment_score", total_engagement())
-    segmented = segments.segment(workspace.store(segments.user_profiles(tweets)))
-    segments.centres(segmented).write.parquet(workspace.path("centres"))
-    return segmented.drop(*segments.COORDINATES)
+    return learning.segment_users(_silver(spark, data_dir), Workspace(spark, "segments").root)
 
 
 def topic_discovery(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
     """Find `count` topics in the texts without labels; returns each topic's daily share and typical terms."""
-    tweets = first_processed(read_extract(spark, data_dir, "silver_tweets"), "created_at", "text", "hashtags")
-    return topics.daily_shares(*topics.discover(tweets, count, Workspace(spark, "topics")))
+    return learning.discover_topics(_silver(spark, data_dir), Workspace(spark, "topics").root, count)
 
 
-def _tweets(workspace: Workspace, data_dir: str, *columns: str | Column) -> DataFrame:
-    """Each tweet's created_at and `columns`, stored because training reads them several times."""
-    silver = read_extract(workspace.spark, data_dir, "silver_tweets")
-    return workspace.store(first_processed(silver, "created_at", *columns))
+def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_extract(spark, data_dir, "silver_tweets")

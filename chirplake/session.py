@@ -8,6 +8,14 @@ from pyspark.sql import SparkSession
 
 TIME_ZONE = "spark.sql.session.timeZone"
 
+# Speed settings for sessions that have no value of their own.
+TUNING = {
+    # The JVM never compiles a longer method, and decoding a whole record would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # ICU's case tables take every executor seconds to load; Java's own are enough to split texts into words.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
 DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
@@ -54,13 +62,14 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the two settings that the layers depend on to any session; every source calls this.
+    """Apply the settings that the layers depend on, and `TUNING`, to any session; every source calls this.
 
     Hours and days are UTC throughout. Timestamps are stored as microseconds, because Parquet keeps
     no statistics for Spark's default encoding and time filters could then skip nothing.
     """
     spark.conf.set(TIME_ZONE, "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    _set_missing(spark, TUNING)
     return spark
 
 
@@ -72,11 +81,16 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the time of a block, those `settings` for which the session has no value of its own."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    missing = _set_missing(spark, settings)
     try:
         yield
     finally:
         for name in missing:
             spark.conf.unset(name)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

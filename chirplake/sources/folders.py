@@ -36,6 +36,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder with few entries; none if it is absent."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+
+
 def any_entry(spark: SparkSession, path: str) -> str | None:
     """The path of one entry of a folder, or None if the folder is empty or absent."""
     filesystem, location = resolve(spark, path)
@@ -83,9 +91,5 @@ class DateFolders:
 
 
 def _dated_entries(spark: SparkSession, path: str, prefix: str = "") -> list[date]:
-    filesystem, location = resolve(spark, path)
-    if not filesystem.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
-    dated = (name for name in names if re.fullmatch(rf"{re.escape(prefix)}\d{{4}}-\d\d-\d\d", name))
+    dated = filter(re.compile(rf"{re.escape(prefix)}\d{{4}}-\d\d-\d\d").fullmatch, entry_names(spark, path))
     return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in dated)

@@ -120,7 +120,7 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[date]:
         """Insert `rows`, replacing stored rows of the same date and `keys`; returns the dates touched.
 
-        Only those partitions are read and rewritten. `rows` is read more than once, so store it first.
+        Only those partitions are read and rewritten. `rows` is read more than once, so cache it first.
         """
         dates = self.dates_of(rows)
         stored = self.read(rows.sparkSession, dates)

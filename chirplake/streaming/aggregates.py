@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chirplake.actions import cached
 from chirplake.functions.times import on_dates
 from chirplake.jobs.gold import FULL_TABLES, HOURLY_SUMMARY, Aggregate
 from chirplake.operators import gold, trends
@@ -19,7 +20,6 @@ from chirplake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from chirplake.sources.lake import Lake
 from chirplake.sources.tables import Table
 from chirplake.streaming.progress import Progress
-from chirplake.workspace import temporary_workspace
 
 HOURLY_FACETS = Aggregate(
     "counts/hourly_facets",
@@ -50,11 +50,10 @@ def keep_current(
     afterwards: Callable[[Sequence[date]], None] | None = None,
 ) -> StreamingQuery:
     """Keep a table that is one aggregation current; `afterwards` learns which dates each batch changed."""
-    spark, table = tweets.sparkSession, aggregate.table(lake)
 
     def write(changed: DataFrame, _: bool) -> None:
-        with temporary_workspace(spark, "gold-batch") as workspace:
-            dates = table.upsert(workspace.store(changed), aggregate.keys)
+        with cached(changed):
+            dates = aggregate.table(lake).upsert(changed, aggregate.keys)
         if afterwards and dates:
             afterwards(dates)
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,13 +46,13 @@ class Progress:
             return writer.option("checkpointLocation", self.folder).trigger(**trigger).start()
 
     def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, bool], None]) -> StreamingQuery:
-        """Start a stream that hands `write` the new or changed `rows` and whether they may be a replay.
+        """Start a stream that hands `write` the new or changed `rows` and whether they are a replay.
 
-        Only the first batch after a start can be one.
+        Spark logs a batch's offsets before it runs, so a replay is a batch that an earlier start has logged.
         """
-        batches = count()
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch, next(batches) == 0))
-        return self.start(rows.sparkSession, writer)
+        begun = folders.entry_names(rows.sparkSession, f"{self.folder}/offsets")
+        writer = rows.writeStream.foreachBatch(lambda batch, number: write(batch, str(number) in begun))
+        return self.start(rows.sparkSession, writer.outputMode("update"))
 
 
 @dataclass(frozen=True)

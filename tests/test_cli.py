@@ -2,19 +2,27 @@
 
 import pytest
 
-from chirplake import schemas
 from chirplake.cli import main
-from chirplake.jobs import gold, health
+from chirplake.jobs import gold, reports
 from chirplake.sources.lake import Lake
 from chirplake.sources.topics import Outbox
+from chirplake.streaming.scoring import scored_table
 from tests.builders import DAY, NOON, commit, message, post, record, tweet, write_extracts
 from tests.compare import assert_gold_is_current, assert_rows
 
+REPLY_TO_ANN = {"reply_to_tweet_id": "a", "reply_to_user": {"user_id": "ann"}}
+
 
 @pytest.fixture(scope="module")
 def extracts(tmp_path_factory):
     # The message that is no JSON is made up for the test.
-    values = [post("a", hashtags=["#x"]), post("a"), post("b", hashtags=["#x"]), post("c", text=None), "oops"]
+    values = [
+        post("a", hashtags=["#x"], user={"user_id": "ann"}, text="happy", sentiment_score=0.9),
+        post("a"),
+        post("b", hashtags=["#x"], user={"user_id": "bo"}, text="awful", sentiment_score=-0.9, **REPLY_TO_ANN),
+        post("c", text=None),
+        "oops",
+    ]
     return write_extracts(
         tmp_path_factory.mktemp("extracts"),
         topic_messages=[message(offset, value) for offset, value in enumerate(values)],
@@ -70,10 +78,11 @@ def test_upkeep_leaves_a_sound_lake_as_it_is(spark, loaded, capsys):
     assert lake.silver_tweets.read(spark).count() == 2 and loaded not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("report", health.REPORTS)
-def test_health_reports(spark, loaded, tmp_path, report):
-    run(f"health {report} --lake {loaded} --output {tmp_path}/report")
-    expected = {"drift": 9, "throughput": 72, "missing": 36, "reconciliation": 3}
+@pytest.mark.parametrize("report", reports.REPORTS)
+def test_reports_read_the_stored_layers(spark, loaded, tmp_path, report):
+    run(f"report {report} --lake {loaded} --output {tmp_path}/report")
+    expected = {"drift": 13, "throughput": 72, "missing": 36, "reconciliation": 3, "totals": 4, "cascades": 0}
+    expected |= dict.fromkeys(["users", "top_tweets", "influence", "groups"], 2)
     assert spark.read.parquet(f"{tmp_path}/report").count() == expected.get(report, 1)
 
 
@@ -94,6 +103,15 @@ def test_publish_export_and_query_write_their_output(spark, extracts, loaded, tm
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), [("neutral", 1)])
 
 
+def test_a_learned_model_scores_the_log(spark, extracts, loaded, tmp_path):
+    run(f"learn sentiment {tmp_path}/learned --lake {loaded}")
+    log = f"--log-files {extracts}/topic_messages.parquet --progress {tmp_path}/progress"
+    for _ in range(2):
+        run(f"score {tmp_path}/learned --lake {tmp_path} {log}")
+    scored = scored_table(Lake.under(str(tmp_path))).read(spark).drop("created_at")
+    assert_rows(scored, [("a", "positive", "positive"), ("a", None, "neutral"), ("b", "negative", "negative")])
+
+
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         run("query no_such_query somewhere")

@@ -1,20 +1,20 @@
 """Gold tables, the daily run that builds them, and the dashboards that read them."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from chirplake import schemas
 from chirplake.functions.measures import with_derived
-from chirplake.jobs import daily, gold
+from chirplake.jobs import daily, gold, retention
 from chirplake.jobs.dashboards import dashboards
 from chirplake.plans import dashboards as charts
 from chirplake.plans.index import stated_sql
 from chirplake.sources.bronze import PackedObjects
 from chirplake.sources.extracts import read_extract
 from tests.awkward import awkward_tables
-from tests.builders import DAY, NOON, at, data_files, document, frame, post, tweet, write_parquet
+from tests.builders import DAY, NOON, at, data_files, document, frame, post, record, tweet, write_parquet
 from tests.compare import assert_gold_is_current, assert_matches_sql, assert_rows, physical_plan
 
 
@@ -76,6 +76,16 @@ def test_daily_runs_count_a_resent_tweet_once(spark, lake, bronze):
     assert_gold_is_current(lake.silver_tweets.read(spark), lake, gold.CORE_TABLES)
 
 
+def test_a_run_keeps_the_gold_of_days_that_silver_has_expired(spark, lake):
+    old = [record(name, name, created_at="2023-06-01", hashtags=["#old"]) for name in "ab"]
+    daily.run_records(frame(spark, old, schemas.RECORD), lake, daily.Run(time=datetime(2023, 6, 2)))
+    retention.expire_lake(spark, lake, DAY)
+    new = [record("c", "c", hashtags=["#new"]), record("d", "very late", created_at="2023-06-01", hashtags=["#old"])]
+    daily.run_records(frame(spark, new, schemas.RECORD), lake, daily.Run(time=NOON))
+    expected = [(datetime(2023, 6, 1), "#old", 2, 1), (NOON, "#new", 1, 1)]
+    assert_rows(gold.CORE_HASHTAGS.table(lake).read(spark), expected)
+
+
 def test_a_date_without_files_writes_nothing(spark, lake, bronze):
     assert daily.run_layers(spark, bronze, lake, DAY - timedelta(days=1)) == daily.LoadReport(0, 0)
     assert not Path(lake.silver).exists() and not Path(lake.gold).exists()

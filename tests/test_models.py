@@ -48,11 +48,14 @@ def test_streamed_sentiment_beats_the_commonest_category(spark, largest):
 
 
 def test_sentiment_of_odd_texts(spark, workspace):
+    def termed(tweets):
+        return frame(spark, tweets).select("sentiment_score", sentiment.terms())
+
     scores = {"good day": 0.9, "bad day": -0.9, "fine": 0.9, "day": 0.0, "unscored": None}
-    older = frame(spark, [tweet("t", text=words, sentiment_score=score) for words, score in scores.items()] * 20)
+    older = termed([tweet("t", text=words, sentiment_score=score) for words, score in scores.items()] * 20)
     sentiment.train(older, workspace.path("model"))
     texts = ["", None, "unseen", "good fine", "day " * 5_000 + "bad"]
-    scored = sentiment.score(frame(spark, [tweet("t", text=words) for words in texts]), workspace.path("model"))
+    scored = sentiment.score(termed([tweet("t", text=words) for words in texts]), workspace.path("model"))
     assert [row.predicted_score for row in scored.collect()] == pytest.approx([0.4, 0.4, 0.4, 1, -0.8], abs=0.2)
     [(tweets, error, flat)] = rows(sentiment.quality(sentiment.score(older, workspace.path("model")), older))
     assert tweets == 80 and error < 0.1 and flat == pytest.approx(np.std([0.9, -0.9, 0.9, 0]))
@@ -71,11 +74,13 @@ def test_content_classes_are_learned(spark, largest):
 
 
 def test_every_tweet_gets_a_known_content_class(spark, workspace):
-    schema = struct(SILVER, topic=STRING)
+    def termed(tweets):
+        return frame(spark, tweets, struct(SILVER, topic=STRING)).select("topic", content.terms())
+
     older = [tweet("t", text="goal", topic="sport")] * 3 + [tweet("t", text="", hashtags=["#Vote", None], topic="news")]
-    content.train(frame(spark, older, schema), workspace.path("model"))
+    content.train(termed(older), workspace.path("model"))
     newer = [tweet("a", text="GOAL!", topic="sport"), tweet("b", text=None, language="xx", topic="news"), tweet("c")]
-    classified = content.classify(frame(spark, newer, schema), workspace.path("model"))
+    classified = content.classify(termed(newer), workspace.path("model"))
     assert rows(classified.select("predicted_topic")) == [("sport",)] * 3
     assert rows(content.quality(classified)) == [(2, 0.5)]
 
