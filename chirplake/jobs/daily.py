@@ -55,12 +55,5 @@ def run_records(records: DataFrame, lake: Lake, run: Run = Run()) -> LoadReport:
     between the two steps.
     """
     report = silver.load(records, lake.silver_tweets, run.mode, run.time)
-    stored = lake.silver_tweets.read(records.sparkSession)
-    if run.refresh_since:
-        gold.refresh_since(stored, run.refresh_since, lake, run.aggregates)
-    elif lake.silver_tweets.date_folders.kept_from(records.sparkSession):
-        # Gold is kept longer than silver, and a rebuild would lose the days that silver no longer has.
-        gold.refresh(stored, stored, lake, run.aggregates)
-    else:
-        gold.rebuild(stored, lake, run.aggregates)
+    gold.update(records.sparkSession, lake, run.aggregates, run.refresh_since)
     return report

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,3 +128,15 @@ def refresh(silver: DataFrame, changed: DataFrame, lake: Lake, aggregates: Seque
 def refresh_since(silver: DataFrame, moment: datetime, lake: Lake, aggregates: Sequence[Aggregate]) -> None:
     """Bring tables that were current at `moment` up to date with the rows processed since."""
     refresh(silver, silver.where(F.col("processed_at") >= instant(moment)), lake, aggregates)
+
+
+def update(spark: SparkSession, lake: Lake, aggregates: Sequence[Aggregate], since: datetime | None = None) -> None:
+    """Make tables agree with the lake's silver: all of them, or only where rows were processed `since`."""
+    silver = lake.silver_tweets.read(spark)
+    if since:
+        refresh_since(silver, since, lake, aggregates)
+    elif lake.silver_tweets.date_folders.kept_from(spark):
+        # Gold is kept longer than silver, and a rebuild would lose the days that silver no longer has.
+        refresh(silver, silver, lake, aggregates)
+    else:
+        rebuild(silver, lake, aggregates)

@@ -107,7 +107,4 @@ def tabulate(spark: SparkSession, source: BronzeStore, lake: Lake, day: date | N
     """
     records = decode(source.read(spark, [day] if day else None)).where("NOT corrupt")
     rows = flatten(records, carried=["stored_at AS ingested_at", "folder_date AS partition_date"])
-    if day:
-        lake.bronze_tweets.replace_dates(rows, [day])
-    else:
-        lake.bronze_tweets.overwrite(rows)
+    lake.bronze_tweets.overwrite(rows, day)

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from chirplake.functions.times import instant
 from chirplake.operators import cleaning
 from chirplake.operators.groups import hot_keys, lookup
 from chirplake.sources.tables import Table
-from chirplake.workspace import Workspace
+from chirplake.workspace import Workspace, temporary_workspace
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +58,12 @@ def load(records: DataFrame, table: Table, mode: LoadMode = "merge", run_time: d
     return report
 
 
+def quarantine(records: DataFrame, table: Table, day: date | None = None) -> None:
+    """Store the records that `load` drops, with their reasons, in place of those of an earlier call for `day`."""
+    with temporary_workspace(records.sparkSession, "rejects") as workspace:
+        table.overwrite(cleaning.dropped_records(records, workspace), day)
+
+
 def upsert_counters(
     records: DataFrame, table: Table, workspace: Workspace, run_time: datetime | None = None
 ) -> DataFrame:

@@ -38,9 +38,8 @@ SILVER_CLEAN_SQL = f"""
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw record that cleaning drops; returns them with their reasons."""
-    workspace = Workspace(spark, "rejects")
-    table = Lake.under(workspace.root).rejected_records
-    table.overwrite(cleaning.dropped_records(read_extract(spark, data_dir, "raw_tweets"), workspace))
+    table = Lake.under(Workspace(spark, "rejects").root).rejected_records
+    jobs.quarantine(read_extract(spark, data_dir, "raw_tweets"), table)
     return table.read(spark).select("object_key", "tweet_id", "created_at", "reason", "kept_object_key")
 
 

@@ -8,7 +8,7 @@ applies the tweet schema.
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ from chirplake import schemas
 from chirplake.functions.json_text import one_line
 from chirplake.session import prepare
 from chirplake.sources import folders
-from chirplake.sources.extracts import read_parquet
+from chirplake.sources.extracts import batch_limit, read_parquet, stream_parquet
 
 LINE_COLUMNS = "value string, date date, hour string"
 
 _ORIGIN_START = '{"_origin":'
-_ORIGIN_SCHEMA = "object_key string, stored_at timestamp, partition_id long, msg_offset long, record_id string"
+_ORIGIN_SCHEMA = "object_key string, stored_at string, partition_id long, msg_offset long, record_id string"
 _ORIGIN_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -32,6 +32,9 @@ class BronzeStore(Protocol):
     def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
         """All documents, or those in the folders of `dates`."""
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The stored documents and all that are added, in micro-batches of limited size."""
+
 
 @dataclass(frozen=True)
 class PackedObjects:
@@ -44,10 +47,15 @@ class PackedObjects:
         objects = read_parquet(spark, self.path, schemas.DOCUMENT)
         return objects if dates is None else objects.where(F.col("folder_date").isin(list(dates)))
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The stored documents and all that are added."""
+        return stream_parquet(spark, self.path, schemas.DOCUMENT)
+
 
 @dataclass(frozen=True)
 class _TextFolders:
     root: str
+    whole_files: ClassVar[bool]
 
     @property
     def date_folders(self) -> folders.DateFolders:
@@ -58,55 +66,53 @@ class _TextFolders:
         """Whether anything has been written."""
         return folders.exists(spark, self.root)
 
-    def _read_text(self, spark: SparkSession, dates: Collection[date] | None, whole_files: bool) -> DataFrame:
+    def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
+        """All documents that have not expired, or those in the folders of `dates`."""
         # Naming the wanted folders spares Spark from listing the files of all the others.
         stored = self.date_folders.dates(prepare(spark))
         paths = [self.date_folders.of(day) for day in stored if dates is None or day in dates]
         if not paths:
-            return schemas.no_rows(spark, schemas.DOCUMENT)
-        files = spark.read.schema(LINE_COLUMNS).option("basePath", self.root).text(paths, wholetext=whole_files)
-        return files.selectExpr(
+            return self._with_origin(schemas.no_rows(spark, schemas.DOCUMENT))
+        reader = spark.read.schema(LINE_COLUMNS).option("basePath", self.root)
+        return self._documents(reader.text(paths, wholetext=self.whole_files))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The documents that have not expired and all that are added."""
+        reader = prepare(spark).readStream.schema(LINE_COLUMNS).options(**batch_limit(spark))
+        files = reader.text(self.root, wholetext=self.whole_files)
+        return self._documents(files.where(self.date_folders.is_kept(spark)))
+
+    def _documents(self, files: DataFrame) -> DataFrame:
+        described = files.selectExpr(
             "substring_index(_metadata.file_path, '/', -3) AS object_key",
             "_metadata.file_modification_time AS stored_at",
             "date AS folder_date",
             "CAST(hour AS int) AS folder_hour",
             "value AS body",
         )
+        return self._with_origin(described)
+
+    def _with_origin(self, documents: DataFrame) -> DataFrame:
+        return documents
 
 
 @dataclass(frozen=True)
 class ObjectFiles(_TextFolders):
     """One document per file, which may span lines. Spark does not list files of zero bytes."""
 
-    def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
-        """All documents, or those in the folders of `dates`."""
-        return self._read_text(spark, dates, whole_files=True)
+    whole_files = True
 
 
 @dataclass(frozen=True)
 class JsonLines(_TextFolders):
-    """Large files with one document per line: what landing and compaction write."""
-
-    compression: str = "snappy"
+    """Large files with one document per line: what landing and compaction write.
 
-    def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
-        """All documents, or those of `dates`, with partition_id, msg_offset and record_id where known.
+    Readers also get partition_id, msg_offset and record_id, where a line's origin names them. A line without
+    an origin is described by the name and time of its file.
+    """
 
-        A line without an origin is described by the name and time of its file.
-        """
-        body = F.col("body")
-        start = F.when(body.startswith(_ORIGIN_START), F.substr(body, F.lit(len(_ORIGIN_START) + 1)))
-        lines = self._read_text(spark, dates, whole_files=False)
-        return lines.withColumn("origin", F.from_json(start, _ORIGIN_SCHEMA, _ORIGIN_OPTIONS)).selectExpr(
-            "coalesce(origin.object_key, object_key) AS object_key",
-            "coalesce(origin.stored_at, stored_at) AS stored_at",
-            "folder_date",
-            "folder_hour",
-            "body",
-            "origin.partition_id",
-            "origin.msg_offset",
-            "origin.record_id",
-        )
+    compression: str = "snappy"
+    whole_files = False
 
     def write(self, documents: DataFrame, origin: Column | None = None, mode: str = "append") -> None:
         """Write each body, a well-formed JSON object, as one line of its folder_date and folder_hour.
@@ -124,3 +130,18 @@ class JsonLines(_TextFolders):
         writer = lines.select("value", "date", "hour").hint("rebalance", "date", "hour").write.mode(mode)
         writer = writer.partitionBy("date", "hour").option("partitionOverwriteMode", "dynamic")
         writer.text(self.root, compression=self.compression)
+
+    def _with_origin(self, documents: DataFrame) -> DataFrame:
+        # The parser stops at the end of the origin, and a substring of bytes need not count characters.
+        rest = F.substr(F.col("body").cast("binary"), F.lit(len(_ORIGIN_START) + 1)).cast("string")
+        origin = F.from_json(F.when(F.col("body").startswith(_ORIGIN_START), rest), _ORIGIN_SCHEMA)
+        return documents.withColumn("origin", origin).selectExpr(
+            "coalesce(origin.object_key, object_key) AS object_key",
+            "coalesce(try_cast(origin.stored_at AS timestamp), stored_at) AS stored_at",
+            "folder_date",
+            "folder_hour",
+            "body",
+            "origin.partition_id",
+            "origin.msg_offset",
+            "origin.record_id",
+        )

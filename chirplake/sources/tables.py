@@ -95,9 +95,12 @@ class Table:
             rows = rows.join(self.read(spark, self.dates_of(rows)), list(keys), "left_anti")
         self.append(rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+    def overwrite(self, rows: DataFrame, day: date | None = None) -> None:
+        """Make `rows` the whole content of the table, or of its partition for `day`."""
+        if day:
+            self.replace_dates(rows, [day])
+        else:
+            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make `rows` the content of the partitions `dates`; they may be computed from those partitions."""

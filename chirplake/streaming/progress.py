@@ -1,6 +1,7 @@
 """Starting and awaiting streams, and the sink for those that only append."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +52,12 @@ class Progress:
         Spark logs a batch's offsets before it runs, so a replay is a batch that an earlier start has logged.
         """
         begun = folders.entry_names(rows.sparkSession, f"{self.folder}/offsets")
-        writer = rows.writeStream.foreachBatch(lambda batch, number: write(batch, str(number) in begun))
-        return self.start(rows.sparkSession, writer.outputMode("update"))
+
+        def run(batch: DataFrame, number: int) -> None:
+            with _adaptive(batch.sparkSession):
+                write(batch, str(number) in begun)
+
+        return self.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(run))
 
 
 @dataclass(frozen=True)
@@ -83,6 +88,18 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """A stream with state turns adaptive execution off, but a batch's own jobs need it to split skewed partitions."""
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _state_partitions(spark: SparkSession) -> int:
     """One per core. The number is fixed by a stream's first start, so a cluster gets room to grow."""
     cores = spark.sparkContext.defaultParallelism

@@ -59,6 +59,24 @@ def test_one_stream_gives_the_same_gold(spark, extracts, loaded, tmp_path):
     assert_gold_is_current(Lake.under(loaded).silver_tweets.read(spark), Lake.under(str(tmp_path)), gold.FULL_TABLES)
 
 
+def test_cleaning_bronze_as_a_stream_gives_the_same_gold(spark, loaded, tmp_path):
+    run(f"clean --lake {tmp_path} --bronze {loaded}/bronze --progress {tmp_path}/progress --tables core")
+    assert_gold_is_current(Lake.under(loaded).silver_tweets.read(spark), Lake.under(str(tmp_path)), gold.CORE_TABLES)
+
+
+def test_an_upsert_and_a_rebuild_count_the_latest_copies(spark, loaded, tmp_path):
+    run(f"upsert --lake {tmp_path} --bronze {loaded}/bronze")
+    run(f"aggregate --lake {tmp_path}")
+    assert_rows(hashtag_counts(spark, Lake.under(str(tmp_path))), [(NOON, "#x", 1)])
+
+
+def test_rejects_are_stored_once(spark, loaded):
+    for _ in range(2):
+        run(f"rejects --lake {loaded} --date {DAY}")
+    rejects = Lake.under(loaded).rejected_records.read(spark).select("tweet_id", "reason")
+    assert_rows(rejects, [("a", "duplicate"), ("c", "missing_text")])
+
+
 def test_following_silver_gives_the_same_gold(spark, loaded, tmp_path):
     run(f"follow --lake {tmp_path} --silver {loaded}/silver --progress {tmp_path}/progress --lateness 48")
     assert_gold_is_current(Lake.under(loaded).silver_tweets.read(spark), Lake.under(str(tmp_path)), gold.FULL_TABLES)
@@ -90,7 +108,7 @@ def test_charts_and_sql_are_shown(loaded, capsys):
     run(f"charts --lake {loaded} --now {NOON.isoformat()}")
     assert "|#x     |2 " in capsys.readouterr().out
     main(["sql", "--lake", loaded, "--prefix", "cli_", "SELECT sum(text_length) AS n FROM cli_bronze.tweets_view"])
-    assert "|15 |" in capsys.readouterr().out
+    assert "| 15|" in capsys.readouterr().out
 
 
 def test_publish_export_and_query_write_their_output(spark, extracts, loaded, tmp_path):

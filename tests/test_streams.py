@@ -16,7 +16,7 @@ from chirplake.sources.tables import Table
 from chirplake.streaming import aggregates, arrivals, layers
 from chirplake.streaming.progress import AppendOnlyTable, await_all
 from tests.awkward import awkward_tables
-from tests.builders import NOON, SILVER, arrive, at, frame, message, post, record, tweet
+from tests.builders import NOON, SILVER, arrive, at, data_files, frame, message, post, record, tweet
 from tests.compare import assert_gold_is_current, assert_rows, rows
 
 
@@ -98,6 +98,8 @@ def test_all_aggregates_equal_their_batch_form_after_a_restart(spark, tmp_path,
     hourly = trends.hourly_uses(feed.everything())
     assert_rows(aggregates.trending_table(lake).read(spark), trends.sliding_top(hourly))
     assert_rows(aggregates.alerts_table(lake).read(spark), trends.spikes(hourly))
+    files = data_files(lake.gold)
+    assert len(files) == len({file.parent for file in files})
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, lake, progress, crash):
