@@ -1,5 +1,6 @@
 """Every named query whose result SQL can state, against DuckDB."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -44,7 +45,8 @@ def data_dir(request, supplied, tmp_path_factory):
 @pytest.fixture(scope="module")
 def checks(request, spark, data_dir):
     """The selected queries' checks, running side by side, since one small job leaves most cores idle."""
-    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(max_workers=6)
     yield {name: pool.submit(check, spark.newSession(), data_dir, name) for name in names}
     pool.shutdown(cancel_futures=True)
@@ -53,3 +55,8 @@ def checks(request, spark, data_dir):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(checks, name):
     checks[name].result()
+
+
+def test_every_query_is_documented(request):
+    documented = re.findall(r"^\| `(\w+)` \| [A-Z]", (request.config.rootpath / "docs/queries.md").read_text(), re.M)
+    assert documented == list(named_queries())
