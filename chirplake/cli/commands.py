@@ -65,7 +65,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 )
 def land(spark: SparkSession, args: Namespace) -> None:
     """Stream a message log into bronze."""
-    layers.land_messages(log_of(args).stream(spark), lake_of(args), progress_of(args), args.hour_from).awaitTermination()
+    log = log_of(args).stream(spark)
+    layers.land_messages(log, lake_of(args), progress_of(args), args.hour_from).awaitTermination()
 
 
 @command(lake_options, log_options)

@@ -77,7 +77,7 @@ def count_objects(spark: SparkSession, lake: Lake, prefix: str = "") -> DataFram
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace if it is absent."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_location(spark, location)}")
 
 
 def register_table(spark: SparkSession, name: str, table: Table) -> None:
@@ -89,7 +89,7 @@ def register_table(spark: SparkSession, name: str, table: Table) -> None:
             raise ValueError(f"{name} exists and is not an external table at {table.path}.")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema.toDDL()}) USING {table.format} "
-        f"PARTITIONED BY ({table.partition}) LOCATION {_quoted(table.path)}"
+        f"PARTITIONED BY ({table.partition}) LOCATION {_location(spark, table.path)}"
     )
     if table.format != "delta" and table.exists(spark):
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
@@ -112,5 +112,6 @@ def _hide_expired(spark: SparkSession, name: str, table: Table) -> None:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    """`path` as an SQL literal, in full, since the catalog would look for a relative one in its warehouse."""
+    return "'" + folders.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chirplake.jobs import gold, silver
 from chirplake.jobs.silver import LoadMode, LoadReport
 from chirplake.operators.decoding import decode
+from chirplake.sources import folders
 from chirplake.sources.bronze import BronzeStore
 from chirplake.sources.lake import Lake
 
@@ -39,8 +40,11 @@ def run_layers(
 ) -> LoadReport:
     """Load the bronze files of `day`, or all of them, into silver and bring gold up to date.
 
-    Corrupt files are read past like other invalid records. Without any file, nothing is written.
+    Corrupt files are read past like other invalid records. A date without files writes nothing, but a store
+    that does not exist is an error.
     """
+    if not folders.exists(spark, bronze.root):
+        raise FileNotFoundError(f"There is no bronze store at {bronze.root}.")
     documents = bronze.read(spark, [day] if day else None)
     if documents.isEmpty():
         log.info("No bronze files for %s; nothing written.", day or "any date")

@@ -84,7 +84,7 @@ def upsert_counters(
     dates = table.dates_of(updates)
     touched = table.read(spark, dates).join(updates.drop("processing_date"), "tweet_id", "left")
     current = {name: F.expr(f"IF(new IS NULL, {name}, new.{name})") for name in COUNTERS}
-    table.replace_dates(with_derived(touched.withColumns(current)), dates)
+    table.after_shuffle(spark).replace_dates(with_derived(touched.withColumns(current)), dates)
     table.append(changes.where("old IS NULL"))
     return changes.selectExpr("tweet_id", "IF(old IS NULL, 'inserted', 'updated') AS action")
 
@@ -104,7 +104,7 @@ def remove_repeats(spark: SparkSession, table: Table, workspace: Workspace) -> D
     repeats = workspace.store(copies.where("processed_at > first").select(*silver.columns))
 
     dates = table.dates_of(repeats)
-    table.replace_dates(table.read(spark, dates).join(repeats, row, "left_anti"), dates)
+    table.after_shuffle(spark).replace_dates(table.read(spark, dates).join(repeats, row, "left_anti"), dates)
     return repeats.groupBy("processing_date").agg(
         F.count("*").alias("rows_removed"), F.zeroifnull(F.sum("total_engagement")).alias("engagement_removed")
     )

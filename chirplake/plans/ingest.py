@@ -109,7 +109,8 @@ def bronze_backfill_by_event_hour(spark: SparkSession, data_dir: str) -> DataFra
 
 
 BRONZE_BACKFILL_BY_EVENT_HOUR_SQL = f"""
-    SELECT coalesce(own_time, arrived_at)::DATE AS folder_date, hour(coalesce(own_time, arrived_at))::INT AS folder_hour,
+    SELECT coalesce(own_time, arrived_at)::DATE AS folder_date,
+           hour(coalesce(own_time, arrived_at))::INT AS folder_hour,
            count(*) AS records, count(*) - count(own_time) AS by_arrival, count(DISTINCT doc ->> 'tweet_id') AS tweets
     FROM (SELECT *, {parts.written_time("(doc ->> 'created_at')")} AS own_time
           FROM {parts.MESSAGES} WHERE reason IS NULL)

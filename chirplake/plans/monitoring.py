@@ -77,7 +77,8 @@ END_TO_END_LATENCY_SQL = f"""
     SELECT processing_date, tweets, from_earlier_days, sorted[(tweets * 50 + 99) // 100] AS p50_seconds,
            sorted[(tweets * 95 + 99) // 100] AS p95_seconds, sorted[(tweets * 99 + 99) // 100] AS p99_seconds,
            sorted[tweets] AS max_seconds
-    FROM (SELECT processing_date, count(*) AS tweets, count(*) FILTER (created_at < processing_date) AS from_earlier_days,
+    FROM (SELECT processing_date, count(*) AS tweets,
+                 count(*) FILTER (created_at < processing_date) AS from_earlier_days,
                  list_sort(list((epoch_us(processed_at) - epoch_us(created_at)) / 1e6)) AS sorted
           FROM {parts.FIRST_ROWS} GROUP BY ALL)
 """
@@ -139,7 +140,7 @@ def bronze_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BRONZE_MISSING_VALUES_SQL = """
     SELECT partition_date, column_name, count(*) AS total_rows, count(*) - count(cell) AS null_rows,
-           count(*) FILTER (cell = CASE WHEN column_name IN ('hashtags', 'mentions') THEN '[]' ELSE '' END) AS empty_rows,
+           count(*) FILTER (cell = if(column_name IN ('hashtags', 'mentions'), '[]', '')) AS empty_rows,
            (null_rows + empty_rows) / total_rows AS missing_rate
     FROM (SELECT partition_date, COLUMNS(* EXCLUDE (partition_date))::VARCHAR FROM bronze_tweets)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (partition_date))))

@@ -10,7 +10,7 @@ from chirplake import schemas
 from chirplake.functions.measures import COUNTERS, DERIVED, with_derived
 from chirplake.functions.times import instant
 from chirplake.jobs import silver as jobs
-from chirplake.operators import cleaning, history, views
+from chirplake.operators import history, views
 from chirplake.operators.groups import broadcast_if_small, last_per_key
 from chirplake.plans import sql_parts as parts
 from chirplake.plans.defaults import NOW, RUN_TIME, TODAY
@@ -86,7 +86,7 @@ def silver_upsert_counters(spark: SparkSession, data_dir: str, run_time: datetim
     workspace = Workspace(spark, "upsert")
     table = Lake.under(workspace.root).silver_tweets
     current = last_per_key(read_extract(spark, data_dir, "silver_tweets"), ["tweet_id"], ["processed_at"])
-    replace(table, clustered=True).overwrite(with_derived(current))
+    table.after_shuffle(spark).overwrite(with_derived(current))
     actions = jobs.upsert_counters(read_extract(spark, data_dir, "raw_tweets"), table, workspace, run_time)
     rows = table.read(spark).select("tweet_id", "created_at", *COUNTERS)
     return rows.join(actions, "tweet_id", "left").fillna("unchanged", ["action"])

@@ -2,7 +2,8 @@
 
 ENGAGEMENT = "(retweet_count + like_count + reply_count + quote_count)"
 HOUR = "date_trunc('hour', created_at)"
-SENTIMENT = "CASE WHEN sentiment_score > 0.1 THEN 'positive' WHEN sentiment_score < -0.1 THEN 'negative' ELSE 'neutral' END"
+SENTIMENT = """CASE WHEN sentiment_score > 0.1 THEN 'positive'
+                    WHEN sentiment_score < -0.1 THEN 'negative' ELSE 'neutral' END"""
 INFLUENCE = """CASE WHEN followers_count >= 100000 THEN 'High Influence'
                     WHEN followers_count >= 10000 THEN 'Medium Influence' ELSE 'Low Influence' END"""
 DERIVED = f"length(text)::INT AS text_length, {SENTIMENT} AS sentiment_category, {ENGAGEMENT} AS total_engagement"
@@ -25,7 +26,8 @@ def written_time(text: str) -> str:
 
 def utc_time(text: str) -> str:
     """ISO text as a UTC timestamp."""
-    offset = rf"coalesce(try_cast(replace(regexp_extract({text}, '[+-]\d\d:\d\d$'), '+', '') || ':00' AS INTERVAL), INTERVAL 0 HOUR)"
+    zone = rf"ltrim(regexp_extract({text}, '[+-]\d\d:\d\d$'), '+')"
+    offset = f"coalesce(try_cast({zone} || ':00' AS INTERVAL), INTERVAL 0 HOUR)"
     return f"({written_time(text)} - {offset})"
 
 
@@ -87,7 +89,8 @@ MESSAGES = f"""(
     SELECT *, CASE
         WHEN msg_value IS NULL OR msg_value = '' THEN 'empty'
         WHEN NOT json_valid(msg_value) THEN 'malformed'
-        WHEN json(try_cast(msg_value AS JSON))::VARCHAR IN ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{{}}') THEN 'empty'
+        WHEN json(try_cast(msg_value AS JSON))::VARCHAR
+             IN ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{{}}') THEN 'empty'
         WHEN doc IS NULL THEN 'not_object' END AS reason
     FROM {json_objects("topic_messages", "msg_value")})"""
 

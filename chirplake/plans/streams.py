@@ -125,7 +125,8 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LATE_ARRIVALS_SQL = f"""
     SELECT hour, count(*) FILTER (NOT is_late) AS on_time, count(*) FILTER (is_late) AS late,
            max(ingested_at) FILTER (is_late) AS last_late_at
-    FROM (SELECT {parts.HOUR} AS hour, ingested_at, ingested_at >= hour + INTERVAL 2 HOURS AS is_late FROM bronze_tweets)
+    FROM (SELECT {parts.HOUR} AS hour, ingested_at, ingested_at >= hour + INTERVAL 2 HOURS AS is_late
+          FROM bronze_tweets)
     WHERE is_late IS NOT NULL GROUP BY ALL
 """
 

@@ -53,6 +53,10 @@ def build_session(
     options = {
         TIME_ZONE: "UTC",
         "spark.ui.enabled": "false",
+        # Streams run the same few hundred generated classes in every batch.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Noting the Python line of every column would take longer than building the plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(store.settings() if store else {}),
         **(DELTA_SETTINGS if table_format == "delta" else {}),
         **(settings or {}),

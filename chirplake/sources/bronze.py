@@ -29,6 +29,8 @@ _ORIGIN_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 class BronzeStore(Protocol):
     """Anything that holds bronze documents."""
 
+    root: str
+
     def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
         """All documents, or those in the folders of `dates`."""
 
@@ -40,16 +42,16 @@ class BronzeStore(Protocol):
 class PackedObjects:
     """A Parquet table with one row per stored file."""
 
-    path: str
+    root: str
 
     def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
         """All documents, or those in the folders of `dates`."""
-        objects = read_parquet(spark, self.path, schemas.DOCUMENT)
+        objects = read_parquet(spark, self.root, schemas.DOCUMENT)
         return objects if dates is None else objects.where(F.col("folder_date").isin(list(dates)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The stored documents and all that are added."""
-        return stream_parquet(spark, self.path, schemas.DOCUMENT)
+        return stream_parquet(spark, self.root, schemas.DOCUMENT)
 
 
 @dataclass(frozen=True)

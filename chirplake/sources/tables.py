@@ -1,7 +1,7 @@
 """Stored tables with a declared schema and one partition per date."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +14,7 @@ from chirplake.sources import folders
 from chirplake.sources.extracts import batch_limit
 
 PERIOD_DATE = "period_date"
+MAX_SCATTERED_TASKS = 200
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,15 @@ class Table:
         days = rows.select(F.to_date(self.dated_by)).dropna().distinct()
         return sorted(day for (day,) in days.collect())
 
+    def after_shuffle(self, spark: SparkSession) -> "Table":
+        """This table for writing rows of many dates that a shuffle has scattered.
+
+        Every task then writes a file for every date. With many tasks, so many small files cost more than a
+        second shuffle that brings the dates together.
+        """
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return replace(self, clustered=self.clustered or tasks > MAX_SCATTERED_TASKS)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored ones alone."""
         self._writer(rows).mode("append").option("mergeSchema", "true").save(self.path)

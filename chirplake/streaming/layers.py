@@ -159,7 +159,7 @@ class _SilverChange:
 
     def apply(self) -> None:
         """Change the stored table. Usually nothing is displaced, and this is a plain append."""
-        dates = self.table.dates_of(self.displaced)
-        stored = self.table.read(self.added.sparkSession, dates)
-        self.table.replace_dates(stored.join(self.displaced, "tweet_id", "left_anti"), dates)
+        spark, dates = self.added.sparkSession, self.table.dates_of(self.displaced)
+        kept = self.table.read(spark, dates).join(self.displaced, "tweet_id", "left_anti")
+        self.table.after_shuffle(spark).replace_dates(kept, dates)
         self.table.append(self.added)

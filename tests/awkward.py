@@ -30,7 +30,11 @@ def awkward_tables(seed=7, size=240):
         return "hot" if rng.random() < 1 / 3 else f"t{rng.randrange(size // 2)}"
 
     def moment():
-        return at(hours=rng.choice([-9000, -2500, -800, -96, -25, -24, -13, -12, -1, 0, 1, 12]), seconds=rng.choice([0, 1]))
+        hours = rng.choice([-9000, -2500, -800, -96, -25, -24, -13, -12, -1, 0, 1, 12])
+        return at(hours=hours, seconds=rng.choice([0, 1]))
+
+    def offset(position):
+        return 3_000_000_000 + 5_000 * position
 
     def content():
         return {
@@ -75,11 +79,11 @@ def awkward_tables(seed=7, size=240):
         "raw_tweets": [record(f"k{index}", stored_at=moment(), **nested()) for index in range(size)],
         "bronze_objects": [document(f"k{index}", text(), moment()) for index in range(size)],
         "topic_messages": [
-            message(3_000_000_000 + 5_000 * index, rng.choice([None, *[text()] * 20]), rng.randrange(4), moment())
+            message(offset(index), rng.choice([None, *[text()] * 20]), rng.randrange(4), moment())
             for index in range(size)
         ],
         "offset_commits": [
-            commit(index, rng.choice(groups), rng.choice([0, 1, 2, 9]), 3_000_000_000 + 5_000 * rng.randrange(size + 40))
+            commit(index, rng.choice(groups), rng.choice([0, 1, 2, 9]), offset(rng.randrange(size + 40)))
             for index in range(24)
         ],
     }

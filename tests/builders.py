@@ -77,9 +77,10 @@ def arrive(folder, schema, *batches):
     """Add one Parquet file per batch to a folder that a stream reads, each newer than those before it."""
     for rows in batches:
         position = len(list(Path(folder).glob("*.parquet")))
-        path = Path(folder) / f"{position:04}.parquet"
-        write_parquet(path, rows, schema)
-        os.utime(path, (time.time() + position,) * 2)
+        hidden = Path(folder) / "_incomplete"
+        write_parquet(hidden, rows, schema)
+        os.utime(hidden, (time.time() + position,) * 2)
+        hidden.rename(hidden.with_name(f"{position:04}.parquet"))
     return str(folder)
 
 

@@ -19,11 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, most of whose time would go into compiling them again.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The tests run thousands of tiny jobs, whose time goes into compiling code and starting `chmod`.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -Djdk.lang.Process.launchMechanism=vfork",
     }
     session = build_session("tests", "local[*]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -42,7 +39,7 @@ def supplied(data_root):
 
 @pytest.fixture
 def lake(tmp_path):
-    return Lake.under(str(tmp_path / "lake"))
+    return Lake.under(str(tmp_path / "the lake"))
 
 
 @pytest.fixture

@@ -82,7 +82,9 @@ def test_following_silver_gives_the_same_gold(spark, loaded, tmp_path):
     assert_gold_is_current(Lake.under(loaded).silver_tweets.read(spark), Lake.under(str(tmp_path)), gold.FULL_TABLES)
 
 
-@pytest.mark.parametrize(("command", "landed"), [("backfill", 4), ("resume --group g --commits {}/offset_commits.parquet", 2)])
+@pytest.mark.parametrize(
+    ("command", "landed"), [("backfill", 4), ("resume --group g --commits {}/offset_commits.parquet", 2)]
+)
 def test_batch_landing(spark, extracts, tmp_path, command, landed):
     run(f"{command.format(extracts)} --lake {tmp_path} --log-files {extracts}/topic_messages.parquet")
     assert Lake.under(str(tmp_path)).landed.read(spark).count() == landed

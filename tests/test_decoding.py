@@ -20,7 +20,7 @@ TWEETS = st.dictionaries(st.sampled_from(["tweet_id", "created_at", "user", "has
 NEAR_MISSES = [
     *("", " ", "\n", "nul", "NaN", "Infinity", "01", "-0.0e3", " { } ", "[\n]", '"', "'a'", "{'a':1}", "{a:1}"),
     *('{"a":1}}', '{"a":1} x', '{"a":1}{"a":1}', '{"a":1},{"a":1}', '{"a":1,}', '{"a":1}]', '{"a":1}]}', "1,2"),
-    *('{"a":NaN}', '{"a":"\n"}', '{"a":"\\x"}', '{"a":1 /* */}', '﻿{"a":1}', '[{"tweet_id":"t"}]', "1]"),
+    *('{"a":NaN}', '{"a":"\n"}', '{"a":"\\x"}', '{"a":1 /* */}', '\ufeff{"a":1}', '[{"tweet_id":"t"}]', "1]"),
     *('{"user":"bo"} x', '{"hashtags":"#a"}]', '{"user":"bo","a":}', ' \t{"user":[1]}\r\n', '{"a":1}],"b":[{}'),
     *("}", '{"a":1} x}', '{"a":{"b":1}', '{"a":"}', '{"a":"\\}', '{"a":}', '{"a"}', '[{"a":1}', '{"a":"é"}'),
 ]

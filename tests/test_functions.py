@@ -63,7 +63,7 @@ def test_date_ranges_hold_whole_days_and_nothing_between_them(spark):
             "engagement_level",
             {None: "Regular", 100: "Regular", 101: "Popular", 1000: "Popular", 1001: "Viral"},
         ),
-        ("text", "text_length", {None: None, "": 0, " a ": 3, "\U0001f600é": 3}),
+        ("text", "text_length", {None: None, "": 0, " a ": 3, "\U0001f600e\u0301": 3}),
     ],
 )
 def test_derived_fields_at_their_boundaries(spark, field, label, expected):
@@ -72,9 +72,9 @@ def test_derived_fields_at_their_boundaries(spark, field, label, expected):
     assert dict(rows(views.SILVER_TWEETS.register(tweets).select(field, label))) == expected
 
 
-@pytest.mark.parametrize("secret", ["made up for the test", "longer than one block, and made up é" * 3])
+@pytest.mark.parametrize("secret", ["made up for the test", "longer than one block, and made up \u00e9" * 3])
 def test_pseudonyms_are_hmac_sha256(spark, secret):
-    ids = ["", "a", "A", "é", "é"]
+    ids = ["", "a", "A", "\u00e9", "e\u0301"]
     expected = {value: hmac.new(secret.encode(), value.encode(), hashlib.sha256).hexdigest() for value in ids}
     assert evaluate(spark, pseudonym(F.col("text"), secret), [None, *ids]) == {None: None, **expected}
 

@@ -55,6 +55,13 @@ def test_tables_are_built_as_declared(spark, aggregate):
     assert built.dtypes == schemas.no_rows(spark, aggregate.schema).dtypes
 
 
+def test_a_rebuild_leaves_nothing_of_the_one_before(spark, lake):
+    silver = frame(spark, [tweet("a", hashtags=["#x"]), tweet("b", hashtags=["#y"], created_at=at(days=1))])
+    gold.rebuild(silver, lake)
+    gold.rebuild(silver.where("tweet_id = 'a'"), lake)
+    assert_gold_is_current(silver.where("tweet_id = 'a'"), lake, gold.CORE_TABLES)
+
+
 def test_a_refresh_equals_a_rebuild_and_leaves_other_dates_alone(spark, lake):
     old = awkward_tables()["silver_tweets"]
     late = tweet("late", created_at=at(hours=-24), hashtags=["a", "new"], processed_at=at(days=9))
@@ -91,6 +98,11 @@ def test_a_date_without_files_writes_nothing(spark, lake, bronze):
     assert not Path(lake.silver).exists() and not Path(lake.gold).exists()
 
 
+def test_a_missing_store_is_an_error(spark, lake):
+    with pytest.raises(FileNotFoundError, match="no bronze store"):
+        daily.run_layers(spark, lake.landed, lake, DAY)
+
+
 def test_dashboards_on_stored_layers_show_what_the_extracts_give(spark, lake, supplied):
     silver = read_extract(spark, supplied, "silver_tweets")
     lake.silver_tweets.overwrite(with_derived(silver))

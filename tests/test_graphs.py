@@ -52,7 +52,7 @@ def network(request, supplied, tmp_path):
     odd = [
         tweet("self", user_id="loner", reply_to_user_id="loner"),
         tweet("anonymous", user_id=None, original_user_id="unreached"),
-        tweet("wide", user_id="\U0001f600", quoted_user_id="～"),
+        tweet("wide", user_id="\U0001f600", quoted_user_id="\uff5e"),
         tweet("c0", user_id="c00", reply_to_user_id="only in a repeat", processed_at=at(hours=9)),
     ]
     return write_extracts(tmp_path, silver_tweets=fans + answers + chain + odd)

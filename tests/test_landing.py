@@ -101,7 +101,8 @@ def test_compacting_a_day_again_changes_nothing(spark, lake, objects):
     landing.compact(spark, objects, lake, keep_origin=True)
     landing.compact(spark, objects, lake, DAY, keep_origin=True)
     described = schemas.DOCUMENT.names[:4]
-    assert_rows(lake.compacted.read(spark).select(described), objects.read(spark).where("object_key <> 'cut'")[described])
+    sound = objects.read(spark).where("object_key <> 'cut'")
+    assert_rows(lake.compacted.read(spark).select(described), sound.select(described))
     assert_rows(lake.corrupt_files.read(spark), objects.read(spark).where("object_key = 'cut'"))
 
 
@@ -114,7 +115,8 @@ def test_the_flat_table_keeps_incomplete_and_repeated_tweets(spark, lake, object
 
 @pytest.mark.parametrize("size", [0, 3, 9])
 def test_sample_rows_are_up_to_five_different_rows(spark, tmp_path, size):
-    data_dir = write_extracts(tmp_path, bronze_tweets=[tweet(f"t{n}", text=None, hashtags=[str(n)]) for n in range(size)])
+    tweets = [tweet(f"t{n}", text=None, hashtags=[str(n)]) for n in range(size)]
+    data_dir = write_extracts(tmp_path, bronze_tweets=tweets)
     sample = rows(bronze_sample_rows(spark, data_dir))
     assert len({row[0] for row in sample}) == len(sample) == min(size, 5)
     assert all(row == (row[0], None, at(), [row[0][1:]]) for row in sample)

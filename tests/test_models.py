@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from chirplake.jobs import learning
 from chirplake.models import content, segments, sentiment, topics, virality, volume
 from chirplake.operators.cleaning import first_processed
 from chirplake.plans import predictions, sql_parts
@@ -63,7 +64,7 @@ def test_sentiment_of_odd_texts(spark, workspace):
 
 def test_training_without_examples_fails_visibly(spark, workspace):
     with pytest.raises(ValueError, match="no examples"):
-        sentiment.train(frame(spark, [tweet("t", sentiment_score=None)]), workspace.path("model"))
+        learning.learn_sentiment(frame(spark, [tweet("t", sentiment_score=None)]), workspace.root, at(days=1))
 
 
 def test_content_classes_are_learned(spark, largest):
@@ -119,8 +120,8 @@ def test_forecast_continues_a_steady_volume_whatever_the_day_brings(spark):
 
 def test_segments_are_tight(spark, largest):
     found = predictions.user_segments(spark, largest)
-    profiles = f"""SELECT user_id, count(*), coalesce(max(followers_count), 0), coalesce(avg({sql_parts.ENGAGEMENT}), 0),
-                          coalesce(avg(sentiment_score), 0)
+    profiles = f"""SELECT user_id, count(*), coalesce(max(followers_count), 0),
+                          coalesce(avg({sql_parts.ENGAGEMENT}), 0), coalesce(avg(sentiment_score), 0)
                    FROM {sql_parts.FIRST_ROWS} WHERE user_id NOT NULL GROUP BY 1"""
     assert_rows(found.drop("segment"), sql_rows(largest, profiles))
     users = found.toPandas()
@@ -159,9 +160,11 @@ def test_topic_shares_follow_planted_topics(spark, tmp_path):
     def about(theme, days, count):
         for n in range(count):
             words, tag = " ".join(f"{theme}{rng.randrange(30)}" for _ in range(5)), f"#{theme}{rng.randrange(3)}"
-            yield tweet(f"{theme}{days}-{n}", text=words, hashtags=rng.choice([[tag, None], None]), created_at=at(days=days))
+            hashtags = rng.choice([[tag, None], None])
+            yield tweet(f"{theme}{days}-{n}", text=words, hashtags=hashtags, created_at=at(days=days))
 
-    silver = [*about("ball", 0, 150), *about("vote", 0, 50), *about("vote", 1, 99), tweet("x", text="", created_at=at(days=1))]
+    wordless = tweet("x", text="", created_at=at(days=1))
+    silver = [*about("ball", 0, 150), *about("vote", 0, 50), *about("vote", 1, 99), wordless]
     found = rows(predictions.topic_discovery(spark, write_extracts(tmp_path, silver_tweets=silver), count=2))
     shares = {(day.day, terms and terms[0].strip("#0123456789")): share for day, _, terms, _, share in found}
     assert shares == {(15, "ball"): 0.75, (15, "vote"): 0.25, (16, "vote"): 0.99, (16, None): 0.01}

@@ -57,6 +57,13 @@ def test_query_matches_its_sql(checks, name):
     checks[name].result()
 
 
+@pytest.mark.parametrize(
+    "name", ["reply_threads", "share_cascades", "silver_rejects", "consumer_group_lag", "end_to_end_latency"]
+)
+def test_the_paths_for_hot_keys_and_large_tables_match_too(spark, tmp_path, as_if_large, name):
+    check(spark, write_extracts(tmp_path, **awkward_tables(seed=11, size=480)), name)
+
+
 def test_every_query_is_documented(request):
     documented = re.findall(r"^\| `(\w+)` \| [A-Z]", (request.config.rootpath / "docs/queries.md").read_text(), re.M)
     assert documented == list(named_queries())

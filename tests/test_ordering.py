@@ -21,7 +21,7 @@ def skewed():
     rng = random.Random(1)
     keys = ["hot"] * 4 + ["a", "b", "", None]
     return [
-        {"id": n, "key": rng.choice(keys), "name": f"n{n}" if n else None, "value": rng.choice([1, rng.randint(-99, 99)])}
+        dict(id=n, key=rng.choice(keys), name=f"n{n}" if n else None, value=rng.choice([1, rng.randint(-99, 99)]))
         for n in range(1500)
     ]
 
@@ -49,7 +49,8 @@ def test_running_totals_carry_over_between_ranges(spark, workspace, skewed):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     found = ordering.running(frame(session, skewed, SCHEMA), "id", {"total": "value"}, {"peak": "value"}, workspace)
     values = [row["value"] for row in skewed]
-    assert_rows(found.select("id", "total", "peak"), list(zip(range(1500), accumulate(values), accumulate(values, max))))
+    expected = zip(range(len(values)), accumulate(values), accumulate(values, max))
+    assert_rows(found.select("id", "total", "peak"), list(expected))
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])

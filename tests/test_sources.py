@@ -60,6 +60,16 @@ def test_older_files_give_null_for_a_new_column(spark, table):
     assert before < data_files(table.path)
 
 
+@pytest.mark.parametrize(("tasks", "files"), [(8, 8), (1000, 2)])
+def test_scattered_dates_are_brought_together_on_a_large_cluster(spark, table, tasks, files):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    scattered = values(session, *((at(days=n % 2), "a", n) for n in range(100))).repartition(4, "value")
+    table.after_shuffle(session).overwrite(scattered)
+    assert len(data_files(table.path)) == files
+    assert_rows(table.read(spark), scattered)
+
+
 def test_tables_can_be_orc(spark, table, tmp_path):
     orc = replace(table, path=str(tmp_path / "orc"), format="orc")
     orc.overwrite(table.read(spark))
@@ -79,7 +89,8 @@ def test_object_files_are_read_whole_and_by_date(spark, tmp_path):
 
 
 def test_json_lines_keep_every_member_and_the_origin(spark, tmp_path):
-    bodies = {"spread": '\n\t{\r\n "text": "a\\nb \\u00e9",\t"new": {"x": [1.50]}\n}\n', "bare": " {\t} ", 'q"': '{"a":{}}'}
+    spread = '\n\t{\r\n "text": "a\\nb \\u00e9",\t"new": {"x": [1.50]}\n}\n'
+    bodies = {"spread": spread, "bare": " {\t} ", 'q"': '{"a":{}}'}
     stored_at = at(hours=-3, microseconds=7)
     store = JsonLines(str(tmp_path / "lines"), compression="none")
     documents = frame(spark, [document(key, body, stored_at) for key, body in bodies.items()], schemas.DOCUMENT)

@@ -1,5 +1,7 @@
 """Streams over several batches, with restarts and failures, against the batch results for the same rows."""
 
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -113,6 +115,24 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, lake, progress,
     assert_rows(table.read(spark).select("user_id", "tweets_count"), [("u", 2), (None, 1)])
 
 
+def test_a_batch_whose_cache_is_lost_is_not_counted_twice(spark, tmp_path, lake, progress, monkeypatch):
+    monkeypatch.setattr(aggregates, "cached", nullcontext)
+    tweets = Feed(spark, tmp_path, SILVER).after([tweet("a")], [tweet("b")], [tweet("c")])
+    aggregates.keep_current(tweets, lake, gold.ACTIVE_USERS, progress).awaitTermination()
+    assert rows(gold.ACTIVE_USERS.table(lake).read(spark).select("tweets_count")) == [(3,)]
+
+
+def test_a_stream_with_an_interval_runs_until_its_sibling_fails(spark, tmp_path, lake, progress):
+    feed = Feed(spark, tmp_path, schemas.MESSAGE)
+    endless = layers.land_messages(feed.after([]), lake, replace(progress, interval="1 second").part("endless"))
+    failing = progress.part("failing").for_each_batch(feed.after([message(0, post("a"))]), lambda *_: 1 / 0)
+    endless.processAllAvailable()
+    assert endless.isActive and lake.landed.read(spark).count() == 1
+    with pytest.raises(StreamingQueryException, match="division by zero"):
+        await_all([endless, failing])
+    assert not endless.isActive
+
+
 def test_lateness_closes_old_hours(spark, tmp_path, lake, progress):
     late, within = tweet("late", created_at=NOON), tweet("within", created_at=at(hours=3, minutes=59))
     batches = [tweet("first"), tweet("newest", created_at=at(hours=5))], [], [late, within]
@@ -136,10 +156,12 @@ def test_late_rows_of_the_day_before_withdraw_an_alert(spark, tmp_path, lake, pr
 def test_each_tweet_passes_once_across_a_restart(spark, tmp_path, progress, horizon):
     feed, passed = Feed(spark, tmp_path, schemas.BRONZE), AppendOnlyTable(str(tmp_path / "passed"), schemas.BRONZE)
     first = [tweet("a"), tweet("a"), tweet("b", text=None), tweet(None), tweet("", ingested_at=None)]
-    second = [tweet("a", text="resent", ingested_at=at(days=9)), tweet("b", text=""), tweet("A", created_at=at(days=-400))]
+    resent, very_late = tweet("a", text="resent", ingested_at=at(days=9)), tweet("A", created_at=at(days=-400))
+    second = [resent, very_late, tweet("b", text="")]
     for batch in (first, second):
         passed.fill(arrivals.pass_once(feed.after(batch), horizon), progress).awaitTermination()
-    assert_rows(passed.read(spark).select("tweet_id", "text"), [("a", "hello"), ("", "hello"), ("b", ""), ("A", "hello")])
+    expected = [("a", "hello"), ("", "hello"), ("b", ""), ("A", "hello")]
+    assert_rows(passed.read(spark).select("tweet_id", "text"), expected)
 
 
 def test_passed_rows_are_whole_rows_of_the_supplied_table(spark, supplied):
@@ -156,7 +178,8 @@ def test_late_and_untimed_rows_are_kept_aside(spark, tmp_path, lake, progress):
     for batch in (first, second):
         await_all(job.start(feed.after(batch), progress))
     assert rows(job.report(spark)) == [(NOON, 2, 1, at(hours=2))]
-    assert rows(job.late_rows.read(spark).union(job.untimed_rows.read(spark)).select("tweet_id")) == [("late",), ("untimed",)]
+    assert rows(job.late_rows.read(spark).select("tweet_id")) == [("late",)]
+    assert rows(job.untimed_rows.read(spark).select("tweet_id")) == [("untimed",)]
 
 
 @pytest.mark.parametrize(
@@ -170,5 +193,5 @@ def test_late_and_untimed_rows_are_kept_aside(spark, tmp_path, lake, progress):
 def test_streamed_tables_are_exact_but_for_close_user_estimates(spark, supplied, query, aggregate, users):
     streamed, exact = query(spark, supplied), aggregate.build(read_extract(spark, supplied, "silver_tweets"))
     assert_rows(streamed.drop(users), exact.drop(users))
-    estimates, counts = ([n for (n,) in rows(table.orderBy(aggregate.keys).select(users))] for table in (streamed, exact))
+    estimates, counts = (list(table.orderBy(aggregate.keys).toPandas()[users]) for table in (streamed, exact))
     assert estimates == pytest.approx(counts, rel=0.05)
