@@ -99,7 +99,7 @@ def resume(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Load bronze files into silver and bring gold up to date."""
     settings = daily.Run(args.mode, aggregates=tables_of(args), refresh_since=args.refresh_since)
-    print(daily.run_layers(spark, bronze_of(args), lake_of(args), args.date, settings))
+    daily.run_layers(spark, bronze_of(args), lake_of(args), args.date, settings)
 
 
 @command(lake_options, tables_option, options.since_option)

@@ -44,11 +44,11 @@ def object_members(text: Column, schema: T.StructType) -> Column:
     unclosed = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
     marked = F.when(text.endswith("}"), F.concat(unclosed, F.lit(","), _marker_member(text), F.lit("}")))
 
-    def judge(parsed: Column) -> Column:
+    def checked(parsed: Column) -> Column:
         sound = parsed["_error"].isNull() & (parsed["_marker"] == _marker(text))
         return F.when(sound, parsed).when(is_json_object(text), F.from_json(text, members))
 
-    return F.transform(F.array(F.from_json(marked, members, _STRICT)), judge)[0]
+    return F.transform(F.array(F.from_json(marked, members, _STRICT)), checked)[0]
 
 
 def rejection_reason(text: Column, is_object: Column) -> Column:

@@ -7,7 +7,7 @@ Social graphs have nodes that a large share of all edges touch; joins on such no
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirplake.actions import RowCount
@@ -16,6 +16,7 @@ from chirplake.operators.groups import hot_keys, lookup
 from chirplake.workspace import Workspace
 
 HOPS_PER_BROADCAST_PASS = 7
+CONTRACTION_HOPS = 3
 ITERATIONS_PER_PASS = 5
 _HUB = -1
 
@@ -66,38 +67,62 @@ def _jump(pending: DataFrame, size: int, pointers: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Label each distinct `node` with a `component` shared by all nodes that (source, target) edges connect.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node takes the name of the member of
-    its neighbourhood with the least hash, and edges are renamed likewise. The graph shrinks by a constant
-    factor per pass, so long chains need only logarithmically many.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node takes the name of a nearby node
+    with a low hash, and edges are renamed likewise. The graph shrinks by a constant factor per pass, so
+    long chains need only logarithmically many.
     """
-    passes = []
+    renamings = []
     for seed in count():
         ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         remaining = RowCount(ordered.where("source <> target").distinct())
         edges = workspace.store(remaining.rows)
         if remaining.value == 0:
             break
-        choices = workspace.store(_least_neighbours(edges, seed))
-        renaming = choices.select("old", "new")
-        hubs = hot_keys(choices.select("old", "degree")) if remaining.value > groups.ROWS_PER_SLICE else None
-        passes.append((renaming, hubs))
+        renaming, hubs = _contraction(edges, remaining.value, seed, workspace)
+        renamings.append(renaming)
         edges = _renamed(_renamed(edges, "source", renaming, hubs), "target", renaming, hubs)
 
     labelled = nodes.select("node", F.col("node").alias("component"))
-    if not passes:
+    if not renamings:
         return labelled
-    # Composing from the last, smallest renaming backwards reads each of them once.
-    composed, _ = passes.pop()
-    for renaming, hubs in reversed(passes):
-        composed = _renamed(renaming, "new", composed, hubs)
+    # Composing from the last, smallest renaming backwards keeps every join as small as its pass.
+    composed = renamings.pop()
+    for renaming in reversed(renamings):
+        composed = _renamed(renaming, "new", composed, hot_keys(renaming.groupBy("new").count()))
     return workspace.store(_renamed(labelled, "component", composed, hubs=None))
 
 
+def _contraction(edges: DataFrame, size: int, seed: int, workspace: Workspace) -> tuple[DataFrame, DataFrame | None]:
+    """One pass's (old, new) names for the nodes of `size` edges, and the hot ones among these nodes.
+
+    A node goes to its least neighbour and from there to the least node around, so a hub and all its followers
+    merge at once. If the nodes are few enough to broadcast, further hops cost little and shorten chains faster.
+    """
+    choices, hubs = _least_neighbours(edges, seed), None
+    if 2 * size <= groups.BROADCAST_ROWS:
+        hops = [F.broadcast(choices.select("node", "least"))] * CONTRACTION_HOPS
+    else:
+        choices = workspace.store(choices)
+        hops, hubs = [choices.select("node", "least")], hot_keys(choices.select("node", "degree"))
+    renaming = choices.selectExpr("node AS old", "neighbour AS new")
+    for hop in hops:
+        renaming = _renamed(renaming, "new", hop, hubs)
+    return workspace.store(renaming), hubs
+
+
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node as `old`, the least by hash of itself and its neighbours as `new`, and its degree."""
-    source, target = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS name)" for end in ("source", "target"))
-    offers = edges.selectExpr("explode(array(source, target)) AS old", f"least({source}, {target}) AS offer")
-    return offers.groupBy("old").agg(F.min("offer")["name"].alias("new"), F.count("*").alias("degree"))
+    """Each node's degree, its `neighbour` with the least hash, and which of the two has the `least`."""
+
+    def hashed(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("name"))
+
+    neighbour = F.min(hashed("other"))
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
+    return both_ways.groupBy("node").agg(
+        neighbour["name"].alias("neighbour"),
+        F.least(neighbour, hashed("node"))["name"].alias("least"),
+        F.count("*").alias("degree"),
+    )
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame, hubs: DataFrame | None) -> DataFrame:

@@ -29,12 +29,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def hot_keys(sizes: DataFrame) -> DataFrame | None:
     """The keys that `lookup` should spread, from (key, number of rows) pairs; None if there are none.
 
-    Beyond the `HOT_KEYS` largest, a key holds too small a share of the rows to matter.
+    Beyond the `HOT_KEYS` largest, a key holds too small a share of the rows to matter, and is joined as it is.
     """
     large = sizes.toDF("key", "rows").where(f"key IS NOT NULL AND rows > {ROWS_PER_SLICE}")
-    if large.isEmpty():
-        return None
-    return large.orderBy(F.desc("rows"), "key").limit(HOT_KEYS).select("key", F.ceil(F.col("rows") / ROWS_PER_SLICE))
+    slices = F.ceil(F.col("rows") / ROWS_PER_SLICE).alias("slices")
+    hot = large.orderBy(F.desc("rows")).select("key", slices).limit(HOT_KEYS).toArrow()
+    return sizes.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | None, how: str = "left") -> DataFrame:

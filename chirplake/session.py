@@ -12,6 +12,8 @@ TIME_ZONE = "spark.sql.session.timeZone"
 TUNING = {
     # The JVM never compiles a longer method, and decoding a whole record would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A join need not sort either side if the partitions of one are measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # ICU's case tables take every executor seconds to load; Java's own are enough to split texts into words.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
