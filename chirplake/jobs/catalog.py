@@ -52,8 +52,8 @@ def set_up(spark: SparkSession, lake: Lake, prefix: str = "") -> None:
     for (layer, name), table in tables(lake).items():
         register_table(spark, f"{prefix}{layer}.{name}", table)
     for view in views.ALL:
-        namespace = prefix + view.layer
-        query = view.sql(f"{namespace}.{view.table}", tables(lake)[view.layer, view.table].schema.names)
+        namespace, table = prefix + view.layer, tables(lake)[view.layer, view.table]
+        query = view.sql(f"{namespace}.{view.table}", table.schema.names, typical=_newest_partitions(spark, table))
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view.name} AS {query}")
     log.info("Namespaces: %s", ", ".join(namespaces(spark)))
 
@@ -106,6 +106,11 @@ def insert_columns(rows: DataFrame, table: Table) -> None:
         spark.sql(f"DROP TABLE {name}")
 
 
+def _newest_partitions(spark: SparkSession, table: Table, count: int = 3) -> str:
+    dates = table.date_folders.dates(spark)[-count:]
+    return f"{table.partition} >= DATE '{dates[0].isoformat()}'" if dates else "true"
+
+
 def _hide_expired(spark: SparkSession, name: str, table: Table) -> None:
     if expired := table.date_folders.expired_dates(spark):
         partitions = ", ".join(f"PARTITION ({table.partition} = '{day.isoformat()}')" for day in expired)

@@ -1,6 +1,6 @@
-"""Ranks, exact quantiles and running totals that never sort a large group in one task."""
+"""Top rows, exact quantiles and running totals that never sort a large group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from chirplake.operators.groups import broadcast_if_small
 from chirplake.workspace import Workspace
 
-RANGE_BITS = 8
-
 
 def top_per_group(rows: DataFrame, group: str, measure: str, name: str, k: int, rank: str) -> DataFrame:
     """Each group's first `k` rows by `measure` descending, then `name`, numbered from 1 in `rank`.
@@ -21,48 +19,6 @@ def top_per_group(rows: DataFrame, group: str, measure: str, name: str, k: int,
     return top.withColumn(rank, F.col(rank).cast("long"))
 
 
-def rank_sql(source: str, columns: Sequence[str], group: str, measure: str, names: Sequence[str], rank: str) -> str:
-    """SQL that numbers all rows of each small group by `measure` descending, then `names`, nulls last."""
-    order = f"PARTITION BY {group} ORDER BY {measure} DESC, {_ascending(names)}"
-    return f"SELECT {', '.join(columns)}, CAST(row_number() OVER ({order}) AS bigint) AS {rank} FROM {source}"
-
-
-def split_rank_sql(
-    source: str, columns: Sequence[str], group: str, measure: str, names: Sequence[str], rank: str
-) -> str:
-    """The numbering of `rank_sql` for groups of any size, such as all users of a day.
-
-    A group is cut into blocks that follow each other in rank order: rows with the same `measure` whose
-    names lie in the same range. Blocks are numbered separately, and each adds the sizes of the blocks
-    before it. The cuts between ranges are a few names picked by hash; they balance the blocks but
-    cannot change a rank.
-    """
-    key = f"struct({', '.join(f'{name} IS NULL, {name}' for name in names)})"
-    steps = ", ".join(str(2**bit) for bit in reversed(range(RANGE_BITS)))
-    return f"""
-        WITH keyed AS (
-            SELECT {", ".join(columns)}, {key} AS name_key FROM {source}
-        ), picked AS (
-            SELECT name_key FROM keyed ORDER BY xxhash64({group}, name_key), name_key LIMIT {2**RANGE_BITS - 1}
-        ), ranged AS (
-            SELECT {", ".join(columns)},
-                   aggregate(array({steps}), 0, (passed, step) ->
-                       IF(get(cuts, passed + step - 1) <= name_key, passed + step, passed)) AS name_range
-            FROM (SELECT *, (SELECT sort_array(collect_list(name_key)) FROM picked) AS cuts FROM keyed)
-        ), blocks AS (
-            SELECT {group} AS block_group, {measure} AS block_measure, name_range AS block_range,
-                   sum(count(*)) OVER (PARTITION BY {group} ORDER BY {measure} DESC, name_range) - count(*) AS ahead
-            FROM ranged
-            GROUP BY {group}, {measure}, name_range
-        )
-        SELECT {", ".join(columns)},
-               ahead + row_number() OVER (PARTITION BY {group}, {measure}, name_range ORDER BY {_ascending(names)})
-                   AS {rank}
-        FROM ranged
-        JOIN blocks ON {group} <=> block_group AND {measure} <=> block_measure AND name_range <=> block_range
-    """
-
-
 def exact_quantiles(
     rows: DataFrame, group: str, value: str, percents: Mapping[str, int], bucket_bits: int, workspace: Workspace
 ) -> DataFrame:
@@ -119,7 +75,3 @@ def running(
         *((totals[name].over(within) + F.col(name)).alias(name) for name in sums),
         *(F.greatest(totals[name].over(within), name).alias(name) for name in maxima),
     )
-
-
-def _ascending(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} ASC NULLS LAST" for name in names)

@@ -1,23 +1,29 @@
 """The six views over the layers, as SQL that works for session views and catalog views alike."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from chirplake.functions import measures
-from chirplake.operators.ordering import rank_sql, split_rank_sql
+from chirplake.operators.ranks import Rank
 
 
 @dataclass(frozen=True)
 class View:
-    """A view called `name` over `table` in the same `layer`; `sql` takes that table's name and columns."""
+    """A view called `name` over `table` in the same `layer`. It `adds` a rank, or SQL expressions by name."""
 
     layer: str
     name: str
     table: str
-    sql: Callable[[str, Sequence[str]], str]
+    adds: Rank | Mapping[str, str]
+
+    def sql(self, source: str, columns: Sequence[str], typical: str = "true") -> str:
+        """The view's query over the table `source`; see `Rank.sql` for `typical`."""
+        if isinstance(self.adds, Rank):
+            return self.adds.sql(source, columns, typical)
+        added = [f"{expression} AS {name}" for name, expression in self.adds.items()]
+        return f"SELECT {', '.join([*columns, *added])} FROM {source}"
 
     def register(self, rows: DataFrame) -> DataFrame:
         """Register this view over `rows` as the session view `<layer>_<name>`, and return it."""
@@ -27,25 +33,21 @@ class View:
         return spark.table(name)
 
 
-def _extended_sql(source: str, columns: Sequence[str], extra: Mapping[str, str]) -> str:
-    return f"SELECT {', '.join([*columns, *(f'{sql} AS {name}' for name, sql in extra.items())])} FROM {source}"
-
-
-_IN_HOUR = {"group": "hour", "measure": "tweet_count", "rank": "rank_in_hour"}
-_IN_DAY = {"group": "day", "measure": "tweets_count", "rank": "rank_in_day"}
-
-BRONZE_TWEETS = View("bronze", "tweets_view", "tweets", partial(_extended_sql, extra=measures.DERIVED))
-SILVER_TWEETS = View("silver", "tweets_view", "tweets", partial(_extended_sql, extra=measures.LEVELS))
+BRONZE_TWEETS = View("bronze", "tweets_view", "tweets", measures.DERIVED)
+SILVER_TWEETS = View("silver", "tweets_view", "tweets", measures.LEVELS)
 
 # An hour holds ever more hashtags and a day ever more users as traffic grows, so their ranks are split.
 POPULAR_HASHTAGS = View(
-    "gold", "popular_hashtags_view", "popular_hashtags_by_hour", partial(split_rank_sql, names=["hashtag"], **_IN_HOUR)
+    "gold",
+    "popular_hashtags_view",
+    "popular_hashtags_by_hour",
+    Rank("rank_in_hour", group="hour", measure="tweet_count", ties=["hashtag"], split=True),
 )
 ACTIVE_USERS = View(
     "gold",
     "active_users_view",
     "active_users_by_day",
-    partial(split_rank_sql, names=["user_id", "username"], **_IN_DAY),
+    Rank("rank_in_day", group="day", measure="tweets_count", ties=["user_id", "username"], split=True),
 )
 
 # Regions and languages are short code lists: an hour has one row for each, whatever the traffic.
@@ -53,10 +55,13 @@ REGIONAL_ACTIVITY = View(
     "gold",
     "regional_activity_view",
     "tweet_volume_by_region",
-    partial(rank_sql, names=["region", "language"], **_IN_HOUR),
+    Rank("rank_in_hour", group="hour", measure="tweet_count", ties=["region", "language"]),
 )
 LANGUAGE_METRICS = View(
-    "gold", "language_metrics_view", "tweet_metrics_by_language", partial(rank_sql, names=["language"], **_IN_HOUR)
+    "gold",
+    "language_metrics_view",
+    "tweet_metrics_by_language",
+    Rank("rank_in_hour", group="hour", measure="tweet_count", ties=["language"]),
 )
 
 ALL = (BRONZE_TWEETS, SILVER_TWEETS, POPULAR_HASHTAGS, ACTIVE_USERS, REGIONAL_ACTIVITY, LANGUAGE_METRICS)

@@ -1,5 +1,6 @@
 """The SQL catalog, and expiry as both readers and SQL see it."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from chirplake.functions.measures import with_derived
 from chirplake.jobs import catalog, gold, retention
 from chirplake.sources.lake import Lake
 from tests.builders import DAY, at, data_files, document, frame, post, tweet
-from tests.compare import assert_rows, rows
+from tests.compare import assert_rows, physical_plan, rows
 
 
 def test_views_answer_sql_and_see_new_partitions_after_a_second_set_up(spark, lake):
@@ -27,6 +28,18 @@ def test_views_answer_sql_and_see_new_partitions_after_a_second_set_up(spark, la
     assert rows(spark.sql(leaders)) == [(12, "#y", 2)]
 
 
+@pytest.mark.parametrize(("view", "period"), [("popular_hashtags_view", "hour"), ("active_users_view", "day")])
+def test_a_filter_on_the_period_reaches_every_scan_of_a_ranked_view(spark, lake, view, period):
+    tweets = frame(spark, [tweet("t", hashtags=["#x"], created_at=at(days=-age)) for age in range(6)])
+    gold.rebuild(tweets, lake, [gold.POPULAR_HASHTAGS, gold.ACTIVE_USERS])
+    catalog.set_up(spark, lake, f"{period}_")
+    today = spark.sql(f"SELECT * FROM {period}_gold.{view} WHERE {period} >= DATE '2024-01-15'")
+    scans = [scan.partition("ReadSchema")[0] for scan in physical_plan(today).split(") Scan parquet")[1:]]
+    recent_only = re.compile(r"PartitionFilters.*>= 2024-01-1[35]|PushedFilters.*GreaterThanOrEqual\(hour,2024-01-15")
+    assert len(scans) >= 3 and all(map(recent_only.search, scans)) and today.count() == 1
+    assert "Join" not in physical_plan(today.drop(f"rank_in_{period}"))
+
+
 def test_an_empty_lake_can_be_set_up_but_not_under_the_names_of_another(spark, lake, tmp_path):
     catalog.set_up(spark, lake, "taken_")
     assert rows(catalog.count_objects(spark, lake, "taken_").select("row_count")) == [(0,)] * 13

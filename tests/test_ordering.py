@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chirplake.operators import groups, ordering
+from chirplake.operators.ranks import Rank
 from chirplake.schemas import LONG, STRING, struct
 from tests.builders import frame
 from tests.compare import assert_rows, physical_plan, rows
@@ -26,10 +27,11 @@ def skewed():
     ]
 
 
-def test_split_ranks_equal_plain_ranks(spark, skewed):
+@pytest.mark.parametrize("typical", ["true", "id < 9", "false"])
+def test_split_ranks_equal_plain_ranks_wherever_they_cut(spark, skewed, typical):
     frame(spark, skewed, SCHEMA).createOrReplaceTempView("to_rank")
-    ranking = ("to_rank", SCHEMA.names, "key", "value", ["name"], "place")
-    assert_rows(spark.sql(ordering.split_rank_sql(*ranking)), spark.sql(ordering.rank_sql(*ranking)))
+    split, plain = (Rank("place", "key", "value", ["name"], split) for split in (True, False))
+    assert_rows(spark.sql(split.sql("to_rank", SCHEMA.names, typical)), spark.sql(plain.sql("to_rank", SCHEMA.names)))
 
 
 @pytest.mark.parametrize("bucket_bits", [0, 4, 30])
