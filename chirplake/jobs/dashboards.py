@@ -1,6 +1,6 @@
 """The ten dashboard charts, read from the stored layers."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,11 @@ from chirplake.sources.lake import Lake
 
 def dashboards(spark: SparkSession, lake: Lake, now: datetime | None = None) -> dict[str, dict[str, DataFrame]]:
     """The charts by dashboard and name. Seven read today's silver partition, three the full gold tables."""
-    today = charts.processed_today(lake.silver_tweets.read(spark), now)
-    since = charts.a_day_ago(now)
-    hashtags = gold.POPULAR_HASHTAGS.table(lake).read_since(spark, since)
-    languages = gold.METRICS_BY_LANGUAGE.table(lake).read_since(spark, since)
+    now = now or datetime.now(UTC)
+    day = (now.astimezone(UTC) if now.tzinfo else now).date()
+    today = lake.silver_tweets.read(spark, [day])
+    hashtags = gold.POPULAR_HASHTAGS.table(lake).read_since(spark, day - timedelta(days=1))
+    languages = gold.METRICS_BY_LANGUAGE.table(lake).read_since(spark, day - timedelta(days=1))
     return {
         "overview": {
             "volume_by_hour": charts.volume_by_hour(today),

@@ -3,7 +3,8 @@
 A topic model fitted to single tweets in many languages mostly rediscovers the languages. Hashtags are
 shared between them, so every term is described by the popular hashtags that it occurs with, and
 correspondence analysis reduces that description to a few coordinates. A tweet lies in the direction
-of the sum of its terms, and k-means groups these directions into topics.
+of the sum of its terms, and k-means groups these directions into topics. Where there are no
+hashtags, the most frequent words take their place.
 """
 
 from pyspark.ml.feature import PCA
@@ -16,14 +17,14 @@ from chirplake.models.training import VOCABULARY_SIZE, k_means
 from chirplake.operators.ordering import top_per_group
 from chirplake.workspace import Workspace
 
-ANCHOR_HASHTAGS = 64
+ANCHORS = 64
 # Every term is taken to have this many further, unremarkable occurrences, which quiets the rare ones.
 PRIOR_OCCURRENCES = 20
 TERMS_SHOWN = 10
 
 
 def discover(tweets: DataFrame, count: int, workspace: Workspace, seed: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Find up to `count` topics in tweets with distinct ids; fails unless at least two hashtags are in use.
+    """Find up to `count` topics in tweets with distinct ids; fails if they have fewer than two terms.
 
     Returns (tweet_id, day, topic), where topic is null for a tweet without any known term, and
     (topic, top_terms).
@@ -32,8 +33,9 @@ def discover(tweets: DataFrame, count: int, workspace: Workspace, seed: int = 1)
     termed = workspace.store(
         tweets.select("tweet_id", F.to_date("created_at").alias("day"), terms.alias("terms"), text.tags().alias("tags"))
     )
+    texts, anchors = _anchored(termed)
     # Retweets repeat a text; counted every time, one viral post would become a topic of its own.
-    vocabulary, axes = _place_terms(termed.select("terms", "tags").distinct(), _anchors(termed), count - 1, workspace)
+    vocabulary, axes = _place_terms(texts.distinct(), anchors, count - 1, workspace)
 
     # The vocabulary is cut to VOCABULARY_SIZE rows, so it can be broadcast past the very frequent terms.
     sums = (
@@ -59,12 +61,14 @@ def daily_shares(assigned: DataFrame, descriptions: DataFrame) -> DataFrame:
     return shares.join(descriptions, "topic", "left").select("day", "topic", "top_terms", "tweets", "share")
 
 
-def _anchors(termed: DataFrame) -> list[str]:
-    uses = termed.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    anchors = [tag for tag, _ in uses.orderBy(F.desc("count"), "tag").take(ANCHOR_HASHTAGS)]
-    if len(anchors) < 2:
-        raise ValueError("Topics are told apart by hashtags, and fewer than two are in use.")
-    return anchors
+def _anchored(termed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The tweets' `terms` and the `tags` that describe these, and the most frequent tags."""
+    for column in ("tags", "terms"):
+        uses = termed.select(F.explode(column).alias("tag")).groupBy("tag").count()
+        anchors = [tag for tag, _ in uses.orderBy(F.desc("count"), "tag").take(ANCHORS)]
+        if len(anchors) > 1:
+            return termed.select("terms", F.col(column).alias("tags")), anchors
+    raise ValueError("There are too few terms to tell topics apart.")
 
 
 def _place_terms(
@@ -93,7 +97,8 @@ def _place_terms(
     axes = [f"axis_{index}" for index in range(min(dimensions, len(anchors) - 1))]
     # An anchor always occurs with itself, which says nothing about topics.
     others = residuals.where(~F.col("term").isin(anchors))
-    reduced = PCA(k=len(axes), inputCol="residuals", outputCol="reduced").fit(others).transform(residuals)
+    analysis = PCA(k=len(axes), inputCol="residuals", outputCol="reduced")
+    reduced = analysis.fit(residuals if others.isEmpty() else others).transform(residuals)
     placed = reduced.withColumn("reduced", vector_to_array("reduced")).select(
         "term", "seen", *((F.col("reduced")[index] / F.sqrt(damped)).alias(axis) for index, axis in enumerate(axes))
     )

@@ -71,8 +71,7 @@ class _TextFolders:
     def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
         """All documents that have not expired, or those in the folders of `dates`."""
         # Naming the wanted folders spares Spark from listing the files of all the others.
-        stored = self.date_folders.dates(prepare(spark))
-        paths = [self.date_folders.of(day) for day in stored if dates is None or day in dates]
+        paths = self.date_folders.existing(prepare(spark), dates)
         if not paths:
             return self._with_origin(schemas.no_rows(spark, schemas.DOCUMENT))
         reader = spark.read.schema(LINE_COLUMNS).option("basePath", self.root)

@@ -1,6 +1,7 @@
 """Look at folders through Hadoop's file systems, so that any path Spark can read works."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -69,6 +70,10 @@ class DateFolders:
         cutoff = self.kept_from(spark) or date.min
         return [day for day in _dated_entries(spark, self.root, f"{self.column}=") if day >= cutoff]
 
+    def existing(self, spark: SparkSession, dates: Collection[date] | None = None) -> list[str]:
+        """The folders that exist and have not expired: all, or those of `dates`."""
+        return [self.of(day) for day in self.dates(spark) if dates is None or day in dates]
+
     def expired_dates(self, spark: SparkSession) -> list[date]:
         """The dates that have expired and still have a folder, oldest first."""
         cutoff = self.kept_from(spark)

@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,15 +64,18 @@ class Table:
         Files written before a column was declared give null for it, so the schema can grow without
         rewriting them and without merging the footers of all files.
         """
-        if dates is None:
-            return self._read(spark, F.lit(True))
-        if not dates:
+        paths = self._paths(prepare(spark), dates)
+        if not paths:
             return schemas.no_rows(spark, self.schema)
-        return self._read(spark, F.expr(self._is_one_of(dates)))
+        reader = spark.read.format(self.format)
+        if self.format != "delta":
+            reader = reader.schema(self.stored_schema).option("basePath", self.path)
+        rows = reader.load(paths).where(self._is_one_of(dates) if dates else "true")
+        return rows.where(self.date_folders.is_kept(spark)).selectExpr(*self.schema.names)
 
-    def read_since(self, spark: SparkSession, moment: Column) -> DataFrame:
-        """The partitions from the date of `moment` on."""
-        return self._read(spark, F.col(self.partition) >= F.to_date(moment))
+    def read_since(self, spark: SparkSession, first: date) -> DataFrame:
+        """The rows of the date `first` and of all later ones."""
+        return self.read(spark, [day for day in self.date_folders.dates(spark) if day >= first])
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The stored rows and all that are appended, as a stream. A rewritten partition would come again."""
@@ -121,8 +124,7 @@ class Table:
             writer.option("replaceWhere", self._is_one_of(dates)).save(self.path)
             return
         spark = rows.sparkSession
-        existing = [self.date_folders.of(day) for day in self.date_folders.dates(spark) if day in dates]
-        earlier = {folder: folders.any_entry(spark, folder) for folder in existing}
+        earlier = {folder: folders.any_entry(spark, folder) for folder in self.date_folders.existing(spark, dates)}
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         # A dynamic overwrite skips partitions that receive no rows; their earlier files are still there.
         for folder, entry in earlier.items():
@@ -146,12 +148,11 @@ class Table:
         listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
         return f"{self.partition} IN ({listed})"
 
-    def _read(self, spark: SparkSession, partitions: Column) -> DataFrame:
-        if not self.exists(prepare(spark)):
-            return schemas.no_rows(spark, self.schema)
-        reader = spark.read.format(self.format)
-        rows = (reader if self.format == "delta" else reader.schema(self.stored_schema)).load(self.path)
-        return rows.where(partitions & self.date_folders.is_kept(spark)).selectExpr(*self.schema.names)
+    def _paths(self, spark: SparkSession, dates: Collection[date] | None) -> list[str]:
+        """What to read for `dates`. Naming their folders spares Spark from listing the files of all the others."""
+        if dates is None or (dates and self.format == "delta"):
+            return [self.path] if self.exists(spark) else []
+        return self.date_folders.existing(spark, dates)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         prepare(rows.sparkSession)

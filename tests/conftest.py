@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,11 @@ from chirplake.sources.lake import Lake
 from chirplake.streaming.progress import Progress
 from chirplake.workspace import Workspace
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and starting `chmod`.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=1g"
+if sys.platform == "linux":
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, whose time goes into compiling code and starting `chmod`.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -Djdk.lang.Process.launchMechanism=vfork",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("tests", "local[*]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")

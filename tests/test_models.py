@@ -154,13 +154,14 @@ def test_discovered_topics_agree_with_labels_they_never_saw(spark, workspace, la
     assert purity >= max(Counter(labels.values()).values()) / len(labels) + 0.2
 
 
-def test_topic_shares_follow_planted_topics(spark, tmp_path):
+@pytest.mark.parametrize("tagged", [True, False])
+def test_topic_shares_follow_planted_topics(spark, tmp_path, tagged):
     rng = random.Random(2)
 
     def about(theme, days, count):
         for n in range(count):
             words, tag = " ".join(f"{theme}{rng.randrange(30)}" for _ in range(5)), f"#{theme}{rng.randrange(3)}"
-            hashtags = rng.choice([[tag, None], None])
+            hashtags = rng.choice([[tag, None], None]) if tagged else None
             yield tweet(f"{theme}{days}-{n}", text=words, hashtags=hashtags, created_at=at(days=days))
 
     wordless = tweet("x", text="", created_at=at(days=1))

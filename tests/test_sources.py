@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from chirplake import schemas
-from chirplake.functions.times import instant
 from chirplake.schemas import LONG, STRING, TIMESTAMP, struct
 from chirplake.sources.bronze import JsonLines, ObjectFiles
 from chirplake.sources.tables import Table
@@ -37,8 +36,9 @@ def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
 
 def test_reads_select_partitions(spark, table):
     assert_rows(table.read(spark, [NEXT_DAY]), [(at(days=1), "a", 3)])
-    assert_rows(table.read_since(spark, instant(at(hours=13))), [(at(days=1), "a", 3)])
+    assert_rows(table.read_since(spark, NEXT_DAY), [(at(days=1), "a", 3)])
     assert table.read(spark, []).isEmpty()
+    assert all(str(NEXT_DAY) in file for file in table.read(spark, [NEXT_DAY]).inputFiles())
 
 
 def test_upsert_matches_null_keys_and_rewrites_only_their_dates(spark, table):
