@@ -1,7 +1,7 @@
 """Jobs that learn from silver. Every tweet counts once, by its first row.
 
-Each fills a new `folder` and returns its `predictions` as stored there. Next to them lie the `model` and, where
-there is something to compare with, its `quality` on the tweets that it did not learn from.
+Each fills a new `folder` and returns its `predictions` as stored there. Jobs whose model can be used again save it
+as `model`, and those with known answers to compare with save their `quality` on tweets that they did not learn from.
 """
 
 import logging
