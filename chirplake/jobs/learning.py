@@ -89,7 +89,7 @@ def segment_users(silver: DataFrame, folder: str, count: int = 5) -> DataFrame:
 
 def discover_topics(silver: DataFrame, folder: str, count: int = 6) -> DataFrame:
     """Find `count` topics in the texts without labels, with their typical terms and their share of every day."""
-    tweets = first_processed(silver, "created_at", "text", "hashtags")
+    tweets = first_processed(silver, "created_at", "text", "hashtags", "language")
     with temporary_workspace(silver.sparkSession, "topics") as workspace:
         return _save_predictions(topics.daily_shares(*topics.discover(tweets, count, workspace)), folder)
 

@@ -5,12 +5,12 @@ It trains in a single pass of counting and is little disturbed by a few wrong la
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexer, VarianceThresholdSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirplake.functions import text
-from chirplake.models.training import count_examples, term_vectorizer
+from chirplake.models.training import HASH_WIDTH, count_examples, term_vectorizer
 
 
 def terms() -> Column:
@@ -18,17 +18,20 @@ def terms() -> Column:
     return F.concat(text.words(), text.tags(), text.language_term()).alias("terms")
 
 
-def train(tweets: DataFrame, path: str) -> None:
-    """Learn from rows with `terms` and a known `topic`, and save the model at `path`."""
+def train(tweets: DataFrame, path: str, width: int = HASH_WIDTH) -> None:
+    """Learn from rows with `terms`, hashed into `width` slots, and a known `topic`, and save the model at `path`."""
     examples = tweets.where(F.col("topic").isNotNull())
+    count_examples(examples)
     topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc")
-    Pipeline(stages=[topics, term_vectorizer(count_examples(examples)), NaiveBayes()]).fit(examples).save(path)
+    # Slots that no example has would each get a share of the smoothing, to the advantage of the larger classes.
+    in_use = VarianceThresholdSelector(outputCol="in_use")
+    Pipeline(stages=[topics, term_vectorizer(width), in_use, NaiveBayes(featuresCol="in_use")]).fit(examples).save(path)
 
 
 def classify(tweets: DataFrame, path: str) -> DataFrame:
     """Add predicted_topic, one of the training topics, to rows with `terms`, by the saved model."""
-    topics, vectorizer, bayes = PipelineModel.load(path).stages
-    predicted = bayes.transform(vectorizer.transform(tweets))
+    topics, *stages = PipelineModel.load(path).stages
+    predicted = PipelineModel(stages).transform(tweets)
     topic = F.get(F.lit(list(topics.labels)), F.col("prediction").cast("int"))
     return predicted.select(*tweets.columns, topic.alias("predicted_topic"))
 

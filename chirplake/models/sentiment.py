@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chirplake.actions import cached
 from chirplake.functions import text
 from chirplake.functions.measures import sentiment_category
-from chirplake.models.training import count_examples, term_vectorizer
+from chirplake.models.training import HASH_WIDTH, count_examples, term_vectorizer
 
 # The penalty weighs as much as this many examples, so it fades as the training set grows.
 PENALTY_EXAMPLES = 1.5
@@ -19,11 +19,10 @@ def terms() -> Column:
     return F.concat(text.words(), text.language_term()).alias("terms")
 
 
-def train(tweets: DataFrame, path: str) -> None:
-    """Learn from rows with `terms` and a known sentiment_score, and save the model at `path`."""
+def train(tweets: DataFrame, path: str, width: int = HASH_WIDTH) -> None:
+    """Learn from rows with `terms` and a known sentiment_score, and save a model of `width` weights at `path`."""
     examples = tweets.where(F.col("sentiment_score").isNotNull()).select("terms", "sentiment_score")
-    size = count_examples(examples)
-    vectorizer = term_vectorizer(size).fit(examples)
+    size, vectorizer = count_examples(examples), term_vectorizer(width)
     regression = LinearRegression(
         labelCol="sentiment_score",
         regParam=PENALTY_EXAMPLES / size,

@@ -1,55 +1,62 @@
 """Topics found without labels, across languages.
 
-A topic model fitted to single tweets in many languages mostly rediscovers the languages. Hashtags are
-shared between them, so every term is described by the popular hashtags that it occurs with, and
-correspondence analysis reduces that description to a few coordinates. A tweet lies in the direction
-of the sum of its terms, and k-means groups these directions into topics. Where there are no
-hashtags, the most frequent words take their place.
+Words and hashtags are hashed into a fixed number of slots, so that every term of every tweet counts at any size.
+Correspondence analysis, by reciprocal averaging, gives each slot a few coordinates: a text lies at the mean of its
+terms, and a term at the mean of its texts. Left alone, that would rediscover the languages, so each language's mean
+is taken out. A tweet then lies in the direction of the sum of its terms, and k-means groups these directions.
 """
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirplake.functions import text
-from chirplake.models.training import VOCABULARY_SIZE, k_means
+from chirplake.models.training import HASH_WIDTH, k_means
 from chirplake.operators.ordering import top_per_group
-from chirplake.workspace import Workspace
+from chirplake.workspace import Workspace, temporary_workspace
 
-ANCHORS = 64
+AVERAGING_PASSES = 5
 # Every term is taken to have this many further, unremarkable occurrences, which quiets the rare ones.
 PRIOR_OCCURRENCES = 20
 TERMS_SHOWN = 10
 
 
-def discover(tweets: DataFrame, count: int, workspace: Workspace, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+def discover(
+    tweets: DataFrame, count: int, workspace: Workspace, seed: int = 1, width: int = HASH_WIDTH
+) -> tuple[DataFrame, DataFrame]:
     """Find up to `count` topics in tweets with distinct ids; fails if they have fewer than two terms.
 
-    Returns (tweet_id, day, topic), where topic is null for a tweet without any known term, and
-    (topic, top_terms).
+    Returns (tweet_id, day, topic), where topic is null for a tweet without any term, and (topic, top_terms).
     """
-    terms = F.array_distinct(F.concat(text.words(), text.tags()))
-    termed = workspace.store(
-        tweets.select("tweet_id", F.to_date("created_at").alias("day"), terms.alias("terms"), text.tags().alias("tags"))
-    )
-    texts, anchors = _anchored(termed)
+
+    def slot(term: str | Column) -> Column:
+        return F.pmod(F.xxhash64(term), F.lit(width)).alias("slot")
+
+    terms = F.array_distinct(F.concat(text.words(), text.tags())).alias("terms")
+    language = text.language_term().alias("language")
+    termed = tweets.select("tweet_id", F.to_date("created_at").alias("day"), language, terms)
+    termed = workspace.store(termed.withColumn("slots", F.array_distinct(F.transform("terms", slot))))
     # Retweets repeat a text; counted every time, one viral post would become a topic of its own.
-    vocabulary, axes = _place_terms(texts.distinct(), anchors, count - 1, workspace)
-
-    # The vocabulary is cut to VOCABULARY_SIZE rows, so it can be broadcast past the very frequent terms.
-    sums = (
-        termed.select("tweet_id", "day", F.explode_outer("terms").alias("term"))
-        .join(F.broadcast(vocabulary), "term", "left")
-        .groupBy("tweet_id", "day")
-        .agg(*(F.sum(axis).alias(axis) for axis in axes))
-    )
+    texts = termed.select("language", F.sort_array("slots").alias("slots")).distinct()
+    texts = workspace.store(texts.withColumn("text", F.monotonically_increasing_id()))
+
+    # Spare axes speed up the averaging. With a row per slot, at most `width`, the result can be broadcast.
+    placed, axes = _place_slots(texts, 2 * count, seed)
+    axes = axes[: count - 1]
+    placed = F.broadcast(placed.select("slot", *axes))
+
+    uses = termed.select("tweet_id", "day", F.explode_outer("slots").alias("slot")).join(placed, "slot", "left")
+    sums = uses.groupBy("tweet_id", "day").agg(*_sums(axes))
     points = workspace.store(_with_direction(sums.fillna(0.0), axes).drop(*axes))
     model = k_means(count, "topic", seed).fit(points.where("length > 0"))
     assigned = model.transform(points).selectExpr("tweet_id", "day", "IF(length > 0, topic, NULL) AS topic")
 
-    typical = model.transform(_with_direction(vocabulary, axes)).withColumn("weight", F.expr("seen * length * length"))
-    best = top_per_group(typical, "topic", "weight", "term", TERMS_SHOWN, "rank")
+    seen = termed.select("terms").distinct().select(F.explode("terms").alias("term")).groupBy("term").count()
+    typical = model.transform(_with_direction(seen.select("*", slot("term")).join(placed, "slot"), axes))
+    weighed = typical.withColumn("weight", F.expr("count * length * length"))
+    best = top_per_group(weighed, "topic", "weight", "term", TERMS_SHOWN, "rank")
     listed = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return assigned, best.groupBy("topic").agg(listed.alias("top_terms"))
 
@@ -61,48 +68,45 @@ def daily_shares(assigned: DataFrame, descriptions: DataFrame) -> DataFrame:
     return shares.join(descriptions, "topic", "left").select("day", "topic", "top_terms", "tweets", "share")
 
 
-def _anchored(termed: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The tweets' `terms` and the `tags` that describe these, and the most frequent tags."""
-    for column in ("tags", "terms"):
-        uses = termed.select(F.explode(column).alias("tag")).groupBy("tag").count()
-        anchors = [tag for tag, _ in uses.orderBy(F.desc("count"), "tag").take(ANCHORS)]
-        if len(anchors) > 1:
-            return termed.select("terms", F.col(column).alias("tags")), anchors
-    raise ValueError("There are too few terms to tell topics apart.")
-
-
-def _place_terms(
-    texts: DataFrame, anchors: list[str], dimensions: int, workspace: Workspace
-) -> tuple[DataFrame, list[str]]:
-    """The most frequent terms with how often they are `seen` and their coordinates, and the axes' names."""
-    is_anchor = F.col("tag").isin(anchors)
-    by_anchor = F.map_from_entries(F.collect_list(F.struct("tag", "count")))
-    counts = workspace.store(
-        texts.select("terms", F.explode("tags").alias("tag"))
-        .where(is_anchor)
-        .select(F.explode("terms").alias("term"), "tag")
-        .groupBy("term", "tag")
-        .count()
-        .groupBy("term")
-        .agg(F.sum("count").alias("seen"), by_anchor.alias("by_anchor"))
-    )
-    totals = dict(counts.select(F.explode("by_anchor")).groupBy("key").sum("value").collect())
-    shares = F.lit([totals[anchor] / sum(totals.values()) for anchor in anchors])
-    damped = F.col("seen") + PRIOR_OCCURRENCES
-
-    def residual(anchor: Column, share: Column) -> Column:
-        return (F.zeroifnull(F.try_element_at("by_anchor", anchor)) - F.col("seen") * share) / F.sqrt(damped * share)
-
-    residuals = counts.withColumn("residuals", array_to_vector(F.zip_with(F.lit(anchors), shares, residual)))
-    axes = [f"axis_{index}" for index in range(min(dimensions, len(anchors) - 1))]
-    # An anchor always occurs with itself, which says nothing about topics.
-    others = residuals.where(~F.col("term").isin(anchors))
-    analysis = PCA(k=len(axes), inputCol="residuals", outputCol="reduced")
-    reduced = analysis.fit(residuals if others.isEmpty() else others).transform(residuals)
-    placed = reduced.withColumn("reduced", vector_to_array("reduced")).select(
-        "term", "seen", *((F.col("reduced")[index] / F.sqrt(damped)).alias(axis) for index, axis in enumerate(axes))
-    )
-    return workspace.store(placed.orderBy(F.desc("seen"), "term").limit(VOCABULARY_SIZE)), axes
+def _place_slots(texts: DataFrame, dimensions: int, seed: int) -> tuple[DataFrame, list[str]]:
+    """The coordinates of every slot that is in use, and the names of the axes, the most telling first."""
+    uses = texts.selectExpr("text", "language", "1 / (size(slots) + 1) AS share", "explode(slots) AS slot")
+    slots, seen, own_share = _by_slot(uses.groupBy("slot").agg(F.count("*"), F.sum("share"))).T
+    if len(slots) < 2:
+        raise ValueError("There are too few terms to tell topics apart.")
+
+    def as_table(coordinates: np.ndarray) -> tuple[DataFrame, list[str]]:
+        columns = {f"axis_{number}": values for number, values in enumerate(coordinates.T)}
+        return texts.sparkSession.createDataFrame(pa.table({"slot": slots.astype(int), **columns})), list(columns)
+
+    mass = (seen + PRIOR_OCCURRENCES)[:, None]
+    coordinates = np.random.default_rng(seed).normal(size=(len(slots), dimensions))
+    for _ in range(AVERAGING_PASSES):
+        # A term always occurs with itself, which says nothing about topics.
+        pulled = _sum_over_texts(uses, *as_table(coordinates)) - own_share[:, None] * coordinates
+        coordinates = np.linalg.svd(pulled / np.sqrt(mass), full_matrices=False)[0] / np.sqrt(mass)
+    return as_table(coordinates)
+
+
+def _sum_over_texts(uses: DataFrame, placed: DataFrame, axes: list[str]) -> np.ndarray:
+    """For each slot, the summed places of its texts, each relative to the mean of its language."""
+    grouped = uses.join(F.broadcast(placed), "slot").groupBy("text", "language")
+    with temporary_workspace(uses.sparkSession, "topic-pass") as scratch:
+        places = scratch.store(grouped.agg(F.collect_list("slot").alias("slots"), *_sums(axes, F.col("share"))))
+        size = F.size("slots")
+        means = places.groupBy("language").agg(F.struct(F.sum(size).alias("size"), *_sums(axes, size)).alias("all"))
+        centred = places.join(means, "language").withColumns(
+            {axis: F.expr(f"{axis} - `all`.{axis} / `all`.size") for axis in axes}
+        )
+        return _by_slot(centred.withColumn("slot", F.explode("slots")).groupBy("slot").agg(*_sums(axes)))[:, 1:]
+
+
+def _sums(axes: list[str], weight: Column | int = 1) -> list[Column]:
+    return [F.sum(F.col(axis) * weight).alias(axis) for axis in axes]
+
+
+def _by_slot(rows: DataFrame) -> np.ndarray:
+    return np.column_stack(rows.toArrow().sort_by("slot").columns)
 
 
 def _with_direction(rows: DataFrame, axes: list[str]) -> DataFrame:

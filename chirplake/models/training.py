@@ -3,14 +3,14 @@
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirplake.functions.times import instant
 
-# The most frequent terms that a text model keeps. This bounds the model, which every task holds.
-VOCABULARY_SIZE = 2**18
+# The slots into which a text model hashes its terms. This bounds the model, which every task holds.
+HASH_WIDTH = 2**18
 
 
 def split_at(tweets: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
@@ -27,13 +27,9 @@ def count_examples(examples: DataFrame) -> int:
     return count
 
 
-def term_vectorizer(examples: int) -> CountVectorizer:
-    """A stage that turns `terms` into `features`: which of the most frequent terms occur.
-
-    Terms too rare to make the vocabulary of so many `examples` are dropped by the tasks that count them.
-    """
-    least = max(1, examples // VOCABULARY_SIZE)
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=least, binary=True)
+def term_vectorizer(width: int) -> HashingTF:
+    """A stage that turns `terms` into `features`: which of `width` slots they hash into. Every term counts."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)
 
 
 def k_means(clusters: int, output: str, seed: int, iterations: int = 20) -> KMeans:

@@ -143,7 +143,8 @@ def test_fewer_distinct_users_than_segments(spark, tmp_path, users):
 
 
 def test_discovered_topics_agree_with_labels_they_never_saw(spark, workspace, largest):
-    tweets = first_processed(read_extract(spark, largest, "silver_tweets"), "created_at", "text", "hashtags")
+    silver = read_extract(spark, largest, "silver_tweets")
+    tweets = first_processed(silver, "created_at", "text", "hashtags", "language")
     assigned, _ = topics.discover(tweets, 6, workspace)
     labels = dict(sql_rows(largest, "FROM tweet_labels"))
     by_topic = defaultdict(Counter)
@@ -169,3 +170,22 @@ def test_topic_shares_follow_planted_topics(spark, tmp_path, tagged):
     found = rows(predictions.topic_discovery(spark, write_extracts(tmp_path, silver_tweets=silver), count=2))
     shares = {(day.day, terms and terms[0].strip("#0123456789")): share for day, _, terms, _, share in found}
     assert shares == {(15, "ball"): 0.75, (15, "vote"): 0.25, (16, "vote"): 0.99, (16, None): 0.01}
+
+
+def test_a_few_tagged_tweets_do_not_hide_the_topics_of_the_others(spark, workspace):
+    rng = random.Random(3)
+    texts = [" ".join(f"{theme}{rng.randrange(30)}" for _ in range(5)) for theme in "bv" * 150]
+    tweets = [tweet(f"{words[0]}{n}", text=words) for n, words in enumerate(texts)]
+    tweets += [tweet("x", text="one", hashtags=["#x"]), tweet("y", text="other", hashtags=["#y"])]
+    assigned, _ = topics.discover(frame(spark, tweets), 2, workspace)
+    found = {(tweet_id[0], topic) for tweet_id, _, topic in rows(assigned) if tweet_id[0] in "bv"}
+    assert found in ({("b", 0), ("v", 1)}, {("b", 1), ("v", 0)})
+
+
+def test_a_term_counts_however_rare_it_is_among_many_examples(spark, workspace):
+    term = "CASE WHEN id = 0 THEN 'rare' WHEN id % 2 = 0 THEN 'good' ELSE 'bad' END"
+    examples = spark.range(600_000).selectExpr(f"array({term}) AS terms", "1D - 2 * (id % 2) AS sentiment_score")
+    sentiment.train(examples, workspace.path("model"), width=64)
+    probes = spark.sql("SELECT array(explode) AS terms FROM explode(array('rare', 'unseen')) AS probes(explode)")
+    (rare,), (unseen,) = rows(sentiment.score(probes, workspace.path("model")).select("predicted_score"))
+    assert rare > unseen + 0.2
