@@ -9,8 +9,9 @@ from chirplake.functions.measures import influence_level, total_engagement
 USER_SKETCH_BITS = 14
 # Quantiles are off by at most one ten-thousandth of their group's rows.
 QUANTILE_ACCURACY = 10_000
-# Counts of frequent hashtags are off by at most about 0.04% of all uses.
-TRACKED_HASHTAGS = 4096
+# Tracking this many hashtags for each that can reach a share keeps counts within a tenth of that share.
+TRACKED_PER_HEAVY_HASHTAG = 18
+MAX_TRACKED_HASHTAGS = 1_000_000
 MERGE_GROUPS = 256
 
 
@@ -56,15 +57,18 @@ def engagement_percentiles(tweets: DataFrame) -> DataFrame:
 def heavy_hashtags(tweets: DataFrame, share: float = 0.0045) -> DataFrame:
     """The hashtags whose estimated uses reach `share` of all uses, without shuffling the rare ones.
 
-    Each task's frequent-items sketch is merged in two levels, so no task receives all of them.
+    Each task's frequent-items sketch is merged in two levels, so no task receives all of them. Its size follows
+    from `share`; a share too small for the largest sketch that Spark offers is refused.
     """
-    candidates = min(int(2 / share), TRACKED_HASHTAGS)
-    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_HASHTAGS}), {candidates})"
+    if not TRACKED_PER_HEAVY_HASHTAG / MAX_TRACKED_HASHTAGS <= share <= 1:
+        raise ValueError(f"No sketch can tell a share of {share}; count the hashtags exactly instead.")
+    tracked = int(TRACKED_PER_HEAVY_HASHTAG / share)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})"
     return (
         tweets.select(F.explode("hashtags").alias("hashtag"))
         .where(F.col("hashtag").isNotNull())
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(hashtag, {TRACKED_HASHTAGS}) AS sketch"), F.count("*").alias("uses"))
+        .agg(F.expr(f"approx_top_k_accumulate(hashtag, {tracked}) AS sketch"), F.count("*").alias("uses"))
         .groupBy(F.lit("all"))
         .agg(F.expr(merged).alias("top"), F.sum("uses").alias("total_uses"))
         .select(F.inline("top").alias("hashtag", "estimated_uses"), "total_uses")

@@ -86,3 +86,10 @@ def test_heavy_hashtags_are_complete_and_close(spark, crowd):
 )
 def test_no_tweets_give_no_estimates(spark, tmp_path, query):
     assert query(spark, write_extracts(tmp_path)).isEmpty()
+
+
+def test_a_small_share_gives_every_hashtag_that_reaches_it_or_is_refused(spark):
+    tweets = spark.range(10_000).selectExpr("array(string(id % 5000)) AS hashtags")
+    assert sketches.heavy_hashtags(tweets, share=0.0001).count() == 5_000
+    with pytest.raises(ValueError, match="exactly"):
+        sketches.heavy_hashtags(tweets, share=1e-6)
