@@ -1,12 +1,13 @@
 """Where the readers of a message log stand, and what they have yet to read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirplake.operators.groups import broadcast_if_small, last_per_key
 from chirplake.workspace import Workspace
 
 OFFSET_BLOCK_BITS = 16
+MAX_READER_GROUPS = 100_000
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -42,18 +43,23 @@ def group_lag(messages: DataFrame, commits: DataFrame, workspace: Workspace) ->
         .agg(F.count("*").alias("rest"), F.min("arrived_at").alias("oldest_of_rest"))
     )
 
-    # One name per application that reads the log, whatever the traffic.
-    group_ids = positions.agg(F.collect_set("group_id")).scalar()
-    ahead = F.col("next_offset").isNull() | (F.col("block") > F.col("at_block"))
+    # Going backwards through a partition, a position comes right after the blocks that lie wholly beyond it.
+    marks = positions.withColumnRenamed("at_block", "block").drop("commit_id")
+    backwards = Window.partitionBy("partition_id").orderBy(F.desc("block"), F.col("group_id").isNull())
+    beyond = {"later": F.zeroifnull(F.sum("size").over(backwards)), "oldest_of_later": F.min("oldest").over(backwards)}
+    committed = blocks.unionByName(marks, allowMissingColumns=True).withColumns(beyond).drop("size", "oldest")
+
+    # The result has a row for every group in every partition. Without a commit, all of the partition is unread.
+    partitions = blocks.groupBy("partition_id").agg(F.sum("size").alias("size"), F.min("oldest").alias("oldest"))
+    group_ids = positions.select("group_id").distinct()
+    if group_ids.count() > MAX_READER_GROUPS:
+        raise ValueError(f"A report on more than {MAX_READER_GROUPS} reader groups must be made for some at a time.")
+    listed = partitions.withColumn("group_ids", group_ids.agg(F.collect_list("group_id")).scalar())
     later_blocks = (
-        blocks.withColumn("group_ids", group_ids)
-        .withColumn("group_id", F.explode("group_ids"))
-        .join(positions, ["group_id", "partition_id"], "left")
-        .groupBy("group_id", "partition_id", "next_offset", "committed_at")
-        .agg(
-            F.sum(F.when(ahead, F.col("size")).otherwise(0)).alias("later"),
-            F.min(F.when(ahead, F.col("oldest"))).alias("oldest_of_later"),
-        )
+        listed.withColumn("group_id", F.explode("group_ids"))
+        .join(committed, ["group_id", "partition_id"], "left")
+        .withColumn("later", F.coalesce("later", "size"))
+        .withColumn("oldest_of_later", F.expr("IF(next_offset IS NULL, oldest, oldest_of_later)"))
     )
     return later_blocks.join(rest_of_block, ["partition_id", "next_offset"], "left").select(
         "group_id",
