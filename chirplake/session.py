@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 TIME_ZONE = "spark.sql.session.timeZone"
 
-# Speed settings for sessions that have no value of their own.
+# Speed settings for the sessions that the library builds, where they have no value of their own.
 TUNING = {
     # The JVM never compiles a longer method, and decoding a whole record would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -18,6 +18,9 @@ TUNING = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# Creating many small files takes longer than filling them, so even few rows are worth all cores.
+PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
@@ -64,18 +67,19 @@ def build_session(
         **(settings or {}),
     }
     builder = SparkSession.builder.appName(name).config(map=options)
-    return prepare((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, TUNING)
+    return prepare(spark)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the layers depend on, and `TUNING`, to any session; every source calls this.
+    """Apply the two settings that the layers depend on to any session; every source calls this.
 
     Hours and days are UTC throughout. Timestamps are stored as microseconds, because Parquet keeps
     no statistics for Spark's default encoding and time filters could then skip nothing.
     """
     spark.conf.set(TIME_ZONE, "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    _set_missing(spark, TUNING)
     return spark
 
 

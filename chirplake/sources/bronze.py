@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chirplake import schemas
 from chirplake.functions.json_text import one_line
-from chirplake.session import prepare
+from chirplake.session import PARALLEL_WRITES, defaults, prepare
 from chirplake.sources import folders
 from chirplake.sources.extracts import batch_limit, read_parquet, stream_parquet
 
@@ -130,7 +130,8 @@ class JsonLines(_TextFolders):
             lines = lines.withColumn("value", line)
         writer = lines.select("value", "date", "hour").hint("rebalance", "date", "hour").write.mode(mode)
         writer = writer.partitionBy("date", "hour").option("partitionOverwriteMode", "dynamic")
-        writer.text(self.root, compression=self.compression)
+        with defaults(documents.sparkSession, PARALLEL_WRITES):
+            writer.text(self.root, compression=self.compression)
 
     def _with_origin(self, documents: DataFrame) -> DataFrame:
         # The parser stops at the end of the origin, and a substring of bytes need not count characters.

@@ -50,6 +50,13 @@ class Workspace:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def remove(self, path: str) -> None:
+        """Delete a folder inside the workspace. Anything else was not made here, and is refused."""
+        if not folders.qualified(self.spark, path).startswith(folders.qualified(self.spark, self.root) + "/"):
+            raise ValueError(f"{path} does not lie in the workspace {self.root}.")
+        filesystem, location = folders.resolve(self.spark, path)
+        filesystem.delete(location, True)
+
 
 @contextmanager
 def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:

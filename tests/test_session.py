@@ -4,7 +4,8 @@ import pytest
 
 from chirplake import workspace as workspaces
 from chirplake.actions import RowCount, run_together
-from chirplake.session import ObjectStore, defaults
+from chirplake.session import TUNING, ObjectStore, defaults
+from chirplake.sources.extracts import read_extract
 
 
 def test_object_store_settings_keep_keys_out_of_logs():
@@ -55,3 +56,15 @@ def test_rows_are_counted_even_if_none_goes_on(spark, workspace, kept):
     counted = RowCount(spark.range(10), "id < 4")
     workspace.store(counted.rows.where(kept).repartition(2))
     assert counted.value == 4
+
+
+def test_reading_a_table_leaves_the_speed_settings_of_a_session_alone(spark, supplied):
+    session = spark.newSession()
+    read_extract(session, supplied, "silver_tweets")
+    assert [session.conf.get(name, None) for name in TUNING] == [None] * len(TUNING)
+
+
+@pytest.mark.parametrize("name", ["..", "../other", ""])
+def test_a_workspace_removes_nothing_outside_itself(workspace, name):
+    with pytest.raises(ValueError, match="does not lie in"):
+        workspace.remove(workspace.path(name))
