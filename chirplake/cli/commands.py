@@ -24,14 +24,14 @@ from chirplake.cli.options import (
     tables_of,
     tables_option,
 )
-from chirplake.jobs import catalog, daily, gold, landing, learning, reports, retention, silver
+from chirplake.jobs import catalog, daily, gold, landing, learning, maintenance, reports, retention, silver
 from chirplake.jobs.dashboards import dashboards
-from chirplake.operators import messages
+from chirplake.operators import history, messages
 from chirplake.operators.cleaning import flatten
 from chirplake.operators.decoding import decode
 from chirplake.plans.index import named_queries
-from chirplake.sources.extracts import read_parquet
-from chirplake.streaming import aggregates, layers, scoring
+from chirplake.sources.extracts import read_parquet, stream_parquet
+from chirplake.streaming import aggregates, layers, publishing, scoring
 from chirplake.streaming.progress import await_all
 from chirplake.workspace import temporary_workspace
 
@@ -57,6 +57,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     options.sink_of(args).publish(messages.encode(read_parquet(spark, args.records, schemas.RECORD)))
 
 
+@command(option("records", help="growing Parquet folder of nested records"), options.sink_options, stream_options)
+def relay(spark: SparkSession, args: Namespace) -> None:
+    """Publish nested records as they arrive, each key's in order."""
+    records = stream_parquet(spark, args.records, schemas.RECORD)
+    publishing.publish_records(records, options.sink_of(args), progress_of(args)).awaitTermination()
+
+
 @command(
     lake_options,
     log_options,
@@ -102,6 +109,12 @@ def run(spark: SparkSession, args: Namespace) -> None:
     daily.run_layers(spark, bronze_of(args), lake_of(args), args.date, settings)
 
 
+@command(lake_options, log_options, tables_option)
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Land a whole message log, then load all landed files into silver and rebuild gold."""
+    daily.land_and_run(log_of(args).read(spark), lake_of(args), daily.Run(aggregates=tables_of(args)))
+
+
 @command(lake_options, tables_option, options.since_option)
 def aggregate(spark: SparkSession, args: Namespace) -> None:
     """Bring gold up to date with silver as it is."""
@@ -112,7 +125,7 @@ def aggregate(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Stream a message log through bronze and silver into the gold tables."""
     log, sole_writer = log_of(args).stream(spark), not args.shared_silver
-    await_all(layers.carry_to_gold(log, lake_of(args), progress_of(args), tables_of(args), sole_writer))
+    layers.carry_to_gold(log, lake_of(args), progress_of(args), tables_of(args), sole_writer).awaitTermination()
 
 
 @command(lake_options, bronze_options, stream_options, tables_option, SHARED_SILVER)
@@ -129,8 +142,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 )
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep gold tables, trends and alerts current from a silver table that is only appended to."""
-    lake = lake_of(args)
-    await_all(aggregates.keep_all(lake.silver_tweets.stream(spark), lake, progress_of(args), args.lateness))
+    await_all(aggregates.follow(spark, lake_of(args), progress_of(args), args.lateness))
 
 
 @command(lake_options, bronze_options, date_option)
@@ -153,19 +165,19 @@ def rejects(spark: SparkSession, args: Namespace) -> None:
     silver.quarantine(decode(documents).where("NOT corrupt"), lake.rejected_records, args.date)
 
 
-@command(lake_options, bronze_options, date_option)
+@command(lake_options, bronze_options, date_option, tables_option)
 def upsert(spark: SparkSession, args: Namespace) -> None:
-    """Give silver's tweets the counters of their latest bronze files, and add unseen tweets."""
+    """Give silver's tweets the counters of their latest bronze files, add unseen tweets, and refresh gold."""
     records = decode(options.documents_of(spark, args))
     with temporary_workspace(spark, "upsert") as workspace:
-        silver.upsert_counters(records, lake_of(args).silver_tweets, workspace).groupBy("action").count().show()
+        maintenance.upsert(records, lake_of(args), tables_of(args), workspace).groupBy("action").count().show()
 
 
-@command(lake_options)
+@command(lake_options, tables_option)
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Remove repeated tweets from silver."""
+    """Remove repeated tweets from silver, and refresh gold."""
     with temporary_workspace(spark, "repair") as workspace:
-        silver.remove_repeats(spark, lake_of(args).silver_tweets, workspace).show()
+        maintenance.repair(lake_of(args), tables_of(args), workspace).show()
 
 
 @command(lake_options, options.retention_options, option("--today", type=options.day, default="today"))
@@ -176,6 +188,19 @@ def expire(spark: SparkSession, args: Namespace) -> None:
             print(folder)
 
 
+@command(lake_options, bronze_options, date_option, tables_option, options.retention_options)
+def maintain(spark: SparkSession, args: Namespace) -> None:
+    """Expire, repair and upsert in one run, keeping gold right."""
+    records = decode(options.documents_of(spark, args))
+    maintenance.maintain(records, lake_of(args), tables_of(args), retention=options.retention_of(args))
+
+
+@command(lake_options, option("number", type=int, help="as 'report versions' lists it"), options.output_option)
+def version(spark: SparkSession, args: Namespace) -> None:
+    """Read the rows that silver held after one of its appends."""
+    options.output(history.as_of_version(lake_of(args).silver_tweets.read(spark), args.number), args)
+
+
 @command(
     lake_options,
     option("target", help="a new folder"),

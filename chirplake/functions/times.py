@@ -1,7 +1,10 @@
 """Parsing of the times that sources send, and UTC literals."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +30,26 @@ def instant(moment: datetime | None) -> Column:
     return F.current_timestamp() if moment is None else F.lit(moment.isoformat()).cast("timestamp")
 
 
+def day_of(moment: datetime | None) -> date:
+    """The UTC date of `moment`, or of the present for None."""
+    moment = moment or datetime.now(UTC)
+    return (moment.astimezone(UTC) if moment.tzinfo else moment).date()
+
+
+def around_periods(column: str, starts: Collection[int], seconds: int, max_ranges: int = 32) -> Column:
+    """True for every timestamp in the periods of `seconds` that begin at the Unix times `starts`.
+
+    It is a few ranges that Parquet statistics can answer. Only the widest gaps between the periods are left out.
+    """
+    ordered = sorted(starts)
+    gaps = [(start + seconds, later) for start, later in pairwise(ordered) if later > start + seconds]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1])
+    edges = [ordered[0], *(edge for gap in widest for edge in gap), ordered[-1] + seconds]
+    times = [F.timestamp_seconds(F.lit(edge)) for edge in edges]
+    ranges = zip(times[::2], times[1::2], strict=True)
+    return reduce(or_, ((F.col(column) >= first) & (F.col(column) < end) for first, end in ranges))
+
+
 def on_dates(column: str, dates: Collection[date]) -> Column:
     """Whether a timestamp falls on one of `dates`, as ranges that Parquet statistics can answer."""
     ordinals = {day.toordinal() for day in dates}

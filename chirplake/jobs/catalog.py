@@ -1,7 +1,7 @@
 """The layers as SQL namespaces, tables and views.
 
 Tables are external: the catalog only points at the lake, so it can be set up again after a restart
-and dropping an entry never touches a file.
+and dropping an entry never touches a file. Jobs add the partitions that they write.
 """
 
 import logging
@@ -81,40 +81,41 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 
 
 def register_table(spark: SparkSession, name: str, table: Table) -> None:
-    """Make `table`, with the partitions that it has now and that have not expired, known to SQL as `name`."""
-    if spark.catalog.tableExists(name):
-        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        location = folders.qualified(spark, details.get("Location", "/"))
-        if details["Type"] != "EXTERNAL" or location != folders.qualified(spark, table.path):
-            raise ValueError(f"{name} exists and is not an external table at {table.path}.")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema.toDDL()}) USING {table.format} "
-        f"PARTITIONED BY ({table.partition}) LOCATION {_location(spark, table.path)}"
-    )
-    if table.format != "delta" and table.exists(spark):
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-        _hide_expired(spark, name, table)
+    """Make `table` known to SQL as `name`. From then on, every write and expiry keeps its partitions current."""
+    _create_table(spark, name, table)
+    folders.make_folder(spark, table.note_path(f"names/{name}"))
+    table.announce(spark)
 
 
 def insert_columns(rows: DataFrame, table: Table) -> None:
     """Insert `rows` into `table` through SQL, by column name; the columns that they lack are null."""
     spark, name, columns = rows.sparkSession, f"insert_{uuid.uuid4().hex}", ", ".join(rows.columns)
-    register_table(spark, name, table)
+    _create_table(spark, name, table)
     try:
         spark.sql(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {{rows}}", rows=rows)
     finally:
         spark.sql(f"DROP TABLE {name}")
+    table.announce(spark)
+
 
+def default_lake(spark: SparkSession, prefix: str = "") -> Lake:
+    """A lake in the catalog's warehouse, which lasts as long as the catalog's entries do."""
+    return Lake.under(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{prefix}lake")
 
-def _newest_partitions(spark: SparkSession, table: Table, count: int = 3) -> str:
-    dates = table.date_folders.dates(spark)[-count:]
-    return f"{table.partition} >= DATE '{dates[0].isoformat()}'" if dates else "true"
+
+def _create_table(spark: SparkSession, name: str, table: Table) -> None:
+    if spark.catalog.tableExists(name) and not table.is_known_as(spark, name):
+        raise ValueError(f"{name} exists and is not an external table at {table.path}.")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema.toDDL()}) USING {table.format} "
+        f"PARTITIONED BY ({', '.join(table.partitioning)}) LOCATION {_location(spark, table.path)}"
+    )
 
 
-def _hide_expired(spark: SparkSession, name: str, table: Table) -> None:
-    if expired := table.date_folders.expired_dates(spark):
-        partitions = ", ".join(f"PARTITION ({table.partition} = '{day.isoformat()}')" for day in expired)
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
+def _newest_partitions(spark: SparkSession, table: Table) -> str:
+    """A condition for the two newest dates that the table has now, and for the last day at the time of a query."""
+    dates = [f"DATE '{day.isoformat()}'" for day in table.date_folders.dates(spark)[-2:]]
+    return f"{table.partition} IN ({', '.join([*dates, 'current_date() - 1', 'current_date()'])})"
 
 
 def _location(spark: SparkSession, path: str) -> str:

@@ -7,9 +7,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirplake.jobs import gold, silver
+from chirplake.actions import cached
+from chirplake.jobs import gold, landing, silver
 from chirplake.jobs.silver import LoadMode, LoadReport
 from chirplake.operators.decoding import decode
+from chirplake.operators.messages import classify
 from chirplake.sources import folders
 from chirplake.sources.bronze import BronzeStore
 from chirplake.sources.lake import Lake
@@ -43,6 +45,8 @@ def run_layers(
     Corrupt files are read past like other invalid records. A date without files writes nothing, but a store
     that does not exist is an error.
     """
+    if day and run.mode == "replace":
+        raise ValueError("A run that replaces silver must read all dates, or it would erase the others.")
     if not folders.exists(spark, bronze.root):
         raise FileNotFoundError(f"There is no bronze store at {bronze.root}.")
     documents = bronze.read(spark, [day] if day else None)
@@ -52,6 +56,16 @@ def run_layers(
     return run_records(decode(documents), lake, run)
 
 
+def land_and_run(messages: DataFrame, lake: Lake, run: Run = Run()) -> tuple[int, LoadReport]:
+    """Land a message log in one batch, then run on all landed files; returns the messages landed, and the load."""
+    spark = messages.sparkSession
+    with cached(classify(messages)) as classified:
+        landing.land(classified, lake)
+        landed = classified.where("reason IS NULL").count()
+    log.info("Landed %d messages in %s", landed, lake.landed.root)
+    return landed, run_layers(spark, lake.landed, lake, run=run)
+
+
 def run_records(records: DataFrame, lake: Lake, run: Run = Run()) -> LoadReport:
     """Load decoded records into silver and bring gold up to date from the stored table.
 

@@ -1,18 +1,67 @@
-"""The ten dashboard charts, read from the stored layers."""
+"""The ten dashboard charts, read from the stored layers or by SQL from the catalog's views."""
 
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chirplake.functions.times import day_of
 from chirplake.jobs import gold
 from chirplake.operators import charts
 from chirplake.sources.lake import Lake
 
+_NOW = "CAST(:now AS timestamp)"
+_TODAYS_ROWS = f"{{prefix}}silver.tweets_view WHERE processing_date = to_date({_NOW})"
+_LAST_DAY = f"hour >= {_NOW} - INTERVAL 24 HOURS"
+
+# The statements that a chart front end runs, with the parameter `now`.
+CHART_SQL = {
+    "volume_by_hour_today": f"""
+        SELECT hour(created_at) AS hour_of_day, count(*) AS tweet_count FROM {_TODAYS_ROWS} GROUP BY ALL ORDER BY 1
+    """,
+    "top_hashtags_today": f"""
+        SELECT label, count(*) AS tweet_count FROM (SELECT explode(hashtags) AS label FROM {_TODAYS_ROWS})
+        GROUP BY ALL ORDER BY tweet_count DESC, label NULLS LAST LIMIT 10
+    """,
+    **{
+        chart: f"SELECT {column} AS label, count(*) AS tweet_count FROM {_TODAYS_ROWS} GROUP BY ALL"
+        for chart, column in [
+            ("regional_activity_today", "region"),
+            ("sentiment_today", "sentiment_category"),
+            ("tweet_types_today", "tweet_type"),
+        ]
+    },
+    "top_users_today": f"""
+        SELECT username AS label, display_name, followers_count, count(*) AS tweet_count,
+               avg(total_engagement) AS avg_engagement
+        FROM {_TODAYS_ROWS} GROUP BY ALL
+        ORDER BY avg_engagement DESC, label NULLS LAST, display_name NULLS LAST, followers_count NULLS LAST LIMIT 20
+    """,
+    "engagement_by_influence_today": f"""
+        SELECT influence_level AS label, avg(total_engagement) AS avg_engagement FROM {_TODAYS_ROWS} GROUP BY ALL
+    """,
+    "trending_hashtags_24h": f"""
+        SELECT hashtag AS label, sum(tweet_count) AS tweet_count FROM {{prefix}}gold.popular_hashtags_view
+        WHERE {_LAST_DAY} GROUP BY ALL ORDER BY 2 DESC, label NULLS LAST LIMIT 15
+    """,
+    "language_performance_24h": f"""
+        SELECT language AS label, sum(tweet_count) AS tweet_count, avg(avg_sentiment) AS avg_sentiment,
+               avg(avg_engagement) AS avg_engagement
+        FROM {{prefix}}gold.language_metrics_view WHERE {_LAST_DAY} GROUP BY ALL ORDER BY 2 DESC, label NULLS LAST
+    """,
+    # The view would rank all hashtags of an hour. Asked for the first five only, Spark keeps five in every task.
+    "hashtag_heatmap_today": f"""
+        SELECT hour, hour(hour) AS hour_of_day, hashtag AS label, tweet_count
+        FROM (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY tweet_count DESC, hashtag NULLS LAST) AS place
+              FROM {{prefix}}gold.popular_hashtags_view WHERE hour >= date_trunc('day', {_NOW}))
+        WHERE place <= 5
+    """,
+}
+
 
 def dashboards(spark: SparkSession, lake: Lake, now: datetime | None = None) -> dict[str, dict[str, DataFrame]]:
     """The charts by dashboard and name. Seven read today's silver partition, three the full gold tables."""
     now = now or datetime.now(UTC)
-    day = (now.astimezone(UTC) if now.tzinfo else now).date()
+    day = day_of(now)
     today = lake.silver_tweets.read(spark, [day])
     hashtags = gold.POPULAR_HASHTAGS.table(lake).read_since(spark, day - timedelta(days=1))
     languages = gold.METRICS_BY_LANGUAGE.table(lake).read_since(spark, day - timedelta(days=1))
@@ -34,3 +83,9 @@ def dashboards(spark: SparkSession, lake: Lake, now: datetime | None = None) ->
             "hashtag_heatmap": charts.hashtag_heatmap(hashtags, now),
         },
     }
+
+
+def charts_by_sql(spark: SparkSession, now: datetime | None = None, prefix: str = "") -> dict[str, DataFrame]:
+    """The charts by name, from the views that `catalog.set_up` made with the same `prefix`."""
+    parameters = {"now": (now or datetime.now(UTC)).isoformat()}
+    return {name: spark.sql(sql.format(prefix=prefix), parameters) for name, sql in CHART_SQL.items()}

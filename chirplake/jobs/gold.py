@@ -1,30 +1,44 @@
 """The stored gold tables: their declarations, full rebuilds and refreshes of single periods."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chirplake.actions import run_together
-from chirplake.functions.times import instant, on_dates
-from chirplake.operators import gold
+from chirplake import schemas
+from chirplake.actions import cached, run_together
+from chirplake.functions.times import around_periods, day_of, instant, on_dates
+from chirplake.jobs import settled
+from chirplake.operators import gold, totals
+from chirplake.operators.groups import matching
 from chirplake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct
+from chirplake.sources import folders
 from chirplake.sources.lake import Lake
 from chirplake.sources.tables import Table
 
+# Gives the silver rows of some processing dates or, for None, of all.
+SilverReader = Callable[[Collection[date] | None], DataFrame]
+
+_PERIOD_SECONDS = {"hour": 3600, "day": 86_400}
+
 
 @dataclass(frozen=True)
 class Aggregate:
-    """A gold table: its name, how it is built from silver, its schema, and the count that orders its files."""
+    """A gold table: its name, how it is built from silver, its schema, and the count that orders its files.
+
+    Tables that SQL and streams work on are `split` into hours or buckets. Those that are only rebuilt, or have a
+    few rows a day whatever the traffic, are better off with one file per date.
+    """
 
     name: str
     build: Callable[..., DataFrame]
     schema: T.StructType
     count: str = "tweet_count"
+    split: bool = True
 
     @property
     def keys(self) -> list[str]:
@@ -33,7 +47,7 @@ class Aggregate:
 
     def table(self, lake: Lake) -> Table:
         """Where `lake` stores it."""
-        return lake.gold_table(self.name, self.schema, self.count)
+        return lake.gold_table(self.name, self.schema, self.count, self.split)
 
 
 _HASHTAG = struct(hour=TIMESTAMP, hashtag=STRING, tweet_count=LONG, unique_mentions=LONG)
@@ -76,67 +90,133 @@ HOURLY_SUMMARY = Aggregate(
         top_region=STRING,
     ),
     count="total_tweets",
+    split=False,
 )
 FULL_TABLES = (POPULAR_HASHTAGS, ACTIVE_USERS, VOLUME_BY_REGION, METRICS_BY_LANGUAGE, HOURLY_SUMMARY)
 
-CORE_HASHTAGS = Aggregate("core/popular_hashtags_by_hour", gold.popular_hashtags_core, _HASHTAG)
-CORE_USERS = Aggregate(
+_core = partial(Aggregate, split=False)
+CORE_HASHTAGS = _core("core/popular_hashtags_by_hour", gold.popular_hashtags_core, _HASHTAG)
+CORE_USERS = _core(
     "core/active_users_by_day", gold.active_users_core, struct(struct(day=TIMESTAMP), _USER), count="tweets_count"
 )
-CORE_REGIONS = Aggregate(
-    "core/tweet_volume_by_region", gold.volume_by_region_core, struct(_REGION, unique_regions=LONG)
-)
-CORE_LANGUAGES = Aggregate("core/tweet_metrics_by_language", gold.metrics_by_language_core, _LANGUAGE)
+CORE_REGIONS = _core("core/tweet_volume_by_region", gold.volume_by_region_core, struct(_REGION, unique_regions=LONG))
+CORE_LANGUAGES = _core("core/tweet_metrics_by_language", gold.metrics_by_language_core, _LANGUAGE)
 CORE_TABLES = (CORE_HASHTAGS, CORE_USERS, CORE_REGIONS, CORE_LANGUAGES)
 
 
 def rebuild(silver: DataFrame, lake: Lake, aggregates: Sequence[Aggregate] = CORE_TABLES) -> None:
-    """Overwrite gold tables from all of silver.
+    """Overwrite gold tables from all of silver and the totals of its expired rows.
 
     Each reads only its own few columns, which is cheaper at any size than caching silver for all.
     """
-    writes = [partial(aggregate.table(lake).overwrite, aggregate.build(silver)) for aggregate in aggregates]
-    run_together(silver.sparkSession, *writes)
+    spark = silver.sparkSession
+    settled_days = settled.days(spark, lake)
+    tweets = _young_enough(silver, lake)
+    writes = [partial(each.table(lake).overwrite, _build(each, tweets, lake, settled_days)) for each in aggregates]
+    if _is_indexed(spark, lake):
+        writes.append(partial(_index, silver, lake))
+    run_together(spark, *writes)
 
 
-def refresh(silver: DataFrame, changed: DataFrame, lake: Lake, aggregates: Sequence[Aggregate]) -> None:
-    """Recompute from `silver` the hours, or in daily tables the days, in which `changed` rows were created.
+def refresh(read_silver: SilverReader, changed: DataFrame, lake: Lake, aggregates: Sequence[Aggregate]) -> None:
+    """Recompute the hours, or in daily tables the days, in which `changed` silver rows were created.
 
-    Only the partitions of those periods are rewritten, and their other hours are carried over. Periods are
-    replaced rather than added to, so distinct counts stay exact and a repeated refresh changes nothing.
-    Days that have expired from the lake's silver cannot be recomputed, so they keep the rows that they have.
+    Only the silver partitions that hold tweets of these periods are listed, and only the gold partitions of these
+    periods are rewritten. Periods are replaced rather than added to, so distinct counts stay exact and a repeated
+    refresh changes nothing. A lake's first refresh reads two columns of all silver, to learn which holds what.
     """
-    if kept_from := lake.silver_tweets.date_folders.kept_from(silver.sparkSession):
-        changed = changed.where(F.col("created_at") >= kept_from)
-    # One row per clock hour touched, however many rows changed.
-    touched = gold.with_period(changed).select(F.unix_seconds("hour"), F.to_date("hour")).distinct().collect()
-    if not touched:
-        return
-    dates = {day for _, day in touched}
-    in_hours = F.expr(f"unix_seconds(hour) IN ({', '.join(str(second) for second, _ in touched)})")
-    tweets = silver.where(on_dates("created_at", dates))
+    spark = changed.sparkSession
+    if not _is_indexed(spark, lake):
+        _index(read_silver(None), lake)
+    settled_days = set(settled.days(spark, lake))
+
+    def refresh_unit(unit: str, touched: DataFrame) -> None:
+        start = F.date_trunc(unit, "hour").alias(unit)
+        periods = touched.select(start).distinct()
+        # One value for each partition that is about to be written, however many rows changed.
+        days = dict(periods.select(F.unix_seconds(unit), F.to_date(unit)).collect())
+        if not days:
+            return
+        known = lake.gold_sources.read(spark, set(days.values())).select(start, "processing_date")
+        tweets = read_silver(lake.silver_tweets.dates_of(matching(known, periods)))
+        tweets = tweets.where(around_periods("created_at", days, _PERIOD_SECONDS[unit]))
+
+        def refresh_table(aggregate: Aggregate) -> None:
+            scope = periods.select(F.col(unit).cast(aggregate.schema[unit].dataType))
+            rows = _build(aggregate, tweets, lake, settled_days.intersection(days.values()))
+            aggregate.table(lake).replace_matching(matching(rows, scope), scope)
+
+        run_together(spark, *(partial(refresh_table, each) for each in aggregates if each.keys[0] == unit))
+
+    with cached(_sources(_young_enough(changed, lake))) as touched:
+        lake.gold_sources.append_missing(touched, touched.columns)
+        run_together(spark, *(partial(refresh_unit, unit, touched) for unit in {each.keys[0] for each in aggregates}))
+
+
+def mark_due(lake: Lake, changed: DataFrame) -> None:
+    """Note stored silver rows that are about to change, for the next `refresh_due`."""
+    lake.due_in_gold.append(changed)
+
+
+def refresh_due(
+    spark: SparkSession, lake: Lake, aggregates: Sequence[Aggregate], since: datetime | None = None
+) -> None:
+    """Refresh tables for the rows that are marked as due, and for those processed `since`; then clear the marks."""
+    silver, changed = lake.silver_tweets, lake.due_in_gold.read(spark)
+    any_due = not changed.isEmpty()
+    if since:
+        added = silver.read_since(spark, day_of(since)).where(F.col("processed_at") >= instant(since))
+        changed = changed.union(added.select(changed.columns))
+    if aggregates and (any_due or since):
+        refresh(partial(silver.read, spark), changed, lake, aggregates)
+    if aggregates and any_due:
+        lake.due_in_gold.overwrite(schemas.no_rows(spark, schemas.CHANGE))
 
-    def refresh_table(aggregate: Aggregate) -> None:
-        table, rows = aggregate.table(lake), aggregate.build(tweets)
-        if table.dated_by == "hour":
-            rows = table.read(silver.sparkSession, dates).where(~in_hours).unionByName(rows.where(in_hours))
-        table.replace_dates(rows, dates)
 
-    run_together(silver.sparkSession, *(partial(refresh_table, aggregate) for aggregate in aggregates))
+def update(spark: SparkSession, lake: Lake, aggregates: Sequence[Aggregate], since: datetime | None = None) -> None:
+    """Make tables agree with the lake's silver: all of them, or only where it has changed `since`."""
+    if since:
+        refresh_due(spark, lake, aggregates, since)
+    elif aggregates:
+        rebuild(lake.silver_tweets.read(spark), lake, aggregates)
 
 
-def refresh_since(silver: DataFrame, moment: datetime, lake: Lake, aggregates: Sequence[Aggregate]) -> None:
-    """Bring tables that were current at `moment` up to date with the rows processed since."""
-    refresh(silver, silver.where(F.col("processed_at") >= instant(moment)), lake, aggregates)
+def _build(aggregate: Aggregate, tweets: DataFrame, lake: Lake, settled_days: Collection[date]) -> DataFrame:
+    """A table's rows for `tweets` and, on `settled_days`, for the expired rows too."""
+    if not settled_days:
+        return aggregate.build(tweets)
+    is_settled = on_dates("created_at", settled_days)
 
+    def all_totals(grain: str) -> DataFrame:
+        expired = settled.read(tweets.sparkSession, lake, grain, settled_days)
+        return expired.unionByName(totals.add_up(tweets.where(is_settled), grain))
 
-def update(spark: SparkSession, lake: Lake, aggregates: Sequence[Aggregate], since: datetime | None = None) -> None:
-    """Make tables agree with the lake's silver: all of them, or only where rows were processed `since`."""
-    silver = lake.silver_tweets.read(spark)
-    if since:
-        refresh_since(silver, since, lake, aggregates)
-    elif lake.silver_tweets.date_folders.kept_from(spark):
-        # Gold is kept longer than silver, and a rebuild would lose the days that silver no longer has.
-        refresh(silver, silver, lake, aggregates)
-    else:
-        rebuild(silver, lake, aggregates)
+    measures = totals.CORE_MEASURES if aggregate in CORE_TABLES else totals.MEASURES
+    merged = totals.finish(all_totals, aggregate.keys, aggregate.schema, measures)
+    return aggregate.build(tweets.where(~is_settled)).unionByName(merged)
+
+
+def _young_enough(tweets: DataFrame, lake: Lake) -> DataFrame:
+    """The tweets whose period gold still keeps. The others are listed in a side table."""
+    cutoff = lake.gold_sources.date_folders.kept_from(tweets.sparkSession)
+    if cutoff is None:
+        return tweets
+    too_old = tweets.where(F.col("created_at") < cutoff).select(schemas.CHANGE.names).distinct()
+    reason = F.lit(f"gold begins on {cutoff}")
+    lake.too_old_for_gold.append_missing(too_old.withColumn("reason", reason), schemas.CHANGE.names)
+    return tweets.where(F.col("created_at") >= cutoff)
+
+
+def _sources(silver: DataFrame) -> DataFrame:
+    return gold.with_period(silver).select("hour", "processing_date").distinct()
+
+
+def _is_indexed(spark: SparkSession, lake: Lake) -> bool:
+    return folders.exists(spark, lake.gold_sources.note_path("complete"))
+
+
+def _index(silver: DataFrame, lake: Lake) -> None:
+    """Entries are only ever added, so the index may name a partition too many but never one too few."""
+    with cached(_sources(silver)) as sources:
+        lake.gold_sources.append_missing(sources, sources.columns)
+    folders.make_folder(silver.sparkSession, lake.gold_sources.note_path("complete"))

@@ -26,7 +26,7 @@ def land(classified: DataFrame, lake: Lake, hour_from: HourFrom = "arrival", may
     spark = classified.sparkSession
 
     def land_accepted() -> None:
-        documents = route(classified, hour_from)
+        documents = route(classified, hour_from, lake.landed.date_folders.kept_from(spark))
         if may_repeat and lake.landed.exists(spark):
             # One value per calendar day, however many messages there are.
             dates = [day for (day,) in documents.select("folder_date").distinct().collect()]

@@ -55,6 +55,8 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "throughput": lambda stored: monitoring.throughput(stored.arrivals),
     "latency": lambda stored: monitoring.latency(stored.silver, stored.workspace),
     "versions": lambda stored: history.versions(stored.silver, stored.workspace),
+    "revisions": lambda stored: history.revisions(stored.silver, stored.workspace),
+    "too_old": lambda stored: stored.lake.too_old_for_gold.read(stored.workspace.spark),
     "missing": lambda stored: monitoring.missing_values(stored.bronze, "partition_date"),
     "reconciliation": lambda stored: monitoring.reconcile(stored.bronze, stored.silver),
     # All-time figures from gold.

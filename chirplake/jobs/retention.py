@@ -1,8 +1,8 @@
 """Expiry of old partitions.
 
-Expiry removes partitions from a table by leaving a mark in its folder, which every reader of this library
-and the SQL catalog honour. It deletes no file. The folders are reported for the storage's lifecycle rules
-to free, and until then a wrong date or period is undone by taking the mark away.
+Expiry takes partitions out of a table by leaving a mark in its folder, which every reader of this library and the
+SQL catalog honour. Their files are deleted if the same run made the store. Of a store that a caller hands in, the
+folders are only reported, for its lifecycle rules to free; until then a wrong date is undone by taking the mark away.
 """
 
 import logging
@@ -11,10 +11,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from chirplake.jobs import gold
+from chirplake.jobs import gold, settled
+from chirplake.operators.totals import GRAINS
 from chirplake.sources.bronze import JsonLines, ObjectFiles
 from chirplake.sources.lake import Lake
 from chirplake.sources.tables import Table
+from chirplake.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -40,32 +42,57 @@ class Retention:
 
 @dataclass(frozen=True)
 class Expired:
-    """What left a store: the number of rows, and the folders that can now be freed."""
+    """What left a store: the number of rows, and their folders."""
 
     rows: int
     folders: list[str]
 
 
-def expire(spark: SparkSession, store: Store, cutoff: date) -> Expired:
-    """Remove the partitions dated before `cutoff` from `store`. The others are neither read nor rewritten."""
-    dates = [day for day in store.date_folders.dates(spark) if day < cutoff]
+def expire(spark: SparkSession, store: Store, cutoff: date, owner: Workspace | None = None) -> Expired:
+    """Remove the partitions dated before `cutoff` from `store`. The others are neither read nor rewritten.
+
+    If the store was made in the workspace `owner`, their files are deleted too.
+    """
+    dates = _dates_before(spark, store, cutoff)
     if not dates:
         return Expired(0, [])
     expired = Expired(store.read(spark, dates).count(), [store.date_folders.of(day) for day in dates])
     store.date_folders.keep_from(spark, cutoff)
+    if isinstance(store, Table):
+        store.announce(spark)
+    for folder in expired.folders if owner else []:
+        owner.remove(folder)
     log.info("Expired %d rows in %s", expired.rows, ", ".join(expired.folders))
     return expired
 
 
-def expire_lake(spark: SparkSession, lake: Lake, today: date, retention: Retention = Retention()) -> dict[str, Expired]:
-    """Expire the stores of all three layers, each by its layer's period; returns what left each, by path."""
+def expire_lake(
+    spark: SparkSession, lake: Lake, today: date, retention: Retention = Retention(), owner: Workspace | None = None
+) -> dict[str, Expired]:
+    """Expire the stores of all three layers, each by its layer's period; returns what left each, by path.
+
+    Gold outlasts silver, so the totals of the rows that leave silver are settled first. With them, gold's periods
+    can still be recomputed when a late tweet arrives.
+    """
+    settled.settle(spark, lake, _dates_before(spark, lake.silver_tweets, retention.cutoff("silver", today)))
     stores = {
         "bronze": [lake.landed, lake.compacted, lake.bronze_tweets, lake.rejected_messages, lake.corrupt_files],
-        "silver": [lake.silver_tweets, lake.rejected_records],
-        "gold": [aggregate.table(lake) for aggregate in (*gold.FULL_TABLES, *gold.CORE_TABLES)],
+        "silver": [lake.silver_tweets, lake.rejected_records, lake.too_old_for_gold],
+        "gold": [
+            *(aggregate.table(lake) for aggregate in (*gold.FULL_TABLES, *gold.CORE_TABLES)),
+            *(settled.table(lake, grain) for grain in GRAINS),
+            lake.gold_sources,
+        ],
     }
-    return {
-        store.date_folders.root: expire(spark, store, retention.cutoff(layer, today))
+    expired = {
+        store.date_folders.root: expire(spark, store, retention.cutoff(layer, today), owner)
         for layer in stores
         for store in stores[layer]
     }
+    # This mark tells later jobs where gold begins, even if nothing has had to leave it yet.
+    lake.gold_sources.date_folders.keep_from(spark, retention.cutoff("gold", today))
+    return expired
+
+
+def _dates_before(spark: SparkSession, store: Store, cutoff: date) -> list[date]:
+    return [day for day in store.date_folders.dates(spark) if day < cutoff]

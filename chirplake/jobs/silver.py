@@ -1,6 +1,7 @@
 """Batch jobs that load and maintain the silver table."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Literal, get_args
@@ -8,6 +9,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirplake import schemas
 from chirplake.actions import RowCount
 from chirplake.functions.masking import pseudonym
 from chirplake.functions.measures import COUNTERS, total_engagement, with_derived
@@ -20,6 +22,8 @@ from chirplake.workspace import Workspace, temporary_workspace
 log = logging.getLogger(__name__)
 
 LoadMode = Literal["merge", "append", "replace"]
+# Learns of rows, by the columns of `schemas.CHANGE`, before they are changed.
+Listener = Callable[[DataFrame], object]
 
 # Exported pseudonym columns and the ids that they stand for.
 MASKED_IDS = {
@@ -65,31 +69,43 @@ def quarantine(records: DataFrame, table: Table, day: date | None = None) -> Non
 
 
 def upsert_counters(
-    records: DataFrame, table: Table, workspace: Workspace, run_time: datetime | None = None
+    records: DataFrame,
+    table: Table,
+    workspace: Workspace,
+    run_time: datetime | None = None,
+    before_change: Listener = lambda rows: None,
 ) -> DataFrame:
-    """Give a table with one row per tweet the counters of each tweet's latest valid record.
+    """Give every stored row of a tweet the counters of its latest valid record, and insert unseen tweets.
 
-    Unseen tweets are inserted, and only partitions with a changed row are rewritten. Returns tweet_id
-    and action, 'inserted' or 'updated', for every row that changed.
+    Only partitions with a changed row are rewritten. Returns tweet_id and action, 'inserted' or 'updated', for every
+    tweet that changed.
     """
-    spark = records.sparkSession
+    spark, row = records.sparkSession, schemas.CHANGE.names
     counters = F.struct(*COUNTERS)
-    stored = table.read(spark).select("tweet_id", F.col("processing_date").alias("stored_date"), counters.alias("old"))
+    # Whatever its repeats, a tweet takes part in the joins once per date. Its rows agree if their extremes do.
+    stored = table.read(spark).groupBy("tweet_id", F.col("processing_date").alias("stored_date"))
+    stored = stored.agg(F.min(counters).alias("least"), F.max(counters).alias("greatest"))
     source = cleaning.stamp(cleaning.last_valid_copies(cleaning.flatten(records)), instant(run_time))
-    changes = workspace.store(source.join(stored, "tweet_id", "left").where(~counters.eqNullSafe(F.col("old"))))
+    unchanged = counters.eqNullSafe(F.col("least")) & counters.eqNullSafe(F.col("greatest"))
+    changes = workspace.store(source.join(stored, "tweet_id", "left").where(~unchanged))
 
-    updates = changes.where("old IS NOT NULL").select(
+    inserts = changes.where("least IS NULL")
+    updates = changes.where("least IS NOT NULL").select(
         "tweet_id", F.col("stored_date").alias("processing_date"), counters.alias("new")
     )
     dates = table.dates_of(updates)
-    touched = table.read(spark, dates).join(updates.drop("processing_date"), "tweet_id", "left")
+    touched = table.read(spark, dates).join(updates, ["tweet_id", "processing_date"], "left")
+    if not changes.isEmpty():
+        before_change(touched.where("new IS NOT NULL").select(row).union(inserts.select(row)))
     current = {name: F.expr(f"IF(new IS NULL, {name}, new.{name})") for name in COUNTERS}
     table.after_shuffle(spark).replace_dates(with_derived(touched.withColumns(current)), dates)
-    table.append(changes.where("old IS NULL"))
-    return changes.selectExpr("tweet_id", "IF(old IS NULL, 'inserted', 'updated') AS action")
+    table.append(inserts)
+    return changes.selectExpr("tweet_id", "IF(least IS NULL, 'inserted', 'updated') AS action").distinct()
 
 
-def remove_repeats(spark: SparkSession, table: Table, workspace: Workspace) -> DataFrame:
+def remove_repeats(
+    spark: SparkSession, table: Table, workspace: Workspace, before_change: Listener = lambda rows: None
+) -> DataFrame:
     """Keep only the earliest processed row of each tweet, rewriting just the partitions that lose rows.
 
     The repeats are found on narrow columns and matched by tweet_id and processed_at, which identify one
@@ -97,13 +113,15 @@ def remove_repeats(spark: SparkSession, table: Table, workspace: Workspace) -> D
     for every processing_date that lost rows.
     """
     row = ["tweet_id", "processed_at"]
-    silver = table.read(spark).select(*row, "processing_date", total_engagement())
+    silver = table.read(spark).select(*row, "created_at", "processing_date", total_engagement())
     tweets = silver.groupBy("tweet_id").agg(F.min("processed_at").alias("first"), F.count("*").alias("copies"))
     repeated = workspace.store(tweets.where("copies > 1"))
     copies = lookup(silver, repeated, "tweet_id", hot_keys(repeated.select("tweet_id", "copies")), "inner")
     repeats = workspace.store(copies.where("processed_at > first").select(*silver.columns))
 
     dates = table.dates_of(repeats)
+    if dates:
+        before_change(repeats.select(schemas.CHANGE.names))
     table.after_shuffle(spark).replace_dates(table.read(spark, dates).join(repeats, row, "left_anti"), dates)
     return repeats.groupBy("processing_date").agg(
         F.count("*").alias("rows_removed"), F.zeroifnull(F.sum("total_engagement")).alias("engagement_removed")

@@ -54,3 +54,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | None, h
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark narrow `rows` for broadcast if a count shows at most `BROADCAST_ROWS`; otherwise joins shuffle them."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The `rows` that agree with a row of `keys` in all its columns, null with null; or, by 'left_anti', the others."""
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    return rows.alias("rows").join(keys.alias("keys"), same, how)

@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirplake.functions.times import instant
-from chirplake.operators.ordering import running
+from chirplake import schemas
+from chirplake.functions.times import day_of, instant
+from chirplake.operators.groups import last_per_key
+from chirplake.operators.ordering import in_ranges, running
 from chirplake.workspace import Workspace, temporary_workspace
 
 
@@ -35,16 +37,88 @@ def versions(silver: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def as_of_time(silver: DataFrame, moment: datetime) -> DataFrame:
-    """The full rows that the table held at `moment`."""
-    return silver.where(F.col("processed_at") <= instant(moment))
+    """The full rows that the table held at `moment`. Later partitions are not read."""
+    return silver.where((F.col("processing_date") <= day_of(moment)) & (F.col("processed_at") <= instant(moment)))
 
 
-def as_of_version(silver: DataFrame, version: int) -> DataFrame:
-    """The full rows that the table held after append number `version`; fails if there is no such append."""
-    appends = silver.select("processed_at").distinct().withColumn("one", F.lit(1))
+def as_of_version(silver: DataFrame, version: int, or_latest: bool = False) -> DataFrame:
+    """The `version` and the full rows that the table held after the append of that number.
+
+    If there is no such append, this fails or, with `or_latest`, reads the last one.
+    """
+    appends = silver.groupBy("processed_at").agg(F.max("processing_date").alias("day"), F.lit(1).alias("one"))
     with temporary_workspace(silver.sparkSession, "version") as workspace:
-        numbered = running(appends, "processed_at", sums={"appends": "one"}, maxima={}, workspace=workspace)
-        found = numbered.where(F.col("appends") == version + 1).select(F.col("processed_at").cast("string")).first()
-    if found is None:
+        numbered = running(appends, "processed_at", {"appends": "one"}, {"last_day": "day"}, workspace)
+        reached = numbered.where(F.col("appends") <= version + 1).orderBy(F.desc("appends"))
+        found = reached.selectExpr("appends - 1", "unix_micros(processed_at)", "last_day").first()
+    number, micros, last_day = found or (None, 0, None)
+    if number != version and not or_latest:
         raise ValueError(f"The table has no version {version}.")
-    return as_of_time(silver, datetime.fromisoformat(found[0]))
+    held = (F.col("processing_date") <= last_day) & (F.col("processed_at") <= F.timestamp_micros(F.lit(micros)))
+    return silver.where(held).select(F.lit(number).cast("long").alias("version"), "*")
+
+
+def revisions(silver: DataFrame, workspace: Workspace) -> DataFrame:
+    """Every run of equal rows of a tweet: revision, valid_from, valid_to, copies, changed_columns and the row.
+
+    A tweet may have any number of rows, so they are cut into even ranges. Each range finds its own revisions, and
+    only the tweets that cross into another range, at most one per range, are put together from the pieces.
+    """
+    content = F.struct(*schemas.FLAT.names[1:]).alias("content")
+    ranged = in_ranges(silver.select("tweet_id", "processed_at", content), ["tweet_id", "processed_at"], workspace)
+    stretch = ["tweet_id", "_range"]
+    in_order = Window.partitionBy(stretch).orderBy("processed_at")
+
+    lasts = last_per_key(ranged, ["_range"], ["tweet_id", "processed_at"])
+    next_range = F.lead("_range").over(Window.orderBy("_range")).alias("_range")
+    handed_on = F.broadcast(workspace.store(lasts.select("tweet_id", next_range, F.col("content").alias("earlier"))))
+    pieces = workspace.store(
+        ranged.join(handed_on, stretch, "left")
+        .withColumn("earlier", F.coalesce(F.lag("content").over(in_order), "earlier"))
+        .withColumn("begins", ~F.col("content").eqNullSafe(F.col("earlier")))
+        .withColumn("number", F.count_if("begins").over(in_order))
+        .withColumn("copies", F.count("*").over(Window.partitionBy(*stretch, "number")))
+        .withColumn("leads", F.row_number().over(in_order) == 1)
+        .where("begins OR leads")
+    )
+
+    same = {name: f"earlier IS NULL OR earlier.{name} <=> content.{name}" for name in schemas.FLAT.names[1:]}
+    changed = ", ".join(f"IF({test}, NULL, '{name}')" for name, test in same.items())
+    whole = pieces.where("begins").join(F.broadcast(_crossings(pieces, handed_on)), stretch, "left")
+    return whole.withColumn("next", F.lead("processed_at").over(in_order)).selectExpr(
+        "tweet_id",
+        "CAST(number + zeroifnull(begun_before) AS int) AS revision",
+        "processed_at AS valid_from",
+        "coalesce(next, next_beginning) AS valid_to",
+        "copies + IF(next IS NULL, zeroifnull(later_copies), 0) AS copies",
+        f"array_compact(array({changed})) AS changed_columns",
+        "content.*",
+    )
+
+
+def _crossings(pieces: DataFrame, handed_on: DataFrame) -> DataFrame:
+    """For each range of a tweet that has several: the revisions before it, and how its last one goes on."""
+    stretches = (
+        pieces.join(handed_on, "tweet_id", "left_semi")
+        .groupBy("tweet_id", "_range")
+        .agg(
+            F.max("number").alias("begun"),
+            F.min(F.when(F.col("begins"), F.col("processed_at"))).alias("beginning"),
+            F.sum(F.when(~F.col("begins"), F.col("copies"))).alias("continued"),
+        )
+    )
+    along = Window.partitionBy("tweet_id").orderBy("_range")
+    linked = stretches.withColumns(
+        {
+            "last_revision": F.sum("begun").over(along),
+            "next_beginning": F.min("beginning").over(along.rowsBetween(1, Window.unboundedFollowing)),
+            "continued": F.lead("continued").over(along),
+        }
+    )
+    return linked.selectExpr(
+        "tweet_id",
+        "_range",
+        "last_revision - begun AS begun_before",
+        "next_beginning",
+        "sum(continued) OVER (PARTITION BY tweet_id, last_revision) AS later_copies",
+    )

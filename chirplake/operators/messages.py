@@ -1,8 +1,9 @@
 """Validation, routing and encoding of log messages."""
 
+from datetime import date
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,22 +30,26 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull())
 
 
-def route(classified: DataFrame, hour_from: HourFrom = "arrival") -> DataFrame:
+def route(classified: DataFrame, hour_from: HourFrom = "arrival", kept_from: date | None = None) -> DataFrame:
     """The other classified messages as bronze documents, each with its folder and a record_id.
 
     The date is the tweet's own, as written in its zone, and the hour is that of arrival or, with
     `hour_from="event"`, the tweet's too. Arrival stands in for an unusable created_at. The object_key
     sorts like the log position. That position, which is the same on every replay, also identifies a
-    record without a tweet_id member.
+    record without a tweet_id member. Folders before `kept_from` have expired, so a tweet of such a date goes
+    by its arrival too or, failing that, into the oldest folder.
     """
     if hour_from not in get_args(HourFrom):
         raise ValueError(f"hour_from must be one of {get_args(HourFrom)}, not {hour_from!r}.")
     placed_at = F.coalesce(wall_clock(F.col("created_at")), "arrived_at")
+    day = F.to_date(placed_at)
+    if kept_from:
+        day = F.when(day >= kept_from, day).otherwise(F.greatest(F.to_date("arrived_at"), F.lit(kept_from)))
     has_id = F.array_contains(F.json_object_keys("msg_value"), "tweet_id")
     routed = classified.where(F.col("reason").isNull()).withColumns(
         {
             "object_key": F.concat_ws("-", *(F.lpad(F.col(name).cast("string"), 19, "0") for name in POSITION)),
-            "folder_date": F.to_date(placed_at),
+            "folder_date": day,
             "folder_hour": F.hour(placed_at if hour_from == "event" else "arrived_at"),
             "record_id": F.coalesce("tweet_id", F.when(~has_id, F.concat_ws("-", F.lit("message"), *POSITION))),
         }
@@ -52,10 +57,11 @@ def route(classified: DataFrame, hour_from: HourFrom = "arrival") -> DataFrame:
     return routed.withColumnsRenamed({"arrived_at": "stored_at", "msg_value": "body"}).drop("msg_key", "reason")
 
 
-def encode(records: DataFrame, partitions: int = 3) -> DataFrame:
+def encode(records: DataFrame, partitions: int = 3, *carried: Column) -> DataFrame:
     """Nested records as UTF-8 JSON messages keyed by tweet id, with their object_key as a header.
 
     Equal keys go to the same partition; records without a key are spread over all of them.
+    The columns `carried` follow.
     """
     key = F.nullif(F.col("tweet_id"), F.lit(""))
     always = [name for name in schemas.TWEET.names if name not in LINK_FIELDS]
@@ -65,4 +71,5 @@ def encode(records: DataFrame, partitions: int = 3) -> DataFrame:
         F.encode(json_text.json_object(always, LINK_FIELDS), "UTF-8").alias("value"),
         F.array(header).alias("headers"),
         F.pmod(F.hash(F.coalesce(key, "object_key")), F.lit(partitions)).alias("partition"),
+        *carried,
     )

@@ -1,6 +1,6 @@
 """Top rows, exact quantiles and running totals that never sort a large group in one task."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,15 +50,25 @@ def exact_quantiles(
     )
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], workspace: Workspace) -> DataFrame:
+    """`rows`, stored with the number `_range` of the range of `order`, one per task and of even size, they are in."""
+    return workspace.store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def running(
-    rows: DataFrame, order: str, sums: Mapping[str, str], maxima: Mapping[str, str], workspace: Workspace
+    rows: DataFrame,
+    order: str,
+    sums: Mapping[str, str],
+    maxima: Mapping[str, str],
+    workspace: Workspace,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add running sums and maxima (new column: source column) along the unique column `order`.
 
     Rows are cut into ranges of even size. Each range runs on its own and then takes in the totals of
-    the earlier ranges, of which there is one row per task.
+    the earlier ranges, of which there is one row per task. Unless `inclusive`, a row's own values are left out.
     """
-    ranged = workspace.store(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    ranged = in_ranges(rows, [order], workspace)
     totals = {name: F.sum(source) for name, source in sums.items()}
     totals |= {name: F.max(source) for name, source in maxima.items()}
 
@@ -69,9 +79,9 @@ def running(
         *(F.zeroifnull(F.sum(name).over(before)).alias(name) for name in sums),
         *(F.max(name).over(before).alias(name) for name in maxima),
     )
-    within = Window.partitionBy("_range").orderBy(order)
-    return ranged.join(carried, "_range").select(
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, inclusive - 1)
+    return ranged.join(F.broadcast(carried), "_range").select(
         *rows.columns,
-        *((totals[name].over(within) + F.col(name)).alias(name) for name in sums),
+        *((F.zeroifnull(totals[name].over(within)) + F.col(name)).alias(name) for name in sums),
         *(F.greatest(totals[name].over(within), name).alias(name) for name in maxima),
     )

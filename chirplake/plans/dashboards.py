@@ -1,13 +1,21 @@
 """Dashboard charts and reports.
 
-Charts over gold tables aggregate silver on the fly here; the optimizer drops the measures they do not use.
+Single charts over gold tables aggregate silver on the fly here; the optimizer drops the measures they do not use.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql import types as T
+
+from chirplake import schemas
+from chirplake.functions.measures import with_derived
+from chirplake.functions.times import day_of
+from chirplake.jobs import catalog
+from chirplake.jobs.dashboards import charts_by_sql
+from chirplake.jobs.gold import METRICS_BY_LANGUAGE, POPULAR_HASHTAGS, refresh, update
 from chirplake.operators import charts, gold
 from chirplake.plans import gold as gold_plans
 from chirplake.plans import sql_parts as parts
@@ -16,6 +24,11 @@ from chirplake.sources.extracts import read_extract
 from chirplake.sources.lake import Lake
 from chirplake.workspace import Workspace
 
+_STACKED_COLUMNS = (
+    "chart string, hour timestamp, hour_of_day int, label string, display_name string, followers_count long, "
+    "tweet_count long, avg_sentiment double, avg_engagement double"
+)
+
 
 def volume_by_hour_today(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Today's processed tweets by the clock hour of their creation."""
@@ -121,6 +134,49 @@ HASHTAG_HEATMAP_TODAY_SQL = f"""
 """
 
 
+def dashboard_sql_over_views(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, prefix: str = "dashboards_"
+) -> DataFrame:
+    """Set up the catalog with the rows before today, load the others, and run all ten charts as SQL; stacked."""
+    lake, tables = catalog.default_lake(spark, prefix), [POPULAR_HASHTAGS, METRICS_BY_LANGUAGE]
+    silver, earlier = with_derived(_silver(spark, data_dir)), F.col("processing_date") < day_of(now)
+    lake.silver_tweets.overwrite(silver.where(earlier))
+    update(spark, lake, tables)
+    catalog.set_up(spark, lake, prefix)
+
+    lake.silver_tweets.append(silver.where(~earlier))
+    refresh(partial(lake.silver_tweets.read, spark), lake.silver_tweets.read_since(spark, day_of(now)), lake, tables)
+
+    stacked = schemas.no_rows(spark, T.StructType.fromDDL(_STACKED_COLUMNS))
+    for name, chart in charts_by_sql(spark, now, prefix).items():
+        stacked = stacked.unionByName(chart.withColumn("chart", F.lit(name)), allowMissingColumns=True)
+    return Workspace(spark, "charts").store(stacked)
+
+
+DASHBOARD_SQL_OVER_VIEWS_SQL = "SELECT {} FROM ({})".format(
+    ", ".join(column.split()[0] for column in _STACKED_COLUMNS.split(",")),
+    " UNION ALL BY NAME ".join(
+        f"SELECT '{name}' AS chart, * FROM ({sql}) AS shown({columns})"
+        for name, sql, columns in [
+            ("volume_by_hour_today", VOLUME_BY_HOUR_TODAY_SQL, "hour_of_day"),
+            ("top_hashtags_today", TOP_HASHTAGS_TODAY_SQL, "label, tweet_count"),
+            ("regional_activity_today", REGIONAL_ACTIVITY_TODAY_SQL, "label"),
+            ("sentiment_today", SENTIMENT_TODAY_SQL, "label, tweet_count"),
+            ("top_users_today", TOP_USERS_TODAY_SQL, "label"),
+            ("engagement_by_influence_today", ENGAGEMENT_BY_INFLUENCE_TODAY_SQL, "label"),
+            ("tweet_types_today", TWEET_TYPES_TODAY_SQL, "label, tweet_count"),
+            ("trending_hashtags_24h", TRENDING_HASHTAGS_24H_SQL, "label, tweet_count"),
+            (
+                "language_performance_24h",
+                LANGUAGE_PERFORMANCE_24H_SQL,
+                "label, tweet_count, avg_sentiment, avg_engagement",
+            ),
+            ("hashtag_heatmap_today", HASHTAG_HEATMAP_TODAY_SQL, "hour, hour_of_day, label"),
+        ]
+    ),
+)
+
+
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in bronze, silver and the gold hashtag table."""
     bronze, silver = read_extract(spark, data_dir, "bronze_tweets"), _silver(spark, data_dir)

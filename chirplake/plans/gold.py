@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirplake.functions.times import instant
+from chirplake.functions.times import day_of, instant
 from chirplake.jobs import gold
 from chirplake.operators import views
+from chirplake.operators.cleaning import stamp
 from chirplake.operators.gold import with_period
 from chirplake.plans import sql_parts as parts
 from chirplake.plans.defaults import NOW
@@ -157,11 +158,12 @@ GOLD_REBUILD_ALL_SQL = f"""
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, built_at: datetime = NOW) -> DataFrame:
     """Build the regional table as of `built_at`, refresh the hours that later rows touch, and return it."""
     lake, aggregate = Lake.under(Workspace(spark, "refresh").root), gold.VOLUME_BY_REGION
-    silver = read_extract(spark, data_dir, "silver_tweets")
-    is_new = F.col("processed_at") >= instant(built_at)
+    lake.silver_tweets.overwrite(stamp(read_extract(spark, data_dir, "silver_tweets"), F.col("processed_at")))
+    silver, is_new = lake.silver_tweets.read(spark), F.col("processed_at") >= instant(built_at)
     gold.rebuild(silver.where(~is_new), lake, [aggregate])
-    gold.refresh_since(silver, built_at, lake, [aggregate])
-    touched = with_period(silver.where(is_new)).select("hour").distinct().withColumn("refreshed", F.lit(True))
+    gold.update(spark, lake, [aggregate], since=built_at)
+    new = lake.silver_tweets.read_since(spark, day_of(built_at)).where(is_new)
+    touched = with_period(new).select("hour").distinct().withColumn("refreshed", F.lit(True))
     return aggregate.table(lake).read(spark).join(touched, "hour", "left").fillna(False, ["refreshed"])
 
 

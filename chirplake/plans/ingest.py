@@ -9,14 +9,16 @@ from chirplake import schemas
 from chirplake.functions.times import instant, parse_time
 from chirplake.jobs import landing
 from chirplake.operators import messages as ops
+from chirplake.operators.cleaning import ARRIVAL
 from chirplake.operators.decoding import decode
 from chirplake.operators.messages import POSITION
 from chirplake.plans import sql_parts as parts
-from chirplake.sources.extracts import extract_path, read_extract
+from chirplake.sources.extracts import extract_path, queue_in_order, read_extract, stream_parquet
 from chirplake.sources.lake import Lake
 from chirplake.sources.topics import LogFiles, Outbox
 from chirplake.streaming.layers import land_messages
 from chirplake.streaming.progress import Progress
+from chirplake.streaming.publishing import publish_records
 from chirplake.workspace import Workspace
 
 
@@ -141,6 +143,28 @@ def publish_keyed_json(spark: SparkSession, data_dir: str, partitions: int = 3)
     )
 
 
+def stream_publish_tweets(spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 1, 12)) -> DataFrame:
+    """Publish the records stored before `stop_at` as a stream, stop, and restart on all; returns the messages."""
+    workspace, records = Workspace(spark, "publish"), read_extract(spark, data_dir, "raw_tweets")
+    sink, queue = Outbox(workspace.path("outbox")), workspace.path("queue")
+
+    def run_after(arrived: DataFrame) -> DataFrame:
+        stream = stream_parquet(spark, queue, schemas.RECORD, queue_in_order(arrived, ARRIVAL, queue))
+        publish_records(stream, sink, Progress(workspace.path("progress"))).awaitTermination()
+        return sink.read(spark)
+
+    early = F.col("stored_at") < instant(stop_at)
+    first_run = run_after(records.where(early)).count()
+    return run_after(records.where(~early)).selectExpr(
+        "CAST(headers[0].value AS string) AS object_key",
+        f"IF(offset < {first_run}, 1, 2) AS run",
+        "CAST(partition AS long) AS partition_id",
+        "offset AS msg_offset",
+        "CAST(key AS string) AS msg_key",
+        "CAST(value AS string) AS msg_value",
+    )
+
+
 def _stored_messages(spark: SparkSession, lake: Lake) -> DataFrame:
     landed = lake.landed.read(spark).select(*POSITION, F.lit(True).alias("landed"))
     return landed.union(lake.rejected_messages.read(spark).select(*POSITION, F.lit(False)))

@@ -10,7 +10,7 @@ from chirplake import schemas
 from chirplake.actions import run_together
 from chirplake.functions.measures import with_derived
 from chirplake.functions.times import instant
-from chirplake.jobs import catalog, daily, gold, silver
+from chirplake.jobs import catalog, daily, gold, maintenance, silver
 from chirplake.jobs.retention import Retention, expire
 from chirplake.plans import gold as gold_plans
 from chirplake.plans import sql_parts as parts
@@ -19,7 +19,7 @@ from chirplake.sources.bronze import PackedObjects
 from chirplake.sources.extracts import extract_path, read_extract
 from chirplake.sources.lake import Lake
 from chirplake.sources.tables import Table
-from chirplake.workspace import Workspace, shared_root
+from chirplake.workspace import Workspace
 
 
 def daily_layers_run(spark: SparkSession, data_dir: str, day: date = TODAY, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -69,12 +69,58 @@ def daily_run_restart(
 DAILY_RUN_RESTART_SQL = f"WITH silver_tweets AS {parts.CLEAN_RECORDS} {gold_plans.GOLD_METRICS_BY_LANGUAGE_CORE_SQL}"
 
 
-def layer_catalog_setup(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+def landed_folders_to_gold(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Land the message log as JSON files, then build silver and gold from those; returns the counts, stacked."""
+    lake = Lake.under(Workspace(spark, "landed").root)
+    daily.land_and_run(read_extract(spark, data_dir, "topic_messages"), lake, daily.Run(time=run_time))
+    return gold_plans.stacked_core_tables(spark, lake).select("gold_table", "period", "key_1", "key_2", "tweet_count")
+
+
+LANDED_FOLDERS_TO_GOLD_SQL = f"""
+    WITH decoded AS (SELECT arrived_at, partition_id, msg_offset, {parts.FLAT_MEMBERS} FROM {parts.MESSAGES}),
+         silver_tweets AS {parts.valid_copies("decoded", "arrived_at, partition_id, msg_offset")}
+    SELECT gold_table, period, key_1, key_2, tweet_count FROM ({gold_plans.GOLD_REBUILD_ALL_SQL})
+"""
+
+
+def lake_maintenance_run(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, retention: Retention = Retention()
+) -> DataFrame:
+    """Expire, remove repeats and take in the raw records on one stored lake; returns its hourly hashtag table."""
+    workspace, hashtags = Workspace(spark, "maintenance"), gold.POPULAR_HASHTAGS
+    lake = Lake.under(workspace.root)
+    lake.silver_tweets.overwrite(with_derived(read_extract(spark, data_dir, "silver_tweets")))
+    gold.update(spark, lake, [hashtags])
+    maintenance.maintain(read_extract(spark, data_dir, "raw_tweets"), lake, [hashtags], now, retention, workspace)
+    return hashtags.table(lake).read(spark).select("hour", "hashtag", "tweet_count", "total_engagement")
+
+
+LAKE_MAINTENANCE_RUN_SQL = f"""
+    WITH kept AS (
+        FROM silver_tweets WHERE processing_date >= DATE '2024-01-15' - 90
+        QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY processed_at) = 1
+    ), incoming AS (
+        SELECT tweet_id, created_at, hashtags, {parts.ENGAGEMENT} AS engagement
+        FROM {parts.valid_copies(parts.flat_records(), "stored_at DESC, object_key DESC")}
+    ), counted AS (
+        SELECT created_at, hashtags, {parts.ENGAGEMENT} AS engagement
+        FROM silver_tweets WHERE processing_date < DATE '2024-01-15' - 90
+        UNION ALL
+        SELECT k.created_at, k.hashtags, if(i.tweet_id IS NULL, {parts.ENGAGEMENT}, i.engagement)
+        FROM kept k LEFT JOIN incoming i ON i.tweet_id = k.tweet_id
+        UNION ALL
+        SELECT created_at, hashtags, engagement FROM incoming ANTI JOIN kept USING (tweet_id))
+    SELECT {parts.HOUR} AS hour, hashtag, count(*) AS tweet_count, sum(engagement)::BIGINT AS total_engagement
+    FROM {parts.uses("counted")} WHERE created_at >= DATE '2024-01-15' - 365 GROUP BY ALL
+"""
+
+
+def layer_catalog_setup(spark: SparkSession, data_dir: str, prefix: str = "", lake: Lake | None = None) -> DataFrame:
     """Load the seven tables, set up the namespaces and views over them, and count every object by name.
 
-    Catalog entries outlive the call, so every call in one application uses the same folder.
+    Catalog entries can outlive the application, so the tables stay in one `lake`, by default in the warehouse.
     """
-    lake = Lake.under(f"{shared_root(spark)}/{prefix}catalog-{spark.sparkContext.applicationId}")
+    lake = lake or catalog.default_lake(spark, prefix)
     bronze_rows, silver_rows = (read_extract(spark, data_dir, name) for name in ("bronze_tweets", "silver_tweets"))
     catalog.load_tables(bronze_rows, silver_rows, lake)
     catalog.set_up(spark, lake, prefix)
@@ -100,8 +146,8 @@ def layer_retention(
     spark: SparkSession, data_dir: str, today: date = TODAY, retention: Retention = Retention()
 ) -> DataFrame:
     """Expire old partitions from stored copies of the three layers; returns what went and what stayed."""
-    lake = Lake.under(Workspace(spark, "retention").root)
-    tweets = read_extract(spark, data_dir, "silver_tweets")
+    workspace = Workspace(spark, "retention")
+    lake, tweets = Lake.under(workspace.root), read_extract(spark, data_dir, "silver_tweets")
     objects = Table(f"{lake.bronze}/objects", schemas.DOCUMENT, "folder_date")
     layers = {
         "bronze": (objects, read_extract(spark, data_dir, "bronze_objects")),
@@ -112,7 +158,7 @@ def layer_retention(
 
     def expire_layer(layer: str, table: Table) -> DataFrame:
         cutoff = retention.cutoff(layer, today)
-        expired = expire(spark, table, cutoff)
+        expired = expire(spark, table, cutoff, workspace)
         return table.read(spark).agg(
             F.lit(layer).alias("layer"),
             F.lit(cutoff).alias("cutoff_date"),

@@ -1,5 +1,6 @@
 """Building, maintaining and exporting the silver table."""
 
+import logging
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -16,9 +17,13 @@ from chirplake.plans import sql_parts as parts
 from chirplake.plans.defaults import NOW, RUN_TIME, TODAY
 from chirplake.sources.extracts import read_extract
 from chirplake.sources.lake import Lake
-from chirplake.workspace import Workspace
+from chirplake.sources.tables import Table
+from chirplake.workspace import Workspace, temporary_workspace
 
-# Public, so it protects nothing: for trying the export out. Real exports pass a secret of their own.
+log = logging.getLogger(__name__)
+
+SECRET_SETTING = "spark.chirplake.export.secret"
+# Public, so it protects nothing: for trying the export out. Real exports give a secret of their own.
 TRIAL_SECRET = "for-trial-exports-only"
 
 
@@ -172,6 +177,42 @@ def silver_as_of(spark: SparkSession, data_dir: str, moment: datetime = NOW) ->
 SILVER_AS_OF_SQL = "SELECT * FROM silver_tweets WHERE processed_at <= TIMESTAMP '2024-01-15 12:00:00'"
 
 
+def silver_read_version(spark: SparkSession, data_dir: str, version: int = 100) -> DataFrame:
+    """The full rows that a stored copy of silver held at `version`, or at its latest if it has fewer."""
+    table = Lake.under(Workspace(spark, "version").root).silver_tweets
+    table.overwrite(with_derived(read_extract(spark, data_dir, "silver_tweets")))
+    return history.as_of_version(table.read(spark), version, or_latest=True).drop(*DERIVED)
+
+
+SILVER_READ_VERSION_SQL = """
+    SELECT max(number) OVER () AS version, * EXCLUDE (number)
+    FROM (SELECT *, dense_rank() OVER (ORDER BY processed_at) - 1 AS number FROM silver_tweets) WHERE number <= 100
+"""
+
+
+def tweet_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every revision of every tweet in full; returns when each held, what it changed and its counters."""
+    with temporary_workspace(spark, "revisions") as scratch:
+        revisions = history.revisions(read_extract(spark, data_dir, "silver_tweets"), scratch)
+        table = Table(Workspace(spark, "history").path("revisions"), revisions.schema, "valid_from", clustered=True)
+        table.overwrite(revisions)
+    described = ["tweet_id", "revision", "valid_from", "valid_to", "copies", "changed_columns"]
+    return table.read(spark).select(*described, *COUNTERS)
+
+
+_CHANGED = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER own, '{name}', NULL)" for name in schemas.FLAT.names)
+TWEET_CHANGE_HISTORY_SQL = f"""
+    WITH compared AS (
+        SELECT *, row_number() OVER own AS place, count(*) OVER (PARTITION BY tweet_id) AS total,
+               [name FOR name IN [{_CHANGED}] IF name IS NOT NULL] AS changed
+        FROM silver_tweets WINDOW own AS (PARTITION BY tweet_id ORDER BY processed_at))
+    SELECT tweet_id, (row_number() OVER own)::INT AS revision, processed_at AS valid_from,
+           lead(processed_at) OVER own AS valid_to, coalesce(lead(place) OVER own, total + 1) - place AS copies,
+           if(place = 1, [], changed) AS changed_columns, retweet_count, like_count, reply_count, quote_count
+    FROM compared WHERE place = 1 OR len(changed) > 0 WINDOW own AS (PARTITION BY tweet_id ORDER BY processed_at)
+"""
+
+
 def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with its derived fields and levels, registered as `silver_tweets_view`."""
     silver = with_derived(read_extract(spark, data_dir, "silver_tweets"))
@@ -187,7 +228,13 @@ SILVER_VIEW_SQL = f"""
 """
 
 
-def silver_pseudonymised_export(spark: SparkSession, data_dir: str, secret: str = TRIAL_SECRET) -> DataFrame:
-    """Export silver with keyed pseudonyms in place of user identities, and return the export."""
+def silver_pseudonymised_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Export silver with keyed pseudonyms in place of user identities, and return the export.
+
+    Without `secret`, the session's `SECRET_SETTING` is used and, failing that, a trial key with a warning.
+    """
+    secret = spark.conf.get(SECRET_SETTING, TRIAL_SECRET) if secret is None else secret
+    if secret == TRIAL_SECRET:
+        log.warning("Anyone can recompute these pseudonyms. Set %s for a real export.", SECRET_SETTING)
     path = Workspace(spark, "export").path("tweets")
     return jobs.export_pseudonymised(read_extract(spark, data_dir, "silver_tweets"), path, secret).read(spark)

@@ -1,5 +1,7 @@
 """Streaming jobs, each run on an extract until it has caught up."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chirplake import schemas
@@ -7,10 +9,11 @@ from chirplake.functions.measures import DERIVED
 from chirplake.jobs import gold
 from chirplake.plans import gold as gold_plans
 from chirplake.plans import sql_parts as parts
-from chirplake.sources.extracts import extract_path, stream_extract
+from chirplake.sources.extracts import extract_path, queue_in_order, read_extract, stream_extract, stream_parquet
 from chirplake.sources.lake import Lake
 from chirplake.sources.topics import LogFiles
 from chirplake.streaming import aggregates, arrivals, layers
+from chirplake.streaming.closing import ClosingHours
 from chirplake.streaming.progress import AppendOnlyTable, Progress, await_all
 from chirplake.workspace import Workspace
 
@@ -19,7 +22,7 @@ def topic_to_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the message log through bronze, silver and gold; returns the hourly hashtag table."""
     lake, progress = _fresh(spark)
     messages = LogFiles(extract_path(data_dir, "topic_messages")).stream(spark)
-    await_all(layers.carry_to_gold(messages, lake, progress, [gold.POPULAR_HASHTAGS]))
+    layers.carry_to_gold(messages, lake, progress, [gold.POPULAR_HASHTAGS]).awaitTermination()
     return gold.POPULAR_HASHTAGS.table(lake).read(spark).select("hour", "hashtag", "tweet_count", "total_engagement")
 
 
@@ -131,6 +134,31 @@ STREAM_LATE_ARRIVALS_SQL = f"""
 """
 
 
+def stream_gold_with_lateness(
+    spark: SparkSession, data_dir: str, lateness: timedelta = timedelta(hours=2)
+) -> DataFrame:
+    """Replay silver in order into hourly regional gold that a watermark closes; returns on-time and late counts."""
+    lake, progress = _fresh(spark)
+    silver, queue = read_extract(spark, data_dir, "silver_tweets"), f"{lake.silver}/queue"
+    files_per_batch = queue_in_order(silver, ["processed_at", "tweet_id"], queue)
+    job = ClosingHours(lake, progress, lateness)
+    job.start(stream_parquet(spark, queue, silver.schema, files_per_batch)).awaitTermination()
+    return job.report(spark)
+
+
+STREAM_GOLD_WITH_LATENESS_SQL = f"""
+    WITH judged AS (
+        SELECT *, {parts.HOUR} AS hour, hour + INTERVAL 3 HOURS <= max(created_at) OVER () AS closed,
+               coalesce(hour + INTERVAL 3 HOURS <= max(created_at) OVER earlier, false) AS late
+        FROM silver_tweets
+        WINDOW earlier AS (ORDER BY processed_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP))
+    SELECT hour, region, language, count(*) FILTER (NOT late) AS tweet_count,
+           count(DISTINCT user_id) FILTER (NOT late) AS unique_users,
+           avg(sentiment_score) FILTER (NOT late) AS avg_sentiment, count(*) FILTER (late) AS late_count, closed
+    FROM judged GROUP BY ALL
+"""
+
+
 def _fresh(spark: SparkSession) -> tuple[Lake, Progress]:
     workspace = Workspace(spark, "stream")
     return Lake.under(workspace.root), Progress(workspace.path("progress"))

@@ -13,6 +13,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
+BINARY = T.BinaryType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 
@@ -124,6 +125,8 @@ SILVER = struct(
     processed_at=TIMESTAMP,
     processing_date=DATE,
 )
+# What gold needs to know of a silver row that comes, goes or changes.
+CHANGE = subset(SILVER, "tweet_id", "created_at", "processing_date")
 
 # Content classes that people gave to some of the tweets.
 LABEL = struct(tweet_id=STRING, topic=STRING)

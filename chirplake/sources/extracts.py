@@ -1,5 +1,9 @@
 """Parquet extracts: named tables that lie side by side in one folder, each a file or a folder."""
 
+import math
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,6 +21,8 @@ EXTRACTS = {
     "tweet_labels": schemas.LABEL,
 }
 BYTES_PER_CORE_AND_BATCH = 128 * 2**20
+REPLAYED_ROWS_PER_FILE = 1_000_000
+MIN_REPLAYED_BATCHES = 3
 
 
 def extract_path(data_dir: str, name: str) -> str:
@@ -49,6 +55,22 @@ def stream_parquet(
     return reader.parquet(f"{parent}{slash}{{{name}}}" if folders.is_file(spark, path) else path)
 
 
+def queue_in_order(rows: DataFrame, order: Sequence[str], path: str) -> int:
+    """Add `rows` to a folder such that `stream_parquet` replays them in `order`; returns the files for a batch.
+
+    A file stream goes by the files' times, so these are set; the store must allow that.
+    """
+    spark, earlier = rows.sparkSession, set(folders.entry_names(rows.sparkSession, path))
+    count = max(math.ceil(rows.count() / REPLAYED_ROWS_PER_FILE), MIN_REPLAYED_BATCHES)
+    rows.repartitionByRange(count, *order).write.mode("append").parquet(path)
+    written = [name for name in folders.entry_names(spark, path) if name.startswith("part-") and name not in earlier]
+    first_second = int(time.time()) + len(earlier)
+    for second, name in enumerate(sorted(written, key=lambda name: int(name.split("-")[1])), first_second):
+        filesystem, file = folders.resolve(spark, f"{path}/{name}")
+        filesystem.setTimes(file, 1000 * second, -1)
+    return min(count // MIN_REPLAYED_BATCHES, spark.sparkContext.defaultParallelism)
+
+
 def batch_limit(spark: SparkSession, files: int | None = None) -> dict[str, int]:
     """The reader option by which a stream works off a backlog in steps: of `files`, or of some bytes per core."""
     if files:

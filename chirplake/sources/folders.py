@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import date
 
@@ -54,6 +55,29 @@ def any_entry(spark: SparkSession, path: str) -> str | None:
     return entries.next().getPath().toString() if entries.hasNext() else None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.mkdirs(location):
+        raise OSError(f"Could not create {path}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if it is absent."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location)) as file:
+        file.write(text.encode())
+
+
 @dataclass(frozen=True)
 class DateFolders:
     """The `column=yyyy-MM-dd` folders below `root`, and the mark that says which of them have expired."""
@@ -85,9 +109,7 @@ class DateFolders:
 
     def keep_from(self, spark: SparkSession, cutoff: date) -> None:
         """Mark the folders before `cutoff` as expired."""
-        filesystem, mark = resolve(spark, f"{self.root}/{EXPIRY_MARKS}/{cutoff.isoformat()}")
-        if not filesystem.mkdirs(mark):
-            raise OSError(f"Could not create {mark.toString()}.")
+        make_folder(spark, f"{self.root}/{EXPIRY_MARKS}/{cutoff.isoformat()}")
 
     def is_kept(self, spark: SparkSession) -> Column:
         """A partition filter that leaves the expired folders out. Undated rows never expire."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import types as T
 
 from chirplake import schemas
-from chirplake.schemas import STRING, TIMESTAMP, struct
+from chirplake.schemas import DATE, STRING, TIMESTAMP, struct
 from chirplake.sources.bronze import JsonLines
 from chirplake.sources.tables import Table
 
@@ -71,9 +71,38 @@ class Lake:
         schema = struct(schemas.RECORD, reason=STRING, kept_object_key=STRING)
         return Table(f"{self.silver}/rejected_records", schema, "folder_date", self.format, clustered=True)
 
-    def gold_table(self, name: str, schema: T.StructType, largest_first: str | None = None) -> Table:
-        """An aggregate table, partitioned by the date of its first column."""
-        path, period = f"{self.gold}/{name}", schema.names[0]
+    @property
+    def gold_sources(self) -> Table:
+        """Which partitions of silver hold tweets of which hour, so that a refresh opens only those."""
+        return self.gold_table("upkeep/sources", struct(hour=TIMESTAMP, processing_date=DATE))
+
+    @property
+    def due_in_gold(self) -> Table:
+        """Silver rows that were changed or removed since gold was last brought up to date."""
+        return Table(f"{self.gold}/upkeep/due", schemas.CHANGE, "processing_date", self.format, clustered=True)
+
+    @property
+    def too_old_for_gold(self) -> Table:
+        """Silver rows that gold does not count because their period has expired there, with that reason."""
+        schema = struct(schemas.CHANGE, reason=STRING)
+        return Table(f"{self.silver}/too_old_for_gold", schema, "processing_date", self.format, clustered=True)
+
+    def gold_table(
+        self, name: str, schema: T.StructType, largest_first: str | None = None, split: bool = False
+    ) -> Table:
+        """An aggregate table, partitioned by the date of its first column.
+
+        With `split`, a date is partitioned further: by hour or, in a daily table, by a hash of the second column.
+        """
+        period, key, *_ = schema.names
         return Table(
-            path, schema, period, self.format, clustered=True, oldest_first=period, largest_first=largest_first
+            f"{self.gold}/{name}",
+            schema,
+            period,
+            self.format,
+            by_hour=split and period == "hour",
+            bucketed_by=key if split and period != "hour" else None,
+            clustered=True,
+            oldest_first=period,
+            largest_first=largest_first,
         )

@@ -1,31 +1,43 @@
-"""Stored tables with a declared schema and one partition per date."""
+"""Stored tables with a declared schema and partitions by time."""
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chirplake import schemas
-from chirplake.session import prepare
+from chirplake.operators.groups import matching
+from chirplake.session import PARALLEL_WRITES, defaults, prepare
 from chirplake.sources import folders
 from chirplake.sources.extracts import batch_limit
 
 PERIOD_DATE = "period_date"
+BUCKET = "bucket"
+BUCKETS = 16
 MAX_SCATTERED_TASKS = 200
 
+# A partition's values, as they are written in the names of its folders.
+Partition = tuple[str, ...]
+
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table at `path`, partitioned by the date of its column `dated_by`.
 
-    If that column is a timestamp, its date is stored as the extra partition column `period_date`,
-    which `read` hides. With `clustered`, writes first bring each date's rows together, in pieces of
-    even size however large the date; that suits aggregates, whose rows leave the shuffle scattered
-    over all tasks. Files are sorted by `oldest_first` and then by `largest_first`, descending, so that
-    filters on these columns skip most pages.
+    If that column is a timestamp, its date is stored as the extra partition column `period_date`, which `read`
+    hides. So that a small change rewrites little, a date can be split further: `by_hour`, if the column holds full
+    hours, or into `BUCKETS` by a hash of the column `bucketed_by`.
+
+    With `clustered`, writes first bring each partition's rows together, in pieces of even size however large it
+    is; that suits aggregates, whose rows leave the shuffle scattered over all tasks. Files are sorted by
+    `oldest_first` and then by `largest_first`, descending, so that filters on these columns skip most pages.
     """
 
     path: str
@@ -33,52 +45,75 @@ class Table:
     dated_by: str
     format: str = "parquet"
     _: KW_ONLY
+    by_hour: bool = False
+    bucketed_by: str | None = None
     clustered: bool = False
     oldest_first: str | None = None
     largest_first: str | None = None
 
     @property
     def partition(self) -> str:
-        """The name of the partition column."""
+        """The name of the partition column that holds the date."""
         return self.dated_by if self.schema[self.dated_by].dataType == schemas.DATE else PERIOD_DATE
 
+    @property
+    def partitioning(self) -> dict[str, str]:
+        """The partition columns, the outer one first, with the SQL that gives their values."""
+        columns = {self.partition: f"to_date({self.dated_by})"}
+        if self.by_hour:
+            columns[self.dated_by] = self.dated_by
+        elif self.bucketed_by:
+            columns[BUCKET] = f"pmod(hash({self.bucketed_by}), {BUCKETS})"
+        return columns
+
     @property
     def stored_schema(self) -> T.StructType:
-        """The declared columns and the partition column."""
-        if self.partition == self.dated_by:
-            return self.schema
-        return schemas.struct(self.schema, **{PERIOD_DATE: schemas.DATE})
+        """The declared columns and the hidden partition columns."""
+        hidden = {PERIOD_DATE: schemas.DATE, BUCKET: schemas.INT}
+        return schemas.struct(self.schema, **{name: hidden[name] for name in hidden if name in self.partitioning})
 
     @property
     def date_folders(self) -> folders.DateFolders:
-        """The folders of the partitions."""
+        """The folders of the dates."""
         return folders.DateFolders(self.path, self.partition)
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been written."""
         return folders.exists(spark, self.path)
 
+    def note_path(self, name: str) -> str:
+        """Where a note about the table is kept: beside it, so that an overwrite leaves it alone."""
+        parent, slash, own = self.path.rpartition("/")
+        return f"{parent}{slash}_notes/{own}/{name}"
+
+    def last_rewrite(self, spark: SparkSession) -> str | None:
+        """A token that changes just before stored files are replaced."""
+        return folders.read_text(spark, self.note_path("rewrite"))
+
     def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
         """All rows that have not expired, or those of some dates; no rows before the first write.
 
         Files written before a column was declared give null for it, so the schema can grow without
         rewriting them and without merging the footers of all files.
         """
-        paths = self._paths(prepare(spark), dates)
-        if not paths:
-            return schemas.no_rows(spark, self.schema)
-        reader = spark.read.format(self.format)
-        if self.format != "delta":
-            reader = reader.schema(self.stored_schema).option("basePath", self.path)
-        rows = reader.load(paths).where(self._is_one_of(dates) if dates else "true")
+        if dates is None or (dates and self.format == "delta"):
+            rows = self._load(spark, [self.path] if self.exists(spark) else [])
+        else:
+            # Naming the wanted folders spares Spark from listing the files of all the others.
+            rows = self._load(spark, self.date_folders.existing(spark, dates))
+        rows = rows.where(self._is_one_of(dates) if dates else "true")
         return rows.where(self.date_folders.is_kept(spark)).selectExpr(*self.schema.names)
 
     def read_since(self, spark: SparkSession, first: date) -> DataFrame:
         """The rows of the date `first` and of all later ones."""
         return self.read(spark, [day for day in self.date_folders.dates(spark) if day >= first])
 
+    def read_matching(self, scope: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `scope`, which has `dated_by`; only their partitions are listed."""
+        return matching(self._touched_by(scope)[0], scope)
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The stored rows and all that are appended, as a stream. A rewritten partition would come again."""
+        """The stored rows and all that are appended, as a stream. Rewritten rows come again: see `last_rewrite`."""
         reader = prepare(spark).readStream.format(self.format).options(**batch_limit(spark))
         rows = (reader if self.format == "delta" else reader.schema(self.stored_schema)).load(self.path)
         return rows.where(self.date_folders.is_kept(spark)).selectExpr(*self.schema.names)
@@ -99,7 +134,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored ones alone."""
-        self._writer(rows).mode("append").option("mergeSchema", "true").save(self.path)
+        self._write(rows, "append", mergeSchema="true")
+        self.announce(rows.sparkSession)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose unique `keys` their partition lacks, so that a repeated call adds nothing."""
@@ -112,56 +148,129 @@ class Table:
         """Make `rows` the whole content of the table, or of its partition for `day`."""
         if day:
             self.replace_dates(rows, [day])
-        else:
-            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+            return
+        spark = rows.sparkSession
+        cutoff = self.date_folders.kept_from(spark)
+        if self.exists(spark):
+            self._note_rewrite(spark)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        if cutoff:
+            self.date_folders.keep_from(spark, cutoff)
+        for name in self.sql_names(spark):
+            spark.sql(f"REPAIR TABLE {name} DROP PARTITIONS")
+        self.announce(spark)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make `rows` the content of the partitions `dates`; they may be computed from those partitions."""
+        self._replace(rows, dates, self._partitions(rows.sparkSession, dates))
+
+    def replace_matching(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Put `rows` in place of the stored rows that agree with a row of `scope`, which has `dated_by`.
+
+        Only the partitions that `scope` falls into are read and rewritten, and `rows` must lie within these.
+        """
+        stored, dates, partitions = self._touched_by(scope)
+        if self.format == "delta" or not set(scope.columns) <= self.partitioning.keys():
+            rows = matching(stored, scope, "left_anti").unionByName(rows.selectExpr(*self.schema.names))
+        self._replace(rows, dates, partitions)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert `rows`, replacing stored rows with the same `keys`. They are read more than once, so cache them."""
+        self.replace_matching(rows, rows.select(*keys))
+
+    def is_known_as(self, spark: SparkSession, name: str) -> bool:
+        """Whether the catalog's table `name` is an external table at this path."""
+        if not spark.catalog.tableExists(name):
+            return False
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        location = folders.qualified(spark, details.get("Location", "/"))
+        return details["Type"] == "EXTERNAL" and location == folders.qualified(spark, self.path)
+
+    def sql_names(self, spark: SparkSession) -> list[str]:
+        """The names under which the session's catalog keeps a list of the partitions. Delta keeps its own."""
+        noted = [] if self.format == "delta" else folders.entry_names(spark, self.note_path("names"))
+        return [name for name in noted if self.is_known_as(spark, name)]
+
+    def announce(self, spark: SparkSession, dates: Collection[date] | None = None) -> None:
+        """Show SQL the present files of `dates`, or of all, and hide the expired ones. Every write does this."""
+        for name in self.sql_names(spark):
+            kept = self._partitions(spark, [day for day in self.date_folders.dates(spark) if not dates or day in dates])
+            if folders.exists(spark, self._folder((_UNDATED,))):
+                kept.append((_UNDATED,) * len(self.partitioning))
+            if kept:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(self._specification, kept))}")
+            if expired := self._partitions(spark, self.date_folders.expired_dates(spark) if dates is None else []):
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(self._specification, expired))}")
+            spark.catalog.refreshTable(name)
+
+    def _load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return schemas.no_rows(prepare(spark), self.stored_schema)
+        reader = prepare(spark).read.format(self.format)
+        if self.format != "delta":
+            reader = reader.schema(self.stored_schema).option("basePath", self.path)
+        return reader.load(paths)
+
+    def _touched_by(self, scope: DataFrame) -> tuple[DataFrame, set[date], list[Partition]]:
+        """The rows of the stored partitions that `scope` falls into, its dates, and these partitions."""
+        spark, levels = scope.sparkSession, list(self.partitioning.values())
+        if self.bucketed_by and self.bucketed_by not in scope.columns:
+            levels.pop()
+        touched = set(scope.selectExpr(*(f"CAST({level} AS string)" for level in levels)).distinct().collect())
+        dates = {date.fromisoformat(day) for day, *_ in touched if day}
+        if self.format == "delta":
+            return self.read(spark, dates), dates, []
+        stored = self._partitions(spark, dates.intersection(self.date_folders.dates(spark)))
+        partitions = [partition for partition in stored if partition[: len(levels)] in touched]
+        return self._load(spark, list(map(self._folder, partitions))).selectExpr(*self.schema.names), dates, partitions
+
+    def _partitions(self, spark: SparkSession, dates: Collection[date]) -> list[Partition]:
+        if len(self.partitioning) == 1:
+            return [(day.isoformat(),) for day in dates]
+        inner = ((day, name) for day in dates for name in folders.entry_names(spark, self.date_folders.of(day)))
+        return [(day.isoformat(), unquote(name.partition("=")[2])) for day, name in inner if "=" in name]
+
+    def _folder(self, partition: Partition) -> str:
+        values = (value.replace(":", "%3A") for value in partition)
+        return "/".join([self.path, *map("{}={}".format, self.partitioning, values)])
+
+    def _specification(self, partition: Partition) -> str:
+        values = ("NULL" if value == _UNDATED else f"'{value}'" for value in partition)
+        return f"PARTITION ({', '.join(map('{} = {}'.format, self.partitioning, values))})"
+
+    def _is_one_of(self, dates: Collection[date]) -> str:
+        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+        return f"{self.partition} IN ({listed})"
+
+    def _replace(self, rows: DataFrame, dates: Collection[date], partitions: list[Partition]) -> None:
         if not dates:
             return
-        writer = self._writer(rows).mode("overwrite")
+        spark = rows.sparkSession
+        self._note_rewrite(spark)
         if self.format == "delta":
-            writer.option("replaceWhere", self._is_one_of(dates)).save(self.path)
+            self._write(rows, "overwrite", replaceWhere=self._is_one_of(dates))
             return
-        spark = rows.sparkSession
-        earlier = {folder: folders.any_entry(spark, folder) for folder in self.date_folders.existing(spark, dates)}
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+        earlier = {folder: folders.any_entry(spark, folder) for folder in map(self._folder, partitions)}
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite skips partitions that receive no rows; their earlier files are still there.
         for folder, entry in earlier.items():
             if entry and folders.exists(spark, entry):
-                nothing = schemas.no_rows(spark, self.stored_schema).drop(self.partition)
+                nothing = schemas.no_rows(spark, self.stored_schema).drop(*self.partitioning)
                 nothing.write.format(self.format).mode("overwrite").save(folder)
+        self.announce(spark, dates)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[date]:
-        """Insert `rows`, replacing stored rows of the same date and `keys`; returns the dates touched.
-
-        Only those partitions are read and rewritten. `rows` is read more than once, so cache it first.
-        """
-        dates = self.dates_of(rows)
-        stored = self.read(rows.sparkSession, dates)
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-        kept = stored.alias("stored").join(rows.alias("new"), same_key, "left_anti")
-        self.replace_dates(kept.unionByName(rows.selectExpr(*self.schema.names)), dates)
-        return dates
-
-    def _is_one_of(self, dates: Collection[date]) -> str:
-        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
-        return f"{self.partition} IN ({listed})"
-
-    def _paths(self, spark: SparkSession, dates: Collection[date] | None) -> list[str]:
-        """What to read for `dates`. Naming their folders spares Spark from listing the files of all the others."""
-        if dates is None or (dates and self.format == "delta"):
-            return [self.path] if self.exists(spark) else []
-        return self.date_folders.existing(spark, dates)
+    def _note_rewrite(self, spark: SparkSession) -> None:
+        folders.write_text(spark, self.note_path("rewrite"), uuid.uuid4().hex)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        prepare(rows.sparkSession)
-        stored = rows.withColumn(self.partition, F.to_date(self.dated_by)).selectExpr(*self.stored_schema.names)
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        spark, partitioning = prepare(rows.sparkSession), self.partitioning
+        stored = rows.selectExpr(*(f"{partitioning.get(name, name)} AS {name}" for name in self.stored_schema.names))
         if self.clustered:
-            stored = stored.hint("rebalance", self.partition)
-        order = [F.asc(self.partition)]
+            stored = stored.hint("rebalance", *partitioning)
+        order = [F.asc(name) for name in partitioning]
         if self.oldest_first:
             order.append(F.asc(self.oldest_first))
         if self.largest_first:
             order.append(F.desc(self.largest_first))
-        return stored.sortWithinPartitions(*order).write.format(self.format).partitionBy(self.partition)
+        with defaults(spark, PARALLEL_WRITES if len(partitioning) > 1 else {}):
+            stored.sortWithinPartitions(*order).write.save(self.path, self.format, mode, [*partitioning], **options)

@@ -4,9 +4,12 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chirplake import schemas
 from chirplake.session import prepare
+from chirplake.sources import folders
 from chirplake.sources.extracts import read_parquet, stream_parquet
 
 
@@ -26,6 +29,9 @@ class MessageSink(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send all messages."""
 
+    def publish_in_order(self, messages: DataFrame, resent_from: int | None) -> None:
+        """Send messages that an `offset` orders. Those from `resent_from` on may have been sent before."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -59,6 +65,16 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         messages.write.format("kafka").options(**options).save()
 
+    def publish_in_order(self, messages: DataFrame, resent_from: int | None) -> None:
+        """Send each key's messages in order, which takes one task per key.
+
+        Spark's connector has no transactions, so a replay sends messages again; the header `offset` lets readers
+        drop them.
+        """
+        header = F.struct(F.lit("offset").alias("key"), F.col("offset").cast("string").cast("binary").alias("value"))
+        by_key = messages.repartition(F.coalesce("key", header["value"])).sortWithinPartitions("offset")
+        self.publish(by_key.withColumn("headers", F.array_append("headers", header)))
+
 
 @dataclass(frozen=True)
 class LogFiles:
@@ -86,10 +102,20 @@ class Outbox:
         """Append all messages."""
         messages.write.mode("append").partitionBy("partition").parquet(self.path)
 
+    def publish_in_order(self, messages: DataFrame, resent_from: int | None) -> None:
+        """Append messages with their offsets, except those that an interrupted attempt has stored."""
+        if resent_from is not None:
+            stored = self.read(messages.sparkSession).where(F.col("offset") >= resent_from)
+            messages = messages.join(stored, "offset", "left_anti")
+        self.publish(messages)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The messages published so far."""
-        columns = "key binary, value binary, headers array<struct<key string, value binary>>, partition int"
-        return spark.read.schema(columns).parquet(self.path)
+        """The messages published so far. Only those that were published in order have an offset."""
+        headers = "array<struct<key string, value binary>>"
+        schema = T.StructType.fromDDL(f"key binary, value binary, headers {headers}, offset long, partition int")
+        if not folders.exists(spark, self.path):
+            return schemas.no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(self.path)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -3,19 +3,23 @@
 Totals live in Spark's state store. Each batch emits the new totals of the groups that it changed, and
 these replace the stored rows, so a replayed batch counts nothing twice. By default every row counts,
 however late, and the state holds one entry per group; `lateness` bounds it by closing old periods.
+A batch rewrites only the hours, or buckets of users, that it changed, and what is derived from these.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chirplake.actions import cached
-from chirplake.functions.times import on_dates
-from chirplake.jobs.gold import FULL_TABLES, HOURLY_SUMMARY, Aggregate
+from chirplake.jobs import settled
+from chirplake.jobs.gold import FULL_TABLES, HOURLY_SUMMARY, Aggregate, refresh
 from chirplake.operators import gold, trends
+from chirplake.operators.groups import matching
 from chirplake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from chirplake.sources.lake import Lake
 from chirplake.sources.tables import Table
@@ -47,15 +51,15 @@ def keep_current(
     aggregate: Aggregate,
     progress: Progress,
     lateness: timedelta | None = None,
-    afterwards: Callable[[Sequence[date]], None] | None = None,
+    afterwards: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Keep a table that is one aggregation current; `afterwards` learns which dates each batch changed."""
+    """Keep a table that is one aggregation current; `afterwards` gets the periods that each batch changed."""
 
     def write(changed: DataFrame, _: bool) -> None:
         with cached(changed):
-            dates = aggregate.table(lake).upsert(changed, aggregate.keys)
-        if afterwards and dates:
-            afterwards(dates)
+            aggregate.table(lake).upsert(changed, aggregate.keys)
+            if afterwards:
+                afterwards(changed.select(aggregate.keys[0]).distinct())
 
     return progress.for_each_batch(aggregate.build(tweets, lateness), write)
 
@@ -65,9 +69,9 @@ def keep_hourly_summary(
 ) -> StreamingQuery:
     """Keep the hourly summary current. Totals per user, region and hashtag make users and tops exact."""
 
-    def summarize(dates: Sequence[date]) -> None:
-        facets = HOURLY_FACETS.table(lake).read(tweets.sparkSession, dates)
-        HOURLY_SUMMARY.table(lake).replace_dates(gold.summarize_facets(facets), dates)
+    def summarize(hours: DataFrame) -> None:
+        facets = HOURLY_FACETS.table(lake).read_matching(hours)
+        HOURLY_SUMMARY.table(lake).replace_matching(gold.summarize_facets(facets), hours)
 
     return keep_current(tweets, lake, HOURLY_FACETS, progress, lateness, summarize)
 
@@ -106,6 +110,35 @@ def keep_all(
     ]
 
 
+def follow(
+    spark: SparkSession, lake: Lake, progress: Progress, lateness: timedelta | None = None
+) -> list[StreamingQuery]:
+    """`keep_all` for the lake's own silver, which may only be appended to.
+
+    A rewritten partition would arrive again and count twice, so the streams fail once there has been a rewrite.
+    Days to which expired rows contribute when they first start are not in their state; a further stream refreshes
+    the five tables for tweets of such days.
+    """
+    silver, last_settled = lake.silver_tweets, max(settled.days(spark, lake), default=None)
+    now = {"rewrite": silver.last_rewrite(spark), "settled": last_settled and last_settled.isoformat()}
+    start = progress.at_first_start(spark, now)
+
+    def refuse_rewrites() -> None:
+        if silver.last_rewrite(spark) != start["rewrite"]:
+            raise RuntimeError(f"{silver.path} has been rewritten; follow it afresh, with a new progress folder.")
+
+    def refresh_settled(batch: DataFrame, _: bool) -> None:
+        refresh(partial(silver.read, batch.sparkSession), batch, lake, FULL_TABLES)
+
+    refuse_rewrites()
+    tweets, progress = silver.stream(spark), replace(progress, check=refuse_rewrites)
+    if not start["settled"]:
+        return keep_all(tweets, lake, progress, lateness)
+    is_settled = F.to_date("created_at") <= date.fromisoformat(start["settled"])
+    settled_stream = progress.part("settled").for_each_batch(tweets.where(is_settled), refresh_settled)
+    return [*keep_all(tweets.where(~is_settled), lake, progress, lateness), settled_stream]
+
+
 def _keep_over_last_day(
     tweets: DataFrame,
     lake: Lake,
@@ -117,20 +150,21 @@ def _keep_over_last_day(
 ) -> StreamingQuery:
     """Keep a table whose rows depend on the hashtag counts of the preceding 24 hours.
 
-    The state holds each hour once, not once per window. A changed day affects itself and the next,
-    which in turn need the counts of the day before them.
+    The state holds each hour once, not once per window. A changed hour affects itself and the next 24, which in
+    turn need the counts of the 24 before them.
     """
-    spark = tweets.sparkSession
     counts = Aggregate(f"counts/{name}", trends.hourly_uses, _HOURLY_USES, count="uses")
 
-    def rederive(dates: Sequence[date]) -> None:
-        affected = _with_neighbours(dates, 1)
-        rows = derive(counts.table(lake).read(spark, _with_neighbours(affected, -1)))
-        target.replace_dates(rows.where(on_dates(target.dated_by, affected)), affected)
+    def rederive(hours: DataFrame) -> None:
+        affected = _with_neighbours(hours, trends.WINDOW_HOURS)
+        rows = derive(counts.table(lake).read_matching(_with_neighbours(affected, -trends.WINDOW_HOURS)))
+        scope = affected.toDF(target.dated_by)
+        target.replace_matching(matching(rows, scope), scope)
 
     return keep_current(tweets, lake, counts, progress, lateness, rederive)
 
 
-def _with_neighbours(dates: Sequence[date], days: int) -> list[date]:
-    ordinals = {day.toordinal() + shift for day in dates for shift in (0, days)}
-    return [date.fromordinal(day) for day in sorted(ordinals) if 1 <= day <= date.max.toordinal()]
+def _with_neighbours(hours: DataFrame, reach: int) -> DataFrame:
+    spread = hours.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(reach))))
+    shifted = spread.selectExpr("timestampadd(HOUR, shift, hour) AS hour")
+    return shifted.where("year(hour) BETWEEN 1 AND 9999").distinct()

@@ -4,17 +4,18 @@ Each batch's writes can be repeated without effect, so the replay after a failur
 depends on the order of batches: logs deliver their partitions at different speeds.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chirplake import schemas
 from chirplake.actions import cached, run_together
+from chirplake.functions.times import parse_time
 from chirplake.jobs import gold, landing
 from chirplake.operators import cleaning
 from chirplake.operators.cleaning import ARRIVAL
@@ -50,31 +51,13 @@ def clean_records(
     the whole table, however late a copy comes. That is only necessary, and slower, if the stream is not the
     table's `sole_writer`.
     """
-    spark, table = records.sparkSession, lake.silver_tweets_with_origin
-    if sole_writer and table.exists(spark) and not progress.exists(spark):
-        raise ValueError(f"{table.path} holds rows that this stream did not write, so it is not the sole writer.")
-
-    def quarantine(batch: DataFrame, may_repeat: bool, workspace: Workspace) -> None:
-        invalid = workspace.store(cleaning.invalid_records(batch.where("seen IS NULL")))
-        if may_repeat:
-            lake.rejected_records.append_missing(invalid, ["object_key"])
-        else:
-            lake.rejected_records.append(invalid)
-
-    def merge(batch: DataFrame, may_repeat: bool, workspace: Workspace) -> None:
-        candidates = workspace.store(_candidates(batch))
-        dates = _rival_dates(candidates, may_repeat) if sole_writer else None
-        change = _SilverChange.of(candidates, table, dates, workspace)
-        # Gold goes first: once silver has changed, a replay could no longer tell which periods are due.
-        if aggregates:
-            gold.refresh(change.result(), change.touched_times(), lake, aggregates)
-        change.apply()
+    records = records.selectExpr(*schemas.RECORD.names)
+    merge = _merger(records.sparkSession, lake, progress, aggregates, sole_writer)
 
     def write(batch: DataFrame, may_repeat: bool) -> None:
-        with cached(batch), temporary_workspace(spark, "silver-batch") as workspace:
-            run_together(spark, *(partial(step, batch, may_repeat, workspace) for step in (quarantine, merge)))
+        with cached(batch):
+            merge(*_taken_apart(batch), may_repeat)
 
-    records = records.selectExpr(*schemas.RECORD.names)
     return progress.for_each_batch(records.unionByName(_seen_before(records), allowMissingColumns=True), write)
 
 
@@ -84,16 +67,56 @@ def carry_to_gold(
     progress: Progress,
     aggregates: Sequence[gold.Aggregate] = gold.FULL_TABLES,
     sole_writer: bool = True,
-) -> list[StreamingQuery]:
-    """Land messages, keep each tweet's first valid arrival in silver, and keep gold tables current.
+) -> StreamingQuery:
+    """`land_messages` and `clean_records` as one stream, in which all layers share one decoding of the records."""
+    merge = _merger(messages.sparkSession, lake, progress, aggregates, sole_writer)
 
-    Landing is a stream of its own, so raw messages are safe even while the later layers lag behind.
-    """
-    records = route(classify(messages, schemas.TWEET))
-    return [
-        clean_records(records, lake, progress.part("silver"), aggregates, sole_writer),
-        land_messages(messages, lake, progress.part("bronze")),
-    ]
+    def write(batch: DataFrame, may_repeat: bool) -> None:
+        spark, (classified, known) = batch.sparkSession, _taken_apart(batch)
+        records = route(classified, kept_from=lake.landed.date_folders.kept_from(spark))
+        land = partial(landing.land, classified, lake, may_repeat=may_repeat)
+        with cached(batch):
+            run_together(spark, land, partial(merge, records, known, may_repeat))
+
+    seen = _seen_before(route(classify(messages, schemas.subset(schemas.TWEET, *cleaning.REQUIRED))))
+    return progress.for_each_batch(classify(messages, schemas.TWEET).unionByName(seen, allowMissingColumns=True), write)
+
+
+def _merger(
+    spark: SparkSession, lake: Lake, progress: Progress, aggregates: Sequence[gold.Aggregate], sole_writer: bool
+) -> Callable[[DataFrame, DataFrame, bool], None]:
+    """A function that takes a batch's records, and what is `known` of them, into silver and gold."""
+    table = lake.silver_tweets_with_origin
+    if sole_writer and table.exists(spark) and not progress.exists(spark):
+        raise ValueError(f"{table.path} holds rows that this stream did not write, so it is not the sole writer.")
+
+    def take_in(records: DataFrame, known: DataFrame, may_repeat: bool) -> None:
+        def quarantine() -> None:
+            invalid = workspace.store(cleaning.invalid_records(records))
+            if may_repeat:
+                lake.rejected_records.append_missing(invalid, ["object_key"])
+            else:
+                lake.rejected_records.append(invalid)
+
+        def merge() -> None:
+            oldest = table.date_folders.kept_from(spark) or date.min
+            candidates = workspace.store(_candidates(records, known, oldest))
+            dates = {max(day, oldest) for day in _rival_dates(candidates, may_repeat)} if sole_writer else None
+            change = _SilverChange.of(candidates, table, dates, workspace)
+            # Gold goes first: once silver has changed, a replay could no longer tell which periods are due.
+            if aggregates:
+                gold.refresh(change.result, change.touched(), lake, aggregates)
+            change.apply()
+
+        with temporary_workspace(records.sparkSession, "silver-batch") as workspace:
+            run_together(records.sparkSession, quarantine, merge)
+
+    return take_in
+
+
+def _taken_apart(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's own rows, and those that `_seen_before` added to it."""
+    return batch.where("seen IS NULL").drop("seen"), batch.where("seen IS NOT NULL").select("tweet_id", "seen")
 
 
 def _seen_before(records: DataFrame) -> DataFrame:
@@ -101,7 +124,8 @@ def _seen_before(records: DataFrame) -> DataFrame:
 
     Within a stream, the current time is that of the batch, and a replay gets the same.
     """
-    copies = cleaning.complete(cleaning.flatten(records)).withColumn("batch", F.current_timestamp())
+    timed = records.withColumns({"created_at": parse_time(F.col("created_at")), "batch": F.current_timestamp()})
+    copies = cleaning.complete(timed)
     tweets = copies.groupBy("tweet_id").agg(
         F.struct(F.min("stored_at").alias("earliest"), F.max("stored_at").alias("latest")).alias("seen"),
         (F.min("batch") < F.max("batch")).alias("in_several_batches"),
@@ -109,10 +133,13 @@ def _seen_before(records: DataFrame) -> DataFrame:
     return tweets.where("in_several_batches").select("tweet_id", "seen")
 
 
-def _candidates(batch: DataFrame) -> DataFrame:
-    """Silver rows, processed when they were stored, for the batch's copies that no known copy precedes."""
-    firsts = cleaning.clean(cleaning.flatten(batch.where("seen IS NULL")), F.col("stored_at"))
-    known = batch.where("seen IS NOT NULL").select("tweet_id", "seen")
+def _candidates(records: DataFrame, known: DataFrame, oldest: date) -> DataFrame:
+    """Silver rows for the copies that no known copy precedes.
+
+    They count as processed when they were stored or, if that date has expired, on the `oldest` that silver keeps.
+    """
+    processed_at = F.greatest("stored_at", F.lit(oldest.isoformat()).cast("timestamp"))
+    firsts = cleaning.clean(cleaning.flatten(records), processed_at)
     return firsts.join(known, "tweet_id", "left").where("seen IS NULL OR stored_at = seen.earliest")
 
 
@@ -148,13 +175,13 @@ class _SilverChange:
         added = candidates.drop("seen").join(rivals.where("NOT loses"), "tweet_id", "left_anti")
         return cls(table, added, rivals.where("loses"))
 
-    def touched_times(self) -> DataFrame:
-        """The created_at of every row that comes or goes."""
-        return self.added.select("created_at").union(self.displaced.select("created_at"))
+    def touched(self) -> DataFrame:
+        """Every row that comes or goes."""
+        return self.added.select(schemas.CHANGE.names).union(self.displaced.select(schemas.CHANGE.names))
 
-    def result(self) -> DataFrame:
-        """Silver as it will be afterwards."""
-        stored = self.table.read(self.added.sparkSession)
+    def result(self, dates: Collection[date] | None) -> DataFrame:
+        """The stored rows of `dates`, or all, that will stay, and the rows that will be added."""
+        stored = self.table.read(self.added.sparkSession, dates)
         return stored.join(self.displaced, "tweet_id", "left_anti").unionByName(self.added)
 
     def apply(self) -> None:

@@ -1,5 +1,6 @@
 """Starting and awaiting streams, and the sink for those that only append."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -20,6 +21,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A few values, such as a watermark, that one batch hands to the next.
+Notes = dict[str, int | str | None]
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -27,10 +31,12 @@ class Progress:
 
     With an `interval` such as '30 seconds' the stream runs until it is stopped. Without one it works
     off what has arrived and ends. Either way, the next start with the same `folder` goes on from there.
+    `check` is called before every batch, and stops the stream by raising.
     """
 
     folder: str
     interval: str | None = None
+    check: Callable[[], None] | None = None
 
     def part(self, name: str) -> "Progress":
         """Progress for one of several streams that run side by side."""
@@ -51,11 +57,47 @@ class Progress:
 
         Spark logs a batch's offsets before it runs, so a replay is a batch that an earlier start has logged.
         """
+        return self._for_each_numbered(rows, lambda batch, may_repeat, _: write(batch, may_repeat))
+
+    def for_each_batch_with_notes(
+        self, rows: DataFrame, write: Callable[[DataFrame, bool, Notes], Notes]
+    ) -> StreamingQuery:
+        """Like `for_each_batch`; `write` also gets the notes it returned for the batch before, even in a replay."""
+
+        def run(batch: DataFrame, may_repeat: bool, number: int) -> None:
+            notes = write(batch, may_repeat, self._notes_of(batch.sparkSession, number - 1))
+            folders.write_text(batch.sparkSession, self._notes_path(number), json.dumps(notes))
+
+        return self._for_each_numbered(rows, run)
+
+    def last_notes(self, spark: SparkSession) -> Notes:
+        """The notes of the last batch that was completed."""
+        completed = filter(str.isdigit, folders.entry_names(spark, f"{self.folder}/commits"))
+        return self._notes_of(spark, max(map(int, completed), default=-1))
+
+    def at_first_start(self, spark: SparkSession, notes: Notes) -> Notes:
+        """The `notes` that were given when this was first called for the folder."""
+        path = f"{self.folder}/notes/start"
+        if saved := folders.read_text(spark, path):
+            return json.loads(saved)
+        folders.write_text(spark, path, json.dumps(notes))
+        return notes
+
+    def _notes_of(self, spark: SparkSession, number: int) -> Notes:
+        return json.loads(folders.read_text(spark, self._notes_path(number))) if number >= 0 else {}
+
+    def _notes_path(self, number: int) -> str:
+        """Only the last batch is ever replayed, so two files are enough."""
+        return f"{self.folder}/notes/{number % 2}"
+
+    def _for_each_numbered(self, rows: DataFrame, write: Callable[[DataFrame, bool, int], None]) -> StreamingQuery:
         begun = folders.entry_names(rows.sparkSession, f"{self.folder}/offsets")
 
         def run(batch: DataFrame, number: int) -> None:
+            if self.check:
+                self.check()
             with _adaptive(batch.sparkSession):
-                write(batch, str(number) in begun)
+                write(batch, str(number) in begun, number)
 
         return self.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(run))
 

@@ -94,3 +94,10 @@ def write_extracts(folder, **tables):
 def data_files(path):
     """The data files below a folder, to tell which of them a job rewrote."""
     return set(Path(path).rglob("part-*"))
+
+
+def spoil(path):
+    """Fill the data files below a folder with made-up bytes, so that any job that opens one fails."""
+    assert data_files(path)
+    for file in data_files(path):
+        file.write_bytes(b"spoiled for the test")

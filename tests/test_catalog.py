@@ -6,19 +6,21 @@ from datetime import timedelta
 import pytest
 
 from chirplake import schemas
+from chirplake import workspace as workspaces
 from chirplake.functions.measures import with_derived
-from chirplake.jobs import catalog, gold, retention
+from chirplake.jobs import catalog, daily, gold, retention
+from chirplake.plans import runs
 from chirplake.sources.lake import Lake
-from tests.builders import DAY, at, data_files, document, frame, post, tweet
+from tests.builders import DAY, at, data_files, document, frame, post, record, tweet, write_extracts
 from tests.compare import assert_rows, physical_plan, rows
 
 
-def test_views_answer_sql_and_see_new_partitions_after_a_second_set_up(spark, lake):
+def test_views_answer_sql_and_see_new_partitions_without_a_second_set_up(spark, lake):
     tweets = [tweet("a", hashtags=["#x", "#y"], followers_count=10_000), tweet("b", hashtags=["#y"])]
     catalog.load_tables(frame(spark, tweets, schemas.BRONZE), frame(spark, tweets), lake)
     catalog.set_up(spark, lake, "twice_")
+    assert spark.table("twice_silver.tweets_view").count() == 2
     lake.silver_tweets.append(with_derived(frame(spark, [tweet("c", processed_at=at(days=1))])))
-    catalog.set_up(spark, lake, "twice_")
 
     assert {"twice_bronze", "twice_silver", "twice_gold"} <= set(catalog.namespaces(spark))
     levels = spark.sql("SELECT influence_level, count(*) FROM twice_silver.tweets_view GROUP BY 1")
@@ -27,15 +29,20 @@ def test_views_answer_sql_and_see_new_partitions_after_a_second_set_up(spark, la
                  WHERE hour >= DATE '2024-01-15' AND rank_in_hour <= 1"""
     assert rows(spark.sql(leaders)) == [(12, "#y", 2)]
 
+    next_run = daily.Run(time=at(days=2), aggregates=[gold.POPULAR_HASHTAGS], refresh_since=at(days=2))
+    later = [record("1", "d", hashtags=["#x", "#x"]), record("2", "e", created_at="2024-01-16", hashtags=["#z"])]
+    daily.run_records(frame(spark, later, schemas.RECORD), lake, next_run)
+    assert_rows(spark.sql(leaders), [(12, "#x", 3), (0, "#z", 1)])
+
 
 @pytest.mark.parametrize(("view", "period"), [("popular_hashtags_view", "hour"), ("active_users_view", "day")])
-def test_a_filter_on_the_period_reaches_every_scan_of_a_ranked_view(spark, lake, view, period):
+def test_a_filter_on_the_period_prunes_every_scan_of_a_ranked_view(spark, lake, view, period):
     tweets = frame(spark, [tweet("t", hashtags=["#x"], created_at=at(days=-age)) for age in range(6)])
     gold.rebuild(tweets, lake, [gold.POPULAR_HASHTAGS, gold.ACTIVE_USERS])
     catalog.set_up(spark, lake, f"{period}_")
     today = spark.sql(f"SELECT * FROM {period}_gold.{view} WHERE {period} >= DATE '2024-01-15'")
     scans = [scan.partition("ReadSchema")[0] for scan in physical_plan(today).split(") Scan parquet")[1:]]
-    recent_only = re.compile(r"PartitionFilters.*>= 2024-01-1[35]|PushedFilters.*GreaterThanOrEqual\(hour,2024-01-15")
+    recent_only = re.compile(r"PartitionFilters.*(>= 2024-01-15| IN \(2024-01-14,2024-01-15,)")
     assert len(scans) >= 3 and all(map(recent_only.search, scans)) and today.count() == 1
     assert "Join" not in physical_plan(today.drop(f"rank_in_{period}"))
 
@@ -55,19 +62,42 @@ def test_each_layer_expires_by_its_own_period(spark, lake):
     lake.silver_tweets.overwrite(with_derived(frame(spark, tweets)))
     gold.rebuild(frame(spark, tweets), lake, [gold.CORE_REGIONS])
     files = data_files(lake.silver)
+    catalog.set_up(spark, lake, "expired_")
 
     expired = retention.expire_lake(spark, lake, DAY)
-    assert [gone.rows for gone in expired.values() if gone.rows] == [5, 5, 3, 1]
     stores = (lake.landed, lake.bronze_tweets, lake.silver_tweets, gold.CORE_REGIONS.table(lake))
+    assert [expired[store.date_folders.root].rows for store in stores] == [5, 5, 3, 1]
     assert [store.read(spark).count() for store in stores] == [2, 3, 4, 6]
     assert expired[lake.silver_tweets.path].folders[-1].endswith(f"processing_date={DAY - timedelta(days=91)}")
     assert data_files(lake.silver) == files
 
-    catalog.set_up(spark, lake, "expired_")
-    assert spark.table("expired_silver.tweets_view").count() == 4
+    assert [spark.table(f"expired_{layer}.tweets_view").count() for layer in ("bronze", "silver")] == [3, 4]
     assert not any(gone.rows or gone.folders for gone in retention.expire_lake(spark, lake, DAY).values())
 
 
+def test_expiry_deletes_the_partitions_of_copies_that_the_run_made(spark, supplied, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspaces, "shared_root", lambda _: str(tmp_path))
+    report = {row.layer: row for row in runs.layer_retention(spark, supplied).collect()}
+    for table in ("bronze/objects", "silver/tweets", "gold/tweet_volume_by_region"):
+        (folder,), row = tmp_path.glob(f"retention-*/{table}"), report[table.partition("/")[0]]
+        assert row.expired_rows > 0 and spark.read.parquet(str(folder)).count() == row.kept_rows
+
+
+def test_deleting_expired_partitions_leaves_the_other_files_alone(spark, workspace):
+    table = Lake.under(workspace.root).silver_tweets
+    table.overwrite(with_derived(frame(spark, [tweet("kept"), tweet("old", processed_at=at(days=-1))])))
+    kept = data_files(table.date_folders.of(DAY))
+    assert [retention.expire(spark, table, DAY, workspace).rows for _ in range(2)] == [1, 0]
+    assert data_files(table.path) == kept
+
+
+def test_the_set_up_can_be_repeated_by_another_application(spark, tmp_path, monkeypatch):
+    data_dir = write_extracts(tmp_path, bronze_tweets=[tweet("a")], silver_tweets=[tweet("a", hashtags=["#x"])])
+    for application in ("first", "second"):
+        monkeypatch.setattr(type(spark.sparkContext), "applicationId", application)
+        assert rows(runs.layer_catalog_setup(spark, data_dir, "restarted_").select("row_count")) == [(1,)] * 13
+
+
 def test_periods_cannot_be_negative():
     with pytest.raises(ValueError, match="negative"):
         retention.Retention(silver=-1)

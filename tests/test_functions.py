@@ -45,6 +45,13 @@ def test_date_ranges_hold_whole_days_and_nothing_between_them(spark):
     assert tweets.where(times.on_dates("created_at", [])).isEmpty()
 
 
+@pytest.mark.parametrize(("max_ranges", "passed"), [(9, [1, 2, 4, 8]), (2, [1, 2, 3, 4, 8]), (1, range(1, 9))])
+def test_ranges_around_periods_leave_out_only_the_widest_gaps(spark, max_ranges, passed):
+    moments = spark.range(10).selectExpr("id", "timestamp_seconds(id * 3600 + 3599) AS at")
+    around = times.around_periods("at", [3600 * hour for hour in (8, 1, 2, 4)], 3600, max_ranges)
+    assert rows(moments.where(around).select("id")) == list(zip(passed))
+
+
 @pytest.mark.parametrize(
     ("field", "label", "expected"),
     [

@@ -14,7 +14,7 @@ from chirplake.plans.index import stated_sql
 from chirplake.sources.bronze import PackedObjects
 from chirplake.sources.extracts import read_extract
 from tests.awkward import awkward_tables
-from tests.builders import DAY, NOON, at, data_files, document, frame, post, record, tweet, write_parquet
+from tests.builders import DAY, NOON, at, data_files, document, frame, post, record, spoil, tweet, write_parquet
 from tests.compare import assert_gold_is_current, assert_matches_sql, assert_rows, physical_plan
 
 
@@ -67,11 +67,32 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_dates_alone(spark, lake):
     late = tweet("late", created_at=at(hours=-24), hashtags=["a", "new"], processed_at=at(days=9))
     silver = frame(spark, [*old, late])
     gold.rebuild(frame(spark, old), lake, gold.FULL_TABLES)
+    lake.silver_tweets.overwrite(with_derived(silver))
     before = data_files(lake.gold)
     for _ in range(2):
-        gold.refresh_since(silver, at(days=9), lake, gold.FULL_TABLES)
+        gold.update(spark, lake, gold.FULL_TABLES, since=at(days=9))
     assert_gold_is_current(silver, lake, gold.FULL_TABLES)
-    assert {file.parent.name[-10:] for file in before ^ data_files(lake.gold)} == {str(DAY - timedelta(days=1))}
+    changed = before ^ data_files(lake.gold) - data_files(lake.gold_sources.path)
+    assert changed and all(f"={DAY - timedelta(days=1)}/" in str(file) for file in changed)
+
+
+def test_a_refresh_opens_only_the_silver_partitions_that_hold_its_hours(spark, lake):
+    def append(created_at, processed_at):
+        row = tweet("t", created_at=created_at, processed_at=processed_at)
+        lake.silver_tweets.append(with_derived(frame(spark, [row])))
+        gold.update(spark, lake, [gold.VOLUME_BY_REGION], since=processed_at)
+
+    append(NOON, at(hours=1))
+    append(at(hours=1), at(days=1))
+    spoil(lake.silver_tweets.date_folders.of(DAY + timedelta(days=1)))
+    append(NOON, at(days=2))
+    counts = gold.VOLUME_BY_REGION.table(lake).read(spark).select("hour", "tweet_count")
+    assert_rows(counts, [(NOON, 2), (at(hours=1), 1)])
+
+
+def test_replacing_silver_from_one_date_is_refused(spark, lake, bronze):
+    with pytest.raises(ValueError, match="all dates"):
+        daily.run_layers(spark, bronze, lake, DAY, daily.Run("replace"))
 
 
 def test_daily_runs_count_a_resent_tweet_once(spark, lake, bronze):
@@ -83,13 +104,13 @@ def test_daily_runs_count_a_resent_tweet_once(spark, lake, bronze):
     assert_gold_is_current(lake.silver_tweets.read(spark), lake, gold.CORE_TABLES)
 
 
-def test_a_run_keeps_the_gold_of_days_that_silver_has_expired(spark, lake):
+def test_a_run_keeps_the_gold_of_expired_rows_and_adds_late_ones_to_it(spark, lake):
     old = [record(name, name, created_at="2023-06-01", hashtags=["#old"]) for name in "ab"]
     daily.run_records(frame(spark, old, schemas.RECORD), lake, daily.Run(time=datetime(2023, 6, 2)))
     retention.expire_lake(spark, lake, DAY)
     new = [record("c", "c", hashtags=["#new"]), record("d", "very late", created_at="2023-06-01", hashtags=["#old"])]
     daily.run_records(frame(spark, new, schemas.RECORD), lake, daily.Run(time=NOON))
-    expected = [(datetime(2023, 6, 1), "#old", 2, 1), (NOON, "#new", 1, 1)]
+    expected = [(datetime(2023, 6, 1), "#old", 3, 1), (NOON, "#new", 1, 1)]
     assert_rows(gold.CORE_HASHTAGS.table(lake).read(spark), expected)
 
 

@@ -10,7 +10,7 @@ from chirplake import schemas
 from chirplake.jobs import landing
 from chirplake.operators import messages
 from chirplake.plans.bronze import bronze_sample_rows
-from chirplake.plans.ingest import publish_keyed_json
+from chirplake.plans.ingest import publish_keyed_json, stream_publish_tweets
 from chirplake.sources.bronze import PackedObjects
 from tests.awkward import awkward_tables
 from tests.builders import (
@@ -58,6 +58,16 @@ def test_published_messages_decode_to_their_records(spark, supplied, tmp_path, a
     assert len(messages.LINK_FIELDS) == 7 and sorted(published) == sorted(expected)
 
 
+@pytest.mark.parametrize("size", [0, 240])
+def test_two_runs_of_the_stream_publish_every_record_once_and_in_order(spark, tmp_path, size):
+    stored = sorted(awkward_tables()["raw_tweets"][:size], key=lambda row: (row["stored_at"], row["object_key"]))
+    data_dir = write_extracts(tmp_path, raw_tweets=stored[::-1])
+    streamed = stream_publish_tweets(spark, data_dir)
+    assert_rows(streamed.select("object_key", "msg_key", "msg_value"), publish_keyed_json(spark, data_dir))
+    expected = [(n, row["object_key"], 1 + (row["folder_date"] >= date(2024, 1, 12))) for n, row in enumerate(stored)]
+    assert_rows(streamed.select("msg_offset", "object_key", "run"), expected)
+
+
 def test_equal_keys_share_a_partition_and_keyless_messages_spread(spark):
     records = frame(spark, [record(f"k{n}", f"t{n % 20}" if n % 3 else None) for n in range(120)], schemas.RECORD)
     placed = rows(messages.encode(records).select("key", "partition").distinct())

@@ -7,10 +7,11 @@ from chirplake.functions.measures import with_derived
 from chirplake.jobs import silver
 from chirplake.operators import cleaning, history
 from chirplake.plans import sql_parts
-from chirplake.plans.silver import silver_pseudonymised_export
+from chirplake.plans.silver import SECRET_SETTING, silver_pseudonymised_export
 from chirplake.sources.extracts import read_extract
+from chirplake.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.builders import DAY, NOON, at, data_files, frame, record, tweet, write_extracts
+from tests.builders import DAY, NOON, at, data_files, frame, record, spoil, tweet, write_extracts
 from tests.compare import assert_rows, assert_same_rows, physical_plan, rows, sql_rows
 
 LATER = at(days=2)
@@ -80,6 +81,13 @@ def test_upsert_takes_counters_only_and_can_be_repeated(spark, lake, workspace):
     assert untouched < files == data_files(table.path)
 
 
+def test_upsert_adds_no_rows_to_a_tweet_that_is_stored_several_times(spark, lake, workspace):
+    table = stored(spark, lake, *(tweet("t", processed_at=at(hours=hour), like_count=hour) for hour in (1, 2, 30)))
+    actions = silver.upsert_counters(records(spark, record("1", "t", like_count=1)), table, workspace, LATER)
+    assert_rows(actions, [("t", "updated")])
+    assert_rows(table.read(spark).select("like_count"), [(1,)] * 3)
+
+
 def test_repair_keeps_the_earliest_row_of_a_much_repeated_tweet(spark, lake, workspace, as_if_large):
     repeats = [tweet("hot", processed_at=at(days=1, minutes=n), like_count=None if n else 92) for n in range(30)]
     table = stored(spark, lake, tweet("hot", text="first"), tweet("single"), *repeats)
@@ -102,6 +110,43 @@ def test_reads_as_of_a_version_or_time(spark):
         history.as_of_version(table, 3)
 
 
+def test_reads_of_the_past_open_no_later_partition(spark, lake):
+    table = stored(spark, lake, tweet("a"), tweet("b", processed_at=LATER)).read(spark)
+    assert_rows(history.as_of_version(table, 9, or_latest=True).select("version", "tweet_id"), [(1, "a"), (1, "b")])
+    reads = [history.as_of_time(table, at(days=1)), history.as_of_version(table, 0)]
+    spoil(lake.silver_tweets.date_folders.of(LATER.date()))
+    assert [rows(read.select("tweet_id")) for read in reads] == [[("a",)]] * 2
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 12])
+def test_revisions_worked_out_by_hand_whatever_the_ranges(spark, ranges):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", ranges)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    states = [{}] * 7 + [{"like_count": None, "hashtags": []}] + [{}] * 9 + [{"text": "Hello"}] * 4
+    tweets = [tweet("hot", processed_at=at(minutes=n), **state) for n, state in enumerate(states)]
+    found = history.revisions(frame(session, [tweet("a"), *tweets, tweet("z")]), Workspace(session, "test"))
+    assert_rows(
+        found.select(found.columns[:7]),
+        [
+            *((name, 1, at(hours=1), None, 1, [], "hello") for name in "az"),
+            ("hot", 1, NOON, at(minutes=7), 7, [], "hello"),
+            ("hot", 2, at(minutes=7), at(minutes=8), 1, ["hashtags", "like_count"], "hello"),
+            ("hot", 3, at(minutes=8), at(minutes=17), 9, ["hashtags", "like_count"], "hello"),
+            ("hot", 4, at(minutes=17), None, 4, ["text"], "Hello"),
+        ],
+    )
+
+
+def test_the_export_takes_its_secret_from_the_session_and_warns_without_one(spark, tmp_path, caplog):
+    session, data_dir = spark.newSession(), write_extracts(tmp_path, silver_tweets=[tweet("t")])
+    session.conf.set(SECRET_SETTING, "made up for the test")
+    keyed = silver_pseudonymised_export(session, data_dir).first()
+    assert keyed == silver_pseudonymised_export(spark, data_dir, "made up for the test").first()
+    assert SECRET_SETTING not in caplog.text
+    assert silver_pseudonymised_export(spark, data_dir).first() != keyed and SECRET_SETTING in caplog.text
+
+
 def test_the_export_maps_ids_one_to_one_by_the_secret(spark, tmp_path):
     data_dir = write_extracts(tmp_path, silver_tweets=awkward_tables()["silver_tweets"])
     plain = f"""SELECT tweet_id, processed_at, created_at, region, language, sentiment_score, {sql_parts.ENGAGEMENT},

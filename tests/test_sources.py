@@ -43,7 +43,7 @@ def test_reads_select_partitions(spark, table):
 
 def test_upsert_matches_null_keys_and_rewrites_only_their_dates(spark, table):
     untouched = data_files(table.date_folders.of(NEXT_DAY))
-    assert table.upsert(values(spark, (NOON, None, 20), (NOON, "b", 40)), ["hour", "name"]) == [DAY]
+    table.upsert(values(spark, (NOON, None, 20), (NOON, "b", 40)), ["hour", "name"])
     assert_rows(table.read(spark), [(NOON, "a", 1), (NOON, None, 20), (NOON, "b", 40), (at(days=1), "a", 3)])
     assert data_files(table.date_folders.of(NEXT_DAY)) == untouched
 
@@ -53,6 +53,16 @@ def test_a_replaced_date_without_new_rows_ends_up_empty(spark, table):
     assert_rows(table.read(spark), [(at(days=1), "a", 3)])
 
 
+@pytest.mark.parametrize("layout", [{}, {"by_hour": True}, {"bucketed_by": "name"}])
+def test_replacing_some_hours_keeps_the_others_and_empties_those_without_rows(spark, tmp_path, layout):
+    table = Table(str(tmp_path / "split"), SCHEMA, "hour", **layout)
+    table.append(values(spark, (NOON, "a", 1), (NOON, None, 2), (at(hours=1), "a", 3), (at(hours=2), "b", 4)))
+    hours = values(spark, (NOON,), (at(hours=2),)).select("hour")
+    assert table.read_matching(hours).count() == 3
+    table.replace_matching(values(spark, (NOON, "c", 5)), hours)
+    assert_rows(table.read(spark), [(NOON, "c", 5), (at(hours=1), "a", 3)])
+
+
 def test_older_files_give_null_for_a_new_column(spark, table):
     before, wider = data_files(table.path), replace(table, schema=struct(SCHEMA, note=STRING))
     wider.append(values(spark, (NOON, "c", 5)).withColumn("note", F.lit("new")))

@@ -3,6 +3,8 @@
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,10 +17,12 @@ from chirplake.operators import cleaning, trends
 from chirplake.plans import streams
 from chirplake.sources.extracts import read_extract, read_parquet, stream_parquet
 from chirplake.sources.tables import Table
-from chirplake.streaming import aggregates, arrivals, layers
+from chirplake.sources.topics import Outbox
+from chirplake.streaming import aggregates, arrivals, layers, publishing
+from chirplake.streaming.closing import ClosingHours
 from chirplake.streaming.progress import AppendOnlyTable, await_all
 from tests.awkward import awkward_tables
-from tests.builders import NOON, SILVER, arrive, at, data_files, frame, message, post, record, tweet
+from tests.builders import NOON, SILVER, arrive, at, data_files, frame, message, post, record, spoil, tweet
 from tests.compare import assert_gold_is_current, assert_rows, rows
 
 
@@ -104,13 +108,83 @@ def test_all_aggregates_equal_their_batch_form_after_a_restart(spark, tmp_path,
     assert len(files) == len({file.parent for file in files})
 
 
+def test_one_late_row_touches_only_its_own_hour_and_bucket(spark, tmp_path, lake, progress):
+    feed = Feed(spark, tmp_path, SILVER)
+    hours = (-30, -2, 0, 1, 30)
+    first = [tweet("t", user_id=f"u{n}", hashtags=["#x"], created_at=at(hours=h)) for h in hours for n in range(20)]
+    await_all(aggregates.keep_all(feed.after(first), lake, progress))
+    for far in ("2024-01-14 06", "2024-01-16 18"):
+        for folder in Path(lake.gold).rglob(f"hour={far}*"):
+            spoil(folder)
+    before = data_files(lake.gold)
+    await_all(aggregates.keep_all(feed.after([tweet("late", user_id="u1", hashtags=["#x"])]), lake, progress))
+    rewritten = {file.parent.name for file in before - data_files(lake.gold)}
+    assert {name for name in rewritten if name.startswith("hour=")} == {"hour=2024-01-15 12%3A00%3A00"}
+    assert len({name for name in rewritten if name.startswith("bucket=")}) == 1
+
+
+def test_a_later_batch_opens_no_unrelated_partition_of_silver(spark, tmp_path, lake, progress):
+    def carry(*entries):
+        layers.carry_to_gold(feed.after(list(entries)), lake, progress, [gold.POPULAR_HASHTAGS]).awaitTermination()
+
+    feed, earlier = Feed(spark, tmp_path, schemas.MESSAGE), at(days=-3)
+    old = message(0, post("old", created_at=earlier.isoformat(), hashtags=["#x"]), arrived_at=earlier)
+    carry(old, message(1, post("a", hashtags=["#x"])))
+    spoil(lake.silver_tweets.date_folders.of(earlier.date()))
+    carry(message(2, post("late", hashtags=["#x"]), arrived_at=at(days=2)), message(3, "[]"))
+    counts = gold.POPULAR_HASHTAGS.table(lake).read(spark).select("hour", "tweet_count")
+    assert_rows(counts, [(earlier, 1), (NOON, 2)])
+    assert (lake.landed.read(spark).count(), lake.rejected_messages.read(spark).count()) == (3, 1)
+
+
+@pytest.mark.parametrize("cuts", [(0, 3, 4), (1, 2, 6)])
+def test_closing_hours_worked_out_by_hand_whatever_the_batches(spark, tmp_path, lake, progress, crash, cuts):
+    def row(name, run, created, **fields):
+        return tweet(name, processed_at=at(hours=run), created_at=at(hours=created), **fields)
+
+    # The third row closes noon for all later runs, but not for its own.
+    tweets = [row("a", 1, 0, sentiment_score=0.2), row("b", 2, 0, user_id="v"), row("c", 3, 3), row("d", 3, 0.5)]
+    tweets += [row("e", 4, 0.9, sentiment_score=1.0), row("f", 4, 1, user_id=None), row("g", 5, -5)]
+    first, second, *others = (tweets[start:end] for start, end in pairwise([0, *cuts, None]))
+    feed, job = Feed(spark, tmp_path, SILVER), ClosingHours(lake, progress)
+    job.start(feed.after(first, second)).awaitTermination()
+    crash(lambda: job.start(feed.after(*others)), "append", job.late_rows)
+    job.start(feed.after()).awaitTermination()
+
+    expected = [(0, 3, 2, 0.2, 1, True), (1, 1, 0, None, 0, False)]
+    expected += [(3, 1, 1, None, 0, False), (-5, 0, 0, None, 1, True)]
+    assert_rows(job.report(spark), [(at(hours=hour), None, None, *measures) for hour, *measures in expected])
+    assert_rows(job.late_rows.read(spark).select("tweet_id"), [("e",), ("g",)])
+    assert_rows(job.open_totals(spark, progress.last_notes(spark)).select("hour"), [(at(hours=1),), (at(hours=3),)])
+    with pytest.raises(StreamingQueryException, match="order of processed_at"):
+        job.start(feed.after([row("h", 4, 3)])).awaitTermination()
+
+
+def test_publishing_keeps_the_order_and_repeats_nothing_across_a_failure(spark, tmp_path, progress):
+    class FailingOutbox(Outbox):
+        def publish(self, messages):
+            super().publish(messages.where("offset % 2 = 0"))
+            raise OSError("injected failure")
+
+    feed, sink = Feed(spark, tmp_path, schemas.RECORD), Outbox(str(tmp_path / "outbox"))
+    first = [record("b", "t", at(hours=1)), record("z", "t")]
+    publishing.publish_records(feed.after(first), sink, progress).awaitTermination()
+    second = [record("d", "t", at(hours=3)), record("c", None, at(hours=2))]
+    with pytest.raises(StreamingQueryException, match="injected failure"):
+        publishing.publish_records(feed.after(second), FailingOutbox(sink.path), progress).awaitTermination()
+    for _ in range(2):
+        publishing.publish_records(feed.after(), sink, progress).awaitTermination()
+    published = sink.read(spark).selectExpr("offset", "string(headers[0].value)", "string(key)")
+    assert_rows(published, [(0, "z", "t"), (1, "b", "t"), (2, "c", None), (3, "d", "t")])
+
+
 def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, lake, progress, crash):
     feed, table = Feed(spark, tmp_path, SILVER), gold.ACTIVE_USERS.table(lake)
 
     def start(batch):
         return aggregates.keep_current(feed.after(batch), lake, gold.ACTIVE_USERS, progress)
 
-    crash(lambda: start([tweet("a"), tweet("b", user_id=None)]), "replace_dates", table)
+    crash(lambda: start([tweet("a"), tweet("b", user_id=None)]), "upsert", table)
     start([tweet("c")]).awaitTermination()
     assert_rows(table.read(spark).select("user_id", "tweets_count"), [("u", 2), (None, 1)])
 
