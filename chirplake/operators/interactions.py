@@ -1,16 +1,31 @@
 """Threads, cascades and networks that replies, retweets and quotes form."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirplake.operators import graphs
 from chirplake.operators.cleaning import first_processed
 from chirplake.operators.groups import hot_keys, lookup
-from chirplake.workspace import Workspace
+from chirplake.workspace import Workspace, temporary_workspace
 
 LINKED_USERS = ("original_user_id", "reply_to_user_id", "quoted_user_id")
 
 
+def _keeping_only_the_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let `job` store its passes in a temporary workspace, and its result in the caller's."""
+
+    @wraps(job)
+    def run(silver: DataFrame, workspace: Workspace, **options: object) -> DataFrame:
+        with temporary_workspace(workspace.spark, "passes") as passes:
+            return workspace.store(job(silver, passes, **options))
+
+    return run
+
+
+@_keeping_only_the_result
 def reply_threads(silver: DataFrame, workspace: Workspace) -> DataFrame:
     """Each reply's thread root, depth and thread size; all null for a reply that leads into a cycle."""
     tweets = first_processed(silver, "reply_to_tweet_id")
@@ -25,6 +40,7 @@ def reply_threads(silver: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
+@_keeping_only_the_result
 def share_cascades(silver: DataFrame, workspace: Workspace) -> DataFrame:
     """How far each tweet spread through retweets and quotes, direct and indirect."""
     source = F.coalesce("original_tweet_id", "quoted_tweet_id").alias("parent")
@@ -50,12 +66,14 @@ def user_links(tweets: DataFrame) -> DataFrame:
     return links.where("source <> target")
 
 
-def user_influence(silver: DataFrame, workspace: Workspace, iterations: int = 20) -> DataFrame:
+@_keeping_only_the_result
+def user_influence(silver: DataFrame, workspace: Workspace, *, iterations: int = 20) -> DataFrame:
     """The PageRank of every user at either end of a link, counting each tweet once."""
     links = user_links(first_processed(silver, "user_id", *LINKED_USERS))
     return graphs.page_rank(links, workspace, iterations).toDF("user_id", "links_in", "influence")
 
 
+@_keeping_only_the_result
 def interaction_groups(silver: DataFrame, workspace: Workspace) -> DataFrame:
     """Every user's connected group, named after its least user_id, and the group's size."""
     authored = silver.where(F.col("user_id").isNotNull())

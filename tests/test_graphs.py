@@ -8,7 +8,8 @@ import pytest
 from chirplake.operators import graphs, interactions
 from chirplake.plans import networks, sql_parts
 from chirplake.schemas import STRING, struct
-from tests.builders import at, frame, tweet, write_extracts
+from chirplake.workspace import shared_root
+from tests.builders import at, data_files, frame, tweet, write_extracts
 from tests.compare import assert_rows, sql_rows
 
 LINK_COLUMNS = f"user_id, {', '.join(interactions.LINKED_USERS)}"
@@ -68,6 +69,12 @@ def test_groups_are_the_connected_components(spark, network):
     assert_rows(networks.interaction_groups(spark, network), expected)
 
 
+def test_only_the_result_of_the_passes_is_kept(spark, workspace):
+    before = data_files(shared_root(spark))
+    ranked = interactions.user_influence(frame(spark, [tweet("t", quoted_user_id="v")]), workspace, iterations=5)
+    assert len(data_files(shared_root(spark)) - before) == len(ranked.inputFiles())
+
+
 def test_users_without_links(spark, tmp_path):
     data_dir = write_extracts(tmp_path, silver_tweets=[tweet("t", user_id="u")])
     assert networks.user_influence_rank(spark, data_dir).isEmpty()
