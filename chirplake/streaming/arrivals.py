@@ -41,9 +41,8 @@ def _count_per_hour(tweets: DataFrame, lateness: timedelta | None = None) -> Dat
     return with_period(tweets, "hour", lateness).groupBy("hour").agg(F.count("*").alias("on_time"))
 
 
-ON_TIME_COUNTS = Aggregate(
-    "on_time_by_hour", _count_per_hour, schemas.struct(hour=schemas.TIMESTAMP, on_time=schemas.LONG), count="on_time"
-)
+_ON_TIME = schemas.struct(hour=schemas.TIMESTAMP, on_time=schemas.LONG)
+ON_TIME_COUNTS = Aggregate("on_time_by_hour", _count_per_hour, _ON_TIME, count="on_time", split=False)
 
 
 @dataclass(frozen=True)
@@ -58,27 +57,22 @@ class LateArrivals:
     grace: timedelta = timedelta(hours=1)
 
     @property
-    def late_rows(self) -> AppendOnlyTable:
-        """Rows that arrived after their hour had closed."""
-        return AppendOnlyTable(f"{self.lake.bronze}/late_tweets", schemas.BRONZE)
-
-    @property
-    def untimed_rows(self) -> AppendOnlyTable:
-        """Rows that lack created_at or ingested_at."""
-        return AppendOnlyTable(f"{self.lake.bronze}/untimed_tweets", schemas.BRONZE)
+    def set_aside(self) -> AppendOnlyTable:
+        """The rows that are not counted, by `reason`: 'late', or 'untimed' without created_at or ingested_at."""
+        return AppendOnlyTable(f"{self.lake.bronze}/set_aside", schemas.struct(schemas.BRONZE, reason=schemas.STRING))
 
     def start(self, tweets: DataFrame, progress: Progress) -> list[StreamingQuery]:
-        """Start one stream each for the counts, the late rows and the rows without times."""
+        """Start a stream for the counts, which reads just the two times, and one for the other rows."""
         closes_at = F.date_trunc("hour", "created_at") + F.lit(timedelta(hours=1) + self.grace)
         late = F.col("ingested_at") >= closes_at
+        judged = tweets.withColumn("reason", F.when(late, "late").when(late.isNull(), "untimed"))
         return [
             keep_current(tweets.where(~late), self.lake, ON_TIME_COUNTS, progress.part("on_time")),
-            self.late_rows.fill(tweets.where(late), progress.part("late")),
-            self.untimed_rows.fill(tweets.where(late.isNull()), progress.part("untimed")),
+            self.set_aside.fill(judged.where("reason IS NOT NULL"), progress.part("set_aside"), "reason"),
         ]
 
     def report(self, spark: SparkSession) -> DataFrame:
         """On-time and late rows per hour, and when the last late one arrived."""
-        late = with_period(self.late_rows.read(spark)).groupBy("hour")
+        late = with_period(self.set_aside.read(spark).where("reason = 'late'")).groupBy("hour")
         late = late.agg(F.count("*").alias("late"), F.max("ingested_at").alias("last_late_at"))
         return ON_TIME_COUNTS.table(self.lake).read(spark).join(late, "hour", "full").fillna(0, ["on_time", "late"])

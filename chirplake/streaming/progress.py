@@ -109,10 +109,10 @@ class AppendOnlyTable:
     path: str
     schema: T.StructType
 
-    def fill(self, rows: DataFrame, progress: Progress) -> StreamingQuery:
-        """Start appending the stream `rows`."""
+    def fill(self, rows: DataFrame, progress: Progress, *partitions: str) -> StreamingQuery:
+        """Start appending the stream `rows`, in folders by the columns `partitions`."""
         writer = rows.selectExpr(*self.schema.names).writeStream.format("parquet").option("path", self.path)
-        return progress.start(rows.sparkSession, writer)
+        return progress.start(rows.sparkSession, writer.partitionBy(*partitions))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all completed batches."""

@@ -252,8 +252,7 @@ def test_late_and_untimed_rows_are_kept_aside(spark, tmp_path, lake, progress):
     for batch in (first, second):
         await_all(job.start(feed.after(batch), progress))
     assert rows(job.report(spark)) == [(NOON, 2, 1, at(hours=2))]
-    assert rows(job.late_rows.read(spark).select("tweet_id")) == [("late",)]
-    assert rows(job.untimed_rows.read(spark).select("tweet_id")) == [("untimed",)]
+    assert_rows(job.set_aside.read(spark).select("tweet_id", "reason"), [("late", "late"), ("untimed", "untimed")])
 
 
 @pytest.mark.parametrize(
