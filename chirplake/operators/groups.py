@@ -1,5 +1,6 @@
 """Per-key operations that stay balanced when one key holds a large share of the rows."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,14 +12,19 @@ HOT_KEYS = 10_000
 BROADCAST_ROWS = 200_000
 
 
+def spare_name() -> str:
+    """A column name that no caller's table has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Each key's row that comes first by `order`.
 
     Spark turns the filter into a limit that every task applies before the shuffle, so a key sends one
     row per task however many it has.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    position, name = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)), spare_name()
+    return rows.withColumn(name, position).where(F.col(name) == 1).drop(name)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

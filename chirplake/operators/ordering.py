@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirplake.operators.groups import broadcast_if_small
@@ -50,7 +50,7 @@ def exact_quantiles(
     )
 
 
-def in_ranges(rows: DataFrame, order: Sequence[str], workspace: Workspace) -> DataFrame:
+def in_ranges(rows: DataFrame, order: Sequence[str | Column], workspace: Workspace) -> DataFrame:
     """`rows`, stored with the number `_range` of the range of `order`, one per task and of even size, they are in."""
     return workspace.store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
