@@ -1,6 +1,7 @@
 import os
 import sys
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -15,6 +16,10 @@ JVM_OPTIONS = "-XX:ReservedCodeCacheSize=1g"
 if sys.platform == "linux":
     JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
 
+# Fewer losses than the attempts that Spark allows a stage, and enough tasks that some start after a loss.
+LOSSES = 3
+TASKS = 24
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -62,3 +67,35 @@ def as_if_large(monkeypatch):
     """Lower the size limits, so that a few rows take the paths meant for hot keys and large tables."""
     monkeypatch.setattr(groups, "ROWS_PER_SLICE", 4)
     monkeypatch.setattr(groups, "BROADCAST_ROWS", 8)
+
+
+@pytest.fixture
+def disturbed_stages(spark):
+    """Drop all shuffle output and cached blocks during the first stages that read a shuffle; yields their ids."""
+    environment, tracker = spark._jsc.sc().env(), spark.sparkContext.statusTracker()
+    done, disturbed = Event(), set()
+
+    def disturb():
+        while len(disturbed) < LOSSES and not done.wait(0.01):
+            running = map(tracker.getStageInfo, set(tracker.getActiveStageIds()) - disturbed)
+            if stage := next((stage for stage in running if stage and stage.numTasks >= TASKS), None):
+                disturbed.add(stage.stageId)
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                for cached in list(spark._jsc.getPersistentRDDs()):
+                    environment.blockManager().master().removeRdd(cached, False)
+
+    thread = Thread(target=disturb)
+    thread.start()
+    yield disturbed
+    done.set()
+    thread.join()
+
+
+@pytest.fixture
+def failing_session(spark, disturbed_stages):
+    """A session whose stages have enough tasks to be disturbed, and in which some must have been."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", TASKS)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield session
+    assert disturbed_stages

@@ -13,8 +13,9 @@ from chirplake.plans import dashboards as charts
 from chirplake.plans.index import stated_sql
 from chirplake.sources.bronze import PackedObjects
 from chirplake.sources.extracts import read_extract
+from chirplake.sources.lake import Lake
 from tests.awkward import awkward_tables
-from tests.builders import DAY, NOON, at, data_files, document, frame, post, record, spoil, tweet, write_parquet
+from tests.builders import DAY, NOON, at, data_files, document, frame, message, post, record, spoil, tweet, write_parquet
 from tests.compare import assert_gold_is_current, assert_matches_sql, assert_rows, physical_plan
 
 
@@ -114,6 +115,15 @@ def test_a_run_keeps_the_gold_of_expired_rows_and_adds_late_ones_to_it(spark, la
     assert_rows(gold.CORE_HASHTAGS.table(lake).read(spark), expected)
 
 
+def test_a_lake_can_lie_in_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lakes.link./bucket", tmp_path.as_uri())
+    lake = Lake.under("viewfs://lakes/bucket/lake")
+    for offset in range(2):
+        log = frame(spark, [message(offset, post(str(offset)))], schemas.MESSAGE)
+        daily.land_and_run(log, lake, daily.Run(time=NOON, aggregates=[gold.VOLUME_BY_REGION], refresh_since=NOON))
+    assert_rows(gold.VOLUME_BY_REGION.table(lake).read(spark).select("hour", "tweet_count"), [(NOON, 2)])
+
+
 def test_a_date_without_files_writes_nothing(spark, lake, bronze):
     assert daily.run_layers(spark, bronze, lake, DAY - timedelta(days=1)) == daily.LoadReport(0, 0)
     assert not Path(lake.silver).exists() and not Path(lake.gold).exists()

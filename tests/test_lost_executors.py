@@ -1,43 +1,12 @@
 """Results stay right when everything that executors hold is lost in the middle of a stage."""
 
-from threading import Event, Thread
-
 import pytest
 
 from chirplake.plans.index import named_queries, stated_sql
 from tests.compare import assert_matches_sql
 
-# Fewer losses than the attempts that Spark allows a stage, and enough tasks that some start after a loss.
-LOSSES = 3
-TASKS = 24
-
-
-@pytest.fixture
-def disturbed_stages(spark):
-    """Drop all shuffle output and cached blocks during the first stages that read a shuffle; yields their ids."""
-    environment, tracker = spark._jsc.sc().env(), spark.sparkContext.statusTracker()
-    done, disturbed = Event(), set()
-
-    def disturb():
-        while len(disturbed) < LOSSES and not done.wait(0.01):
-            running = map(tracker.getStageInfo, set(tracker.getActiveStageIds()) - disturbed)
-            if stage := next((stage for stage in running if stage and stage.numTasks >= TASKS), None):
-                disturbed.add(stage.stageId)
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-                for cached in list(spark._jsc.getPersistentRDDs()):
-                    environment.blockManager().master().removeRdd(cached, False)
-
-    thread = Thread(target=disturb)
-    thread.start()
-    yield disturbed
-    done.set()
-    thread.join()
-
 
 @pytest.mark.parametrize("name", ["silver_upsert_counters", "topic_to_gold_stream", "reply_threads"])
-def test_query_survives(spark, supplied, disturbed_stages, name):
-    session, query = spark.newSession(), named_queries()[name]
-    session.conf.set("spark.sql.shuffle.partitions", TASKS)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert_matches_sql(query(session, supplied), supplied, stated_sql(query))
-    assert disturbed_stages
+def test_query_survives(failing_session, supplied, name):
+    query = named_queries()[name]
+    assert_matches_sql(query(failing_session, supplied), supplied, stated_sql(query))
