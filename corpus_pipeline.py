@@ -4,12 +4,15 @@ Every stage but the last returns the columns that it was given, whatever their n
 with it. A table without rows passes through all stages and gives no pieces.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirplake.llm import mixing, near_duplicates, packing, repeated_lines, repetition
 from chirplake.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, VOCABULARY, read_table
 from chirplake.llm.tokens import tokenizer_file
+from chirplake.session import build_session
 from chirplake.workspace import Workspace, temporary_workspace
 
 
@@ -65,5 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline as a Spark application."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("target", help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.join_sequences(run(build_session("corpus pipeline"), args.source)).write.parquet(args.target)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.zeroifnull(F.length("text")).cast("long"))
+
+
+if __name__ == "__main__":
+    main()
