@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from chirplake.operators import groups
 from chirplake.workspace import Workspace
 
+DOCUMENT_KEY = "struct<doc_id long, text_hash long>"
+
 
 def spare_name() -> str:
     """A column name that no caller's table has."""
@@ -17,7 +19,8 @@ def spare_name() -> str:
 
 def document_key() -> Column:
     """What identifies a document, even if its doc_id is null or shared with another text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With the type of a stored key, a join needs no cast and its partitioning can be used again.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirplake.llm import bloom
-from chirplake.llm.frames import attach, document_key, spare_name
+from chirplake.llm.frames import DOCUMENT_KEY, attach, document_key, spare_name
 from chirplake.llm.tasks import map_rows
 from chirplake.workspace import Workspace, temporary_workspace
 
@@ -65,7 +65,7 @@ def _suspects(docs: DataFrame, max_filter_bytes: int) -> DataFrame:
         for batch in batched(keys, bloom.BATCH_ITEMS):
             yield from compress(batch, shared.value.holds([digest for digest, _, _ in batch]))
 
-    return map_rows(texts, probe, "digest binary, document struct<doc_id long, text_hash long>, lines array<int>")
+    return map_rows(texts, probe, f"digest binary, document {DOCUMENT_KEY}, lines array<int>")
 
 
 def _keys(text: bytes) -> dict[bytes, list[int]]:
