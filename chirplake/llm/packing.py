@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirplake.llm import tokens
-from chirplake.llm.tasks import chunks, map_batches, text_of
+from chirplake.llm.tasks import gathered, map_batches, text_of
 
 # The least text that is worth a task, whose last window is not full, and the most that one should get.
 MIN_TASK_BYTES = 2**21
@@ -103,13 +103,12 @@ def join_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], encoder: tokens.Encoder, end_id: int, longest: int) -> Iterator[Piece]:
-    for batch in batches:
-        for chunk in chunks(batch["text"], ENCODED_BYTES):
-            ids, bounds = encoder.encode(batch["text"][chunk])
-            for doc_id, (first, end) in zip(batch["doc_id"][chunk].to_pylist(), pairwise(bounds), strict=True):
-                own = np.append(ids[first:end], np.int32(end_id))
-                for start in range(0, len(own), longest):
-                    yield Piece(doc_id, own, start, min(longest, len(own) - start))
+    end = np.array(end_id, np.min_scalar_type(end_id))
+    for docs in gathered(batches, ENCODED_BYTES):
+        for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoder.encode(docs["text"].chunks), strict=True):
+            ended = np.append(ids, end)
+            for start in range(0, len(ended), longest):
+                yield Piece(doc_id, ended, start, min(longest, len(ended) - start))
 
 
 def _steps(pieces: Iterable[Piece], packing: Packing) -> Iterator[tuple[int, tuple[Window, ...]]]:

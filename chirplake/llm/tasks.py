@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import chirplake
 from chirplake.session import is_local
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHUNK_BYTES = 2**20
-OUTPUT_BYTES = 4 * 2**20
 _ROWS_UNPACKED = 256
 
 
@@ -26,19 +26,31 @@ def text_of(column: str | Column = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
-    """Consecutive slices that each hold about `size` bytes of whole `texts`."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+def chunks(texts: pa.Array) -> list[slice]:
+    """Consecutive slices that each hold about `CHUNK_BYTES` of whole `texts`."""
+    starts = np.cumulative_sum(pc.binary_length(texts).to_numpy() + 1, include_initial=True)[:-1]
+    cuts = np.flatnonzero(np.diff(starts // CHUNK_BYTES)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables of about `size` bytes."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(each.nbytes for each in pending) >= size:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def from_text(text: str | Column, measure: Callable[[pa.Array], pa.Array], result: str, once: bool = False) -> Column:
     """A column of the type `result` that `measure` computes from chunks of texts.
 
     With `once`, Spark may not copy the call into a later filter, which would compute it twice.
     """
-    _make_importable()
+    _prepare_workers()
 
     def measure_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([measure(texts[chunk]) for chunk in chunks(texts)])
@@ -56,7 +68,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], columns: str
 ) -> DataFrame:
     """Turn each partition's stream of Arrow batches into a stream of tuples with the given `columns`."""
-    _make_importable()
+    _prepare_workers()
     schema = to_arrow_schema(T.StructType.fromDDL(columns))
     return rows.mapInArrow(lambda batches: _packed(function(batches), schema), columns)
 
@@ -82,7 +94,7 @@ def _packed(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch
     for row in rows:
         pending.append(row)
         size += sum(map(_rough_size, row))
-        if size >= OUTPUT_BYTES:
+        if size >= CHUNK_BYTES:
             yield pa.record_batch(list(zip(*pending, strict=True)), schema)
             pending, size = [], 0
     if pending:
@@ -95,9 +107,14 @@ def _rough_size(value: object) -> int:
     return 64 + 64 * len(value) if isinstance(value, (list, dict)) else 32 + getattr(value, "nbytes", 0)
 
 
-def _make_importable() -> None:
-    """Let a local session's workers find a checkout of this package. A cluster has it installed or shipped."""
+def _prepare_workers() -> None:
+    """Bound the batches that workers get, unless the session does, and let local ones find a checkout of this package.
+
+    Spark reads the bound only when a query runs, so it stays set. A cluster has the package installed or shipped.
+    """
     spark = SparkSession.active()
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, CHUNK_BYTES)
     if is_local(spark):
         environment, root = spark.sparkContext.environment, str(Path(chirplake.__file__).parents[1])
         paths = [*environment.get("PYTHONPATH", root).split(os.pathsep), root]

@@ -2,6 +2,7 @@
 
 import functools
 import os
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -9,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from chirplake.llm.tasks import chunks
 from chirplake.llm.words import Words
 
-CACHE_BYTES = 2**26
+CACHE_BYTES = 44 * 2**20
 _TEXTS_PER_CALL = 2048
 _PROBE = "It's 42  Words,\tof\n\ncafé (naïve) \u0301text 中文 !? End. "
 
@@ -31,40 +33,53 @@ class Encoder:
     def __init__(self, path: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # Arrow's own allocator would hold on to a hundred megabytes that the executor may need.
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(pa.system_memory_pool())
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_lists = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(self._tokenizer.get_vocab_size())))
         self.by_word = self._encode([_PROBE]).flatten() == self._encode(_PROBE.split()).flatten()
-        self._words, self._ids = pa.array([], pa.string()), self._encode([])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and the bounds between the texts."""
-        if not self.by_word:
-            lists = self._encode(texts.to_pylist())
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
-        words = Words.between_spaces(texts)
-        numbered = words.strings().dictionary_encode()
-        lists = self._recall(numbered.dictionary).take(numbered.indices)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[words.bounds]
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": self._encode([])})
+
+    def encode(self, arrays: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+        """The ids of each text. Every call goes through all remembered words, so give it some megabytes."""
+        portions = [texts[chunk] for texts in arrays for chunk in chunks(texts)]
+        if self.by_word:
+            yield from self._encode_by_word(portions)
+        else:
+            for texts in portions:
+                yield from self._encode(texts.to_pylist()).to_numpy(zero_copy_only=False)
+        pa.default_memory_pool().release_unused()
+
+    def _encode_by_word(self, portions: list[pa.Array]) -> Iterator[np.ndarray]:
+        split = map(Words.between_spaces, portions)
+        numbered, bounds = zip(*((words.strings().dictionary_encode(), words.bounds) for words in split), strict=True)
+        numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
+        word_ids = self._recall(numbered[0].dictionary)
+        for words, text_bounds in zip(numbered, bounds, strict=True):
+            lists = word_ids.take(words.indices)
+            yield from np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[text_bounds[1:-1]])
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full cache keeps its older half, since common words turn up first."""
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        found = pc.index_in(self._words, value_set=words)
-        entries = np.full(len(words), -1)
-        entries[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        if self._known.nbytes > CACHE_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        found = pc.index_in(self._known["word"], value_set=words)
+        places, recalled = found.drop_null().to_numpy(), self._known["ids"].filter(found.is_valid())
+        unknown = np.delete(np.arange(len(words)), places)
         new = words.take(unknown)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new.to_numpy(zero_copy_only=False).tolist())])
-        return self._ids.take(entries)
-
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [encoding.ids for some in batched(texts, _TEXTS_PER_CALL) for encoding in encode(some)]
-        return pa.array(ids, pa.list_(pa.int32()))
+        encoded = self._encode(new.to_numpy(zero_copy_only=False))
+        self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": encoded})])
+        return pa.concat_arrays([*recalled.chunks, encoded]).take(np.argsort(np.concatenate([places, unknown])))
+
+    def _encode(self, texts: Iterable[str]) -> pa.ListArray:
+        lists = [pa.array([], self._id_lists)]
+        for some in batched(texts, _TEXTS_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists.append(pa.array([encoding.ids for encoding in encodings], self._id_lists))
+        return pa.concat_arrays(lists)
 
 
 @functools.lru_cache(maxsize=1)

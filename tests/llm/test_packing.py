@@ -85,8 +85,7 @@ def test_the_devices_of_a_step_get_equal_tokens_and_similar_work(packed):
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\u00a0'sΣJ\u030c.")), min_size=1))
 def test_remembered_words_give_the_ids_of_whole_texts(texts):
-    ids, bounds = tokens.encoder(PATH).encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(plain_ids, texts))
+    assert [ids.tolist() for ids in tokens.encoder(PATH).encode([pa.array(texts)])] == list(map(plain_ids, texts))
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
@@ -95,7 +94,7 @@ def test_any_tokenizer_and_a_full_cache_give_the_right_ids(monkeypatch, name, by
     encoder, tokenizer = tokens.Encoder(tokens.tokenizer_file(name)), Tokenizer.from_file(tokens.tokenizer_file(name))
     assert encoder.by_word == by_word
     for text in (prose(seed % 3, 50) for seed in range(9)):
-        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text, tokenizer)
+        assert next(encoder.encode([pa.array([text])])).tolist() == plain_ids(text, tokenizer)
 
 
 def test_repeated_rows_and_clashing_columns(spark):
