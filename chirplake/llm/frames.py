@@ -1,22 +1,17 @@
 """Joins and running totals that stay balanced when one key holds a large share of the rows."""
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirplake.operators import groups
+from chirplake.operators.ordering import in_ranges
 from chirplake.workspace import Workspace
 
 DOCUMENT_KEY = "struct<doc_id long, text_hash long>"
 
 
-def spare_name() -> str:
-    """A column name that no caller's table has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def document_key() -> Column:
     """What identifies a document, even if its doc_id is null or shared with another text."""
     # With the type of a stored key, a join needs no cast and its partitioning can be used again.
@@ -25,7 +20,7 @@ def document_key() -> Column:
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """`rows` with the fields of `struct` as columns, which replace any columns of the same names."""
-    spare = spare_name()
+    spare = groups.spare_name()
     rows = rows.withColumn(spare, struct)
     return rows.withColumns({name: F.col(spare)[name] for name in rows.schema[spare].dataType.names}).drop(spare)
 
@@ -55,8 +50,7 @@ def with_prefix_sums(
     Only a range's first group can have begun in an earlier one, so the totals that are carried over, and
     broadcast, are at most one row per range.
     """
-    keyed = rows.withColumn("_group", F.struct(within or F.lit(0)))
-    ranged = workspace.store(keyed.repartitionByRange("_group", *order).withColumn("_range", F.spark_partition_id()))
+    ranged = in_ranges(rows.withColumn("_group", F.struct(within or F.lit(0))), ["_group", *order], workspace)
     stretch = ["_group", "_range"]
 
     earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirplake.llm.frames import attach, spare_name, with_prefix_sums
-from chirplake.operators.groups import broadcast_if_small, first_per_key
+from chirplake.llm.frames import attach, with_prefix_sums
+from chirplake.operators.groups import broadcast_if_small, first_per_key, spare_name
 from chirplake.workspace import Workspace, temporary_workspace
 
 # A word with the white space before it. In Java's patterns, \s is the six ASCII spaces.

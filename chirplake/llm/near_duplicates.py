@@ -9,12 +9,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirplake.llm.frames import attach, document_key, spare_name, with_fields
+from chirplake.llm.frames import attach, document_key, with_fields
 from chirplake.llm.linking import spanning_links
 from chirplake.llm.similarity import Similarity
 from chirplake.llm.tasks import text_of
 from chirplake.operators.graphs import connected_components
-from chirplake.operators.groups import broadcast_if_small, first_per_key
+from chirplake.operators.groups import broadcast_if_small, first_per_key, spare_name
 from chirplake.workspace import Workspace, temporary_workspace
 
 

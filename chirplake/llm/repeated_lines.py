@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirplake.llm import bloom
-from chirplake.llm.frames import DOCUMENT_KEY, attach, document_key, spare_name
+from chirplake.llm.frames import DOCUMENT_KEY, attach, document_key
 from chirplake.llm.tasks import map_rows
+from chirplake.operators.groups import spare_name
 from chirplake.workspace import Workspace, temporary_workspace
 
 BROADCAST_LINES = 500_000

@@ -18,7 +18,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, workspace):
     rows = [(seed, f"Accept cookies\n{text}", "xx", "ab"[seed % 2]) for seed, text in clean.items()]
     rows += [rows[0], (20, edited(clean[1], 1, 2), None, "a"), (21, clean[2], None, None)]
     rows += [(None, text, None, None) for text in ODD_TEXTS]
-    extras = {name: F.lit("mine") for name in ("kept", "n_words", "n_lines", "document", "size", "a.b")}
+    extras = {name: F.lit("mine") for name in ("kept", "n_words", "n_lines", "document", "size", "_position", "a.b")}
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).withColumns(extras)
 
     tables, schema = [], docs.schema
