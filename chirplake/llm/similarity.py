@@ -135,11 +135,18 @@ class Similarity:
         sizes = np.array([len(shingles) for shingles in sets])
         numbered, bounds = pa.array(np.concatenate(sets)).dictionary_encode(), bounds_of(sizes)
         kinds = numbered.indices.to_numpy().astype(np.intp)
+        # Texts on one template differ in shingles that no other has, which often rules out all pairs at once.
+        shareable = np.add.reduceat((np.bincount(kinds) > 1)[kinds], bounds[:-1], dtype=np.int64)
+
+        def enough(shared: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+            return 100 * shared >= self.percent * (sizes[one] + sizes[others] - shared)
 
         def similar(one: int, others: np.ndarray) -> np.ndarray:
+            possible = enough(np.minimum(shareable[one], shareable[others]), one, others)
+            if not possible.any():
+                return possible
             in_one = np.zeros(len(numbered.dictionary), np.int32)
             in_one[kinds[bounds[one] : bounds[one + 1]]] = 1
-            shared = np.add.reduceat(in_one.take(kinds), bounds[:-1])[others]
-            return 100 * shared >= self.percent * (sizes[one] + sizes[others] - shared)
+            return enough(np.add.reduceat(in_one.take(kinds), bounds[:-1], dtype=np.int64)[others], one, others)
 
         return similar
