@@ -17,8 +17,7 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_query_matches_its_sql(spark, supplied, query):
+def check(spark, supplied, query):
     with duckdb.connect() as connection:
         for name in ("documents", "pages"):
             connection.read_parquet(str(Path(supplied) / f"{name}.parquet")).create_view(name)
@@ -26,6 +25,16 @@ def test_query_matches_its_sql(spark, supplied, query):
         assert_rows(query(spark, supplied).select(*expected.columns), expected.fetchall())
 
 
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_sql(spark, supplied, query):
+    check(spark, supplied, query)
+
+
+@pytest.mark.parametrize("query", [queries.archived_pages, queries.deduplicated_lines, queries.near_duplicate_groups])
+def test_query_survives_the_loss_of_its_shuffle_output(failing_session, supplied, query):
+    check(failing_session, supplied, query)
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     labelled = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
@@ -44,6 +53,6 @@ def test_packing_wastes_less_than_a_hundredth(spark, supplied):
     assert sequences.selectExpr("sum(used) / sum(IF(used = tier, tier, 4096))").first()[0] > 0.99
 
 
-def test_the_mix_is_half_as_large_again_as_the_corpus(spark, supplied):
-    ratio = queries.source_mix(spark, supplied).selectExpr("sum(taken) / sum(size)").first()[0]
+def test_the_mix_is_half_as_large_again_as_the_corpus_despite_losses(failing_session, supplied):
+    ratio = queries.source_mix(failing_session, supplied).selectExpr("sum(taken) / sum(size)").first()[0]
     assert ratio == pytest.approx(1.5, abs=1e-4)
