@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chirplake.llm import warc_records
 from chirplake.llm.frames import attach
 from chirplake.llm.tasks import map_rows, text_of
-from chirplake.operators.groups import broadcast_if_small, first_per_key
+from chirplake.operators.groups import broadcast_if_small
 from chirplake.sources import folders
 from chirplake.workspace import Workspace, temporary_workspace
 
@@ -106,8 +106,9 @@ def resolve_revisits(records: DataFrame, facts: Column, workspace: Workspace) ->
         F.when(~revisit, facts).alias("facts"),
     )
     described = workspace.store(described)
-    responses = first_per_key(described.where(~revisit).select("response", "facts"), ["response"], ["facts"])
-    resolved = attach(described.where(revisit).drop("facts"), workspace.store(responses), "response")
+    responses = described.groupBy("response").agg(F.count_if(revisit).alias("revisits"), F.min("facts").alias("facts"))
+    revisited = workspace.store(responses.where("revisits > 0"))
+    resolved = attach(described.where(revisit).drop("facts"), revisited, "response", count="revisits").drop("revisits")
     return described.where(~revisit).unionByName(resolved).drop("response")
 
 
@@ -120,8 +121,9 @@ def _revisits(pages: DataFrame, scratch: Workspace) -> DataFrame:
     """The `name` of every revisit with that of its `original`, found on digests alone."""
     heads = pages.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).select("digest", "page_id", "name")
     heads = scratch.store(heads)
-    firsts = first_per_key(heads, ["digest"], [F.asc_nulls_last("page_id"), "name"])
-    paired = attach(heads, scratch.store(firsts.select("digest", F.col("name").alias("original"))), "digest")
+    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "name"))["name"]
+    payloads = heads.groupBy("digest").agg(F.count("*").alias("pages"), first.alias("original"))
+    paired = attach(heads, scratch.store(payloads.where("pages > 1")), "digest", "inner", count="pages")
     return scratch.store(paired.where("name <> original").select("name", "original").distinct())
 
 
