@@ -2,6 +2,7 @@
 
 import io
 import logging
+import time
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -48,7 +49,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime | None = N
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
     rows = rows.withColumn("name", F.unhex(F.sha2(F.to_json(F.struct("page_id", "url", "digest")), 256)))
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = time.strftime("%Y-%m-%dT%H:%M:%SZ", (captured_at or datetime.now(UTC)).utctimetuple())
 
     def members(captures: Iterator[tuple]) -> Iterator[tuple]:
         for capture in captures:
