@@ -26,6 +26,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Freshly read `rows`, dealt out anew if they are in so few partitions that most cores would not help to parse."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 class RowCount:
     """Counts the rows that meet a `condition` while an action reads `self.rows`, which saves a pass."""
 

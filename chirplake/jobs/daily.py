@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirplake.actions import cached
+from chirplake.actions import cached, on_all_cores
 from chirplake.jobs import gold, landing, silver
 from chirplake.jobs.silver import LoadMode, LoadReport
 from chirplake.operators.decoding import decode
@@ -59,7 +59,7 @@ def run_layers(
 def land_and_run(messages: DataFrame, lake: Lake, run: Run = Run()) -> tuple[int, LoadReport]:
     """Land a message log in one batch, then run on all landed files; returns the messages landed, and the load."""
     spark = messages.sparkSession
-    with cached(classify(messages)) as classified:
+    with cached(classify(on_all_cores(messages))) as classified:
         landing.land(classified, lake)
         landed = classified.where("reason IS NULL").count()
     log.info("Landed %d messages in %s", landed, lake.landed.root)

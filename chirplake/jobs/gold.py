@@ -123,10 +123,13 @@ def refresh(read_silver: SilverReader, changed: DataFrame, lake: Lake, aggregate
 
     Only the silver partitions that hold tweets of these periods are listed, and only the gold partitions of these
     periods are rewritten. Periods are replaced rather than added to, so distinct counts stay exact and a repeated
-    refresh changes nothing. A lake's first refresh reads two columns of all silver, to learn which holds what.
+    refresh changes nothing. A lake's first refresh reads two columns of all silver, to learn which holds what;
+    from then on, every job that adds to silver must call this or `rebuild`, even without `aggregates`.
     """
     spark = changed.sparkSession
     if not _is_indexed(spark, lake):
+        if not aggregates:
+            return
         _index(read_silver(None), lake)
     settled_days = set(settled.days(spark, lake))
 
@@ -167,7 +170,7 @@ def refresh_due(
     if since:
         added = silver.read_since(spark, day_of(since)).where(F.col("processed_at") >= instant(since))
         changed = changed.union(added.select(changed.columns))
-    if aggregates and (any_due or since):
+    if any_due or since:
         refresh(partial(silver.read, spark), changed, lake, aggregates)
     if aggregates and any_due:
         lake.due_in_gold.overwrite(schemas.no_rows(spark, schemas.CHANGE))
@@ -177,7 +180,7 @@ def update(spark: SparkSession, lake: Lake, aggregates: Sequence[Aggregate], sin
     """Make tables agree with the lake's silver: all of them, or only where it has changed `since`."""
     if since:
         refresh_due(spark, lake, aggregates, since)
-    elif aggregates:
+    else:
         rebuild(lake.silver_tweets.read(spark), lake, aggregates)
 
 

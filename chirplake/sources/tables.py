@@ -169,6 +169,9 @@ class Table:
 
         Only the partitions that `scope` falls into are read and rewritten, and `rows` must lie within these.
         """
+        if not self.exists(rows.sparkSession):
+            self.append(rows)
+            return
         stored, dates, partitions = self._touched_by(scope)
         if self.format == "delta" or not set(scope.columns) <= self.partitioning.keys():
             rows = matching(stored, scope, "left_anti").unionByName(rows.selectExpr(*self.schema.names))

@@ -116,10 +116,11 @@ def follow(
     """`keep_all` for the lake's own silver, which may only be appended to.
 
     A rewritten partition would arrive again and count twice, so the streams fail once there has been a rewrite.
-    Days to which expired rows contribute when they first start are not in their state; a further stream refreshes
-    the five tables for tweets of such days.
+    Days that an expiry has touched when they first start are not in their state; a further stream refreshes the
+    five tables for tweets of such days.
     """
-    silver, last_settled = lake.silver_tweets, max(settled.days(spark, lake), default=None)
+    silver = lake.silver_tweets
+    last_settled = max(settled.days(spark, lake), default=lake.gold_sources.date_folders.kept_from(spark))
     now = {"rewrite": silver.last_rewrite(spark), "settled": last_settled and last_settled.isoformat()}
     start = progress.at_first_start(spark, now)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chirplake import schemas
-from chirplake.actions import cached, run_together
+from chirplake.actions import cached, on_all_cores, run_together
 from chirplake.functions.times import parse_time
 from chirplake.jobs import gold, landing
 from chirplake.operators import cleaning
@@ -32,10 +32,10 @@ def land_messages(
     """Land a stream of messages in bronze and quarantine those that cannot land."""
 
     def write(batch: DataFrame, may_repeat: bool) -> None:
-        with cached(batch):
-            landing.land(batch, lake, hour_from, may_repeat)
+        with cached(classify(on_all_cores(batch))) as classified:
+            landing.land(classified, lake, hour_from, may_repeat)
 
-    return progress.for_each_batch(classify(messages), write)
+    return progress.for_each_batch(messages, write)
 
 
 def clean_records(
@@ -104,8 +104,7 @@ def _merger(
             dates = {max(day, oldest) for day in _rival_dates(candidates, may_repeat)} if sole_writer else None
             change = _SilverChange.of(candidates, table, dates, workspace)
             # Gold goes first: once silver has changed, a replay could no longer tell which periods are due.
-            if aggregates:
-                gold.refresh(change.result, change.touched(), lake, aggregates)
+            gold.refresh(change.result, change.touched(), lake, aggregates)
             change.apply()
 
         with temporary_workspace(records.sparkSession, "silver-batch") as workspace:

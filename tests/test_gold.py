@@ -15,7 +15,20 @@ from chirplake.sources.bronze import PackedObjects
 from chirplake.sources.extracts import read_extract
 from chirplake.sources.lake import Lake
 from tests.awkward import awkward_tables
-from tests.builders import DAY, NOON, at, data_files, document, frame, message, post, record, spoil, tweet, write_parquet
+from tests.builders import (
+    DAY,
+    NOON,
+    at,
+    data_files,
+    document,
+    frame,
+    message,
+    post,
+    record,
+    spoil,
+    tweet,
+    write_parquet,
+)
 from tests.compare import assert_gold_is_current, assert_matches_sql, assert_rows, physical_plan
 
 

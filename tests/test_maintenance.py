@@ -94,6 +94,14 @@ def test_maintenance_worked_out_by_hand_survives_a_failure_and_can_be_repeated(s
     assert data_files(lake.gold) | data_files(lake.silver) == files
 
 
+def test_a_refresh_finds_the_rows_of_a_run_that_kept_no_gold(spark, lake, workspace):
+    tables = [gold.POPULAR_HASHTAGS]
+    maintenance.upsert(records(spark, record("1", "a", hashtags=["#x"])), lake, tables, workspace, NOON)
+    daily.run_records(records(spark, record("2", "b", hashtags=["#x"])), lake, daily.Run("merge", at(days=1), ()))
+    maintenance.upsert(records(spark, record("3", "a", like_count=3)), lake, tables, workspace, at(days=2))
+    assert_rows(hashtags(spark, lake), [(NOON, "#x", 2, 0, 21)])
+
+
 def test_land_run_upsert_repair_expire_and_follow_on_one_lake(spark, lake, progress, workspace):
     def by(name, created_at=NOON, **fields):
         return post(name, created_at=created_at.isoformat(), hashtags=["#x"], user={"user_id": name}, **fields)
