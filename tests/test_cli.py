@@ -70,6 +70,21 @@ def test_an_upsert_and_a_rebuild_count_the_latest_copies(spark, loaded, tmp_path
     assert_rows(hashtag_counts(spark, Lake.under(str(tmp_path))), [(NOON, "#x", 1)])
 
 
+def test_load_version_and_maintain_work_on_one_lake(spark, extracts, tmp_path):
+    run(f"load --lake {tmp_path} --log-files {extracts}/topic_messages.parquet --tables none")
+    run(f"version 0 --lake {tmp_path} --output {tmp_path}/first")
+    run(f"maintain --lake {tmp_path} --tables none")
+    lake = Lake.under(str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/first").drop("version"), lake.silver_tweets.read(spark))
+    assert lake.silver_tweets.read(spark).count() == 2 and lake.landed.read(spark).isEmpty()
+
+
+def test_relayed_records_are_published_once(spark, extracts, tmp_path):
+    for _ in range(2):
+        run(f"relay {extracts}/raw_tweets.parquet --outbox {tmp_path}/outbox --progress {tmp_path}/progress")
+    assert_rows(Outbox(f"{tmp_path}/outbox").read(spark).select("key", "offset"), [(b"a", 0)])
+
+
 def test_rejects_are_stored_once(spark, loaded):
     for _ in range(2):
         run(f"rejects --lake {loaded} --date {DAY}")
@@ -102,7 +117,7 @@ def test_upkeep_leaves_a_sound_lake_as_it_is(spark, loaded, capsys):
 def test_reports_read_the_stored_layers(spark, loaded, tmp_path, report):
     run(f"report {report} --lake {loaded} --output {tmp_path}/report")
     expected = {"drift": 13, "throughput": 72, "missing": 36, "reconciliation": 3, "totals": 4, "cascades": 0}
-    expected |= dict.fromkeys(["users", "top_tweets", "influence", "groups"], 2)
+    expected |= dict.fromkeys(["users", "top_tweets", "influence", "groups", "revisions"], 2) | {"too_old": 0}
     assert spark.read.parquet(f"{tmp_path}/report").count() == expected.get(report, 1)
 
 
