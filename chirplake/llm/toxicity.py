@@ -13,23 +13,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirplake.llm import crf
 from chirplake.llm.frames import with_fields
 from chirplake.llm.tasks import chunks, from_text, map_batches, struct_array, text_of
-from chirplake.llm.words import GOLDEN, Words, bounds_of, rolling_hashes
+from chirplake.llm.words import GOLDEN, Words, bounds_of, mix, rolling_hashes
 from chirplake.operators.groups import first_per_key
 from chirplake.workspace import temporary_workspace
 
 FEATURE_BITS = 21
-STEM_LETTERS = 5
+STEM_LETTERS = (5, 7)
 PASSAGE_WORDS = 32
 MAX_TERMS = 100_000
 # A suspect term is in toxic documents at least this often, and with at least this log-likelihood ratio over chance.
 MIN_TOXIC_SHARE = 0.5
-MIN_SURPRISE = 8.0
+MIN_SURPRISE = 6.5
 
 LABELLED_SPANS = "array<struct<start long, end long, toxic boolean>>"
 FOUND_SPANS = "array<struct<start long, end long, probability double>>"
@@ -109,9 +109,11 @@ def fit_tagger(annotated: DataFrame, max_passages: int = 20_000) -> crf.ChainMod
     return crf.fit(chains, 2**FEATURE_BITS)
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word and of its stem."""
-    return words.hashes().view(np.int64), (words.hashes(STEM_LETTERS) * GOLDEN).view(np.int64)
+def _terms(words: Words) -> list[np.ndarray]:
+    """Hashes of each word and of its stems. A stem that goes on differs from the word that ends with it."""
+    lengths = words.ends - words.starts
+    stems = [mix(words.hashes(letters) + (lengths > letters) + 2 * letters) for letters in STEM_LETTERS]
+    return [hashes.view(np.int64) for hashes in (words.hashes(), *stems)]
 
 
 def _follows(words: Words) -> np.ndarray:
@@ -119,11 +121,11 @@ def _follows(words: Words) -> np.ndarray:
 
 
 def _features(words: Words) -> np.ndarray:
-    """For each word: itself, twice so that one collision misleads little, its stem, and its pairs with both sides."""
-    word, stem = (terms.view(np.uint64) for terms in _terms(words))
+    """For each word: itself, twice so that one collision misleads little, its stems, and its pairs with both sides."""
+    word, *stems = (terms.view(np.uint64) for terms in _terms(words))
     follows = _follows(words)
     before, after = np.roll(word, 1) * follows, np.roll(word * follows, -1)
-    hashes = [word, word << FEATURE_BITS, stem, (before ^ GOLDEN) * GOLDEN + word, (after ^ GOLDEN) * GOLDEN - word]
+    hashes = [word, word << FEATURE_BITS, *stems, (before ^ GOLDEN) * GOLDEN + word, (after ^ GOLDEN) * GOLDEN - word]
     return np.column_stack([(values >> 64 - FEATURE_BITS).astype(np.int32) for values in hashes])
 
 
@@ -141,8 +143,8 @@ def _suspect_terms(examples: DataFrame) -> pa.Array:
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         words = Words.of_letters(texts)
-        terms = pa.array(np.column_stack(_terms(words)).ravel())
-        distinct = [terms[2 * start : 2 * end].unique() for start, end in pairwise(words.bounds.tolist())]
+        terms = np.column_stack(_terms(words))
+        distinct = [pc.unique(terms[start:end].ravel()) for start, end in pairwise(words.bounds.tolist())]
         return pa.ListArray.from_arrays(bounds_of(list(map(len, distinct))), pa.concat_arrays(distinct))
 
     size = F.octet_length("text")
