@@ -2,7 +2,7 @@
 
 import functools
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -40,7 +40,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_lists = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(self._tokenizer.get_vocab_size())))
-        self.by_word = self._encode([_PROBE]).flatten() == self._encode(_PROBE.split()).flatten()
+        self._split = next(filter(self._agrees_with, (_plain_words, Words.between_spaces)), None)
+        self.by_word = self._split is not None
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": self._encode([])})
 
     def encode(self, arrays: Iterable[pa.Array]) -> Iterator[np.ndarray]:
@@ -53,8 +54,12 @@ class Encoder:
                 yield from self._encode(texts.to_pylist()).to_numpy(zero_copy_only=False)
         pa.default_memory_pool().release_unused()
 
+    def _agrees_with(self, split: Callable[[pa.Array], Words]) -> bool:
+        words = split(pa.array([_PROBE])).strings().to_pylist()
+        return self._encode(words).flatten() == self._encode([_PROBE]).flatten()
+
     def _encode_by_word(self, portions: list[pa.Array]) -> Iterator[np.ndarray]:
-        split = map(Words.between_spaces, portions)
+        split = map(self._split, portions)
         numbered, bounds = zip(*((words.strings().dictionary_encode(), words.bounds) for words in split), strict=True)
         numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
         word_ids = self._recall(numbered[0].dictionary)
@@ -82,6 +87,23 @@ class Encoder:
         return pa.concat_arrays(lists)
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """Words with an initial capital lowered and a final stop or comma set apart, so that fewer are distinct.
+
+    Both happen only next to a letter from a to z, where no combining mark or run of punctuation can interfere.
+    """
+    words = Words.between_spaces(texts)
+    units, lasts = words.units.copy(), words.ends - 1
+
+    def between(places: np.ndarray, low: str, high: str) -> np.ndarray:
+        return units[places] - ord(low) <= ord(high) - ord(low)
+
+    units[words.starts[between(words.starts, "A", "Z") & between(words.starts + 1, "a", "z")]] += ord("a") - ord("A")
+    marks = lasts[np.isin(units[lasts], list(b".,")) & between(lasts - 1, "a", "z")]
+    starts, ends = (np.sort(np.append(edges, marks), kind="stable") for edges in (words.starts, words.ends))
+    return Words(units, words.offsets, starts, ends, np.searchsorted(starts, words.offsets))
+
+
 @functools.lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """This process's encoder for a tokenizer file, which later tasks reuse with all that it remembers."""

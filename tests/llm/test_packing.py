@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 PATH = tokens.tokenizer_file("word_bpe_49k.json")
 TOKENIZER = Tokenizer.from_file(PATH)
+AWKWARD_PIECES = [*" \n\u00a0'sStΣJ\u030c.,!7", "<|endoftext|>", "<|Endoftext|>", " Js", "s. "]
 SMALL = Packing(tiers=(32, 64, 256), devices=2, pool_tokens=2**14)
 
 
@@ -83,7 +84,7 @@ def test_the_devices_of_a_step_get_equal_tokens_and_similar_work(packed):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\u00a0'sΣJ\u030c.")), min_size=1))
+@given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PIECES), max_size=40).map("".join), min_size=1))
 def test_remembered_words_give_the_ids_of_whole_texts(texts):
     assert [ids.tolist() for ids in tokens.encoder(PATH).encode([pa.array(texts)])] == list(map(plain_ids, texts))
 
