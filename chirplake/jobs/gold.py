@@ -114,7 +114,7 @@ def rebuild(silver: DataFrame, lake: Lake, aggregates: Sequence[Aggregate] = COR
     tweets = _young_enough(silver, lake)
     writes = [partial(each.table(lake).overwrite, _build(each, tweets, lake, settled_days)) for each in aggregates]
     if _is_indexed(spark, lake):
-        writes.append(partial(_index, silver, lake))
+        writes.append(partial(index_sources, silver, lake))
     run_together(spark, *writes)
 
 
@@ -123,14 +123,14 @@ def refresh(read_silver: SilverReader, changed: DataFrame, lake: Lake, aggregate
 
     Only the silver partitions that hold tweets of these periods are listed, and only the gold partitions of these
     periods are rewritten. Periods are replaced rather than added to, so distinct counts stay exact and a repeated
-    refresh changes nothing. A lake's first refresh reads two columns of all silver, to learn which holds what;
+    refresh changes nothing. If the lake has no `index_sources` yet, this makes one;
     from then on, every job that adds to silver must call this or `rebuild`, even without `aggregates`.
     """
     spark = changed.sparkSession
     if not _is_indexed(spark, lake):
         if not aggregates:
             return
-        _index(read_silver(None), lake)
+        index_sources(read_silver(None), lake)
     settled_days = set(settled.days(spark, lake))
 
     def refresh_unit(unit: str, touched: DataFrame) -> None:
@@ -156,6 +156,13 @@ def refresh(read_silver: SilverReader, changed: DataFrame, lake: Lake, aggregate
         run_together(spark, *(partial(refresh_unit, unit, touched) for unit in {each.keys[0] for each in aggregates}))
 
 
+def index_sources(silver: DataFrame, lake: Lake) -> None:
+    """Record which partitions of all `silver` hold which hours. Entries are only added; a stale one does no harm."""
+    with cached(_sources(silver)) as sources:
+        lake.gold_sources.append_missing(sources, sources.columns)
+    folders.make_folder(silver.sparkSession, lake.gold_sources.note_path("complete"))
+
+
 def mark_due(lake: Lake, changed: DataFrame) -> None:
     """Note stored silver rows that are about to change, for the next `refresh_due`."""
     lake.due_in_gold.append(changed)
@@ -216,10 +223,3 @@ def _sources(silver: DataFrame) -> DataFrame:
 
 def _is_indexed(spark: SparkSession, lake: Lake) -> bool:
     return folders.exists(spark, lake.gold_sources.note_path("complete"))
-
-
-def _index(silver: DataFrame, lake: Lake) -> None:
-    """Entries are only ever added, so the index may name a partition too many but never one too few."""
-    with cached(_sources(silver)) as sources:
-        lake.gold_sources.append_missing(sources, sources.columns)
-    folders.make_folder(silver.sparkSession, lake.gold_sources.note_path("complete"))

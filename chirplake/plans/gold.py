@@ -161,6 +161,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, built_at: datet
     lake.silver_tweets.overwrite(stamp(read_extract(spark, data_dir, "silver_tweets"), F.col("processed_at")))
     silver, is_new = lake.silver_tweets.read(spark), F.col("processed_at") >= instant(built_at)
     gold.rebuild(silver.where(~is_new), lake, [aggregate])
+    gold.index_sources(silver.where(~is_new), lake)
     gold.update(spark, lake, [aggregate], since=built_at)
     new = lake.silver_tweets.read_since(spark, day_of(built_at)).where(is_new)
     touched = with_period(new).select("hour").distinct().withColumn("refreshed", F.lit(True))
