@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chirplake.actions import RowCount
 from chirplake.operators import groups
-from chirplake.operators.groups import hot_keys, lookup
+from chirplake.operators.groups import hot_keys, lookup, repeated_lookup
 from chirplake.workspace import Workspace
 
 HOPS_PER_BROADCAST_PASS = 7
@@ -136,7 +136,7 @@ def page_rank(links: DataFrame, workspace: Workspace, iterations: int = 20, damp
 
     What every node receives alike, by teleporting and from nodes without outgoing links, is the score
     of one virtual hub with an edge to each node. An iteration is then a single join and aggregation,
-    with no global total to wait for.
+    with no global total to wait for. The edges are partitioned once, so only scores move.
     """
     one_row = links.sparkSession.range(1, numPartitions=1)
     pairs = workspace.store(links.groupBy("source", "target").agg(F.count("*").alias("links")))
@@ -157,11 +157,12 @@ def page_rank(links: DataFrame, workspace: Workspace, iterations: int = 20, damp
 
     first_share = (1 - damping + damping * dangling / size) / size
     scores = nodes.select("id", F.lit(1 / size)).union(one_row.select(F.lit(_HUB), F.lit(first_share)))
-    for done in range(1, iterations + 1):
-        sent = lookup(edges, scores.toDF("source", "score"), "source", busy, "inner")
-        scores = sent.groupBy("target").agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
-        if done % ITERATIONS_PER_PASS == 0:
-            scores = workspace.store(scores)
+    with repeated_lookup(edges, "source", busy) as along_edges:
+        for done in range(1, iterations + 1):
+            sent = along_edges(scores.toDF("source", "score"))
+            scores = sent.groupBy("target").agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
+            if done % ITERATIONS_PER_PASS == 0 or done == iterations:
+                scores = workspace.store(scores)
     return nodes.join(scores.toDF("id", "score"), "id").select("node", "links_in", "score")
 
 

@@ -1,11 +1,14 @@
 """Per-key operations that stay balanced when one key holds a large share of the rows."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chirplake.actions import cached
+
 # The most rows of one key that a task of a `lookup` takes, and the most keys that are spread.
 ROWS_PER_SLICE = 100_000
 HOT_KEYS = 10_000
@@ -50,11 +53,35 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | None, h
     """
     if hot is None:
         return rows.join(table, key, how)
-    hot = F.broadcast(hot.toDF(key, "_slices"))
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), slices))
-    repeated = table.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.drop("_slices").join(repeated.drop("_slices"), [key, "_slice"], how).drop("_slice")
+    return _dealt(rows, key, hot).join(_repeated(table, key, hot), [key, "_slice"], how).drop("_slice")
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, hot: DataFrame | None) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup` of stored `rows` in one table after another, for which the rows are shuffled and sorted once.
+
+    They stay on the executors during the block; parts that are lost are read again.
+    """
+    dealt, keys = (rows, [key]) if hot is None else (_dealt(rows, key, hot), [key, "_slice"])
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(usual, rows.count() // ROWS_PER_SLICE + 1)
+    with cached(dealt.repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed:
+        yield lambda table: placed.join(table if hot is None else _repeated(table, key, hot), keys).drop("_slice")
+
+
+def _dealt(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    own = F.pmod(F.xxhash64(*rows.columns), "_slices")
+    return _with_slice_count(rows, key, hot).withColumn("_slice", own).drop("_slices")
+
+
+def _repeated(table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    return _with_slice_count(table, key, hot).withColumn("_slice", every).drop("_slices")
+
+
+def _with_slice_count(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    joined = rows.join(F.broadcast(hot.toDF(key, "_slices")), key, "left")
+    return joined.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

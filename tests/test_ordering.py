@@ -64,6 +64,19 @@ def test_lookup_of_hot_keys_equals_a_plain_join(spark, skewed, as_if_large, how)
     assert_rows(groups.lookup(many, table, "key", hot, how), many.join(table, "key", how))
 
 
+@pytest.mark.parametrize("spread", [False, True])
+def test_a_repeated_lookup_shuffles_only_the_tables(spark, skewed, as_if_large, spread):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    many = frame(session, skewed, SCHEMA)
+    hot = groups.hot_keys(many.groupBy("key").count()) if spread else None
+    with groups.repeated_lookup(many, "key", hot) as look_up:
+        for values in ([("hot", 1), ("a", 2)], [("hot", 3), ("absent", 4)]):
+            table = session.createDataFrame(values, "key string, found long")
+            assert_rows(look_up(table), many.join(table, "key"))
+            assert physical_plan(look_up(table)).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_without_hot_keys_nothing_is_spread(spark, skewed):
     assert groups.hot_keys(frame(spark, skewed, SCHEMA).groupBy("key").count()) is None
 
