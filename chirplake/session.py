@@ -1,5 +1,6 @@
 """Spark sessions for the library's jobs."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,6 +22,9 @@ TUNING = {
 # Creating many small files takes longer than filling them, so even few rows are worth all cores.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
+# Without its native library, Hadoop starts `chmod` for every local file and folder; this is the JVM's cheapest way to.
+LOCAL_SETTINGS = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"}
+
 DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
@@ -62,6 +66,7 @@ def build_session(
         "spark.sql.codegen.cache.maxEntries": "5000",
         # Noting the Python line of every column would take longer than building the plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **(LOCAL_SETTINGS if sys.platform == "linux" and (master or "").startswith("local") else {}),
         **(store.settings() if store else {}),
         **(DELTA_SETTINGS if table_format == "delta" else {}),
         **(settings or {}),

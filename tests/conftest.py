@@ -1,5 +1,4 @@
 import os
-import sys
 from pathlib import Path
 from threading import Event, Thread
 
@@ -11,10 +10,8 @@ from chirplake.sources.lake import Lake
 from chirplake.streaming.progress import Progress
 from chirplake.workspace import Workspace
 
-# The tests run thousands of tiny jobs, whose time goes into compiling code and starting `chmod`.
+# The tests run thousands of tiny jobs, whose time goes into compiling code.
 JVM_OPTIONS = "-XX:ReservedCodeCacheSize=1g"
-if sys.platform == "linux":
-    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
 
 # Fewer losses than the attempts that Spark allows a stage, and enough tasks that some start after a loss.
 LOSSES = 3
