@@ -22,8 +22,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten or more rows share. Every row stays, and a null text stays null."""
-    return _recounted(repeated_lines.drop_repeated_lines(docs, Workspace(spark, "lines")))
+    """Keep only the first occurrence of lines that ten or more rows share, so that a much copied text survives once.
+
+    Every row stays, if need be with an empty text, and a null text stays null.
+    """
+    return _recounted(repeated_lines.drop_repeated_lines(docs, Workspace(spark, "lines"), keep_first=True))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

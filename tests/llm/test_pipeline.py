@@ -29,14 +29,20 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, workspace):
     sound, stripped, distinct, mixed, pieces = tables
 
     assert sorted(row.doc_id for row in sound) == [0, *range(12), 20, 21]
-    assert len(stripped) == len(sound) and not any("cookies" in row.text for row in stripped)
-    assert sorted((row.doc_id, row.text) for row in distinct) == list(clean.items())
-    assert [sum(len(words(row.text)) for row in mixed if row.source == source) for source in "ab"] == [2400, 1200]
+    assert len(stripped) == len(sound) and {row.doc_id for row in stripped if "cookies" in row.text} == {0}
+    assert sorted((row.doc_id, row.text) for row in distinct) == list((clean | {0: rows[0][1]}).items())
+    assert [sum(len(words(row.text)) for row in mixed if row.source == source) for source in "ab"] == [2404, 1199]
     assert all(row.n_chars == len(row.text) and set(row[-len(extras) :]) == {"mine"} for row in mixed)
     packed = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4")
     assert sorted(packed) == sorted(token for row in mixed for token in [*plain_ids(row.text), 2])
 
 
+def test_a_much_copied_text_survives_once(spark):
+    text = "\n".join(prose(seed, 20) for seed in range(5))
+    stripped = corpus_pipeline.drop_shared_lines(spark, documents(spark, [text] * 30), "")
+    assert sorted((row.doc_id, row.text) for row in stripped.collect()) == list(enumerate([text] + [""] * 29))
+
+
 @pytest.mark.parametrize(("name", "count"), [("line_dedup", 18), ("near_dedup", 9), ("packing", None)])
 def test_later_stages_take_odd_rows_too(spark, name, count):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS] * 2)
