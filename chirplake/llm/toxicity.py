@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirplake.llm import crf
@@ -30,6 +30,8 @@ MAX_TERMS = 100_000
 # A suspect term is in toxic documents at least this often, and with at least this log-likelihood ratio over chance.
 MIN_TOXIC_SHARE = 0.5
 MIN_SURPRISE = 6.5
+# Less will do for the best term of a toxic document that has no other suspect.
+MIN_WITNESS_SURPRISE = 4.0
 
 LABELLED_SPANS = "array<struct<start long, end long, toxic boolean>>"
 FOUND_SPANS = "array<struct<start long, end long, probability double>>"
@@ -82,14 +84,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def label_words(examples: DataFrame) -> DataFrame:
     """Texts that are `toxic` or not as a whole, with labelled `spans` for the words that have a suspect term."""
-    suspects = _suspect_terms(examples)
-
-    def find(texts: pa.Array) -> pa.Array:
-        words = Words.of_letters(texts)
-        found = np.flatnonzero(np.any([pc.is_in(terms, suspects) for terms in _terms(words)], axis=0))
-        return _span_lists(words, found, found)
-
-    places = from_text("text", find, "array<struct<start long, end long>>")
+    places = _places_of(_suspect_terms(examples))
     return examples.withColumn("spans", F.transform(places, lambda span: span.withField("toxic", F.col("toxic"))))
 
 
@@ -139,7 +134,37 @@ def _least_trigram(texts: pa.Array) -> pa.Array:
 
 
 def _suspect_terms(examples: DataFrame) -> pa.Array:
-    """The terms that go with toxic examples, of which only the `MAX_TERMS` most telling are needed as labels."""
+    """The terms that go with toxic examples, and the witnesses of the toxic examples that have none of these."""
+    toxic_bytes, clean_bytes = _bytes_by_label(examples)
+    if not toxic_bytes or not clean_bytes:
+        return pa.array([], pa.int64())
+    uses = examples.select("toxic", _each_term())
+    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    with temporary_workspace(examples.sparkSession, "terms") as scratch:
+        rated = scratch.store(_rated(counts, toxic_bytes, clean_bytes))
+        common = _most_telling(rated.where(F.col("surprise") >= MIN_SURPRISE))
+        unexplained = examples.where("toxic").where(F.size(_places_of(common)) == 0).select("text", "toxic")
+        return pa.concat_arrays([common, _witnesses(scratch.store(unexplained), rated, clean_bytes)])
+
+
+def _witnesses(unexplained: DataFrame, rated: DataFrame, clean_bytes: int) -> pa.Array:
+    """Of each example, the most telling terms that it shares with another, if they tell enough.
+
+    A rare kind of abuse, as in a minor language, stands out only once the examples of the common kinds are set aside.
+    """
+    toxic_bytes, _ = _bytes_by_label(unexplained)
+    if not toxic_bytes:
+        return pa.array([], pa.int64())
+    uses = unexplained.select(F.xxhash64("text").alias("example"), _each_term())
+    shared = uses.groupBy("term").agg(F.count("*").alias("toxic")).where("toxic > 1")
+    rerated = _rated(shared.join(rated.select("term", "clean"), "term"), toxic_bytes, clean_bytes)
+    telling = uses.join(rerated.where(F.col("surprise") >= MIN_WITNESS_SURPRISE), "term")
+    ranked = telling.withColumn("rank", F.rank().over(Window.partitionBy("example").orderBy(F.desc("surprise"))))
+    return _most_telling(ranked.where("rank = 1").select("term", "surprise").distinct())
+
+
+def _each_term() -> Column:
+    """One row for every distinct `term` of a text."""
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
         words = Words.of_letters(texts)
@@ -147,17 +172,37 @@ def _suspect_terms(examples: DataFrame) -> pa.Array:
         distinct = [pc.unique(terms[start:end].ravel()) for start, end in pairwise(words.bounds.tolist())]
         return pa.ListArray.from_arrays(bounds_of(list(map(len, distinct))), pa.concat_arrays(distinct))
 
-    size = F.octet_length("text")
-    chance = examples.agg(F.try_divide(F.sum(F.when(F.col("toxic"), size)), F.sum(size))).first()[0]
-    if not chance or chance == 1:
-        return pa.array([], pa.int64())
-    uses = examples.select("toxic", F.explode(from_text("text", distinct_terms, "array<long>")).alias("term"))
-    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total"))
-    toxic, total = F.col("toxic"), F.col("total")
-    clean_part = F.zeroifnull((total - toxic) * F.log((1 - toxic / total) / (1 - chance)))
-    rated = counts.withColumn("surprise", toxic * F.log(toxic / total / chance) + clean_part)
-    telling = rated.where((toxic / total >= max(MIN_TOXIC_SHARE, chance)) & (F.col("surprise") >= MIN_SURPRISE))
-    return telling.orderBy(F.desc("surprise"), "term").limit(MAX_TERMS).toArrow()["term"].combine_chunks()
+    return F.explode(from_text("text", distinct_terms, "array<long>")).alias("term")
+
+
+def _places_of(suspects: pa.Array) -> Column:
+    """The spans of a text's words that have one of these terms."""
+
+    def find(texts: pa.Array) -> pa.Array:
+        words = Words.of_letters(texts)
+        found = np.flatnonzero(np.any([pc.is_in(terms, suspects) for terms in _terms(words)], axis=0))
+        return _span_lists(words, found, found)
+
+    return from_text("text", find, "array<struct<start long, end long>>")
+
+
+def _bytes_by_label(examples: DataFrame) -> tuple[int, int]:
+    """The sizes of all toxic texts and of all others."""
+    sizes = (F.when(label, F.octet_length("text")) for label in (F.col("toxic"), ~F.col("toxic")))
+    return examples.agg(*(F.zeroifnull(F.sum(size)) for size in sizes)).first()
+
+
+def _rated(counts: DataFrame, toxic_bytes: int, clean_bytes: int) -> DataFrame:
+    """The terms that lean to toxic examples, with their `surprise` if they fell on texts by size alone."""
+    toxic, clean, chance = F.col("toxic"), F.col("clean"), toxic_bytes / (toxic_bytes + clean_bytes)
+    share = toxic / (toxic + clean)
+    surprise = toxic * F.log(share / chance) + F.zeroifnull(clean * F.log((1 - share) / (1 - chance)))
+    return counts.where(share >= max(MIN_TOXIC_SHARE, chance)).withColumn("surprise", surprise)
+
+
+def _most_telling(rated: DataFrame) -> pa.Array:
+    """No more than `MAX_TERMS` are needed to label the sample."""
+    return rated.orderBy(F.desc("surprise"), "term").limit(MAX_TERMS).toArrow()["term"].combine_chunks()
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -62,6 +62,17 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark, mod
     assert row.score < 0.5 and row.spans == []
 
 
+def test_a_rare_insult_is_learned_beside_common_ones_and_a_wrong_label_teaches_nothing(spark):
+    texts = [(insulting if seed % 4 == 0 else prose)(seed, 60) for seed in range(200)]
+    texts += [f"{prose(seed, 30)} quorzle {prose(-seed, 30)} quorzle" for seed in (200, 201, 202)]
+    texts += [f"{prose(203, 30)} teapot {prose(204, 30)} teapot"]
+    labels = [(number, int(number % 4 == 0 or number >= 200)) for number in range(len(texts))]
+    model = toxicity.train(documents(spark, texts), label_table(spark, labels))
+    new = [f"{word} {prose(700, 40)} {word}" for word in ("quorzle", "teapot")]
+    found = by_id(toxicity.score(documents(spark, new), model))
+    assert [found[number].score >= 0.5 for number in range(2)] == [True, False]
+
+
 def test_spans_are_code_point_offsets_into_the_whole_text(spark, model):
     text = f"\U0001f600 İ “ZÖRK”, {prose(600, 20_000)} grubnik"
     (row,) = toxicity.score(documents(spark, [text]), model).collect()
