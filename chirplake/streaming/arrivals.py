@@ -16,6 +16,8 @@ from chirplake.streaming.aggregates import keep_current
 from chirplake.streaming.progress import AppendOnlyTable, Progress
 
 COPY_SALTS = 64
+# Must exceed any step back of the clock, as when a stream restarts on another machine.
+THINNING_MEMORY = "1 day"
 
 
 def pass_once(tweets: DataFrame, horizon: timedelta | None = None) -> DataFrame:
@@ -23,11 +25,15 @@ def pass_once(tweets: DataFrame, horizon: timedelta | None = None) -> DataFrame:
 
     Ids are remembered for good or, with `horizon`, for that long after their ingested_at. A stream's
     deduplication has no map-side step, so copies are first thinned out under a salt: a tweet that is
-    resent millions of times then sends at most `COPY_SALTS` rows to the task that owns its id.
+    resent millions of times then sends at most `COPY_SALTS` rows per batch to the task that owns its id.
+    Only that task remembers the id for good; the thinning forgets it after `THINNING_MEMORY`.
     """
     salted = complete(tweets).withColumn("_salt", F.spark_partition_id() % COPY_SALTS)
     if horizon is None:
-        return salted.dropDuplicates(["tweet_id", "_salt"]).dropDuplicates(["tweet_id"]).drop("_salt")
+        # All rows of a batch have the batch's time, so by this watermark none is late.
+        timed = salted.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", THINNING_MEMORY)
+        thinned = timed.dropDuplicatesWithinWatermark(["tweet_id", "_salt"])
+        return thinned.drop("_salt", "_seen_at").dropDuplicates(["tweet_id"])
     timed = salted.withColumn("_seen_at", F.coalesce("ingested_at", "created_at"))
     return (
         timed.withWatermark("_seen_at", f"{int(horizon.total_seconds())} seconds")

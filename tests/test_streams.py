@@ -15,6 +15,7 @@ from chirplake.functions.measures import with_derived
 from chirplake.jobs import gold
 from chirplake.operators import cleaning, trends
 from chirplake.plans import streams
+from chirplake.session import defaults
 from chirplake.sources.extracts import read_extract, read_parquet, stream_parquet
 from chirplake.sources.tables import Table
 from chirplake.sources.topics import Outbox
@@ -238,6 +239,17 @@ def test_each_tweet_passes_once_across_a_restart(spark, tmp_path, progress, hori
     assert_rows(passed.read(spark).select("tweet_id", "text"), expected)
 
 
+def test_an_id_is_kept_for_good_in_one_store_only(spark, tmp_path, progress, monkeypatch):
+    monkeypatch.setattr(arrivals, "THINNING_MEMORY", "1 millisecond")
+    feed, passed = Feed(spark, tmp_path, schemas.BRONZE), AppendOnlyTable(str(tmp_path / "passed"), schemas.BRONZE)
+    tweets = feed.after([tweet("a"), tweet("b")], [tweet("c")], [tweet("d")], [tweet("a", text="resent")])
+    with defaults(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        query = passed.fill(arrivals.pass_once(tweets), progress)
+    query.awaitTermination()
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 4]
+    assert_rows(passed.read(spark).select("tweet_id", "text"), [(name, "hello") for name in "abcd"])
+
+
 def test_passed_rows_are_whole_rows_of_the_supplied_table(spark, supplied):
     passed = streams.stream_dedup_tweets(spark, supplied)
     complete = set(rows(cleaning.complete(read_extract(spark, supplied, "bronze_tweets")).select(passed.columns)))
