@@ -64,6 +64,11 @@ def test_influence_is_page_rank(spark, network):
     assert_rows(networks.user_influence_rank(spark, network), expected)
 
 
+def test_influence_survives_lost_executors(failing_session, network):
+    expected = page_rank(links_of(sql_rows(network, f"SELECT {LINK_COLUMNS} FROM {sql_parts.FIRST_ROWS}")))
+    assert_rows(networks.user_influence_rank(failing_session, network), expected)
+
+
 def test_groups_are_the_connected_components(spark, network):
     expected = connected_groups(sql_rows(network, f"SELECT {LINK_COLUMNS} FROM silver_tweets"))
     assert_rows(networks.interaction_groups(spark, network), expected)
