@@ -4,7 +4,8 @@ import math
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chirplake import schemas
@@ -21,7 +22,8 @@ EXTRACTS = {
     "tweet_labels": schemas.LABEL,
 }
 BYTES_PER_CORE_AND_BATCH = 128 * 2**20
-REPLAYED_ROWS_PER_FILE = 1_000_000
+REPLAYED_ROWS_PER_CORE_AND_BATCH = 1_000_000
+REPLAYED_BYTES_PER_FILE = 64 * 2**20
 MIN_REPLAYED_BATCHES = 3
 
 
@@ -58,17 +60,22 @@ def stream_parquet(
 def queue_in_order(rows: DataFrame, order: Sequence[str], path: str) -> int:
     """Add `rows` to a folder such that `stream_parquet` replays them in `order`; returns the files for a batch.
 
+    One task writes each file, so the rows' bytes set the number of files: more or wider rows make none larger.
     A file stream goes by the files' times, so these are set; the store must allow that.
     """
     spark, earlier = rows.sparkSession, set(folders.entry_names(rows.sparkSession, path))
-    count = max(math.ceil(rows.count() / REPLAYED_ROWS_PER_FILE), MIN_REPLAYED_BATCHES)
-    rows.repartitionByRange(count, *order).write.mode("append").parquet(path)
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(rows.schema)))).first()
+    rows_per_batch = spark.sparkContext.defaultParallelism * REPLAYED_ROWS_PER_CORE_AND_BATCH
+    batches = max(math.ceil(count / rows_per_batch), MIN_REPLAYED_BATCHES)
+    files_per_batch = size // (batches * REPLAYED_BYTES_PER_FILE) + 1
+    rows.repartitionByRange(batches * files_per_batch, *order).write.mode("append").parquet(path)
     written = [name for name in folders.entry_names(spark, path) if name.startswith("part-") and name not in earlier]
     first_second = int(time.time()) + len(earlier)
     for second, name in enumerate(sorted(written, key=lambda name: int(name.split("-")[1])), first_second):
         filesystem, file = folders.resolve(spark, f"{path}/{name}")
         filesystem.setTimes(file, 1000 * second, -1)
-    return min(count // MIN_REPLAYED_BATCHES, spark.sparkContext.defaultParallelism)
+    # Few distinct values of `order` give fewer files than were asked for.
+    return max(len(written) // batches, 1)
 
 
 def batch_limit(spark: SparkSession, files: int | None = None) -> dict[str, int]:
@@ -76,3 +83,10 @@ def batch_limit(spark: SparkSession, files: int | None = None) -> dict[str, int]
     if files:
         return {"maxFilesPerTrigger": files}
     return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH}
+
+
+def _row_bytes(schema: T.StructType) -> Column:
+    """About the uncompressed size of a row: eight bytes per column, and as text each value whose length can vary."""
+    varying = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+    texts = (F.col(field.name).cast("string") for field in schema if isinstance(field.dataType, varying))
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(8 * len(schema)).cast("long"))
