@@ -4,7 +4,7 @@ Before silver changes, the rows concerned are marked as due. If a job stops midw
 completes gold, although silver no longer shows what changed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -17,9 +17,18 @@ from chirplake.sources.lake import Lake
 from chirplake.workspace import Workspace, temporary_workspace
 
 
-def repair(lake: Lake, aggregates: Sequence[gold.Aggregate], workspace: Workspace) -> DataFrame:
-    """Remove repeated tweets from silver and from `aggregates`; returns what each date of silver lost."""
-    removed = silver.remove_repeats(workspace.spark, lake.silver_tweets, workspace, partial(gold.mark_due, lake))
+def repair(
+    lake: Lake,
+    aggregates: Sequence[gold.Aggregate],
+    workspace: Workspace,
+    rewrite: Callable[[silver.Repeats], object] | None = None,
+) -> DataFrame:
+    """Remove repeated tweets from silver and from `aggregates`; returns what each date of silver lost.
+
+    For `rewrite`, see `silver.remove_repeats`.
+    """
+    mark_due = partial(gold.mark_due, lake)
+    removed = silver.remove_repeats(workspace.spark, lake.silver_tweets, workspace, mark_due, rewrite)
     gold.refresh_due(workspace.spark, lake, aggregates)
     return removed
 
@@ -30,9 +39,13 @@ def upsert(
     aggregates: Sequence[gold.Aggregate],
     workspace: Workspace,
     now: datetime | None = None,
+    repeats: silver.Repeats | None = None,
 ) -> DataFrame:
-    """Take resent counters and unseen tweets into silver and `aggregates`; returns each changed tweet's action."""
-    actions = silver.upsert_counters(records, lake.silver_tweets, workspace, now, partial(gold.mark_due, lake))
+    """Take resent counters and unseen tweets into silver and `aggregates`; returns each changed tweet's action.
+
+    The `repeats` that a `repair` hands over are removed on the way.
+    """
+    actions = silver.upsert_counters(records, lake.silver_tweets, workspace, now, partial(gold.mark_due, lake), repeats)
     gold.refresh_due(workspace.spark, lake, aggregates)
     return actions
 
@@ -52,5 +65,5 @@ def maintain(
     """
     expire_lake(records.sparkSession, lake, day_of(now), retention, owner)
     with temporary_workspace(records.sparkSession, "maintenance") as workspace:
-        repair(lake, (), workspace)
-        upsert(records, lake, aggregates, workspace, now)
+        # The upsert takes out the repeats that the repair finds, so a partition that both change is rewritten once.
+        repair(lake, (), workspace, rewrite=partial(upsert, records, lake, aggregates, workspace, now))

@@ -1,12 +1,12 @@
 """Batch jobs that load and maintain the silver table."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirplake import schemas
@@ -25,6 +25,8 @@ LoadMode = Literal["merge", "append", "replace"]
 # Learns of rows, by the columns of `schemas.CHANGE`, before they are changed.
 Listener = Callable[[DataFrame], object]
 
+_ROW_KEY = ["tweet_id", "processed_at"]
+
 # Exported pseudonym columns and the ids that they stand for.
 MASKED_IDS = {
     "author": "user_id",
@@ -42,6 +44,14 @@ class LoadReport:
     rows_written: int
 
 
+@dataclass(frozen=True)
+class Repeats:
+    """The stored rows that repeat an earlier row of their tweet, and the partitions that hold them."""
+
+    rows: DataFrame
+    dates: list[date]
+
+
 def load(records: DataFrame, table: Table, mode: LoadMode = "merge", run_time: datetime | None = None) -> LoadReport:
     """Clean nested records and write each tweet's first valid copy to `table`.
 
@@ -74,46 +84,55 @@ def upsert_counters(
     workspace: Workspace,
     run_time: datetime | None = None,
     before_change: Listener = lambda rows: None,
+    repeats: Repeats | None = None,
 ) -> DataFrame:
     """Give every stored row of a tweet the counters of its latest valid record, and insert unseen tweets.
 
-    Only partitions with a changed row are rewritten. Returns tweet_id and action, 'inserted' or 'updated', for every
-    tweet that changed.
+    Only partitions with a changed row are rewritten, each once, also if the table's `repeats` are to go. Returns
+    tweet_id and action, 'inserted' or 'updated', for every tweet that changed.
     """
     spark, row = records.sparkSession, schemas.CHANGE.names
     counters = F.struct(*COUNTERS)
-    # Whatever its repeats, a tweet takes part in the joins once per date. Its rows agree if their extremes do.
-    stored = table.read(spark).groupBy("tweet_id", F.col("processing_date").alias("stored_date"))
-    stored = stored.agg(F.min(counters).alias("least"), F.max(counters).alias("greatest"))
+    # Once the repeats are gone, changes can name single rows, so the copies of a tweet stay spread over the tasks.
+    place = ["processing_date", "processed_at", "created_at"] if repeats else ["processing_date"]
+    stored = _stored_counters(table.read(spark), place, repeats)
     source = cleaning.stamp(cleaning.last_valid_copies(cleaning.flatten(records)), instant(run_time))
     unchanged = counters.eqNullSafe(F.col("least")) & counters.eqNullSafe(F.col("greatest"))
     changes = workspace.store(source.join(stored, "tweet_id", "left").where(~unchanged))
 
     inserts = changes.where("least IS NULL")
-    updates = changes.where("least IS NOT NULL").select(
-        "tweet_id", F.col("stored_date").alias("processing_date"), counters.alias("new")
-    )
+    placed = changes.withColumns({name: F.expr(f"IF(least IS NULL, {name}, stored_{name})") for name in place})
+    updates = placed.where("least IS NOT NULL").select("tweet_id", *place, counters.alias("new"))
     dates = table.dates_of(updates)
-    touched = table.read(spark, dates).join(updates, ["tweet_id", "processing_date"], "left")
-    if not changes.isEmpty():
-        before_change(touched.where("new IS NOT NULL").select(row).union(inserts.select(row)))
+    touched = _with_updates(table.read(spark, dates), updates, place, repeats)
+    if dates or not changes.isEmpty():
+        if repeats:
+            before_change(placed.where("processing_date IS NOT NULL").select(row))
+        else:
+            before_change(touched.where("new IS NOT NULL").select(row).union(inserts.select(row)))
     current = {name: F.expr(f"IF(new IS NULL, {name}, new.{name})") for name in COUNTERS}
     table.after_shuffle(spark).replace_dates(with_derived(touched.withColumns(current)), dates)
+    if repeats:
+        _remove(repeats.rows, table, set(repeats.dates).difference(dates))
     table.append(inserts)
     return changes.selectExpr("tweet_id", "IF(least IS NULL, 'inserted', 'updated') AS action").distinct()
 
 
 def remove_repeats(
-    spark: SparkSession, table: Table, workspace: Workspace, before_change: Listener = lambda rows: None
+    spark: SparkSession,
+    table: Table,
+    workspace: Workspace,
+    before_change: Listener = lambda rows: None,
+    rewrite: Callable[[Repeats], object] | None = None,
 ) -> DataFrame:
     """Keep only the earliest processed row of each tweet, rewriting just the partitions that lose rows.
 
     The repeats are found on narrow columns and matched by tweet_id and processed_at, which identify one
-    row, so the copies of a tweet stay spread over the tasks. Returns rows_removed and engagement_removed
-    for every processing_date that lost rows.
+    row, so the copies of a tweet stay spread over the tasks. `rewrite`, if given, is a job that changes the
+    table anyway and takes them out as it does. Returns rows_removed and engagement_removed for every
+    processing_date that lost rows.
     """
-    row = ["tweet_id", "processed_at"]
-    silver = table.read(spark).select(*row, "created_at", "processing_date", total_engagement())
+    silver = table.read(spark).select(*_ROW_KEY, "created_at", "processing_date", total_engagement())
     tweets = silver.groupBy("tweet_id").agg(F.min("processed_at").alias("first"), F.count("*").alias("copies"))
     repeated = workspace.store(tweets.where("copies > 1"))
     copies = lookup(silver, repeated, "tweet_id", hot_keys(repeated.select("tweet_id", "copies")), "inner")
@@ -122,7 +141,10 @@ def remove_repeats(
     dates = table.dates_of(repeats)
     if dates:
         before_change(repeats.select(schemas.CHANGE.names))
-    table.after_shuffle(spark).replace_dates(table.read(spark, dates).join(repeats, row, "left_anti"), dates)
+    if rewrite:
+        rewrite(Repeats(repeats, dates))
+    else:
+        _remove(repeats, table, dates)
     return repeats.groupBy("processing_date").agg(
         F.count("*").alias("rows_removed"), F.zeroifnull(F.sum("total_engagement")).alias("engagement_removed")
     )
@@ -148,3 +170,37 @@ def export_pseudonymised(silver: DataFrame, path: str, secret: str) -> Table:
         raise FileExistsError(path)
     export.append(rows)
     return export
+
+
+def _remove(rows: DataFrame, table: Table, dates: Collection[date]) -> None:
+    spark = rows.sparkSession
+    table.after_shuffle(spark).replace_dates(table.read(spark, dates).join(rows, _ROW_KEY, "left_anti"), dates)
+
+
+def _stored_counters(rows: DataFrame, place: list[str], repeats: Repeats | None) -> DataFrame:
+    """For each tweet and `place` of the `rows` that are no `repeats`, the least and greatest counters of that date.
+
+    However many rows it has there, a tweet then takes part in the joins once. They agree if their extremes do.
+    """
+    if repeats:
+        rows = rows.join(repeats.rows, _ROW_KEY, "left_anti")
+    places = rows.groupBy("tweet_id", *(F.col(name).alias(f"stored_{name}") for name in place))
+    stored = places.agg(F.min(F.struct(*COUNTERS)).alias("least"), F.max(F.struct(*COUNTERS)).alias("greatest"))
+    if place == ["processing_date"]:
+        return stored
+    # The shuffle by tweet_id alone also serves the join that follows.
+    whole_date = Window.partitionBy("tweet_id", "stored_processing_date")
+    return stored.repartition("tweet_id").withColumns(
+        {"least": F.min("least").over(whole_date), "greatest": F.max("greatest").over(whole_date)}
+    )
+
+
+def _with_updates(rows: DataFrame, updates: DataFrame, place: list[str], repeats: Repeats | None) -> DataFrame:
+    """The `rows` that are no `repeats`, with the `new` counters of their tweet and `place`; one join does both."""
+    edits = updates.withColumn("goes", F.lit(False))
+    if repeats:
+        going = repeats.rows.select("tweet_id", *place).distinct().withColumn("goes", F.lit(True))
+        edits = edits.unionByName(going, allowMissingColumns=True)
+    same = ["rows.tweet_id = edits.tweet_id", *(f"rows.{name} <=> edits.{name}" for name in place)]
+    joined = rows.alias("rows").join(edits.alias("edits"), F.expr(" AND ".join(same)), "left")
+    return joined.where("goes IS NOT TRUE").select("rows.*", "new")

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from chirplake import schemas
 from chirplake.functions.measures import with_derived
 from chirplake.jobs import daily, gold, landing, maintenance, retention, settled
+from chirplake.sources.lake import Lake
 from chirplake.sources.tables import Table
 from chirplake.streaming import aggregates, layers
 from chirplake.streaming.progress import Progress, await_all
@@ -94,6 +95,53 @@ def test_maintenance_worked_out_by_hand_survives_a_failure_and_can_be_repeated(s
     assert data_files(lake.gold) | data_files(lake.silver) == files
 
 
+def test_maintenance_rewrites_a_partition_once_and_marks_rows_without_reading_silver(spark, lake, monkeypatch):
+    rewritten, read_for_marks = [], []
+    replace_dates, mark_due = Table.replace_dates, gold.mark_due
+
+    def note_dates(table, rows, dates):
+        rewritten.extend(dates)
+        replace_dates(table, rows, dates)
+
+    def note_files(lake, changed):
+        read_for_marks.extend(changed.inputFiles())
+        mark_due(lake, changed)
+
+    stored = [("a", -3), ("a", -2), ("b", -2), ("b", -1)]
+    fill(spark, lake, [tweet(name, processed_at=at(days=days)) for name, days in stored], ())
+    monkeypatch.setattr(Table, "replace_dates", note_dates)
+    monkeypatch.setattr(gold, "mark_due", note_files)
+    maintenance.maintain(records(spark, record("1", "b", like_count=92)), lake, (), NOON)
+    assert_rows(lake.silver_tweets.read(spark).select("tweet_id", "like_count"), [("a", 2), ("b", 92)])
+    assert sorted(rewritten) == [at(days=-2).date(), at(days=-1).date()]
+    assert read_for_marks and not any("/silver/tweets/" in file for file in read_for_marks)
+
+
+def test_maintenance_of_odd_rows_equals_a_repair_and_then_an_upsert(spark, tmp_path, lake, workspace):
+    stored = [
+        *[tweet("twice"), tweet("twice", processed_at=at(hours=2))] * 2,
+        *(tweet(None, processed_at=at(hours=n)) for n in (1, 2)),
+        *(tweet("tied", like_count=n, created_at=at(hours=-n)) for n in (1, 7)),
+        tweet("unstamped"),
+        tweet("unstamped") | {"processed_at": None},
+        tweet("undated", processing_date=None),
+        tweet("timeless", created_at=None, text=None, like_count=None),
+        tweet("ancient", created_at=datetime(2020, 1, 1)),
+        tweet("current", like_count=7, processed_at=at(days=-2)),
+        tweet("current", processed_at=at(days=-1)),
+    ]
+    names = {row["tweet_id"] for row in stored} | {"new"}
+    incoming = records(spark, *(record(f"{name}.json", name, like_count=7) for name in names))
+    apart = Lake.under(str(tmp_path / "apart"))
+    for each in (lake, apart):
+        fill(spark, each, stored, ())
+    maintenance.maintain(incoming, lake, (), NOON)
+    maintenance.repair(apart, (), workspace)
+    maintenance.upsert(incoming, apart, (), workspace, NOON)
+    assert_rows(lake.silver_tweets.read(spark), apart.silver_tweets.read(spark))
+    assert_rows(lake.due_in_gold.read(spark).distinct(), apart.due_in_gold.read(spark).distinct())
+
+
 def test_a_refresh_finds_the_rows_of_a_run_that_kept_no_gold(spark, lake, workspace):
     tables = [gold.POPULAR_HASHTAGS]
     maintenance.upsert(records(spark, record("1", "a", hashtags=["#x"])), lake, tables, workspace, NOON)
