Shuffle ordinary tweets once in tweet_change_history

Symptom: tweet_change_history sent every tweet through the steps meant for very large ones: full rows were shuffled four times and stored twice as working copies.
Evidence: For 316,960 silver rows it read 2,188,171 rows in 17 stages and shuffled 554 MB.
Fix: A count of the ids finds the few tweets too large for one task, and only those are cut into ranges. All others get their revisions from one shuffle and one sort and go straight into the stored history.
Effect: at 1 GB of input CPU 581 -> 331 s, shuffle 5.53 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 0.64 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 277 -> 143 MB; at 6 GB of input CPU 2177 -> 1055 s, shuffle 33.12 -> 17.32 GB, spill 0.00 -> 0.00 GB, read 21.47 -> 3.80 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 386 -> 201 MB; with hot keys, at 1 GB of input CPU 548 -> 331 s, shuffle 5.53 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 0.63 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 277 -> 143 MB.

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirplake import schemas
+from chirplake.actions import RowCount
 from chirplake.functions.times import day_of, instant
 from chirplake.operators.groups import last_per_key
 from chirplake.operators.ordering import in_ranges, running
@@ -61,41 +62,78 @@ def as_of_version(silver: DataFrame, version: int, or_latest: bool = False) -> D
 def revisions(silver: DataFrame, workspace: Workspace) -> DataFrame:
     """Every run of equal rows of a tweet: revision, valid_from, valid_to, copies, changed_columns and the row.
 
-    A tweet may have any number of rows, so they are cut into even ranges. Each range finds its own revisions, and
-    only the tweets that cross into another range, at most one per range, are put together from the pieces.
+    A tweet's rows are compared after one shuffle. But it may have any number of them, so those of a tweet that is too
+    large for one task are cut into even ranges. Each range finds its own revisions, and the tweets that cross into
+    another range, at most one per range, are put together from the pieces.
     """
-    content = F.struct(*schemas.FLAT.names[1:]).alias("content")
-    ranged = in_ranges(silver.select("tweet_id", "processed_at", content), ["tweet_id", "processed_at"], workspace)
-    stretch = ["tweet_id", "_range"]
-    in_order = Window.partitionBy(stretch).orderBy("processed_at")
+    rows = silver.select("tweet_id", "processed_at", F.struct(*schemas.FLAT.names[1:]).alias("content"))
+    is_large = _is_large(silver)
+    others = rows.where(F.col("tweet_id").isNull() | ~is_large)
+    uncut = _runs(others.withColumn("earlier", F.lit(None)), ["tweet_id"])
 
+    ranged = in_ranges(rows.where(is_large), ["tweet_id", "processed_at"], workspace)
+    stretch = ["tweet_id", "_range"]
     lasts = last_per_key(ranged, ["_range"], ["tweet_id", "processed_at"])
     next_range = F.lead("_range").over(Window.orderBy("_range")).alias("_range")
     handed_on = F.broadcast(workspace.store(lasts.select("tweet_id", next_range, F.col("content").alias("earlier"))))
-    pieces = workspace.store(
-        ranged.join(handed_on, stretch, "left")
-        .withColumn("earlier", F.coalesce(F.lag("content").over(in_order), "earlier"))
-        .withColumn("begins", ~F.col("content").eqNullSafe(F.col("earlier")))
-        .withColumn("number", F.count_if("begins").over(in_order))
-        .withColumn("copies", F.count("*").over(Window.partitionBy(*stretch, "number")))
-        .withColumn("leads", F.row_number().over(in_order) == 1)
-        .where("begins OR leads")
-    )
+    pieces = workspace.store(_runs(ranged.join(handed_on, stretch, "left"), stretch))
+    joined = pieces.where("begins").join(F.broadcast(_crossings(pieces, handed_on)), stretch, "left")
 
-    same = {name: f"earlier IS NULL OR earlier.{name} <=> content.{name}" for name in schemas.FLAT.names[1:]}
-    changed = ", ".join(f"IF({test}, NULL, '{name}')" for name, test in same.items())
-    whole = pieces.where("begins").join(F.broadcast(_crossings(pieces, handed_on)), stretch, "left")
-    return whole.withColumn("next", F.lead("processed_at").over(in_order)).selectExpr(
+    return joined.unionByName(uncut, allowMissingColumns=True).selectExpr(
         "tweet_id",
         "CAST(number + zeroifnull(begun_before) AS int) AS revision",
         "processed_at AS valid_from",
         "coalesce(next, next_beginning) AS valid_to",
         "copies + IF(next IS NULL, zeroifnull(later_copies), 0) AS copies",
-        f"array_compact(array({changed})) AS changed_columns",
+        "changed_columns",
         "content.*",
     )
 
 
+def _is_large(silver: DataFrame) -> Column:
+    """Whether a tweet has over half the rows of an average task, which at most two tweets per task can."""
+    most = 2 * int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = RowCount(silver.select("tweet_id"))
+    sizes = counted.rows.groupBy("tweet_id").count().where("tweet_id IS NOT NULL AND count > 1")
+    largest = sizes.orderBy(F.desc("count")).take(most)
+    total = counted.value if largest else 0
+    return F.col("tweet_id").isin([tweet_id for tweet_id, size in largest if size * most > total])
+
+
+def _runs(rows: DataFrame, stretch: list[str]) -> DataFrame:
+    """The first row of each run of equal content in a `stretch`, before which the content was `earlier`.
+
+    All windows have one order, so the rows are sorted once: a run's length is the distance to the start of the next.
+    """
+    in_order = Window.partitionBy(stretch).orderBy("processed_at")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_time = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    same = {name: f"earlier IS NULL OR earlier.{name} <=> content.{name}" for name in schemas.FLAT.names[1:]}
+    changed = ", ".join(f"IF({test}, NULL, '{name}')" for name, test in same.items())
+    placed = rows.withColumns(
+        {
+            "earlier": F.coalesce(F.lag("content").over(in_order), "earlier"),
+            "leads": F.row_number().over(in_order) == 1,
+            "place": F.rank().over(in_order),
+            "end": F.count("*").over(whole) + 1,
+        }
+    )
+    firsts = (
+        placed.withColumn("begins", ~F.col("content").eqNullSafe(F.col("earlier")))
+        .where("begins OR leads")
+        .withColumn("changed_columns", F.expr(f"array_compact(array({changed}))"))
+    )
+    runs = firsts.withColumns(
+        {
+            "number": F.count_if("begins").over(in_order),
+            "next": F.lead("processed_at").over(in_order),
+            "copies": F.coalesce(F.lead("place").over(in_order), "end") - F.col("place"),
+        }
+    )
+    # Runs that begin at the same time share their number, and so their count.
+    return runs.withColumn("copies", F.sum("copies").over(same_time)).drop("earlier", "leads", "place", "end")
+
+
 def _crossings(pieces: DataFrame, handed_on: DataFrame) -> DataFrame:
     """For each range of a tweet that has several: the revisions before it, and how its last one goes on."""
     stretches = (

@@ -138,6 +138,31 @@ def test_revisions_worked_out_by_hand_whatever_the_ranges(spark, ranges):
     )
 
 
+def test_revisions_store_working_copies_only_of_tweets_too_large_for_a_task(spark, workspace):
+    tweets = [tweet(f"t{n}", processed_at=at(hours=hour), like_count=hour) for n in range(30) for hour in (1, 2)]
+    tweets += [tweet("hot", processed_at=at(minutes=n)) for n in range(15)]
+    found = history.revisions(frame(spark, tweets), workspace)
+    copied = spark.read.schema("tweet_id string").parquet(workspace.path("*"))
+    assert_rows(copied.distinct(), [("hot",)])
+    assert_rows(found.groupBy("revision", "copies").count(), [(1, 1, 30), (2, 1, 30), (1, 15, 1)])
+
+
+def test_revisions_of_null_ids_exact_copies_and_no_rows(spark, workspace):
+    tweets = [tweet(None), tweet(None, processed_at=LATER, text=None)]
+    tweets += [tweet("twice"), tweet("twice", processed_at=LATER, like_count=None)] * 2
+    found = history.revisions(frame(spark, tweets), workspace)
+    assert_rows(
+        found.select(found.columns[:6]),
+        [
+            (None, 1, at(hours=1), LATER, 1, []),
+            (None, 2, LATER, None, 1, ["text"]),
+            ("twice", 1, at(hours=1), LATER, 2, []),
+            ("twice", 2, LATER, None, 2, ["like_count"]),
+        ],
+    )
+    assert history.revisions(frame(spark, []), workspace).isEmpty()
+
+
 def test_the_export_takes_its_secret_from_the_session_and_warns_without_one(spark, tmp_path, caplog):
     session, data_dir = spark.newSession(), write_extracts(tmp_path, silver_tweets=[tweet("t")])
     session.conf.set(SECRET_SETTING, "made up for the test")
