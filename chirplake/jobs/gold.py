@@ -135,8 +135,8 @@ def refresh(read_silver: SilverReader, changed: DataFrame, lake: Lake, aggregate
 
     def refresh_unit(unit: str, touched: DataFrame) -> None:
         start = F.date_trunc(unit, "hour").alias(unit)
-        periods = touched.select(start).distinct()
-        # One value for each partition that is about to be written, however many rows changed.
+        # One value for each partition that is about to be written, however many rows changed. All steps share them.
+        periods = spark.createDataFrame(touched.select(start).distinct().toArrow())
         days = dict(periods.select(F.unix_seconds(unit), F.to_date(unit)).collect())
         if not days:
             return

@@ -92,9 +92,9 @@ def _merger(
 
     def take_in(records: DataFrame, known: DataFrame, may_repeat: bool) -> None:
         def quarantine() -> None:
-            invalid = workspace.store(cleaning.invalid_records(records))
+            invalid = cleaning.invalid_records(records)
             if may_repeat:
-                lake.rejected_records.append_missing(invalid, ["object_key"])
+                lake.rejected_records.append_missing(workspace.store(invalid), ["object_key"])
             else:
                 lake.rejected_records.append(invalid)
 
@@ -103,6 +103,9 @@ def _merger(
             candidates = workspace.store(_candidates(records, known, oldest))
             dates = {max(day, oldest) for day in _rival_dates(candidates, may_repeat)} if sole_writer else None
             change = _SilverChange.of(candidates, table, dates, workspace)
+            if aggregates and not table.exists(spark):
+                # Indexed while it is empty, silver takes no pass of its own: the refresh adds the batch's hours.
+                gold.index_sources(table.read(records.sparkSession), lake)
             # Gold goes first: once silver has changed, a replay could no longer tell which periods are due.
             gold.refresh(change.result, change.touched(), lake, aggregates)
             change.apply()
@@ -145,8 +148,10 @@ def _candidates(records: DataFrame, known: DataFrame, oldest: date) -> DataFrame
 def _rival_dates(candidates: DataFrame, may_repeat: bool) -> list[date]:
     """The partitions that may hold a later copy of a candidate or, in a replay, the candidate itself."""
     span = F.sequence(F.to_date("seen.earliest"), F.to_date("seen.latest"))
-    dates = F.coalesce(span, F.array("processing_date")) if may_repeat else span
-    return [day for (day,) in candidates.select(F.explode(dates)).distinct().collect()]
+    dates = F.coalesce(span, F.array("processing_date"))
+    # Parquet's statistics answer this filter, so files that hold only new tweets are skipped.
+    contested = candidates if may_repeat else candidates.where("seen.earliest IS NOT NULL")
+    return [day for (day,) in contested.select(F.explode(dates)).distinct().collect()]
 
 
 @dataclass(frozen=True)

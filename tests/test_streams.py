@@ -22,6 +22,7 @@ from chirplake.sources.topics import Outbox
 from chirplake.streaming import aggregates, arrivals, layers, publishing
 from chirplake.streaming.closing import ClosingHours
 from chirplake.streaming.progress import AppendOnlyTable, await_all
+from chirplake.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.builders import NOON, SILVER, arrive, at, data_files, frame, message, post, record, spoil, tweet
 from tests.compare import assert_gold_is_current, assert_rows, rows
@@ -138,6 +139,43 @@ def test_a_later_batch_opens_no_unrelated_partition_of_silver(spark, tmp_path, l
     assert (lake.landed.read(spark).count(), lake.rejected_messages.read(spark).count()) == (3, 1)
 
 
+def test_a_first_batch_is_stored_once_and_indexed_without_a_pass_of_its_own(
+    spark, tmp_path, lake, progress, monkeypatch
+):
+    stored, indexed = [], []
+    store, index_sources = Workspace.store, gold.index_sources
+
+    def note_store(workspace, frame):
+        stored.append(frame)
+        return store(workspace, frame)
+
+    def note_index(silver, lake):
+        indexed.append(silver.count())
+        index_sources(silver, lake)
+
+    monkeypatch.setattr(Workspace, "store", note_store)
+    monkeypatch.setattr(gold, "index_sources", note_index)
+    log = Feed(spark, tmp_path, schemas.MESSAGE).after([message(0, post("a", hashtags=["#x"])), message(1, post(None))])
+    layers.carry_to_gold(log, lake, progress, [gold.POPULAR_HASHTAGS]).awaitTermination()
+    assert (len(stored), indexed) == (1, [0])
+    assert_rows(lake.gold_sources.read(spark), [(NOON, NOON.date())])
+    assert lake.rejected_records.read(spark).count() == 1
+
+
+def test_odd_messages_reach_their_layers_after_a_first_batch_without_tweets(spark, tmp_path, lake, progress):
+    # These broken and repeated messages are made up for the test.
+    unusable = [message(0, None), message(1, ""), message(2, post(None)), message(3, post("a", text=None))]
+    repeated = [message(4, post("a", hashtags=["#late"]), arrived_at=at(days=1))] * 2
+    far = [message(5, post("far", created_at="9000-01-01", hashtags=["#far"]))]
+    earlier = [message(0, post("a", hashtags=[None, "#x", "#x"], like_count=None), partition=1)]
+    log = Feed(spark, tmp_path, schemas.MESSAGE).after(unusable, repeated + far, earlier)
+    layers.carry_to_gold(log, lake, progress, [gold.POPULAR_HASHTAGS]).awaitTermination()
+    counts = gold.POPULAR_HASHTAGS.table(lake).read(spark).select("hashtag", "tweet_count", "total_engagement")
+    assert_rows(counts, [(None, 1, None), ("#x", 2, None), ("#far", 1, 10)])
+    stores = (lake.landed, lake.rejected_messages, lake.rejected_records, lake.silver_tweets)
+    assert [store.read(spark).count() for store in stores] == [6, 2, 2, 2]
+
+
 @pytest.mark.parametrize("cuts", [(0, 3, 4), (1, 2, 6)])
 def test_closing_hours_worked_out_by_hand_whatever_the_batches(spark, tmp_path, lake, progress, crash, cuts):
     def row(name, run, created, **fields):
